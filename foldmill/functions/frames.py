@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -33,6 +34,16 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"absent columns: {', '.join(absent)}")
 
 
+def unique_columns(names: Iterable[str], existing: Iterable[str]) -> list[str]:
+    """New column names. Spark ignores case, so one that would clash gets `_2`, `_3` and so on."""
+    taken, unique = {name.lower() for name in existing}, []
+    for name in names:
+        options = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
+        unique.append(next(option for option in options if option.lower() not in taken))
+        taken.add(unique[-1].lower())
+    return unique
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

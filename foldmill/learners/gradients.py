@@ -23,6 +23,8 @@ MAX_DEPTH = 12
 QUANTA = 2**15
 # A row's gradient and curvature share one long, which can hold the sums of this many rows.
 MAX_BLOCK_ROWS = 2**16 - 1
+# Splits are rated this many at a time, which keeps the arrays in the processor's cache.
+WORKING_CELLS = 8_192
 
 # The L2 penalty on leaf values, the least curvature of a leaf and the least gain of a split.
 LEAF_PENALTY = 1.0
@@ -63,19 +65,47 @@ def _packed(flags: np.ndarray) -> np.ndarray:
     return padded.view(np.uint64)
 
 
+def _sizes(members: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(members).sum(axis=-1, dtype=np.int64)
+
+
 class BinnedRows:
     """A block of binned rows, with the set of rows on the left of every possible split."""
 
     def __init__(self, bins: np.ndarray):
-        self.n_rows = len(bins)
-        self.columns = np.ascontiguousarray(bins.T)
-        self.everyone = _packed(np.ones(self.n_rows, bool))
+        self.n_rows, self._bins = len(bins), bins
+        self._columns = np.ascontiguousarray(bins.T)
+        self._everyone = _packed(np.ones(self.n_rows, bool))
         cuts = np.arange(N_BINS, dtype=np.uint8)[:, None]
-        self._at_most = np.stack([_packed(column <= cuts) for column in self.columns])
+        self._at_most = np.stack([_packed(column <= cuts) for column in self._columns])
+        self._orders: np.ndarray | None = None
 
-    def unpacked(self, members: np.ndarray) -> np.ndarray:
+    def _unpacked(self, members: np.ndarray) -> np.ndarray:
         return np.unpackbits(members.view(np.uint8), axis=1, count=self.n_rows)
 
+    def sum_all(self, values: np.ndarray) -> np.ndarray:
+        """Each tree's `values` summed per bin over all rows, with shape (features, trees, bins)."""
+        if self._orders is None:
+            self._orders = np.argsort(self._columns, axis=1, kind="stable")
+        totals = np.zeros((len(self._columns), len(values), N_BINS), values.dtype)
+        for total, order, ends in zip(totals, self._orders, _sizes(self._at_most), strict=True):
+            starts = np.append(0, ends[:-1])
+            filled = starts < ends
+            total[:, filled] = np.add.reduceat(values.take(order, axis=1, mode="wrap"), starts[filled], axis=1)
+        return totals
+
+    def sum_members(self, values: np.ndarray, members: np.ndarray, trees: np.ndarray) -> np.ndarray:
+        """The same for some nodes, each given by its rows and its tree."""
+        slots, sizes = np.arange(len(members)), _sizes(members)
+        rows = np.flatnonzero(self._unpacked(members).view(bool))
+        rows -= np.repeat(slots * self.n_rows, sizes)
+        amounts = values.take(rows + np.repeat(trees * self.n_rows, sizes))
+        starts = np.repeat(slots * N_BINS, sizes)
+        totals = np.zeros((len(self._columns), len(members) * N_BINS), values.dtype)
+        for total, bins in zip(totals, self._bins.take(rows, axis=0).T, strict=True):
+            np.add.at(total, starts + bins, amounts)
+        return totals.reshape(len(totals), -1, N_BINS)
+
     def children(self, members: np.ndarray, level: Level) -> np.ndarray:
         """The rows of each node of the next level, given those of this one."""
         splits = np.flatnonzero(level.feature >= 0)
@@ -86,7 +116,7 @@ class BinnedRows:
     def outputs(self, levels: Sequence[Level]) -> np.ndarray:
         """The leaf value of every row in every tree, with shape (trees, rows)."""
         n_trees, height = len(levels[0].tree), len(levels) - 1
-        members, paths = np.tile(self.everyone, (n_trees, 1)), np.arange(n_trees)
+        members, paths = np.tile(self._everyone, (n_trees, 1)), np.arange(n_trees)
         # A row's turns, read as binary digits, index its tree's part of the table of values.
         values = np.zeros(n_trees << height, np.float32)
         values[paths << height] = levels[0].value
@@ -96,10 +126,10 @@ class BinnedRows:
             paths = (2 * paths[above.feature >= 0, None] + np.arange(2)).ravel()
             values[paths << (height - depth)] = level.value
             trees, starts = np.unique(level.tree[1::2], return_index=True)
-            turned = np.zeros((n_trees, len(self.everyone)), np.uint64)
+            turned = np.zeros((n_trees, len(self._everyone)), np.uint64)
             turned[trees] = np.bitwise_or.reduceat(members[1::2], starts)
             turns += turns
-            turns += self.unpacked(turned)
+            turns += self._unpacked(turned)
         return values.take(turns + (np.arange(n_trees) << height)[:, None])
 
 
@@ -115,15 +145,16 @@ class Gradients:
         draws: np.ndarray,
         margins: np.ndarray,
     ):
-        chances = softmax(margins.reshape(-1, boosters.n_classes, rows.n_rows), axis=1)
-        is_class = labels == np.arange(boosters.n_classes)[:, None]
-        halves = np.empty((*chances.shape, 2), "<i4")
-        halves[..., 0] = np.rint(chances * (1 - chances) * (2 * QUANTA))
-        halves[..., 1] = np.rint((chances - is_class) * QUANTA)
-        self._pairs = halves.view("<i8").ravel()
+        sampled = uniform(draws, boosters.seed, number) < boosters.subsample[:, None]
+        is_class = (labels == np.arange(boosters.n_classes)[:, None]).astype(np.float32)
+        halves = np.empty((len(sampled), boosters.n_classes, rows.n_rows, 2), "<i4")
+        for pairs, own, drawn in zip(halves, np.split(margins, len(sampled)), sampled, strict=True):
+            chances, quanta = softmax(own, axis=0), drawn * np.float32(QUANTA)
+            pairs[..., 0] = np.rint(chances * (1 - chances) * (2 * quanta))
+            pairs[..., 1] = np.rint((chances - is_class) * quanta)
+        self._pairs = halves.view("<i8").reshape(margins.shape)
         self._rows = rows
-        sampled = _packed(uniform(draws, boosters.seed, number) < boosters.subsample[:, None])
-        self._members = [np.repeat(sampled, boosters.n_classes, axis=0)]
+        self._members = [np.repeat(_packed(sampled), boosters.n_classes, axis=0)]
 
     def _below(self, levels: Sequence[Level]) -> np.ndarray:
         for level in levels[len(self._members) - 1 :]:
@@ -132,25 +163,18 @@ class Gradients:
 
     def sizes(self, levels: Sequence[Level]) -> np.ndarray:
         """How many rows each node of the level below `levels` has."""
-        return np.bitwise_count(self._below(levels)).sum(axis=1, dtype=np.int64)
+        return _sizes(self._below(levels))
 
     def sums(self, levels: Sequence[Level], nodes: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """Gradient and curvature up to each bin, for some nodes of the level below `levels`.
+        """Gradient and curvature up to each bin, for the roots or some nodes of the level below `levels`.
 
         The shape is (2, nodes, features, bins).
         """
-        n_rows, columns = self._rows.n_rows, self._rows.columns
-        members = self._below(levels)[nodes]
-        sizes = np.bitwise_count(members).sum(axis=1, dtype=np.int64)
-        slots = np.arange(len(nodes))
-        rows = np.flatnonzero(self._rows.unpacked(members).view(bool))
-        rows -= np.repeat(slots * n_rows, sizes)
-        pairs = self._pairs.take(rows + np.repeat(trees * n_rows, sizes))
-        starts = np.repeat(slots * N_BINS, sizes)
-        totals = np.zeros((len(columns), len(nodes) * N_BINS), "<i8")
-        for total, column in zip(totals, columns, strict=True):
-            np.add.at(total, starts + column.take(rows), pairs)
-        running = np.cumsum(totals.reshape(len(columns), -1, N_BINS), axis=2)
+        if levels:
+            totals = self._rows.sum_members(self._pairs, self._below(levels)[nodes], trees)
+        else:
+            totals = self._rows.sum_all(self._pairs)
+        running = np.cumsum(totals, axis=2)
         halves = running.view("<i4").reshape(*running.shape, 2)[..., ::-1]
         return halves.transpose(3, 1, 0, 2).astype(np.float64, order="C")
 
@@ -197,12 +221,15 @@ def grow_round(
 
 def _best_cells(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's highest gain, and the feature and bin that give it as one flat index."""
-    gradient, curvature = sums.reshape(2, sums.shape[1], sums.shape[2] * N_BINS)
-    all_gradient, all_curvature = gradient[:, -1:], curvature[:, -1:]
-    penalty, other_curvature = LEAF_PENALTY * QUANTA, all_curvature - curvature
-    quality = np.square(gradient) / (curvature + penalty)
-    quality += np.square(all_gradient - gradient) / (other_curvature + penalty)
-    quality *= np.minimum(curvature, other_curvature) >= MIN_LEAF_CURVATURE * QUANTA
-    cells = quality.argmax(axis=1)
-    unsplit = np.square(all_gradient) / (all_curvature + penalty)
-    return (quality[np.arange(len(cells)), cells] - unsplit[:, 0]) / QUANTA, cells
+    n_nodes, n_cells, penalty = sums.shape[1], sums.shape[2] * N_BINS, LEAF_PENALTY * QUANTA
+    sums = sums.reshape(2, n_nodes, n_cells)
+    best, cells = np.empty(n_nodes), np.empty(n_nodes, np.int64)
+    at_once = max(1, WORKING_CELLS // n_cells)
+    for some in (slice(start, start + at_once) for start in range(0, n_nodes, at_once)):
+        left = sums[:, some]
+        right = left[:, :, -1:] - left
+        quality = np.square(left[0]) / (left[1] + penalty)
+        quality += np.square(right[0]) / (right[1] + penalty)
+        quality *= np.minimum(left[1], right[1]) >= MIN_LEAF_CURVATURE * QUANTA
+        best[some], cells[some] = quality.max(axis=1), quality.argmax(axis=1)
+    return (best - np.square(sums[0, :, -1]) / (sums[1, :, -1] + penalty)) / QUANTA, cells

@@ -9,7 +9,7 @@ rows and nodes are divided among tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ from foldmill.functions.arrow import from_matrix
 from foldmill.learners.bins import MAX_BINS
 from foldmill.learners.blocks import uniform
 
+CRITERIA = ("gini", "entropy")
 MAX_DEPTH = 30
 PLACE = 2**32 - 1
 NODE_SCHEMA = "key long, feature long, threshold double, counts array<long>"
@@ -107,17 +108,22 @@ def best_splits(
     """Per node: the best feature (-1 if none may split), its last bin on the left, and class counts.
 
     The counts have shape (nodes, 2, classes), for the two sides; they always add up to the node's.
+    `counts` is used up.
     """
-    attempts, bins = np.divmod(cells, MAX_BINS)
-    lengths = np.bincount(attempts)
-    ends = np.cumsum(lengths)
-    firsts = ends - lengths
-    running = np.cumsum(counts, axis=1)
-    right = np.repeat(running.take(ends - 1, axis=1), lengths, axis=1) - running
-    left = running - np.repeat(running.take(firsts, axis=1) - counts.take(firsts, axis=1), lengths, axis=1)
-    n_left, n_right = left.sum(axis=0), right.sum(axis=0)
-    purity = _PURITY[growth.criterion]
-    quality = purity(left, n_left) + purity(right, n_right)
+    attempts, bins = cells // MAX_BINS, cells & (MAX_BINS - 1)
+    firsts = np.searchsorted(attempts, np.arange(tried.size))
+    totals = np.add.reduceat(counts, firsts, axis=1)
+    # Taking one try's totals off the first cell of the next makes a single running sum restart there.
+    counts[:, firsts[1:]] -= totals[:, :-1]
+    left = np.cumsum(counts, axis=1)
+    n_left = left.sum(axis=0)
+    n_right = totals.sum(axis=0).take(attempts) - n_left
+    term, purity = _purity_terms(growth.criterion, n_left.max(), left.size)
+    terms_left = terms_right = 0.0
+    for own_left, own_totals in zip(left, totals, strict=True):
+        terms_left += term(own_left)
+        terms_right += term(own_totals.take(attempts, mode="wrap") - own_left)
+    quality = purity(terms_left, n_left) + purity(terms_right, n_right)
     quality[np.minimum(n_left, n_right) < growth.min_leaf] = -np.inf
 
     starts = firsts[:: growth.n_tried]
@@ -127,26 +133,23 @@ def best_splits(
     # Cut halfway to the next occupied bin, which treats unseen values in between evenly.
     cuts = (bins[best] + bins.take(best + 1, mode="clip") - 1) // 2
     features = np.where(top > -np.inf, tried.ravel()[attempts[best]], -1)
-    return features, np.maximum(cuts, 0), np.stack([left[:, best].T, right[:, best].T], axis=1)
+    sides = left[:, best], totals[:, attempts[best]] - left[:, best]
+    return features, np.maximum(cuts, 0), np.stack(sides).transpose(2, 0, 1)
 
 
-def _gini_purity(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.square(counts, dtype=np.float64).sum(axis=0) / np.maximum(sizes, 1)
+def _purity_terms(criterion: str, largest: int, n_uses: int) -> tuple[Callable, Callable]:
+    """A term per class count, and a side's purity from its summed terms and its size.
 
+    Summed over both sides, purity rises exactly as the size-weighted impurity of a split falls.
+    """
+    if criterion == "gini":
+        return lambda n: np.square(n, dtype=np.float64), lambda terms, size: terms / np.maximum(size, 1)
 
-def _entropy_purity(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    def x_log_x(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
-    if sizes.max() < counts.size:
-        table = x_log_x(np.arange(sizes.max() + 1))
-        return table.take(counts).sum(axis=0) - table.take(sizes)
-    return x_log_x(counts).sum(axis=0) - x_log_x(sizes)
-
+    def n_log_n(n: np.ndarray) -> np.ndarray:
+        return n * np.log(np.maximum(n, 1))
 
-# Summed over both sides, these rise exactly as the size-weighted impurity of a split falls.
-_PURITY = {"gini": _gini_purity, "entropy": _entropy_purity}
-CRITERIA = tuple(_PURITY)
+    term = n_log_n(np.arange(largest + 1)).take if largest < n_uses else n_log_n
+    return term, lambda terms, size: terms - term(size)
 
 
 def node_batch(

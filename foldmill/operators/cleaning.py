@@ -169,17 +169,18 @@ class Cleaner(Stage):
 
 def measure_rules(df: DataFrame, rules: Sequence[ColumnRule]) -> list[ColumnRule]:
     """Complete rules, in one scan, with their outlier counts and the moments after clipping."""
-    clipped = "CASE WHEN value < lower_fence THEN lower_fence WHEN value > upper_fence THEN upper_fence ELSE value END"
+    clipped = "IF(value < lower_fence, lower_fence, IF(value > upper_fence, upper_fence, value))"
+    # Summing distances from the median keeps the mean accurate for narrow columns far from zero.
+    origin = f"{literal([rule.fill or 0.0 for rule in rules])}[series]"
     summaries = (
         beside_fences(df, rules)
-        .selectExpr("*", f"{clipped} AS clipped")
+        .selectExpr("*", f"{clipped} AS clipped", f"{clipped} - {origin} AS distance")
         .groupBy("series")
         .agg(
             F.expr("count_if(value < lower_fence) AS n_below"),
             F.expr("count_if(value > upper_fence) AS n_above"),
-            # A constant is recognized by its range, because its computed mean may be a bit off.
-            F.expr("IF(min(clipped) = max(clipped), min(clipped), avg(clipped)) AS mean"),
-            F.expr("IF(min(clipped) < max(clipped) AND stddev_pop(clipped) > 0, stddev_pop(clipped), 1D) AS deviation"),
+            F.expr(f"IF(min(clipped) = max(clipped), min(clipped), {origin} + avg(distance)) AS mean"),
+            F.expr("IF(stddev_pop(distance) > 0, stddev_pop(distance), 1D) AS deviation"),
         )
     )
     found = {row.pop("series"): row for row in (row.asDict() for row in summaries.collect())}

@@ -5,7 +5,6 @@ Text is compared exactly and sorted by code point; numbers are sorted by value.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldmill.functions.frames import collect_at_most, require_columns, small_frame
+from foldmill.functions.frames import collect_at_most, require_columns, small_frame, unique_columns
 from foldmill.functions.sqltext import array_of, is_finite, literal, quoted
 from foldmill.operators.profile import columns_of_kind
 from foldmill.operators.ranks import number_rows
@@ -186,14 +185,4 @@ class IndicatorEncoder(Stage):
             name: sorted(level for feature, level in found if feature == position)[1:]
             for position, name in enumerate(self.features)
         }
-        return IndicatorModel(levels, _unique_columns(IndicatorModel(levels, []).names, dataset.columns))
-
-
-def _unique_columns(names: Sequence[str], existing: Sequence[str]) -> list[str]:
-    """Spark ignores case in column names, so a name that would clash gets `_2`, `_3` and so on."""
-    taken, unique = {name.lower() for name in existing}, []
-    for name in names:
-        options = itertools.chain([name], (f"{name}_{number}" for number in itertools.count(2)))
-        unique.append(next(option for option in options if option.lower() not in taken))
-        taken.add(unique[-1].lower())
-    return unique
+        return IndicatorModel(levels, unique_columns(IndicatorModel(levels, []).names, dataset.columns))

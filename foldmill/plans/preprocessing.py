@@ -24,6 +24,8 @@ from foldmill.operators.sampling import Mask, blank_values
 from foldmill.operators.stages import Fitted
 from foldmill.sources.store import Store
 
+WORKING_COLUMNS = ("label", "features", "fold", "inner_folds", "draw", "probability", "prediction")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,6 +36,10 @@ class Layout:
     measures: tuple[str, ...]
     texts: tuple[str, ...] = ()
 
+    def __post_init__(self) -> None:
+        if taken := [name for name in self.columns if name.lower() in WORKING_COLUMNS]:
+            raise ValueError(f"rename these columns, whose names the jobs use themselves: {', '.join(taken)}")
+
     @classmethod
     def infer(cls, df: DataFrame, keys: Sequence[str], target: str, ignore: Sequence[str] = ()) -> Layout:
         """Take every other numeric or text column for a feature."""

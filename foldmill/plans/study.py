@@ -18,7 +18,7 @@ from foldmill.plans.ingestion import ingest
 from foldmill.plans.preprocessing import Layout, Preprocessor, preprocess
 from foldmill.plans.representations import Representations, build_representations
 from foldmill.sources.store import Store
-from foldmill.sources.workbooks import SheetLayout
+from foldmill.sources.workbooks import SheetLayout, file_keys
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,7 @@ class Study:
     def run_on_workbooks(self, files: DataFrame, sheet: SheetLayout, target: str) -> DataFrame:
         """Load spreadsheet files, given as identifying columns and `content`, and study their rows."""
         rows = ingest(files, sheet, self.store)
-        keys = [*(name for name in files.columns if name != "content"), "sheet_row"]
-        return self.run(rows, Layout.infer(rows, keys, target))
+        return self.run(rows, Layout.infer(rows, [*file_keys(files), "sheet_row"], target))
 
     def run(self, table: DataFrame, layout: Layout) -> DataFrame:
         """Study a table and return one row of scores per representation and classifier."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldmill.functions.frames import spread
+from foldmill.functions.frames import collect_at_most, spread, unique_columns
 from foldmill.functions.sqltext import count_true, literal, quoted
 from foldmill.sources.files import matching_paths
 from foldmill.sources.xlsx import BOOLEAN, ERROR, NUMBER, TEXT, UNREADABLE, sheet_rows
@@ -26,6 +26,8 @@ DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The text with which people mark a cell as having no value.
 NOT_AVAILABLE = "NA"
 
+MAX_HEADERS = 2_000
+
 _ROWS_PER_BATCH = 4_096
 _RECORD_TYPES = {
     "sheet_row": pa.int32(),
@@ -56,6 +58,11 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return files.selectExpr("path AS file_name", "content")
 
 
+def file_keys(files: DataFrame) -> list[str]:
+    """The columns that identify a file, which every row taken from it keeps."""
+    return [name for name in files.columns if name != "content"]
+
+
 def unpack(files: DataFrame, headers: Sequence[str] | None = None) -> DataFrame:
     """Replace `content` by one record per sheet row, with the stored `kinds` and `texts` of its cells.
 
@@ -63,7 +70,7 @@ def unpack(files: DataFrame, headers: Sequence[str] | None = None) -> DataFrame:
     headers. Every file has exactly one record with `sheet_row` 1. It holds the headers and their
     `positions`, or the `problem` that makes the file unreadable.
     """
-    keys = [name for name in files.columns if name != "content"]
+    keys = file_keys(files)
 
     def unpack_files(batches):
         pending, n_pending = [], 0
@@ -120,7 +127,7 @@ def _number(kind: str, text: str) -> str:
     return f"IF({numeric}, try_cast({text} AS DOUBLE), NULL)"
 
 
-def _file_keys(records: DataFrame) -> list[str]:
+def _keys_in(records: DataFrame) -> list[str]:
     return [quoted(name) for name in records.columns if name not in _RECORD_TYPES]
 
 
@@ -128,7 +135,7 @@ def _typed(records: DataFrame, layout: SheetLayout) -> DataFrame:
     numbers = f"transform(slice(texts, 1, {len(layout.numbers)}), (text, i) -> {_number('kinds[i]', 'text')})"
     texts = enumerate(layout.texts.values(), start=len(layout.numbers))
     return records.selectExpr("*", f"{numbers} AS _numbers").selectExpr(
-        *_file_keys(records),
+        *_keys_in(records),
         "sheet_row",
         "problem AS _problem",
         *(f"_numbers[{at}] AS {quoted(name)}" for at, name in enumerate(layout.numbers.values())),
@@ -143,7 +150,7 @@ def typed_rows(records: DataFrame, layout: SheetLayout) -> DataFrame:
 
 def unreadable_files(records: DataFrame) -> DataFrame:
     """The files that gave no rows because they could not be read, with the `reason`."""
-    return records.where("problem IS NOT NULL").selectExpr(*_file_keys(records), "problem AS reason")
+    return records.where("problem IS NOT NULL").selectExpr(*_keys_in(records), "problem AS reason")
 
 
 def file_ledger(records: DataFrame, layout: SheetLayout, target: str) -> DataFrame:
@@ -151,7 +158,7 @@ def file_ledger(records: DataFrame, layout: SheetLayout, target: str) -> DataFra
     gaps = count_true(f"{quoted(name)} IS NULL" for name in layout.numbers.values())
     return (
         _typed(records, layout)
-        .groupBy(*_file_keys(records))
+        .groupBy(*_keys_in(records))
         .agg(
             F.expr("IF(count(_problem) = 0, 'loaded', 'unreadable') AS status"),
             F.expr("count_if(sheet_row > 1) AS n_rows"),
@@ -161,17 +168,17 @@ def file_ledger(records: DataFrame, layout: SheetLayout, target: str) -> DataFra
     )
 
 
-def schema_report(files: DataFrame) -> DataFrame:
-    """Per file and header cell: the column's inferred type, the sheet's rows and the filled ones."""
+def _column_counts(files: DataFrame) -> DataFrame:
+    """Per file and header cell, how many rows hold each kind of value."""
     records = unpack(files)
-    keys = _file_keys(records)
+    keys = _keys_in(records)
     is_value = f"sheet_row > 1 AND kind != '{ERROR}' AND text != '{NOT_AVAILABLE}'"
     cells = (
         records.selectExpr("*", "posexplode(texts) AS (slot, text)")
         .selectExpr(*keys, "slot", "sheet_row", "text", "kinds[slot] AS kind", "positions[slot] AS position")
         .selectExpr("*", f"{is_value} AS is_value", f"IF(sheet_row > 1, {_number('kind', 'text')}, NULL) AS number")
     )
-    counts = cells.groupBy(*keys, "slot").agg(
+    return cells.groupBy(*keys, "slot").agg(
         F.max("position").alias("position"),
         F.expr("max(IF(sheet_row = 1, text, NULL)) AS header"),
         F.expr("count_if(sheet_row > 1) AS n_rows"),
@@ -180,10 +187,29 @@ def schema_report(files: DataFrame) -> DataFrame:
         F.expr("count_if(number % 1 = 0) AS n_whole"),
         F.expr(f"count_if(is_value AND kind = '{BOOLEAN}') AS n_booleans"),
     )
+
+
+def schema_report(files: DataFrame) -> DataFrame:
+    """Per file and header cell: the column's inferred type, the sheet's rows and the filled ones."""
     inferred = """
         CASE WHEN n_rows = 0 THEN 'string'
              WHEN n_whole = n_rows THEN 'bigint'
              WHEN n_booleans = n_rows THEN 'boolean'
              WHEN n_numbers = n_present THEN 'double'
              ELSE 'string' END"""
-    return counts.selectExpr(*keys, "position", "header", f"{inferred} AS inferred_type", "n_rows", "n_present")
+    return _column_counts(files).selectExpr(
+        *map(quoted, file_keys(files)), "position", "header", f"{inferred} AS inferred_type", "n_rows", "n_present"
+    )
+
+
+def infer_layout(files: DataFrame) -> SheetLayout:
+    """A layout with every header in the files, as a number if at least half of its values are numbers."""
+    votes = _column_counts(files).groupBy("header").agg(
+        F.min("position").alias("position"), F.expr("2 * sum(n_numbers) >= sum(n_present) AS numeric")
+    )
+    found = sorted(collect_at_most(votes.select("position", "header", "numeric"), MAX_HEADERS, "different headers"))
+    names = unique_columns([row.header for row in found], [*file_keys(files), *_RECORD_TYPES])
+    numbers, texts = {}, {}
+    for row, name in zip(found, names, strict=True):
+        (numbers if row.numeric else texts)[row.header] = name
+    return SheetLayout(numbers, texts)
