@@ -32,7 +32,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each arriving spreadsheet's rows once, and return the ledger of what every file gave."""
-    loader = WorkbookLoader(Store(spark, out_dir), SHEET, TARGET)
+    loader = WorkbookLoader(Store(spark, out_dir), SHEET, TARGET, ["workbook_id"])
     loader.start(_stream(spark, data_dir, "workbooks").select("workbook_id", "file_name", "content")).awaitTermination()
     return loader.ledger.read()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,18 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foldmill.functions.jobs import cached, together
 from foldmill.sources.store import Store
-from foldmill.sources.workbooks import SheetLayout, file_ledger, typed_rows, unpack, unreadable_files
+from foldmill.sources.workbooks import SheetLayout, file_keys, file_ledger, typed_rows, unpack, unreadable_files
 from foldmill.streaming import runner
 from foldmill.streaming.tables import AppendTable
 
 
 @dataclass
 class WorkbookLoader:
-    """Appends each file's data to `rows` and one line to `ledger`; unreadable files go to `quarantine`."""
+    """Appends each file's data to `rows` and one line to `ledger`; unreadable files go to `quarantine`.
+
+    Rows keep the `keys` that identify their file, and the ledger any other columns of it as well.
+    """
 
     store: Store
     sheet: SheetLayout
     target: str
+    keys: Sequence[str]
 
     def __post_init__(self) -> None:
         self.rows = AppendTable(self.store, "workbook_rows")
@@ -28,14 +33,15 @@ class WorkbookLoader:
         self.ledger = AppendTable(self.store, "workbook_ledger")
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """`files` is a stream of identifying columns and `content`."""
+        """`files` is a stream with the keys and `content`."""
         return runner.start(files.writeStream.foreachBatch(self._load), self.store, "workbooks", every)
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
+        described = [name for name in file_keys(files) if name not in self.keys]
         with cached(unpack(files, self.sheet.headers)) as records:
             together(
                 files.sparkSession,
-                lambda: self.rows.append(typed_rows(records, self.sheet), batch_id),
+                lambda: self.rows.append(typed_rows(records, self.sheet).drop(*described), batch_id),
                 lambda: self.quarantine.append(unreadable_files(records), batch_id),
             )
             # Last, so that a file in the ledger is sure to be in the other tables.

@@ -29,3 +29,7 @@ def as_block(data) -> Block:
 
 def probabilities(model, data) -> np.ndarray:
     return np.array(model.transform(data.rows).toArrow().sort_by("id")["probability"].to_pylist())
+
+
+def confusion_cells(confusions) -> dict:
+    return confusions.toArrow().to_pandas().groupby(["fit", "label", "prediction"]).n_rows.sum().to_dict()
