@@ -23,7 +23,10 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
 
 
 def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: str) -> Column:
-    """Apply a matrix-to-matrix function to an array<double> column, one Arrow batch at a time."""
+    """Apply a matrix-to-matrix function to an array<double> column, one Arrow batch at a time.
+
+    For dense algebra this beats generated SQL, which needs an expression for every coefficient.
+    """
 
     def apply(column):
         return from_matrix(function(to_matrix(column)).astype(np.float64))

@@ -28,6 +28,14 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def arrow_at_most(df: DataFrame, limit: int, what: str) -> pa.Table:
+    """The same as an Arrow table, for results of many thousands of rows."""
+    table = df.limit(limit + 1).toArrow()
+    if len(table) > limit:
+        raise ValueError(f"more than {limit} {what}")
+    return table
+
+
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     present = set(df.columns)
     if absent := [name for name in names if name not in present]:
@@ -48,6 +56,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def entries(df: DataFrame, array: str, position: str, value: str) -> DataFrame:
+    """Replace a computed array column by one row per entry, with its position from 0.
+
+    A plain posexplode would make Spark filter for non-empty arrays first, computing each twice more.
+    """
+    exploded = df.selectExpr("*", f"posexplode_outer({array}) AS ({position}, {value})")
+    return exploded.where(f"{position} IS NOT NULL").drop(array)
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy work at least so many partitions, by default one per core.
 

@@ -46,6 +46,16 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def unfused(expression: str) -> str:
+    """The same value, but computed once and kept out of whole-stage code generation.
+
+    Fused with its neighbours, a long expression ends up in one method that is too large for the JVM
+    to compile, and runs ten times slower. An operator with a lambda in it is never fused, and Spark
+    then splits its generated code into small methods.
+    """
+    return f"IF(exists(array(TRUE), always -> always), {expression}, NULL)"
+
+
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold in a row; a null condition does not."""
     return f"({' + '.join(f'IF({condition}, 1, 0)' for condition in conditions) or '0'})"
@@ -62,6 +72,12 @@ def finite(name: str) -> str:
     return f"IF(abs({value}) < {literal(math.inf)}, {value}, NULL)"
 
 
+def leading_bits(expression: str, bits: int) -> str:
+    """A double rounded to its leading binary digits by Veltkamp's splitting, which keeps the order."""
+    value, scaled = f"({expression})", f"({expression}) * {literal(2.0 ** (53 - bits) + 1)}"
+    return f"IF(abs({value}) < 1e290D, {scaled} - ({scaled} - {value}), signum({value}) * 1e300D)"
+
+
 def seeded_draw(keys: Iterable[str], seed: int) -> str:
     """A pseudo-random long per row that depends only on its key and the seed.
 

@@ -95,7 +95,8 @@ def chunks(items: Sequence[Item], size: int) -> list[Sequence[Item]]:
     return [items[start : start + size] for start in range(0, len(items), size)]
 
 
-def softmax(scores: np.ndarray, axis: int) -> np.ndarray:
-    weights = np.exp(scores - scores.max(axis=axis, keepdims=True))
-    weights /= weights.sum(axis=axis, keepdims=True)
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Class probabilities from their logarithms up to a constant, both with shape (classes, rows)."""
+    weights = np.exp(scores - scores.max(axis=0))
+    weights /= sum(weights)
     return weights

@@ -8,24 +8,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldmill.functions.sqltext import leading_bits, literal
 from foldmill.operators.ranks import running_totals
 
 MAX_BINS = 128
 # Values are counted after rounding up to this many binary digits. That bounds the number of
-# distinct values and, unlike a sketch, gives the same edges on every partitioning.
-SIGNIFICANT_BITS = 12
+# distinct values and, unlike a sketch, gives the same edges on every partitioning. It suits features
+# that are centred near zero, as standardized and projected ones are.
+SIGNIFICANT_BITS = 9
 
 
 def quantile_edges(rows: DataFrame, n_features: int, scopes: Sequence[str]) -> np.ndarray:
     """Edges of shape (scopes, features, MAX_BINS - 1) in one scan; each scope is a SQL row filter."""
-    unit = f"pow(2, greatest(floor(log2(abs(exact))) - {SIGNIFICANT_BITS}, -1000))"
-    values = (
-        rows.selectExpr("*", "posexplode(features) AS (feature, exact)")
-        .selectExpr("*", f"{unit} AS unit")
-        .selectExpr("*", "ceil(exact / unit) * unit AS value")
-    )
+    rounded_up = leading_bits(f"exact + abs(exact) * {literal(2.0 ** (1 - SIGNIFICANT_BITS))}", SIGNIFICANT_BITS)
+    values = rows.selectExpr("*", "posexplode(features) AS (feature, exact)").withColumn("value", F.expr(rounded_up))
     amounts = {f"n{number}": F.expr(f"CAST({scope} AS INT)") for number, scope in enumerate(scopes)}
-    counted = running_totals(values, ["feature"], "value", amounts, slice_rows=None)
+    counted = running_totals(values, ["feature"], "value", amounts)
 
     def bins_filled(name: str, without: str = "0") -> str:
         return f"({name}_running - {without}) * {MAX_BINS} DIV greatest({name}_total, 1)"

@@ -89,7 +89,7 @@ class BoostedModel(Classifier):
 
         def probabilities(features: np.ndarray) -> np.ndarray:
             *_, margins = _staged_margins(features, edges, rounds)
-            return softmax(margins.astype(np.float64), axis=0).T
+            return softmax(margins.astype(np.float64)).T
 
         return dataset.withColumn("probability", map_vectors(probabilities, "features"))
 

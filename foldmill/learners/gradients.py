@@ -149,7 +149,7 @@ class Gradients:
         is_class = (labels == np.arange(boosters.n_classes)[:, None]).astype(np.float32)
         halves = np.empty((len(sampled), boosters.n_classes, rows.n_rows, 2), "<i4")
         for pairs, own, drawn in zip(halves, np.split(margins, len(sampled)), sampled, strict=True):
-            chances, quanta = softmax(own, axis=0), drawn * np.float32(QUANTA)
+            chances, quanta = softmax(own), drawn * np.float32(QUANTA)
             pairs[..., 0] = np.rint(chances * (1 - chances) * (2 * quanta))
             pairs[..., 1] = np.rint((chances - is_class) * quanta)
         self._pairs = halves.view("<i8").reshape(margins.shape)

@@ -46,7 +46,7 @@ class LogisticModel(Classifier):
         intercepts, weights = self.intercepts, self.weights
 
         def probabilities(rows: np.ndarray) -> np.ndarray:
-            return softmax(-np.logaddexp(0, -(rows @ weights.T + intercepts)), axis=1)
+            return softmax(-np.logaddexp(0, -(weights @ rows.T + intercepts[:, None]))).T
 
         return dataset.withColumn("probability", map_vectors(probabilities, "features"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldmill.functions.arrow import map_vectors
-from foldmill.functions.frames import collect_at_most
+from foldmill.functions.frames import collect_at_most, entries
 from foldmill.functions.sqltext import array_of
 from foldmill.learners.base import Classifier, Learner, softmax
 from foldmill.learners.training import Fit, TrainingSet
@@ -41,7 +41,7 @@ class Moments:
 
 def moment_rows(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """`n_rows`, `mean` and `variance` per group and `feature` position. It also works on a stream."""
-    values = df.select(*by, F.posexplode("features").alias("feature", "value"))
+    values = entries(df.select(*by, "features"), "features", "feature", "value")
     return values.groupBy(*by, "feature").agg(
         F.count("*").alias("n_rows"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
     )
@@ -86,7 +86,7 @@ class NaiveBayesModel(Classifier):
                 # Variances stay 0 only if no feature varies at all, and then the priors decide.
                 if variance.all():
                     scores[code] -= 0.5 * (np.square(rows - mean) @ (1 / variance) + np.log(variance).sum())
-            return softmax(scores, axis=0).T
+            return softmax(scores).T
 
         return dataset.withColumn("probability", map_vectors(posteriors, "features"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldmill.functions.frames import require_columns
-from foldmill.functions.sqltext import array_of, count_true, finite, literal, quoted
+from foldmill.functions.sqltext import array_of, count_true, finite, literal, quoted, unfused
 from foldmill.operators.quartiles import Quartiles, column_quartiles, stacked
 from foldmill.operators.stages import Fitted, Stage
 
@@ -97,7 +97,7 @@ class CleanerModel(Fitted):
 
     def n_clipped(self) -> Column:
         """How many values of an uncleaned row get clipped."""
-        return F.expr(count_true(f"{rule.is_low} OR {rule.is_high}" for rule in self.rules))
+        return F.expr(unfused(count_true(f"{rule.is_low} OR {rule.is_high}" for rule in self.rules)))
 
     def outliers(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per value that lies strictly outside its fences, with the fence it crosses."""
@@ -131,7 +131,7 @@ class Cleaner(Stage):
     scale: subtract the mean and divide by the population deviation; constants become 0.
 
     Columns with more than `max_percent_missing` gaps are dropped first. Columns that the table
-    lacks are ignored. `exact=False` estimates the quartiles, which saves at least one scan.
+    lacks are ignored. `exact=False` estimates the quartiles, which saves scans of a large table.
     """
 
     columns: Sequence[str]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldmill.functions.frames import collect_at_most, require_columns, small_frame, unique_columns
-from foldmill.functions.sqltext import array_of, is_finite, literal, quoted
+from foldmill.functions.sqltext import array_of, is_finite, literal, quoted, unfused
 from foldmill.operators.profile import columns_of_kind
 from foldmill.operators.ranks import number_rows
 from foldmill.operators.stages import Fitted, Stage
@@ -94,7 +94,7 @@ def require_trainable(df: DataFrame, features: Sequence[str], target: str) -> No
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    return F.expr(array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in features))
+    return F.expr(unfused(array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in features)))
 
 
 @dataclass(eq=False)

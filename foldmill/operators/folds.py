@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.sqltext import array_of, count_true, literal, quoted, seeded_draw
+from foldmill.functions.sqltext import array_of, literal, quoted, seeded_draw
 from foldmill.operators.encoding import has_label
 from foldmill.operators.ranks import RankedValues
 
@@ -94,18 +94,13 @@ def _deal(df: DataFrame, target: str, draws: Sequence[str], n_folds: int) -> lis
     first_draws = ranked.select(
         (series, rank) for series, ranks in starts.items() for rank in ranks if rank < ranked.n_values[series]
     )
-
-    def reaches(shuffle: int, cut: int) -> str:
-        """Whether a row lies at or beyond its class's cut. A small class may end before it."""
-        edges = {
-            series[1]: first_draws[series, ranks[cut]]
-            for series, ranks in starts.items()
-            if series[0] == shuffle and (series, ranks[cut]) in first_draws
-        }
-        return f"{draws[shuffle]} >= try_element_at({literal(edges)}, {quoted(target)})" if edges else "FALSE"
-
+    cuts = [{} for _ in draws]
+    for (shuffle, name), ranks in starts.items():
+        # A small class may end before some of its cuts.
+        cuts[shuffle][name] = [first_draws.get(((shuffle, name), rank)) for rank in ranks]
     return [
-        f"1 + {count_true(reaches(shuffle, cut) for cut in range(n_folds - 1))}" for shuffle in range(len(draws))
+        f"1 + size(filter({literal(own)}[{quoted(target)}], _cut -> _cut <= {draw}))" if own else "1"
+        for own, draw in zip(cuts, draws, strict=True)
     ]
 
 

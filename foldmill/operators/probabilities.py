@@ -10,53 +10,56 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCEPTED = ("ok", "adjusted")
+from foldmill.functions.frames import entries
+
 # Lower probabilities count as this in the log loss, which keeps it finite.
 MIN_PROBABILITY = 1e-16
 
-_TWO_CLASS_REPAIR = """
-    CASE WHEN n_classes = 2 AND size(probability) = 1 THEN array(1 - probability[0], probability[0])
-         WHEN n_classes = 2 AND size(probability) > 2 THEN slice(probability, 1, 2)
-         ELSE probability END"""
+_HAS_LABEL = "label >= 0 AND label < n_classes"
+_HAS_WIDTH = "(size(probability) = n_classes OR n_classes = 2 AND size(probability) > 0)"
+# NaN sorts above every number, so it fails the upper bound.
+_HAS_VALUES = "forall(slice(probability, 1, greatest(n_classes, 0)), p -> p >= 0 AND p <= 1)"
+
+_REPAIRED = """
+    CASE WHEN size(probability) = n_classes THEN probability
+         WHEN size(probability) = 1 THEN array(1 - probability[0], probability[0])
+         ELSE slice(probability, 1, 2) END"""
 
-# array_contains is null if it misses and the list holds a null; NaN sorts above every number.
-_STATUS = """
+_STATUS = f"""
     CASE WHEN n_classes IS NULL THEN 'unknown_study'
-         WHEN label IS NULL OR label < 0 OR label >= n_classes THEN 'bad_label'
-         WHEN _repaired IS NULL OR size(_repaired) = 0 THEN 'no_scores'
-         WHEN size(_repaired) != n_classes THEN 'bad_width'
-         WHEN array_contains(_repaired, -1D) IS NULL OR array_min(_repaired) < 0 OR array_max(_repaired) > 1
-             THEN 'bad_value'
-         WHEN size(_repaired) != size(probability) THEN 'adjusted'
+         WHEN ({_HAS_LABEL}) IS NOT TRUE THEN 'bad_label'
+         WHEN probability IS NULL OR size(probability) = 0 THEN 'no_scores'
+         WHEN NOT {_HAS_WIDTH} THEN 'bad_width'
+         WHEN {_HAS_VALUES} IS NOT TRUE THEN 'bad_value'
+         WHEN size(probability) != n_classes THEN 'adjusted'
          ELSE 'ok' END"""
+_IS_ACCEPTED = f"({_HAS_LABEL} AND {_HAS_WIDTH} AND {_HAS_VALUES})"
 
 
 def check_probabilities(predictions: DataFrame) -> DataFrame:
     """Add a `status` by comparing each list with the row's `n_classes`, which is null if unknown.
 
     With two classes, a lone entry p becomes [1 - p, p] and a longer list keeps its first two
-    entries. Lists are never rescaled. Rejected rows stay, with their list as it was.
+    entries; such rows are 'adjusted', and those that need nothing are 'ok'. Lists are never
+    rescaled. Any other status names the reason for a rejection, and the list becomes null.
     """
-    resulting = F.when(F.col("status").isin(*ACCEPTED), F.col("_repaired")).otherwise(F.col("probability"))
-    return (
-        predictions.withColumn("_repaired", F.expr(_TWO_CLASS_REPAIR))
-        .withColumn("status", F.expr(_STATUS))
-        .withColumn("probability", resulting)
-        .drop("_repaired")
-    )
+    usable = f"IF({_IS_ACCEPTED}, {_REPAIRED}, NULL)"
+    return predictions.withColumns({"status": F.expr(_STATUS), "probability": F.expr(usable)})
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("status").isin(*ACCEPTED))
+def accepted(predictions: DataFrame) -> DataFrame:
+    """The rows that `check_probabilities` accepts, with their lists repaired."""
+    return predictions.where(_IS_ACCEPTED).withColumn("probability", F.expr(_REPAIRED))
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(~F.col("status").isin(*ACCEPTED))
+def rejected(predictions: DataFrame) -> DataFrame:
+    """The other rows, unchanged but for their `status`."""
+    return predictions.where(f"{_IS_ACCEPTED} IS NOT TRUE").withColumn("status", F.expr(_STATUS))
 
 
 def one_vs_rest(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per prediction and `class_id`, with that class's `score` and a 0/1 `is_positive`."""
-    scores = predictions.select(*keep, "label", F.posexplode("probability").alias("class_id", "score"))
+    scores = entries(predictions, "probability", "class_id", "score")
     return scores.select(*keep, "class_id", F.expr("CAST(label = class_id AS INT) AS is_positive"), "score")
 
 

@@ -9,12 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.sqltext import array_of, finite
-from foldmill.operators.ranks import SLICE_ROWS, RankedValues, running_totals
+from foldmill.functions.sqltext import array_of, finite, literal
+from foldmill.operators.ranks import MAX_LARGE_GROUPS, LargeGroups, RankedValues, running_totals
+from foldmill.sources.files import checkpointed
 
 # Fences lie this many interquartile ranges outside the quartiles.
 WHISKER = 1.5
 SHARES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# How far the rank of an estimated quartile may be off, as a share of the column's values.
+RANK_ERROR = 0.0005
+# The most values, over all columns, of a group that may be gathered and sorted in memory.
+MAX_GATHERED_VALUES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -48,16 +53,16 @@ def column_quartiles(
 ) -> dict[str, Quartiles]:
     """Linearly interpolated quartiles of many columns at once, ignoring null, NaN and infinities.
 
-    `exact=False` stops after the first scan, with ranks off by less than 0.1% of the values.
+    `exact=False` lets ranks be off by RANK_ERROR, which takes about two scans whatever the size.
     `gaps_at_median` gives the quartiles that a column will have once its gaps hold its median. They
     follow from ranks of the present values, so imputing first and scanning again is not needed.
     """
     values = RankedValues(stacked(df, [finite(name) for name in columns]))
-    present = [values.n_values.get(series, 0) for series in range(len(columns))]
-    missing = [values.n_rows.get(series, 0) - n for series, n in enumerate(present)]
+    present = [values.n_values[series] for series in range(len(columns))]
+    missing = [values.n_nulls[series] for series in range(len(columns))]
     layouts = [_SortedColumn(n, gaps * gaps_at_median) for n, gaps in zip(present, missing, strict=True)]
     wanted = [(series, rank) for series, layout in enumerate(layouts) for rank in layout.needed_ranks()]
-    found = values.select(wanted) if exact else values.estimate(wanted)
+    found = values.select(wanted, 0.0 if exact else RANK_ERROR)
     return {
         name: Quartiles(
             present[series],
@@ -109,41 +114,70 @@ def _interpolate(n: int, share: float, value_at: Callable[[int], float]) -> floa
 
 
 def group_outlier_report(
-    df: DataFrame, keys: Sequence[str], value: str, slice_rows: int = SLICE_ROWS
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], max_values: int = MAX_GATHERED_VALUES
 ) -> DataFrame:
-    """Exact `n`, `q1`, `median`, `q3` and `n_outliers` for any number of groups of any size.
+    """Exact `n`, `q1`, `median`, `q3` and `n_outliers` per group and `measure` that has values.
 
-    Null keys form a group; null values are left out.
+    There may be any number of groups of any size, and null keys form one. Groups of up to
+    `max_values` values are sorted where they land; larger ones are ranked across many tasks.
     """
-    present = df.where(F.col(value).isNotNull())
-    ranked = running_totals(present, keys, value, {"n": F.lit(1)}, slice_rows=slice_rows)
-    ranked = ranked.withColumn("_group", F.struct(*keys))
-    quartiles = ranked.groupBy(*keys).agg(
-        F.max("n_total").alias("size"), *(_quantile(value, share).alias(name) for name, share in SHARES.items())
-    )
-    # A large group meets its quartiles once per stretch of ranks, so the join has no hot key.
-    copies = quartiles.select(
-        F.struct(*keys).alias("_group"),
-        F.explode(F.expr(f"sequence(0, size DIV {slice_rows})")).alias("_stretch"),
-        *SHARES,
-    )
-    compared = ranked.withColumn("_stretch", F.expr(f"n_running DIV {slice_rows}"))
-    reach = WHISKER * (F.col("q3") - F.col("q1"))
-    outside = (reach > 0) & ~F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
+    values = (f"{finite(name)} AS x{series}" for series, name in enumerate(columns))
+    rows = df.selectExpr(f"struct({', '.join(keys)}) AS group", *values)
+    max_rows = max(1, max_values // len(columns))
+    crowded = checkpointed(rows.groupBy("group").count().where(f"count > {max_rows}").select("group"))
+    if not (n_crowded := crowded.count()):
+        report = _report_gathered(rows)
+    else:
+        crowded = F.broadcast(crowded) if n_crowded <= MAX_LARGE_GROUPS else crowded
+        small, large = (rows.join(crowded, "group", how) for how in ("left_anti", "left_semi"))
+        report = _report_gathered(small).unionByName(_report_ranked(large, max_rows))
+    return report.selectExpr("group.*", f"{literal(list(columns))}[series] AS measure", "n", *SHARES, "n_outliers")
+
+
+_REACH = f"{literal(WHISKER)} * (q3 - q1)"
+
+
+def _report_gathered(rows: DataFrame) -> DataFrame:
+    lists = array_of(f"collect_list({name})" for name in rows.columns[1:])
+
+    def quantile(name: str) -> str:
+        position = f"(size(values) - 1) * {literal(SHARES[name])}"
+        low, high = (f"values[{rounded}({position})]" for rounded in ("floor", "ceil"))
+        return f"{low} + ({high} - {low}) * ({position} % 1) AS {name}"
+
     return (
-        compared.join(copies, ["_group", "_stretch"])
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n"),
-            *(F.max(name).alias(name) for name in SHARES),
-            F.sum(F.when(outside, F.col("n")).otherwise(0)).alias("n_outliers"),
-        )
+        rows.repartition("group")
+        .groupBy("group")
+        .agg(F.expr(f"{lists} AS lists"))
+        .selectExpr("group", "posexplode(lists) AS (series, values)")
+        .where("size(values) > 0")
+        .withColumn("values", F.sort_array("values"))
+        .selectExpr("*", "CAST(size(values) AS BIGINT) AS n", *map(quantile, SHARES))
+        .withColumn("outliers", F.expr(f"filter(values, x -> x < q1 - {_REACH} OR x > q3 + {_REACH})"))
+        .selectExpr("group", "series", "n", *SHARES, "CAST(IF(q1 < q3, size(outliers), 0) AS BIGINT) AS n_outliers")
     )
 
 
-def _quantile(value: str, share: float) -> Column:
-    """Aggregate a group's running counts to its linearly interpolated quantile."""
-    position = (F.col("n_total") - 1) * share
-    low = F.min(F.when(F.col("n_running") > F.floor(position), F.col(value)))
-    high = F.min(F.when(F.col("n_running") > F.ceil(position), F.col(value)))
-    return low + (high - low) * F.max(position % 1)
+def _report_ranked(rows: DataFrame, max_rows: int) -> DataFrame:
+    values = stacked(rows, rows.columns[1:], keep=["group"]).where("value IS NOT NULL")
+    large = LargeGroups.find(rows, ["group"], max_rows)
+    ranked = checkpointed(running_totals(values, ["group", "series"], "value", {"n": F.lit(1)}, large=large))
+
+    def quantile(name: str) -> Column:
+        position = f"(n_total - 1) * {literal(SHARES[name])}"
+        low, high = (f"min(IF(n_running > {rounded}({position}), value, NULL))" for rounded in ("floor", "ceil"))
+        return F.expr(f"{low} + ({high} - {low}) * max({position} % 1) AS {name}")
+
+    # A group meets its quartiles once per stretch of ranks, so the join has no hot key.
+    quartiles = (
+        ranked.groupBy("group", "series")
+        .agg(F.max("n_total").alias("size"), *map(quantile, SHARES))
+        .withColumn("stretch", F.expr(f"explode(sequence(0, size DIV {max_rows}))"))
+    )
+    outside = f"q1 < q3 AND (value < q1 - {_REACH} OR value > q3 + {_REACH})"
+    return (
+        ranked.withColumn("stretch", F.expr(f"n_running DIV {max_rows}"))
+        .join(quartiles, ["group", "series", "stretch"])
+        .groupBy("group", "series", *SHARES)
+        .agg(F.expr("sum(n) AS n"), F.expr(f"sum(IF({outside}, n, 0)) AS n_outliers"))
+    )

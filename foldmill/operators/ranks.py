@@ -2,141 +2,147 @@
 
 from __future__ import annotations
 
+import bisect
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
-from foldmill.functions.frames import collect_at_most, small_frame
+from foldmill.functions.frames import arrow_at_most, small_frame
+from foldmill.functions.sqltext import leading_bits, literal
 from foldmill.sources.files import checkpointed
 
-MAX_SERIES = 10_000
-SKETCH_STEPS = 1_000
-SKETCH_ACCURACY = 10_000
-# The most values that the last pass of `values_at_ranks` may list, over all its brackets.
-MAX_CANDIDATES = 500_000
+# The first histogram of doubles keeps this many binary digits, and may have this many buckets in all.
+COARSE_BITS = 7
+MAX_COARSE_BUCKETS = 20_000_000
+# A bucket is refined into this many equal steps, or into single values once it is small enough.
+STEPS = 65_536
+MAX_LISTED_VALUES = 1_000_000
 
 SLICE_ROWS = 2_000_000
 MAX_SLICES = 20_000
-MAX_SLICED_GROUPS = 100_000
+MAX_LARGE_GROUPS = 100_000
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """A closed range that holds a wanted value, with at most `inside` values between its ends."""
+class _Bucket(NamedTuple):
+    """The `size` values of a series from `low` to `high`, of which the lowest has the rank `start`."""
 
     series: Hashable
-    low: float = -math.inf
-    high: float = math.inf
-    inside: int = field(default=0, compare=False)
-
-    def narrowed(self, sketch: Row, rank: int) -> _Bracket:
-        rank -= sketch.before
-        if rank < 0:
-            return _Bracket(self.series, self.low, self.low)
-        if rank >= sketch.inside:
-            return _Bracket(self.series, self.high, self.high)
-        # One spare step on each side is ten times the sketch's guaranteed rank error.
-        first = rank * SKETCH_STEPS // sketch.inside - 1
-        last = (rank + 1) * SKETCH_STEPS // sketch.inside + 2
-        low = sketch.steps[first] if first >= 0 else self.low
-        high = sketch.steps[last] if last <= SKETCH_STEPS else self.high
-        return _Bracket(self.series, low, high, (last - first + 1) * sketch.inside // SKETCH_STEPS)
+    low: float
+    high: float
+    start: int
+    size: int
 
 
 class RankedValues:
-    """Finds values by their rank within a bounded number of series, without sorting any of them.
+    """Finds values by their rank within a limited number of series, without sorting any of them.
 
-    `values` has the columns `series` and `value`; nulls have no rank. Construction runs one pass
-    that counts and sketches every series.
+    `values` has a `series` and a `value`, which is a finite double or a long; nulls have no rank.
+    Construction runs one scan that gives each series' `n_values`, `n_nulls` and a coarse histogram.
     """
 
     def __init__(self, values: DataFrame):
         self._values = values
-        whole = values.withColumns(
-            {"bracket": F.col("series"), "low": F.lit(-math.inf), "high": F.lit(math.inf)}
-        )
-        self._sketches = _sketch(whole, MAX_SERIES)
-        self.n_rows = {series: sketch.rows for series, sketch in self._sketches.items()}
-        self.n_values = {series: sketch.inside for series, sketch in self._sketches.items()}
-
-    def estimate(self, wanted: Iterable[tuple[Hashable, int]]) -> dict[tuple[Hashable, int], float]:
-        """For each (series, rank from 0), a value whose rank is off by at most 0.06% of the series."""
-        return {
-            (series, rank): self._sketches[series].steps[
-                round((rank + 0.5) * SKETCH_STEPS / self.n_values[series])
-            ]
-            for series, rank in wanted
-        }
-
-    def select(
-        self, wanted: Iterable[tuple[Hashable, int]], max_candidates: int = MAX_CANDIDATES
-    ) -> dict[tuple[Hashable, int], float | int]:
-        """The exact value at each (series, rank from 0).
-
-        Every sketch narrows the range around a rank some 250-fold. Once the ranges are small, a
-        last pass counts what lies below each and lists what lies within. A trillion values take
-        four or five scans in all, and no scan shuffles more than its summaries.
-        """
-        brackets = {
-            (series, rank): _Bracket(series).narrowed(self._sketches[series], rank) for series, rank in wanted
-        }
-        while sum(bracket.inside for bracket in set(brackets.values())) > max(max_candidates, len(brackets)):
-            numbers, values = self._bracketed(brackets.values())
-            sketches = _sketch(values, len(numbers))
-            brackets = {
-                (series, rank): bracket.narrowed(sketches[numbers[bracket]], rank)
-                for (series, rank), bracket in brackets.items()
-            }
-        return self._pick(brackets) if brackets else {}
-
-    def _bracketed(self, brackets: Iterable[_Bracket]) -> tuple[dict[_Bracket, int], DataFrame]:
-        """Number the distinct brackets and pair each with its series' values up to its high end."""
-        numbers = {bracket: number for number, bracket in enumerate(dict.fromkeys(brackets))}
-        schema = StructType.fromDDL("bracket int, low double, high double").add(self._values.schema["series"])
-        rows = [(number, bracket.low, bracket.high, bracket.series) for bracket, number in numbers.items()]
-        table = F.broadcast(small_frame(self._values.sparkSession, rows, schema))
-        return numbers, self._values.join(table, "series").where("CAST(value AS DOUBLE) <= high")
-
-    def _pick(self, brackets: dict[tuple[Hashable, int], _Bracket]) -> dict:
-        numbers, values = self._bracketed(brackets.values())
-        listed = values.groupBy("bracket", F.expr("IF(CAST(value AS DOUBLE) >= low, value, NULL)")).count()
-        below, candidates = defaultdict(int), defaultdict(list)
-        for number, value, count in listed.collect():
-            if value is None:
-                below[number] = count
+        is_long = isinstance(values.schema["value"].dataType, LongType)
+        coarse = F.expr("shiftright(value, 57)" if is_long else leading_bits("value", COARSE_BITS))
+        histogram = _histogram(values, "series", coarse).drop("step")
+        table = arrow_at_most(histogram, MAX_COARSE_BUCKETS, "histogram buckets").sort_by("low")
+        self._coarse: dict[Hashable, list[_Bucket]] = defaultdict(list)
+        self.n_values, self.n_nulls = Counter(), Counter()
+        for series, low, high, size in zip(*table.to_pydict().values(), strict=True):
+            series = tuple(series.values()) if isinstance(series, dict) else series
+            if low is None:
+                self.n_nulls[series] += size
             else:
-                candidates[number].append((value, count))
-        picked = {}
-        for (series, rank), bracket in brackets.items():
-            ordered, counts = zip(*sorted(candidates[numbers[bracket]]), strict=True)
-            position = np.searchsorted(np.cumsum(counts), rank - below[numbers[bracket]], side="right")
-            picked[series, rank] = ordered[position]
-        return picked
-
-
-def _sketch(values: DataFrame, max_brackets: int) -> dict[Hashable, Row]:
-    """Per bracket: counts of its values up to `low` and between its ends, and quantiles of the latter."""
-    shares = ",".join(str(step / SKETCH_STEPS) for step in range(SKETCH_STEPS + 1))
-    steps = f"percentile_approx(inner, CAST(split('{shares}', ',') AS ARRAY<DOUBLE>), {SKETCH_ACCURACY})"
-    sketches = (
-        values.selectExpr("bracket", "low", "high", "CAST(value AS DOUBLE) AS value")
-        .selectExpr("bracket", "value <= low AS early", "IF(value > low AND value < high, value, NULL) AS inner")
-        .groupBy("bracket")
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count_if(early) AS before"),
-            F.expr("count(inner) AS inside"),
-            F.expr(f"{steps} AS steps"),
+                self._coarse[series].append(_Bucket(series, low, high, self.n_values[series], size))
+                self.n_values[series] += size
+
+    def select(self, wanted: Iterable[tuple[Hashable, int]], rank_error: float = 0.0) -> dict:
+        """The value at each (series, rank from 0), or one whose rank is within `rank_error` as a share.
+
+        Each further scan refines only the buckets that hold a wanted rank, and shuffles only counts.
+        A trillion values take about three scans in all. Crowded values take a few more, since each
+        scan settles at least 16 further bits.
+        """
+        found = {}
+        for series, rank in wanted:
+            buckets = self._coarse[series]
+            found[series, rank] = buckets[bisect.bisect_right(buckets, rank, key=lambda bucket: bucket.start) - 1]
+        while True:
+            unsettled = defaultdict(list)
+            for (series, rank), bucket in found.items():
+                if bucket.low < bucket.high and bucket.size > rank_error * self.n_values[series]:
+                    unsettled[bucket].append(rank - bucket.start)
+            if not unsettled:
+                return {place: bucket.low for place, bucket in found.items()}
+            found |= self._refine(unsettled)
+
+    def _refine(self, offsets: Mapping[_Bucket, list[int]]) -> dict[tuple[Hashable, int], _Bucket]:
+        """The finer bucket at each of the given offsets into each bucket."""
+        buckets, kind = list(offsets), self._values.schema["value"].dataType
+        ranges = small_frame(
+            self._values.sparkSession,
+            [(*own[:3], STEPS if own.size > MAX_LISTED_VALUES else 2**52, at) for at, own in enumerate(buckets)],
+            StructType([self._values.schema["series"]])
+            .add("low", kind)
+            .add("high", kind)
+            .add("steps", "long")
+            .add("range", "integer"),
+        )
+        inside = self._values.join(F.broadcast(ranges), "series").where("value >= low AND value <= high")
+        hits = (
+            _histogram(inside, "range", F.expr("floor((value - low) / (high - low) * steps)"))
+            .selectExpr("*", "sum(size) OVER (PARTITION BY range ORDER BY step ROWS UNBOUNDED PRECEDING) AS stop")
+            .selectExpr("range", "low", "high", "stop - size AS start", "size")
+            .selectExpr("*", f"explode({literal(list(offsets.values()))}[range]) AS wanted")
+            .where("wanted >= start AND wanted < start + size")
         )
+        finer = {}
+        for at, low, high, start, size, offset in hits.collect():
+            series, _, _, first, _ = buckets[at]
+            finer[series, first + offset] = _Bucket(series, low, high, first + start, size)
+        if len(finer) < sum(map(len, offsets.values())):
+            raise RuntimeError("the table changed while it was being ranked")
+        return finer
+
+
+def _histogram(values: DataFrame, key: str, step: Column) -> DataFrame:
+    """The least and greatest value and their count per `step`, which must never fall as values rise."""
+    return values.groupBy(key, step.alias("step")).agg(
+        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")
     )
-    return {row.bracket: row for row in collect_at_most(sketches, max_brackets, "columns or strata to rank")}
+
+
+@dataclass(frozen=True)
+class LargeGroups:
+    """The groups by `keys` that have more than `max_rows` rows, as hashes with their sizes.
+
+    Only the MAX_LARGE_GROUPS largest are listed, so the list can be broadcast. Any other group
+    holds less than 1 / MAX_LARGE_GROUPS of all rows.
+    """
+
+    keys: Sequence[str]
+    max_rows: int
+    sizes: dict[int, int]
+
+    @classmethod
+    def find(cls, df: DataFrame, keys: Sequence[str], max_rows: int = SLICE_ROWS) -> LargeGroups:
+        """Look for them in one scan of the keys. `df` may hold more rows than will be ranked."""
+        sizes = df.groupBy(F.xxhash64(_group(keys))).count().where(f"count > {max_rows}")
+        return cls(keys, max_rows, dict(sizes.orderBy(F.desc("count")).limit(MAX_LARGE_GROUPS).collect()))
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        """Add the boolean `_large`."""
+        listed = F.broadcast(small_frame(df.sparkSession, [(key,) for key in self.sizes], "_hash long"))
+        joined = df.join(listed, F.xxhash64(_group(self.keys)) == F.col("_hash"), "left")
+        return joined.withColumn("_large", F.expr("_hash IS NOT NULL")).drop("_hash")
 
 
 def running_totals(
@@ -145,19 +151,19 @@ def running_totals(
     order: str,
     amounts: Mapping[str, Column],
     descending: bool = False,
-    slice_rows: int | None = SLICE_ROWS,
+    large: LargeGroups | None = None,
 ) -> DataFrame:
     """Sum `amounts` per group and distinct value of the numeric, non-null column `order`.
 
     Each amount `x` comes back as `x`, as `x_running` (up to and including that value) and as
-    `x_total` (the whole group). Equal values are merged before the shuffle. Groups of more than
-    `slice_rows` rows are cut into value ranges that are summed in separate tasks and then chained.
-    Pass None if the groups are small by construction, to skip the pass that looks for large ones.
+    `x_total` (the whole group). Equal values are merged before the shuffle. The `large` groups,
+    found by all or some of `keys`, are cut into value ranges that are summed in separate tasks and
+    then chained. Leave them out only where groups are small by construction.
     """
     steps = df.groupBy(*keys, order).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     direction = F.desc if descending else F.asc
-    if slice_rows and (large := _large_groups(df, keys, slice_rows)):
-        sliced = _sliced(checkpointed(steps), keys, order, large, slice_rows)
+    if large and large.sizes:
+        sliced = slice_by_value(checkpointed(steps), order, large).withColumn("_group", _group(keys))
         return _chain_slices(sliced, keys, order, list(amounts), direction)
     group = Window.partitionBy(*keys).orderBy(direction(order))
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -174,22 +180,14 @@ def _group(keys: Sequence[str]) -> Column:
     return F.struct(F.lit(0).alias("_any"), *keys)
 
 
-def _large_groups(df: DataFrame, keys: Sequence[str], slice_rows: int) -> list[Row]:
-    """Hashes and sizes of the largest groups. Any other holds under 1/MAX_SLICED_GROUPS of the rows."""
-    sizes = df.groupBy(F.xxhash64(_group(keys)).alias("_hash")).count().where(F.col("count") > slice_rows)
-    return sizes.orderBy(F.desc("count")).limit(MAX_SLICED_GROUPS).collect()
-
-
-def _sliced(steps: DataFrame, keys: Sequence[str], order: str, large: list[Row], slice_rows: int) -> DataFrame:
-    """Add `_group` and `_slice`: a rising number per value range in large groups, 0 in the others."""
-    sizes = F.broadcast(small_frame(steps.sparkSession, large, "_hash long, _size long"))
-    marked = steps.withColumns({"_group": _group(keys), "_hash": F.xxhash64(_group(keys))})
-    marked = marked.join(sizes, "_hash", "left")
-    n_slices = min(math.ceil(sum(size for _, size in large) / slice_rows), MAX_SLICES)
-    shares = [number / n_slices for number in range(1, n_slices)]
-    cuts = marked.where("_size IS NOT NULL").approxQuantile(order, shares, 0.25 / n_slices)
+def slice_by_value(df: DataFrame, order: str, large: LargeGroups) -> DataFrame:
+    """Add `_slice`: in large groups the number of a value range with about `max_rows` rows, else 0."""
+    marked = large.mark(df)
+    crowded = marked.where("_large")
+    n_slices = min(crowded.count() // large.max_rows + 2, MAX_SLICES)
+    cuts = crowded.approxQuantile(order, [number / n_slices for number in range(1, n_slices)], 0.25 / n_slices)
     ranges = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=order, outputCol="_range")
-    return ranges.transform(marked).withColumn("_slice", F.expr("IF(_size IS NULL, 0, CAST(_range AS INT))"))
+    return ranges.transform(marked).withColumn("_slice", F.expr("IF(_large, CAST(_range AS INT), 0)"))
 
 
 def _chain_slices(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foldmill.functions.sqltext import literal
 from foldmill.operators.probabilities import one_vs_rest
-from foldmill.operators.ranks import SLICE_ROWS, running_totals
+from foldmill.operators.ranks import LargeGroups, running_totals
 
 # A sketched rate is off by at most 1 / (2 * SKETCH_POINTS) + 1 / SKETCH_ACCURACY, which is under
 # 0.0023 however the scores are distributed. A sketched area is off by at most twice that.
@@ -20,14 +20,17 @@ SKETCH_POINTS = 240
 SKETCH_ACCURACY = 5_000
 
 
-def roc_steps(predictions: DataFrame, keys: Sequence[str], slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Positives and negatives at, and at or above, every distinct score of every curve."""
-    return _steps(one_vs_rest(predictions, keys), [*keys, "class_id"], slice_rows)
+def roc_steps(predictions: DataFrame, keys: Sequence[str], large: LargeGroups | None = None) -> DataFrame:
+    """Positives and negatives at, and at or above, every distinct score of every curve.
+
+    Long curves are ranked across many tasks. Pass `large` if they can be found from a cheaper table.
+    """
+    return _steps(one_vs_rest(predictions, keys), [*keys, "class_id"], large or LargeGroups.find(predictions, keys))
 
 
-def _steps(scores: DataFrame, curve: Sequence[str], slice_rows: int | None) -> DataFrame:
+def _steps(scores: DataFrame, curve: Sequence[str], large: LargeGroups | None) -> DataFrame:
     amounts = {"pos": F.col("is_positive"), "neg": 1 - F.col("is_positive")}
-    return running_totals(scores, curve, "score", amounts, descending=True, slice_rows=slice_rows)
+    return running_totals(scores, curve, "score", amounts, descending=True, large=large)
 
 
 def curve_points(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,7 +84,7 @@ def _sketched_steps(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     Only mergeable sketches are shuffled, and nothing is ranked but the few hundred stand-ins.
     """
     shares = literal([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)])
-    sides = (f"percentile_approx(IF(is_positive = {side}, score, NULL), {shares}, {SKETCH_ACCURACY})" for side in (0, 1))
+    sides = (f"percentile_approx(IF(is_positive = {own}, score, NULL), {shares}, {SKETCH_ACCURACY})" for own in (0, 1))
     sketches = (
         one_vs_rest(predictions, keys)
         .groupBy(*keys, "class_id")

@@ -41,7 +41,7 @@ def _memberships(df: DataFrame, keys: Sequence[str], samples: Sequence[tuple[flo
     """For each (fraction, seed), a SQL condition that holds in exactly that share of the rows."""
     draws = [seeded_draw(keys, seed) for _, seed in samples]
     ranked = RankedValues(df.selectExpr(f"posexplode({array_of(draws)}) AS (series, value)"))
-    last = [sample_size(fraction, ranked.n_values.get(0, 0)) - 1 for fraction, _ in samples]
+    last = [sample_size(fraction, ranked.n_values[0]) - 1 for fraction, _ in samples]
     edges = ranked.select((series, rank) for series, rank in enumerate(last) if rank >= 0)
     return [
         f"{draws[series]} <= {literal(edges[series, rank])}" if rank >= 0 else "FALSE"

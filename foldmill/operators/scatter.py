@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldmill.functions.arrow import to_matrix
+from foldmill.functions.frames import arrow_at_most
 
 # The most sums that may come back: about features * (features + classes).
 MAX_SUMS = 10_000_000
@@ -54,9 +55,7 @@ def measure_scatter(df: DataFrame, label: str | None = None, features: str = "fe
         yield _cells(pa.nulls(products.size, pa.int64()), np.arange(products.size), products)
 
     summed = vectors.mapInArrow(partial_sums, "class long, cell long, value double").groupBy("class", "cell")
-    cells = summed.agg(F.sum("value").alias("value")).limit(MAX_SUMS + 1).toArrow()
-    if len(cells) > MAX_SUMS:
-        raise ValueError("too many features or classes for a scatter matrix")
+    cells = arrow_at_most(summed.agg(F.sum("value").alias("value")), MAX_SUMS, "sums for these features and classes")
     values = cells.sort_by([("class", "ascending"), ("cell", "ascending")])["value"].to_numpy()
     by_class, products = values[: -width * width].reshape(-1, width + 1), values[-width * width :]
     sizes, sums = by_class[:, :1], by_class[:, 1:]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from foldmill.functions.jobs import cached, together
 from foldmill.operators import metrics, probabilities, reports, roc
 from foldmill.operators.encoding import decode_label
+from foldmill.operators.ranks import LargeGroups
 from foldmill.sources.files import checkpointed
 from foldmill.sources.lab import read_table
 from foldmill.sources.store import Store
@@ -33,13 +34,22 @@ def _studies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "studies").select(*STUDY, "n_classes", "class_names")
 
 
-def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+def _with_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _logged(spark, data_dir, "fold", "label", "probability")
-    return probabilities.check_probabilities(rows.join(_studies(spark, data_dir).drop("class_names"), STUDY, "left"))
+    return rows.join(_studies(spark, data_dir).drop("class_names"), STUDY, "left")
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return probabilities.accepted(_checked(spark, data_dir))
+    return probabilities.accepted(_with_class_counts(spark, data_dir))
+
+
+def _large(spark: SparkSession, data_dir: str, keys: list[str]) -> LargeGroups:
+    """The log's key columns alone show which curves are long; repeats and bad rows hardly matter."""
+    return LargeGroups.find(read_table(spark, data_dir, "heldout_predictions"), keys)
+
+
+def _roc_steps(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
+    return roc.roc_steps(_accepted(spark, data_dir), keys, _large(spark, data_dir, keys))
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +88,9 @@ def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each logged probability list with a status, repaired where possible; rejected rows are set aside."""
-    checked = _checked(spark, data_dir)
-    Store(spark, out_dir).write_table("rejected_predictions", probabilities.rejected(checked))
-    usable = F.when(F.col("status").isin(*probabilities.ACCEPTED), F.col("probability"))
-    return checked.select(*MODEL, "row_id", "status", usable.alias("probability"))
+    rows = _with_class_counts(spark, data_dir)
+    Store(spark, out_dir).write_table("rejected_predictions", probabilities.rejected(rows))
+    return probabilities.check_probabilities(rows).select(*MODEL, "row_id", "status", "probability")
 
 
 def one_vs_rest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,17 +106,17 @@ def fold_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of the one-vs-rest ROC curve of each model and class, over all folds."""
-    return roc.curve_points(roc.roc_steps(_accepted(spark, data_dir), MODEL), MODEL)
+    return roc.curve_points(_roc_steps(spark, data_dir, MODEL), MODEL)
 
 
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of every model, fold and class."""
-    return roc.class_auc(roc.roc_steps(_accepted(spark, data_dir), FOLD), FOLD)
+    return roc.class_auc(_roc_steps(spark, data_dir, FOLD), FOLD)
 
 
 def macro_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ranking score per model: the plain mean of its classes' areas, over all folds."""
-    return roc.macro_auc(roc.class_auc(roc.roc_steps(_accepted(spark, data_dir), MODEL), MODEL), MODEL)
+    return roc.macro_auc(roc.class_auc(_roc_steps(spark, data_dir, MODEL), MODEL), MODEL)
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +132,22 @@ def approx_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fold_roc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The area per named class on each model's best fold; its curves and rejected rows are published."""
     store = Store(spark, out_dir)
-    best = checkpointed(reports.best_folds(fold_metrics(spark, data_dir), STUDY).select(*FOLD))
-    with cached(_checked(spark, data_dir).join(best, FOLD, "left_semi")) as checked:
+    best, large = together(
+        spark,
+        lambda: checkpointed(reports.best_folds(fold_metrics(spark, data_dir), STUDY).select(*FOLD)),
+        lambda: _large(spark, data_dir, MODEL),
+    )
+    with cached(_with_class_counts(spark, data_dir).join(best, FOLD, "left_semi")) as rows:
         steps, _ = together(
             spark,
-            lambda: checkpointed(roc.roc_steps(probabilities.accepted(checked), MODEL)),
-            lambda: store.write_table("rejected_predictions", probabilities.rejected(checked)),
+            lambda: checkpointed(roc.roc_steps(probabilities.accepted(rows), MODEL, large)),
+            lambda: store.write_table("rejected_predictions", probabilities.rejected(rows)),
         )
     store.write_table("roc_curves", roc.curve_points(steps, MODEL))
-    classes = best.join(_studies(spark, data_dir).where("n_classes > 0"), STUDY).selectExpr(
-        "*", "explode(sequence(0, n_classes - 1)) AS class_id"
+    areas = (
+        best.join(_studies(spark, data_dir).where("n_classes > 0"), STUDY)
+        .withColumn("class_id", F.expr("explode(sequence(0, n_classes - 1))"))
+        .select(*MODEL, "class_id", decode_label("class_id").alias("class_name"), F.expr("fold AS best_fold"))
+        .join(roc.class_auc(steps, MODEL), [*MODEL, "class_id"], "left")
     )
-    named = classes.select(*MODEL, "class_id", decode_label("class_id").alias("class_name"), F.expr("fold AS best_fold"))
-    areas = named.join(roc.class_auc(steps, MODEL), [*MODEL, "class_id"], "left")
     return roc.with_macro_auc(areas.fillna(0, ["positives", "negatives"]), MODEL)

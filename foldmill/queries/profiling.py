@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldmill.functions.frames import small_frame
-from foldmill.functions.sqltext import finite, literal
 from foldmill.operators import distributions, profile
 from foldmill.operators.cleaning import Cleaner, ColumnRule, measure_rules
 from foldmill.operators.encoding import class_dictionary
-from foldmill.operators.quartiles import column_quartiles, group_outlier_report, stacked
+from foldmill.operators.quartiles import column_quartiles, group_outlier_report
 from foldmill.plans.preprocessing import Layout
 from foldmill.queries.inputs import SHAPES, SPECIMEN_KEYS, specimens
 from foldmill.sources.lab import MEASURES, SHAPE_MEASURES, TARGET, TEXT_FEATURES
@@ -66,7 +65,7 @@ def iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles and fences from a single scan, with ranks that are off by less than 0.1%."""
+    """Quartiles and fences with ranks that are off by less than 0.1%, which saves scans of a large table."""
     quartiles = column_quartiles(specimens(spark, data_dir), MEASURES, exact=False)
     rows = [(name, own.n_present, own.q1, own.median, own.q3, *own.fences) for name, own in quartiles.items()]
     bounds = "q1 double, median double, q3 double, lower_fence double, upper_fence double"
@@ -81,7 +80,4 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lot_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and outlier counts of each shape measure within each lot, whatever its size."""
-    values = stacked(specimens(spark, data_dir), [finite(name) for name in SHAPE_MEASURES], keep=["lot_id"])
-    return group_outlier_report(values, ["lot_id", "series"], "value").selectExpr(
-        "lot_id", f"{literal(SHAPE_MEASURES)}[series] AS measure", "n", "q1", "median", "q3", "n_outliers"
-    )
+    return group_outlier_report(specimens(spark, data_dir), ["lot_id"], SHAPE_MEASURES)

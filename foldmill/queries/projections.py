@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldmill.functions.frames import small_frame, union_all
+from foldmill.functions.frames import entries, small_frame, union_all
 from foldmill.functions.sqltext import is_finite
 from foldmill.operators import distributions
 from foldmill.operators.projections import discriminants, spectrum
@@ -30,7 +30,7 @@ def _lda_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_component(scores: DataFrame) -> DataFrame:
-    listed = scores.selectExpr(*SPECIMEN_KEYS, "label", "posexplode(features) AS (axis, score)")
+    listed = entries(scores, "features", "axis", "score")
     return listed.selectExpr(*SPECIMEN_KEYS, "axis + 1 AS component", "label", "score")
 
 

@@ -42,7 +42,8 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch_id: int, removed: Column | None = None) -> DataFrame:
         """Store one batch's rows, deleting the keys where `removed` holds, and return them as stored."""
-        rows = changes.withColumns({"_batch": F.lit(batch_id), "_removed": F.lit(False) if removed is None else removed})
+        removed = F.lit(False) if removed is None else removed
+        rows = changes.withColumns({"_batch": F.lit(batch_id), "_removed": removed})
         stored = self.store.versions(self.name)
         if batch_id in stored:
             # The stream commits its own state only if a replayed batch is computed once more.

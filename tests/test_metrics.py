@@ -7,6 +7,7 @@ import pytest
 from foldmill.functions.arrow import from_matrix
 from foldmill.functions.frames import small_frame
 from foldmill.operators import metrics, reports, roc
+from foldmill.operators.ranks import LargeGroups
 from foldmill.queries import evaluation, reporting
 from tests.helpers import assert_same_rows, to_pandas
 
@@ -46,7 +47,10 @@ def crowded(spark):
 
 
 def test_curves_do_not_depend_on_slicing(crowded):
-    whole, sliced = (roc.curve_points(roc.roc_steps(crowded, ["model"], rows), ["model"]) for rows in (10**6, 5_000))
+    whole, sliced = (
+        roc.curve_points(roc.roc_steps(crowded, ["model"], large), ["model"])
+        for large in (None, LargeGroups.find(crowded, ["model"], max_rows=5_000))
+    )
     assert_same_rows(sliced.toArrow(), whole.toArrow(), tolerance=0)
 
 

@@ -17,21 +17,24 @@ SERIES = {
     "one third equal": np.where(RNG.random(N) < 1 / 3, 0.25, RNG.normal(size=N)),
     "two values": RNG.choice([-0.0, 0.0, 1.0], N),
     "crowded": 1 - RNG.integers(0, 2_000, N) * 2.0**-53,
+    "every magnitude": RNG.choice([-1, 1], N) * 10 ** RNG.uniform(-323, 308, N),
     "sorted": np.arange(N, dtype=float),
 }
 
 
-@pytest.mark.parametrize("max_candidates", [ranks.MAX_CANDIDATES, 1])
-def test_selection_is_exact_however_many_passes_it_takes(spark, max_candidates):
+@pytest.mark.parametrize(("steps", "max_listed"), [(ranks.STEPS, ranks.MAX_LISTED_VALUES), (16, 0)])
+def test_selection_is_exact_however_many_passes_it_takes(spark, monkeypatch, steps, max_listed):
+    monkeypatch.setattr(ranks, "STEPS", steps)
+    monkeypatch.setattr(ranks, "MAX_LISTED_VALUES", max_listed)
     table = pa.table({"series": np.repeat(list(SERIES), N), "value": np.concatenate(list(SERIES.values()))})
     wanted = [(name, rank) for name in SERIES for rank in (0, 1, 7_499, 15_000, 19_999, N - 1)]
-    found = ranks.RankedValues(spark.createDataFrame(table).repartition(7)).select(wanted, max_candidates)
+    found = ranks.RankedValues(spark.createDataFrame(table).repartition(7)).select(wanted)
     assert found == {(name, rank): np.sort(SERIES[name])[rank] for name, rank in wanted}
 
 
 def test_selection_tells_apart_longs_that_are_equal_as_doubles(spark):
     values = spark.range(2**62, 2**62 + 5_000).selectExpr("0 AS series", "id AS value")
-    assert ranks.RankedValues(values).select([(0, 1_234)], max_candidates=1) == {(0, 1_234): 2**62 + 1_234}
+    assert ranks.RankedValues(values).select([(0, 1_234)]) == {(0, 1_234): 2**62 + 1_234}
 
 
 def test_quartiles_after_filling_need_no_second_look(spark):
@@ -55,9 +58,10 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-@pytest.mark.parametrize("slice_rows", [None, 100])
+@pytest.mark.parametrize("slice_rows", [10**6, 100])
 def test_running_totals(skewed, descending, slice_rows):
-    found = ranks.running_totals(skewed, ["group"], "value", {"n": F.lit(1)}, descending, slice_rows)
+    large = ranks.LargeGroups.find(skewed, ["group"], slice_rows)
+    found = ranks.running_totals(skewed, ["group"], "value", {"n": F.lit(1)}, descending, large)
     expected = to_pandas(skewed).groupby(["group", "value"], dropna=False).size().reset_index(name="n")
     groups = expected.sort_values("value", ascending=not descending).groupby("group", dropna=False).n
     expected = expected.assign(n_running=groups.cumsum(), n_total=groups.transform("sum"))
@@ -66,12 +70,12 @@ def test_running_totals(skewed, descending, slice_rows):
 
 def test_large_groups_are_cut_into_even_slices(spark):
     crowded = spark.range(20_000).selectExpr("id % 3 = 0 AS hot", "1 - id * 1e-15 AS value")
-    sliced = ranks._sliced(crowded, ["hot"], "value", ranks._large_groups(crowded, ["hot"], 1_000), 1_000)
+    sliced = ranks.slice_by_value(crowded, "value", ranks.LargeGroups.find(crowded, ["hot"], 1_000))
     assert sliced.groupBy("hot", "_slice").count().agg(F.max("count")).first()[0] <= 1_500
 
 
 def test_grouped_outliers_do_not_depend_on_slicing(skewed):
-    whole, sliced = (group_outlier_report(skewed, ["group"], "value", rows).toArrow() for rows in (10**6, 100))
+    whole, sliced = (group_outlier_report(skewed, ["group"], ["value"], rows).toArrow() for rows in (10**6, 100))
     assert_same_rows(sliced, whole, tolerance=0)
     assert sum(whole["n"].to_pylist()) == 3_000
 
