@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from typing import ClassVar, TypeVar
+from collections.abc import Mapping, Sequence
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,8 +17,6 @@ from foldmill.operators.metrics import confusion_counts
 from foldmill.operators.stages import Fitted
 from foldmill.sources.store import Store
 
-Item = TypeVar("Item")
-
 
 class Classifier(Fitted):
     """A fitted model. It reads finite `features` arrays and adds `probability` and `prediction`."""
@@ -82,19 +79,6 @@ class Learner(ABC):
         return f"{self.name} {sorted(self.defaults.items())} seed={getattr(self, 'seed', None)}"
 
 
-def positions_by(items: Iterable[Item], key: Callable[[Item], Hashable]) -> dict[Hashable, list[int]]:
-    """The positions of the items, grouped by key in order of first appearance."""
-    groups = defaultdict(list)
-    for position, item in enumerate(items):
-        groups[key(item)].append(position)
-    return dict(groups)
-
-
-def chunks(items: Sequence[Item], size: int) -> list[Sequence[Item]]:
-    size = max(1, size)
-    return [items[start : start + size] for start in range(0, len(items), size)]
-
-
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Class probabilities from their logarithms up to a constant, both with shape (classes, rows)."""
     weights = np.exp(scores - scores.max(axis=0))

@@ -8,8 +8,9 @@ booster.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,18 @@ from pyspark.sql import functions as F
 from foldmill.functions.arrow import from_matrix, map_vectors, to_matrix
 from foldmill.functions.frames import union_all
 from foldmill.functions.jobs import map_concurrently
-from foldmill.learners.base import Classifier, Learner, chunks, positions_by, softmax
+from foldmill.functions.sequences import chunks, positions_by
+from foldmill.learners.base import Classifier, Learner, softmax
 from foldmill.learners.bins import to_bins
 from foldmill.learners.blocks import (
     CONFUSION_SCHEMA,
     MAX_REPLICATED_VALUES,
     Block,
+    binned_training_rows,
     map_fits,
     spreads_by_fit,
-    sum_blocks,
     tally,
-    tally_blocks,
+    tally_test_rows,
 )
 from foldmill.learners.gradients import (
     MAX_BLOCK_ROWS,
@@ -41,6 +43,7 @@ from foldmill.learners.gradients import (
     Level,
     grow_round,
 )
+from foldmill.learners.packed import PackedTable
 from foldmill.learners.training import Fit, Split, TrainingSet
 from foldmill.sources.files import checkpointed
 from foldmill.sources.store import Store
@@ -55,7 +58,6 @@ WORKING_MARGINS = 300_000
 
 _SETTINGS = ("gamma", "learning_rate", "max_depth", "subsample")
 _LEVEL_TYPES = (np.int64, np.int32, np.uint8, np.float32)
-_STATE_SCHEMA = "label int, draw long, bins array<tinyint>, margins array<float>"
 
 
 def _staged_margins(features: np.ndarray, edges: np.ndarray, rounds: Rounds) -> Iterator[np.ndarray]:
@@ -162,54 +164,47 @@ class _Team:
 
 def _train_over_partitions(data: TrainingSet, team: _Team) -> Rounds:
     """Train with one scan per tree level, over a checkpoint of binned rows and their margins."""
-    boosters, edges = team.boosters, team.edges
-
-    def start(batches):
-        for batch in batches:
-            bins = from_matrix(to_bins(to_matrix(batch["features"]), edges).view(np.int8))
-            margins = from_matrix(np.zeros((len(batch), boosters.n_trees), np.float32))
-            yield batch.select(["label", "draw"]).append_column("bins", bins).append_column("margins", margins)
-
-    state, rounds = data.rows.where(team.split.train).mapInArrow(start, _STATE_SCHEMA), []
-    for numbers in chunks(range(team.n_rounds), ROUNDS_PER_CHECKPOINT):
-        state, recent = checkpointed(state), []
-        for number in numbers:
-            recent.append(grow_round(boosters, _scanner(state, boosters, number, list(recent))))
-        state = _with_rounds(state, recent)
-        rounds += recent
+    state, rounds, recent = binned_training_rows(data, team.split, team.edges), [], []
+    for number in range(team.n_rounds):
+        if len(recent) == ROUNDS_PER_CHECKPOINT:
+            state, recent = state.rewritten(partial(_with_margins, team.boosters, recent)), []
+        recent.append(grow_round(team.boosters, partial(_scan, state, team.boosters, number, recent)))
+        rounds.append(recent[-1])
     return rounds
 
 
-def _caught_up(batch: pa.RecordBatch, recent: Rounds) -> tuple[BinnedRows, np.ndarray]:
-    rows = BinnedRows(to_matrix(batch["bins"]).view(np.uint8))
-    margins = to_matrix(batch["margins"]).T.copy()
+def _caught_up(boosters: Boosters, recent: Rounds, batch: pa.RecordBatch) -> tuple[BinnedRows, np.ndarray]:
+    """A batch's rows and their margins: those stored, if any, plus the outputs of the `recent` trees."""
+    rows, margins = BinnedRows(to_matrix(batch["bins"])), np.zeros((boosters.n_trees, len(batch)), np.float32)
+    if "margins" in batch.column_names:
+        margins += to_matrix(batch["margins"]).T
     for levels in recent:
         margins += rows.outputs(levels)
     return rows, margins
 
 
-def _with_rounds(state: DataFrame, recent: Rounds) -> DataFrame:
-    def update(batches):
-        for batch in batches:
-            _, margins = _caught_up(batch, recent)
-            yield batch.drop_columns(["margins"]).append_column("margins", from_matrix(margins.T))
+def _with_margins(boosters: Boosters, recent: Rounds, batch: pa.RecordBatch) -> pa.RecordBatch:
+    _, margins = _caught_up(boosters, recent, batch)
+    return batch.select(["label", "draw", "bins"]).append_column("margins", from_matrix(margins.T))
 
-    return state.mapInArrow(update, _STATE_SCHEMA)
 
-
-def _scanner(state: DataFrame, boosters: Boosters, number: int, recent: Rounds) -> Callable[..., np.ndarray]:
+def _scan(
+    state: PackedTable,
+    boosters: Boosters,
+    number: int,
+    recent: Rounds,
+    levels: Sequence[Level],
+    nodes: np.ndarray,
+    trees: np.ndarray,
+) -> np.ndarray:
     """`Gradients.sums` over all partitions."""
 
-    def sums_of(levels: Sequence[Level], nodes: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        def measure_part(batch: pa.RecordBatch) -> np.ndarray:
-            rows, margins = _caught_up(batch, recent)
-            labels, draws = batch["label"].to_numpy(), batch["draw"].to_numpy()
-            return Gradients(boosters, number, rows, labels, draws, margins).sums(levels, nodes, trees)
-
-        sums = sum_blocks(state, lambda batch: sum(map(measure_part, chunks(batch, MAX_BLOCK_ROWS))))
-        return sums.reshape(2, len(nodes), -1, N_BINS)
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
+        rows, margins = _caught_up(boosters, recent, batch)
+        labels, draws = batch["label"].to_numpy(), batch["draw"].to_numpy()
+        return Gradients(boosters, number, rows, labels, draws, margins).sums(levels, nodes, trees)
 
-    return sums_of
+    return state.sum(measure).reshape(2, len(nodes), -1, N_BINS)
 
 
 @dataclass
@@ -264,9 +259,8 @@ class GradientBoosting(Learner):
             return team.score(team.train_on(block), block.test(team.split))
 
         def score_by_rows(team: _Team) -> DataFrame:
-            rounds = _train_over_partitions(data, team)
-            cells = tally_blocks(data.rows.where(team.split.test), lambda test: team.score(rounds, test))
-            return checkpointed(cells.groupBy("fit", "label", "prediction").agg(F.sum("n_rows").alias("n_rows")))
+            score = partial(team.score, _train_over_partitions(data, team))
+            return checkpointed(tally_test_rows(data, {team.split: score}))
 
         if by_fit:
             return map_fits(data, teams, score_by_fit, CONFUSION_SCHEMA)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,20 @@ from foldmill.functions.arrow import map_vectors
 from foldmill.functions.columns import first_highest
 from foldmill.functions.frames import union_all
 from foldmill.functions.jobs import map_concurrently
+from foldmill.functions.sequences import chunks, positions_by
 from foldmill.functions.sqltext import literal
-from foldmill.learners.base import Classifier, Learner, chunks, positions_by
+from foldmill.learners.base import Classifier, Learner
 from foldmill.learners.bins import MAX_BINS, to_bins
 from foldmill.learners.blocks import (
     CONFUSION_SCHEMA,
     MAX_REPLICATED_VALUES,
     Block,
+    Scorer,
+    binned_training_rows,
     map_fits,
     spreads_by_fit,
     tally,
-    tally_blocks,
+    tally_test_rows,
 )
 from foldmill.learners.training import Fit, Split, TrainingSet
 from foldmill.learners.tree_growth import grow_over_partitions
@@ -109,9 +113,9 @@ class _SharedForest:
             # A bootstrap sample of very few rows can be empty; such a tree has no vote.
             drawn = np.bincount(slots, minlength=len(some)) > 0
             samples = (np.cumsum(drawn) - 1).take(slots), rows, weights
-            yield from grow_subtrees(self.growth, self.edges, root_keys(some[drawn]), bins, train.labels, samples)
+            yield grow_subtrees(self.growth, root_keys(some[drawn]), bins, train.labels, samples).to_batch(self.edges)
 
-    def scorer(self, trees: Trees) -> Callable[[Block], list[pa.RecordBatch]]:
+    def scorer(self, trees: Trees) -> Scorer:
         """A function that tallies every fit on a block of test rows."""
         vote = Voter(trees, self.fits.values())
 
@@ -165,7 +169,7 @@ class DecisionTree(Learner):
         if spreads_by_fit(data, len(forests), self.max_replicated_values):
             tables = _grow_by_fit(data, forests)
         else:
-            tables = map_concurrently(data.spark, lambda forest: self._grow_by_rows(data, forest), forests)
+            tables = self._over_partitions(data, forests, lambda forest, nodes: nodes)
         models = {
             fit: ForestModel(nodes, limits, data.n_classes, self.max_broadcast_values)
             for forest, nodes in zip(forests, tables, strict=True)
@@ -176,7 +180,7 @@ class DecisionTree(Learner):
     def confusions(self, data: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
         forests = self._plan(data, fits)
         if not spreads_by_fit(data, len(forests), self.max_replicated_values):
-            return union_all(map_concurrently(data.spark, lambda forest: self._score_by_rows(data, forest), forests))
+            return union_all(self._over_partitions(data, forests, partial(self._score, data)))
 
         def grow_and_score(block: Block, forest: _SharedForest) -> list[pa.RecordBatch]:
             trees = Trees(pa.Table.from_batches(forest.grow(block, np.arange(forest.growth.trees))))
@@ -195,23 +199,31 @@ class DecisionTree(Learner):
             forests.append(_SharedForest(split, growth, data.bin_edges(split, MAX_BINS), limits))
         return forests
 
-    def _grow_by_rows(self, data: TrainingSet, forest: _SharedForest) -> DataFrame:
-        rows, (n_rows, _) = data.rows.where(forest.split.train), data.sizes(forest.split)
-        subtree_rows = max(1, min(self.max_subtree_rows, n_rows // data.rows.rdd.getNumPartitions()))
-        return checkpointed(union_all(grow_over_partitions(rows, n_rows, forest.growth, forest.edges, subtree_rows)))
+    def _over_partitions(
+        self, data: TrainingSet, forests: Sequence[_SharedForest], use: Callable[[_SharedForest, DataFrame], DataFrame]
+    ) -> list[DataFrame]:
+        """Grow a few forests at a time and return what `use` makes of each one's node table."""
+        edges = {forest.split: forest.edges for forest in forests}
+        tables = map_concurrently(data.spark, lambda split: binned_training_rows(data, split, edges[split]), edges)
+        binned = dict(zip(edges, tables, strict=True))
 
-    def _score_by_rows(self, data: TrainingSet, forest: _SharedForest) -> DataFrame:
-        nodes, test = self._grow_by_rows(data, forest), data.rows.where(forest.split.test)
+        def grow(forest: _SharedForest) -> DataFrame:
+            rows, (n_rows, _) = binned[forest.split], data.sizes(forest.split)
+            parts = grow_over_partitions(rows, n_rows, forest.growth, forest.edges, self.max_subtree_rows)
+            return use(forest, checkpointed(union_all(parts)))
+
+        return map_concurrently(data.spark, grow, forests)
+
+    def _score(self, data: TrainingSet, forest: _SharedForest, nodes: DataFrame) -> DataFrame:
         models = {
             limits: ForestModel(nodes, limits, data.n_classes, self.max_broadcast_values)
             for limits in forest.fits.values()
         }
         if trees := next(iter(models.values())).in_memory():
-            cells = tally_blocks(test, forest.scorer(trees))
-        else:
-            counts = {limits: confusion_counts(model.transform(test), []) for limits, model in models.items()}
-            cells = union_all(counts[limits].withColumn("fit", F.lit(fit)) for fit, limits in forest.fits.items())
-        return checkpointed(cells.groupBy("fit", "label", "prediction").agg(F.sum("n_rows").alias("n_rows")))
+            return checkpointed(tally_test_rows(data, {forest.split: forest.scorer(trees)}))
+        test = data.rows.where(forest.split.test)
+        counts = {limits: confusion_counts(model.transform(test), []) for limits, model in models.items()}
+        return checkpointed(union_all(counts[own].withColumn("fit", F.lit(fit)) for fit, own in forest.fits.items()))
 
 
 class RandomForest(DecisionTree):

@@ -145,6 +145,8 @@ class Gradients:
         draws: np.ndarray,
         margins: np.ndarray,
     ):
+        if rows.n_rows > MAX_BLOCK_ROWS:
+            raise ValueError(f"a block may have at most {MAX_BLOCK_ROWS} rows")
         sampled = uniform(draws, boosters.seed, number) < boosters.subsample[:, None]
         is_class = (labels == np.arange(boosters.n_classes)[:, None]).astype(np.float32)
         halves = np.empty((len(sampled), boosters.n_classes, rows.n_rows, 2), "<i4")

@@ -11,13 +11,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from foldmill.functions.arrow import map_vectors
-from foldmill.learners.base import Classifier, Learner, chunks, positions_by, softmax
-from foldmill.learners.blocks import Block, sum_blocks, tally, tally_blocks
+from foldmill.functions.sequences import chunks, positions_by
+from foldmill.learners.base import Classifier, Learner, softmax
+from foldmill.learners.blocks import Block, tally, tally_test_rows
 from foldmill.learners.training import Fit, Split, TrainingSet
 from foldmill.sources.store import Store
 
@@ -79,14 +81,12 @@ class LogisticRegression(Learner):
         models = [(model.intercepts, model.weights) for model in self.fit_all(data, fits)]
         by_split = positions_by(fits, lambda fit: fit.split)
 
-        def score(block: Block):
-            for split, numbers in by_split.items():
-                test = block.test(split)
-                for number in numbers:
-                    intercepts, weights = models[number]
-                    yield tally(number, test.labels, np.argmax(test.features @ weights.T + intercepts, axis=1))
+        def score(numbers: list[int], test: Block):
+            for number in numbers:
+                intercepts, weights = models[number]
+                yield tally(number, test.labels, np.argmax(test.features @ weights.T + intercepts, axis=1))
 
-        return tally_blocks(data.rows, score)
+        return tally_test_rows(data, {split: partial(score, numbers) for split, numbers in by_split.items()})
 
 
 def _minimize(data: TrainingSet, fits: Sequence[Fit]) -> list[LogisticModel]:
@@ -152,7 +152,7 @@ def _scan(
                 sums[own, 1 + width :] += (rarer * likelier) @ products[train]
         return sums
 
-    sums = sum_blocks(data.rows, measure).reshape(len(weights), n_sums)
+    sums = data.packed.sum(measure).reshape(len(weights), n_sums)
     curvature = np.empty((len(weights), width, width))
     curvature[:, upper[0], upper[1]] = curvature[:, upper[1], upper[0]] = sums[:, 1 + width :]
     return sums[:, 0], sums[:, 1 : 1 + width], curvature

@@ -1,0 +1,79 @@
+"""A table checkpointed as ready-made Arrow batches, for jobs that scan it many times.
+
+Handing rows to Python converts them value by value, which costs more than most of the array work
+done on them. A packed table pays for that once.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from foldmill.functions.sequences import chunks
+from foldmill.sources.files import checkpointed
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+
+PACK_BYTES = 1_000_000
+BATCH_ROWS = 16_384
+# The most partial sums that one task, or the final collection, adds up.
+FAN_IN = 16
+
+_SCHEMA = "pack binary"
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        for piece in chunks(batch, PACK_BYTES * len(batch) // batch.nbytes):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, piece.schema) as writer:
+                writer.write_batch(piece)
+            yield pa.record_batch({"pack": [sink.getvalue().to_pybytes()]})
+
+
+def unpack(packs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The original rows, in non-empty batches of at most BATCH_ROWS."""
+    for batch in packs:
+        pieces = [pa.ipc.open_stream(pack.as_buffer()).read_next_batch() for pack in batch["pack"]]
+        for some in chunks(pieces, BATCH_ROWS // len(pieces[0])):
+            yield from chunks(pa.concat_batches(some), BATCH_ROWS)
+
+
+class PackedTable:
+    """The checkpoint, which keeps the partitions of the table it was made from."""
+
+    def __init__(self, packs: DataFrame):
+        self.packs = checkpointed(packs)
+        self.n_partitions = self.packs.rdd.getNumPartitions()
+
+    @classmethod
+    def of(cls, df: DataFrame) -> PackedTable:
+        return cls(df.mapInArrow(_pack, _SCHEMA))
+
+    def map(self, function: BatchFunction, schema: str) -> DataFrame:
+        """Like `mapInArrow` on the original table."""
+        return self.packs.mapInArrow(lambda packs: iter(function(unpack(packs))), schema)
+
+    def rewritten(self, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> PackedTable:
+        """A new checkpoint with every batch replaced by what `function` makes of it."""
+        return PackedTable(self.map(lambda batches: _pack(map(function, batches)), _SCHEMA))
+
+    def sum(self, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+        """Add up, as one flat array, what `measure` gives for every batch of a non-empty table."""
+
+        def total(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            if isinstance(summed := sum(arrays), np.ndarray):
+                yield pa.record_batch({"part": [summed.astype(np.float64).tobytes()]})
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return total(np.frombuffer(part.as_buffer()) for batch in batches for part in batch["part"])
+
+        parts, n_parts = self.map(lambda batches: total(map(measure, batches)), "part binary"), self.n_partitions
+        while n_parts > FAN_IN:
+            n_parts = math.ceil(n_parts / FAN_IN)
+            parts = parts.repartition(n_parts).mapInArrow(merge, "part binary")
+        return sum(np.frombuffer(row.part) for row in parts.collect())

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegralType
 from foldmill.functions.frames import require_columns, spread
 from foldmill.functions.sqltext import is_finite, quoted, seeded_draw
 from foldmill.learners.bins import MAX_BINS, quantile_edges
+from foldmill.learners.packed import PackedTable
 from foldmill.operators.encoding import MAX_CLASSES
 from foldmill.operators.folds import Folding, FoldPlan, dealt_sizes, plan_folds
 from foldmill.sources.files import checkpointed
@@ -67,7 +68,8 @@ class TrainingSet:
     n_features: int
     folding: Folding | None
     _edges: np.ndarray | None = field(default=None, repr=False)
-    _edges_lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
+    _packed: PackedTable | None = field(default=None, repr=False)
+    _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -85,6 +87,14 @@ class TrainingSet:
     def outer_folds(self) -> range:
         return range(1, self.folding.outer + 1 if self.folding else 1)
 
+    @property
+    def packed(self) -> PackedTable:
+        """The rows without their keys, packed on first use."""
+        with self._lock:
+            if self._packed is None:
+                self._packed = PackedTable.of(self.rows.select("label", "features", "fold", "inner_folds", "draw"))
+        return self._packed
+
     def fingerprint(self) -> str:
         """Text that changes with any row's key, label, features or folds, but not with row order."""
         digest = self.rows.selectExpr("bit_xor(xxhash64(draw, label, features, fold, inner_folds))").first()[0]
@@ -103,7 +113,7 @@ class TrainingSet:
 
     def bin_edges(self, split: Split, n_bins: int) -> np.ndarray:
         """Upper edges of equally filled bins, one row per feature, found without the outer test fold."""
-        with self._edges_lock:
+        with self._lock:
             if self._edges is None:
                 scopes = [Split(outer).train for outer in (0, *self.outer_folds)]
                 self._edges = quantile_edges(self.rows, self.n_features, scopes)

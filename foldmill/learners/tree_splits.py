@@ -9,8 +9,9 @@ rows and nodes are divided among tasks.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,32 @@ NODE_SCHEMA = "key long, feature long, threshold double, counts array<long>"
 _BOOTSTRAP = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(16)])
 
 
+class Nodes(NamedTuple):
+    """Nodes with their class counts. Rows go left up to bin `cuts` of `features`, which is -1 in leaves."""
+
+    keys: np.ndarray
+    features: np.ndarray
+    cuts: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def leaves(cls, keys: np.ndarray, counts: np.ndarray) -> Nodes:
+        return cls(keys, np.full(len(keys), -1), np.zeros(len(keys), np.int64), counts)
+
+    @classmethod
+    def joined(cls, parts: Iterable[Nodes]) -> Nodes:
+        return cls(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def where(self, chosen: np.ndarray) -> Nodes:
+        return type(self)(*(column[chosen] for column in self))
+
+    def to_batch(self, edges: np.ndarray) -> pa.RecordBatch:
+        """The nodes in NODE_SCHEMA, where rows go left if the feature is at most the threshold."""
+        thresholds = np.where(self.features >= 0, edges[self.features, self.cuts], 0.0)
+        columns = [self.keys, self.features, thresholds, from_matrix(self.counts)]
+        return pa.record_batch(columns, ["key", "feature", "threshold", "counts"])
+
+
 @dataclass(frozen=True)
 class Growth:
     """How a set of trees grows. `bagged` trees use bootstrap samples and a few features per node."""
@@ -61,10 +88,10 @@ class Growth:
             return np.tile(every, (len(keys), 1))
         return np.argsort(uniform(keys[:, None], self.seed, every), axis=1)[:, : self.n_tried]
 
-    def may_split(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        sizes = counts.sum(axis=1)
+    def may_split(self, nodes: Nodes) -> np.ndarray:
+        sizes = nodes.counts.sum(axis=1)
         large_enough = sizes >= max(self.min_split, 2 * self.min_leaf)
-        return large_enough & (counts.max(axis=1) < sizes) & (keys & PLACE < 1 << self.max_depth)
+        return large_enough & (nodes.counts.max(axis=1) < sizes) & (nodes.keys & PLACE < 1 << self.max_depth)
 
 
 def root_keys(trees: np.ndarray) -> np.ndarray:
@@ -79,7 +106,7 @@ def child_keys(keys: np.ndarray) -> np.ndarray:
 def tried_cells(bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, tried: np.ndarray) -> np.ndarray:
     """For each tried feature and row, the cell that stands for its node (`slots`), that try and its bin."""
     n_tried, starts = tried.shape[1], rows * bins.shape[1]
-    first = slots * (n_tried * MAX_BINS)
+    first = slots * np.int64(n_tried * MAX_BINS)
     cells = np.empty((n_tried, len(rows)), np.int64)
     for attempt, features in enumerate(np.ascontiguousarray(tried.T)):
         np.add(first, bins.take(starts + features.take(slots)), out=cells[attempt])
@@ -87,18 +114,24 @@ def tried_cells(bins: np.ndarray, rows: np.ndarray, slots: np.ndarray, tried: np
     return cells
 
 
+def renumber(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, all below `limit`, and each value's position among them, without sorting."""
+    seen = np.zeros(limit, bool)
+    seen[values.ravel()] = True
+    distinct = np.flatnonzero(seen)
+    positions = np.empty(limit, np.int32)
+    positions[distinct] = np.arange(len(distinct), dtype=np.int32)
+    return distinct, positions.take(values)
+
+
 def count_classes(
     cells: np.ndarray, labels: np.ndarray, weights: np.ndarray, n_cells: int, n_classes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The occupied cells in order, and their summed weights with one row per class."""
-    seen = np.zeros(n_cells, bool)
-    seen[cells.ravel()] = True
-    occupied = np.flatnonzero(seen)
-    numbering = np.empty(n_cells, np.int32)
-    numbering[occupied] = np.arange(len(occupied), dtype=np.int32)
+    occupied, positions = renumber(cells, n_cells)
     counts, class_starts = np.zeros(n_classes * len(occupied), np.int64), labels * np.int64(len(occupied))
-    for own in np.atleast_2d(cells):
-        np.add.at(counts, class_starts + numbering.take(own), weights)
+    for own in np.atleast_2d(positions):
+        np.add.at(counts, class_starts + own, weights)
     return occupied, counts.reshape(n_classes, -1)
 
 
@@ -152,47 +185,30 @@ def _purity_terms(criterion: str, largest: int, n_uses: int) -> tuple[Callable,
     return term, lambda terms, size: terms - term(size)
 
 
-def node_batch(
-    edges: np.ndarray, keys: np.ndarray, features: np.ndarray, cuts: np.ndarray, counts: np.ndarray
-) -> pa.RecordBatch:
-    """Nodes in NODE_SCHEMA. Rows go left where the feature is at most the threshold."""
-    thresholds = np.where(features >= 0, edges[features, cuts], 0.0)
-    return pa.record_batch({"key": keys, "feature": features, "threshold": thresholds, "counts": from_matrix(counts)})
-
-
 def grow_subtrees(
-    growth: Growth,
-    edges: np.ndarray,
-    keys: np.ndarray,
-    bins: np.ndarray,
-    labels: np.ndarray,
-    samples: tuple[np.ndarray, np.ndarray, np.ndarray],
-) -> Iterator[pa.RecordBatch]:
-    """Grow the nodes `keys`, whose rows are all at hand, down to their leaves, a level at a time."""
+    growth: Growth, keys: np.ndarray, bins: np.ndarray, labels: np.ndarray, samples: Sequence[np.ndarray]
+) -> Nodes:
+    """Grow the nodes `keys`, whose `samples` are all at hand, down to their leaves, a level at a time."""
     slots, rows, weights = samples
-    counts = np.zeros((len(keys), growth.n_classes), np.int64)
-    np.add.at(counts.ravel(), slots * growth.n_classes + labels.take(rows), weights)
-    while len(keys):
-        features, cuts = np.full(len(keys), -1), np.zeros(len(keys), np.int64)
-        candidates = np.flatnonzero(growth.may_split(keys, counts))
-        if not len(candidates):
-            yield node_batch(edges, keys, features, cuts, counts)
-            return
+    levels = [Nodes.leaves(keys, np.zeros((len(keys), growth.n_classes), np.int64))]
+    np.add.at(levels[0].counts.ravel(), slots * growth.n_classes + labels.take(rows), weights)
+    while len(candidates := np.flatnonzero(growth.may_split(level := levels[-1]))):
         # The two spare entries at the end catch the rows whose node became a leaf a level ago.
-        renumbered = np.full(len(keys) + 2, -1)
+        renumbered = np.full(len(level.keys) + 2, -1)
         renumbered[candidates] = np.arange(len(candidates))
         slots = renumbered.take(slots)
         staying = np.flatnonzero(slots >= 0)
         slots, rows, weights = slots.take(staying), rows.take(staying), weights.take(staying)
 
-        tried = growth.tried_features(keys[candidates])
+        tried = growth.tried_features(level.keys[candidates])
         cells = tried_cells(bins, rows, slots, tried)
         table = count_classes(cells, labels.take(rows), weights, tried.size * MAX_BINS, growth.n_classes)
-        feature, cut, sides = best_splits(growth, tried, *table)
-        features[candidates], cuts[candidates] = feature, cut
-        yield node_batch(edges, keys, features, cuts, counts)
+        features, cuts, sides = best_splits(growth, tried, *table)
+        level.features[candidates], level.cuts[candidates] = features, cuts
 
-        splits = feature >= 0
-        goes_right = bins.take(rows * growth.n_features + feature.take(slots)) > cut.take(slots)
+        splits = features >= 0
+        goes_right = bins.take(rows * growth.n_features + features.take(slots)) > cuts.take(slots)
         slots = np.where(splits, 2 * np.cumsum(splits) - 2, -2).take(slots) + goes_right
-        keys, counts = child_keys(keys[candidates[splits]]), sides[splits].reshape(-1, growth.n_classes)
+        counts = sides[splits].reshape(-1, growth.n_classes)
+        levels.append(Nodes.leaves(child_keys(level.keys[candidates[splits]]), counts))
+    return Nodes.joined(levels)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from foldmill.functions.arrow import to_matrix
 from foldmill.functions.frames import union_all
+from foldmill.functions.sequences import chunks
 from foldmill.functions.sqltext import array_of
-from foldmill.learners.base import chunks
 from foldmill.learners.tree_splits import MAX_DEPTH, PLACE
 from foldmill.sources.files import checkpointed
 

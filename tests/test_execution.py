@@ -66,5 +66,5 @@ def test_a_forest_is_unchanged_when_tasks_fail_and_are_retried(spark):
 
     data = training_set(blobs(spark), ["id"], Folding(3, 0))
     steady = RandomForest().fit(data, trees=3, max_depth=4)
-    data.rows = data.rows.mapInArrow(fail_first_attempt, data.rows.schema)
+    data.packed.packs = data.packed.packs.mapInArrow(fail_first_attempt, data.packed.packs.schema)
     assert_same_rows(RandomForest().fit(data, trees=3, max_depth=4).nodes.toArrow(), steady.nodes.toArrow(), 0)
