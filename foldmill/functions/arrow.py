@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MatrixFunction = Callable[[np.ndarray], np.ndarray]
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
@@ -22,7 +24,7 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ravel(matrix))
 
 
-def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: str) -> Column:
+def map_vectors(function: MatrixFunction, vectors: str) -> Column:
     """Apply a matrix-to-matrix function to an array<double> column, one Arrow batch at a time.
 
     For dense algebra this beats generated SQL, which needs an expression for every coefficient.
@@ -32,3 +34,16 @@ def map_vectors(function: Callable[[np.ndarray], np.ndarray], vectors: str) -> C
         return from_matrix(function(to_matrix(column)).astype(np.float64))
 
     return F.arrow_udf(apply, "array<double>")(vectors)
+
+
+def map_vectors_by(functions: Mapping[int, MatrixFunction], choice: str, vectors: str, width: int) -> Column:
+    """The same, with the integer column `choice` picking each row's function. All give `width` entries."""
+
+    def apply(choices, column):
+        rows, results = to_matrix(column), np.zeros((len(column), width))
+        for key, function in functions.items():
+            if (own := choices.to_numpy() == key).any():
+                results[own] = function(rows[own])
+        return from_matrix(results)
+
+    return F.arrow_udf(apply, "array<double>")(choice, vectors)

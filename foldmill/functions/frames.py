@@ -66,9 +66,10 @@ def entries(df: DataFrame, array: str, position: str, value: str) -> DataFrame:
 
 
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy work at least so many partitions, by default one per core.
+    """Deal a modest input out evenly for CPU-heavy work, by default to one partition per core.
 
-    An input that already has enough, as any large one does, is not shuffled.
+    Its rows may all lie in one row group, however many splits it is read in. An input with several
+    partitions per core, as any large one has, is not shuffled.
     """
-    partitions = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(partitions) if df.rdd.getNumPartitions() < partitions else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(partitions or cores) if df.rdd.getNumPartitions() <= 2 * cores else df

@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldmill.functions.arrow import MatrixFunction, map_vectors
 from foldmill.functions.columns import first_highest
 from foldmill.functions.frames import union_all
 from foldmill.learners.training import Fit, Split, TrainingSet, training_set
@@ -40,6 +41,17 @@ class Classifier(Fitted):
         """The model that `to_dict` described."""
 
 
+class CompactClassifier(Classifier):
+    """A model whose size does not grow with the training rows, so that it can go to every task."""
+
+    @abstractmethod
+    def predictor(self) -> MatrixFunction:
+        """A function from feature rows to probability rows that holds nothing but arrays."""
+
+    def _with_probability(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("probability", map_vectors(self.predictor(), "features"))
+
+
 class Learner(ABC):
     """A classifier family. It gets all the fits of a search at once, so that they can share work."""
 

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.arrow import from_matrix, map_vectors, to_matrix
+from foldmill.functions.arrow import MatrixFunction, from_matrix, to_matrix
 from foldmill.functions.frames import union_all
 from foldmill.functions.jobs import map_concurrently
 from foldmill.functions.sequences import chunks, positions_by
-from foldmill.learners.base import Classifier, Learner, softmax
+from foldmill.learners.base import Classifier, CompactClassifier, Learner, softmax
 from foldmill.learners.bins import to_bins
 from foldmill.learners.blocks import (
     CONFUSION_SCHEMA,
@@ -79,21 +79,21 @@ def _rounds_from_lists(saved: list) -> Rounds:
 
 
 @dataclass(eq=False)
-class BoostedModel(Classifier):
+class BoostedModel(CompactClassifier):
     """One regression tree per class and boosting round, with thresholds among the bin `edges`."""
 
     kind = "boosted"
     edges: np.ndarray
     rounds: Rounds
 
-    def _with_probability(self, dataset: DataFrame) -> DataFrame:
+    def predictor(self) -> MatrixFunction:
         edges, rounds = self.edges, self.rounds
 
         def probabilities(features: np.ndarray) -> np.ndarray:
             *_, margins = _staged_margins(features, edges, rounds)
             return softmax(margins.astype(np.float64)).T
 
-        return dataset.withColumn("probability", map_vectors(probabilities, "features"))
+        return probabilities
 
     def loss_curve(self, vectors: DataFrame) -> DataFrame:
         """`n_rows` and mean `log_loss` of labelled rows after each `boosting_round`, from 0, in one scan."""

@@ -16,9 +16,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from foldmill.functions.arrow import map_vectors
+from foldmill.functions.arrow import MatrixFunction
 from foldmill.functions.sequences import chunks, positions_by
-from foldmill.learners.base import Classifier, Learner, softmax
+from foldmill.learners.base import Classifier, CompactClassifier, Learner, softmax
 from foldmill.learners.blocks import Block, tally, tally_test_rows
 from foldmill.learners.training import Fit, Split, TrainingSet
 from foldmill.sources.store import Store
@@ -36,7 +36,7 @@ WORKING_VALUES = 200_000
 
 
 @dataclass(eq=False)
-class LogisticModel(Classifier):
+class LogisticModel(CompactClassifier):
     """One binary model per class. Probabilities are the binary ones divided by their sum."""
 
     kind = "logistic"
@@ -44,13 +44,13 @@ class LogisticModel(Classifier):
     weights: np.ndarray
     objectives: np.ndarray
 
-    def _with_probability(self, dataset: DataFrame) -> DataFrame:
+    def predictor(self) -> MatrixFunction:
         intercepts, weights = self.intercepts, self.weights
 
         def probabilities(rows: np.ndarray) -> np.ndarray:
             return softmax(-np.logaddexp(0, -(weights @ rows.T + intercepts[:, None]))).T
 
-        return dataset.withColumn("probability", map_vectors(probabilities, "features"))
+        return probabilities
 
     def to_dict(self, store: Store) -> dict:
         return {name: getattr(self, name).tolist() for name in ("intercepts", "weights", "objectives")}

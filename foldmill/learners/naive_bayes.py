@@ -10,10 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.arrow import map_vectors
+from foldmill.functions.arrow import MatrixFunction
 from foldmill.functions.frames import collect_at_most, entries
 from foldmill.functions.sqltext import array_of
-from foldmill.learners.base import Classifier, Learner, softmax
+from foldmill.learners.base import Classifier, CompactClassifier, Learner, softmax
 from foldmill.learners.training import Fit, TrainingSet
 from foldmill.sources.store import Store
 
@@ -59,7 +59,7 @@ def collect_moments(rows: DataFrame) -> dict[tuple[Hashable, ...], Moments]:
 
 
 @dataclass(eq=False)
-class NaiveBayesModel(Classifier):
+class NaiveBayesModel(CompactClassifier):
     """The moments of each class code; None for a class without rows, whose probability is 0."""
 
     kind = "naive_bayes"
@@ -74,7 +74,7 @@ class NaiveBayesModel(Classifier):
         extra = VARIANCE_SMOOTHING * overall.variance.max()
         return {code: (own.n_rows / overall.n_rows, own.mean, own.variance + extra) for code, own in present.items()}
 
-    def _with_probability(self, dataset: DataFrame) -> DataFrame:
+    def predictor(self) -> MatrixFunction:
         parameters, n_classes = self.parameters(), len(self.classes)
         if not parameters:
             raise ValueError("the model was fitted on no rows")
@@ -88,7 +88,7 @@ class NaiveBayesModel(Classifier):
                     scores[code] -= 0.5 * (np.square(rows - mean) @ (1 / variance) + np.log(variance).sum())
             return softmax(scores).T
 
-        return dataset.withColumn("probability", map_vectors(posteriors, "features"))
+        return posteriors
 
     def to_dict(self, store: Store) -> dict:
         return {"classes": [own and [own.n_rows, own.mean.tolist(), own.variance.tolist()] for own in self.classes]}

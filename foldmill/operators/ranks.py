@@ -20,11 +20,11 @@ from foldmill.functions.sqltext import leading_bits, literal
 from foldmill.sources.files import checkpointed
 
 # The first histogram of doubles keeps this many binary digits, and may have this many buckets in all.
-COARSE_BITS = 7
+COARSE_BITS = 9
 MAX_COARSE_BUCKETS = 20_000_000
 # A bucket is refined into this many equal steps, or into single values once it is small enough.
-STEPS = 65_536
-MAX_LISTED_VALUES = 1_000_000
+STEPS = 8_192
+MAX_LISTED_VALUES = 200_000
 
 SLICE_ROWS = 2_000_000
 MAX_SLICES = 20_000
@@ -68,8 +68,8 @@ class RankedValues:
         """The value at each (series, rank from 0), or one whose rank is within `rank_error` as a share.
 
         Each further scan refines only the buckets that hold a wanted rank, and shuffles only counts.
-        A trillion values take about three scans in all. Crowded values take a few more, since each
-        scan settles at least 16 further bits.
+        A trillion values take about four scans in all. Crowded values take a few more, since each
+        scan settles at least 13 further bits.
         """
         found = {}
         for series, rank in wanted:

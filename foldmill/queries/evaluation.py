@@ -74,9 +74,9 @@ def summarize_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows of each model's best fold, with that fold's F1."""
-    rows = _scorable(spark, data_dir)
-    best = reports.best_folds(metrics.weighted_metrics(rows, FOLD), STUDY)
-    return rows.join(best, FOLD).select(*rows.columns, "fold_f1")
+    best = reports.best_folds(fold_metrics(spark, data_dir), STUDY)
+    rows = metrics.scorable(read_table(spark, data_dir, "heldout_predictions")).join(best, FOLD)
+    return rows.select(*MODEL, "row_id", "fold", "label", "prediction", "fold_f1").dropDuplicates([*MODEL, "row_id"])
 
 
 def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark delete a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Do not fuse operators into a method that is too long for the JVM to compile, as wide tables would.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # These cut the fixed cost of a job, of which learners run many.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

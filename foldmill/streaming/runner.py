@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from foldmill.sources.files import is_local
 from foldmill.sources.store import Store
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -25,16 +28,29 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """Start a job that continues from its progress in `store`.
 
     It runs a batch `every` so often, such as '1 minute', or else handles what has arrived and ends.
-    No limit is put on lateness, so state is never evicted; unless the session chooses otherwise,
-    it is kept in RocksDB instead of on the heap.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    writer = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-    settings = store.spark.conf
-    if settings.get(_STATE_PROVIDER, None):
-        return writer.start()
-    settings.set(_STATE_PROVIDER, _ROCKSDB)
+    with _state_defaults(store.spark):
+        return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream's state, wherever the session has not chosen its own.
+
+    No limit is put on lateness, so state is never evicted and belongs in RocksDB, not on the heap.
+    Its partitions are fixed at the first start, so a cluster gets enough of them to grow into.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": cores if is_local(spark) else max(2 * cores, 200),
+    }
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
-        return writer.start()
+        yield
     finally:
-        settings.unset(_STATE_PROVIDER)
+        for key in unset:
+            spark.conf.unset(key)

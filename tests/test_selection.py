@@ -1,5 +1,6 @@
 """Grid search and nested cross-validation: choice rules, failures, and the ready-made jobs."""
 
+import threading
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -82,6 +83,15 @@ def test_a_failed_refit_falls_back_and_a_failed_default_drops_the_fold(data):
     assert outcome(learner, data) == [(1, FELL_BACK, 2, 0)]
 
 
+def test_a_cancelled_job_ends_the_search_instead_of_failing_a_candidate(spark, data):
+    def cancel_own_job(fit):
+        threading.Timer(1.5, spark.sparkContext.cancelAllJobs).start()
+        spark.range(10**10).selectExpr("max(crc32(CAST(id AS STRING)))").collect()
+
+    with pytest.raises(Exception, match="cancelled"):
+        nested_cv(Guesser(cancel_own_job), data)
+
+
 def test_splits_never_train_on_test_rows(data):
     for split in Split(1), Split(1, 1), Split(2, 2):
         train, test = (set(to_pandas(data.rows.where(side)).id) for side in (split.train, split.test))
