@@ -17,7 +17,7 @@ from foldmill.operators.sampling import Mask
 from foldmill.plans.comparison import untuned
 from foldmill.plans.deployment import Deployment, deploy_best
 from foldmill.plans.ingestion import ingest
-from foldmill.plans.preprocessing import Layout
+from foldmill.plans.preprocessing import WORKING_COLUMNS, Layout
 from foldmill.plans.study import Study
 from foldmill.session import get_session
 from foldmill.sources.store import Store
@@ -37,11 +37,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("input", help="an XLSX file or a folder of them; with --keys, a Parquet table")
-    source.add_argument("--keys", nargs="+", help="the columns that identify a row of the Parquet table")
+    source.add_argument("--keys", type=_column, nargs="+", help="the columns that identify a row of the Parquet table")
 
     labelled = argparse.ArgumentParser(add_help=False, parents=[source])
-    labelled.add_argument("--target", default="Class", help="the column with the classes (default: Class)")
-    labelled.add_argument("--ignore", nargs="+", default=[], help="columns that are not features")
+    labelled.add_argument("--target", type=_column, default="Class", help="the class column (default: Class)")
+    labelled.add_argument("--ignore", type=_column, nargs="+", default=[], help="columns that are not features")
 
     names = [learner.name for learner in STANDARD_LEARNERS]
     search = argparse.ArgumentParser(add_help=False)
@@ -72,11 +72,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _column(name: str) -> str:
+    """The name under which an input column is used: its own, unless the jobs need that for themselves."""
+    return f"{name}_" if name.lower() in WORKING_COLUMNS else name
+
+
 def _rows(args: argparse.Namespace, store: Store) -> tuple[DataFrame, list[str]]:
     if args.keys:
-        return store.spark.read.parquet(args.input), args.keys
-    files = read_workbook_files(store.spark, args.input)
-    return ingest(files, infer_layout(files), store), [*file_keys(files), "sheet_row"]
+        table, keys = store.spark.read.parquet(args.input), args.keys
+    else:
+        files = read_workbook_files(store.spark, args.input)
+        table, keys = ingest(files, infer_layout(files), store), [*file_keys(files), "sheet_row"]
+    return table.toDF(*map(_column, table.columns)), keys
 
 
 def _search(args: argparse.Namespace) -> dict[str, Sequence[Learner] | dict[str, Grid] | Folding]:
@@ -88,7 +95,7 @@ def _search(args: argparse.Namespace) -> dict[str, Sequence[Learner] | dict[str,
 def _study(args: argparse.Namespace, store: Store) -> None:
     """Preprocess a labelled table, project it and compare the classifiers on it."""
     masks = [
-        Mask(f"_mask_{number}", tuple(columns.split(",")), float(fraction), int(seed))
+        Mask(f"_mask_{number}", tuple(map(_column, columns.split(","))), float(fraction), int(seed))
         for number, (columns, fraction, seed) in enumerate(args.blank)
     ]
     table, keys = _rows(args, store)

@@ -12,6 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+class TooLargeError(ValueError):
+    """A result that has to be small is not."""
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, whose size Spark knows and which needs no Python worker."""
     if isinstance(schema, str):
@@ -24,7 +28,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that must be small, and fail instead of truncating it if it is not."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}")
+        raise TooLargeError(f"more than {limit} {what}")
     return rows
 
 
@@ -32,7 +36,7 @@ def arrow_at_most(df: DataFrame, limit: int, what: str) -> pa.Table:
     """The same as an Arrow table, for results of many thousands of rows."""
     table = df.limit(limit + 1).toArrow()
     if len(table) > limit:
-        raise ValueError(f"more than {limit} {what}")
+        raise TooLargeError(f"more than {limit} {what}")
     return table
 
 

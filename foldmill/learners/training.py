@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from foldmill.functions.frames import require_columns, spread
+from foldmill.functions.jobs import together
 from foldmill.functions.sqltext import is_finite, quoted, seeded_draw
 from foldmill.learners.bins import MAX_BINS, quantile_edges
 from foldmill.learners.packed import PackedTable
@@ -139,11 +140,13 @@ def training_set(
     vectors = vectors.selectExpr(
         *map(quoted, keys), "CAST(label AS INT) AS label", "CAST(features AS ARRAY<DOUBLE>) AS features"
     )
-    class_sizes, n_features = _shape(vectors, n_classes)
-    if folding:
-        rows = (folds or plan_folds(vectors, keys, "label", folding)).apply(vectors)
-    else:
-        rows = vectors.selectExpr("*", "1 AS fold", "array(0) AS inner_folds")
+
+    def with_folds() -> DataFrame:
+        if folding is None:
+            return vectors.selectExpr("*", "1 AS fold", "array(0) AS inner_folds")
+        return (folds or plan_folds(vectors, keys, "label", folding)).apply(vectors)
+
+    (class_sizes, n_features), rows = together(vectors.sparkSession, lambda: _shape(vectors, n_classes), with_folds)
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     partitions = max(2, min(cores, sum(class_sizes) // MIN_PARTITION_ROWS))
     rows = spread(rows.withColumn("draw", F.expr(seeded_draw(keys, 0))), partitions)

@@ -14,12 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldmill.functions.frames import TooLargeError
 from foldmill.functions.sqltext import array_of, literal, quoted, seeded_draw
-from foldmill.operators.encoding import has_label
-from foldmill.operators.ranks import RankedValues
-
-# Outer fold f shuffles its training rows with the seed `seed + INNER_SEED_OFFSET + f`.
-INNER_SEED_OFFSET = 100
+from foldmill.operators.encoding import MAX_CLASSES, has_label
+from foldmill.operators.ranks import RankedValues, number_rows
 
 
 @dataclass(frozen=True)
@@ -34,6 +32,10 @@ class Folding:
         if self.outer < 2 or (self.inner < 2 and self.inner != 0):
             raise ValueError("cross-validation needs at least two folds")
 
+    def inner_seed(self, outer_fold: int) -> int:
+        """Every outer fold shuffles its training rows with a seed of its own."""
+        return self.seed + 100 + outer_fold
+
 
 def dealt_sizes(class_sizes: Mapping[Hashable, int], n_folds: int) -> dict[Hashable, list[int]]:
     """Rows per class and fold if the sorted classes are dealt in turn, without restarting."""
@@ -69,7 +71,7 @@ def plan_folds(df: DataFrame, keys: Sequence[str], target: str, folding: Folding
     inner = ["0"] * folding.outer
     if folding.inner:
         draws = [
-            f"IF(fold = {outer}, NULL, {seeded_draw(keys, folding.seed + INNER_SEED_OFFSET + outer)})"
+            f"IF(fold = {outer}, NULL, {seeded_draw(keys, folding.inner_seed(outer))})"
             for outer in range(1, folding.outer + 1)
         ]
         dealt = _deal(labelled.withColumn("fold", F.expr(fold)), target, draws, folding.inner)
@@ -78,14 +80,36 @@ def plan_folds(df: DataFrame, keys: Sequence[str], target: str, folding: Folding
 
 
 def assign_folds(df: DataFrame, keys: Sequence[str], target: str, folding: Folding = Folding()) -> DataFrame:
-    """Plan folds for a table and apply them to it."""
-    return plan_folds(df, keys, target, folding).apply(df)
+    """Plan folds for a table and apply them to it. With too many classes for a plan, it is sorted instead."""
+    try:
+        return plan_folds(df, keys, target, folding).apply(df)
+    except TooLargeError:
+        return _deal_by_sorting(df.where(has_label(df, target)), keys, target, folding)
+
+
+def _deal_by_sorting(df: DataFrame, keys: Sequence[str], target: str, folding: Folding) -> DataFrame:
+    def numbered(rows: DataFrame, goes_last: str, seed: int) -> DataFrame:
+        order = F.expr(f"struct({goes_last}, {quoted(target)}, {seeded_draw(keys, seed)})")
+        return number_rows(rows.withColumn("_order", order), "_order", "_turn").drop("_order")
+
+    folded = numbered(df, "FALSE", folding.seed).selectExpr(
+        "*", f"CAST(_turn % {folding.outer} + 1 AS INT) AS fold", "CAST(array() AS ARRAY<INT>) AS inner_folds"
+    )
+    for outer in range(1, folding.outer + 1):
+        inner = "0"
+        if folding.inner:
+            folded = numbered(folded, f"fold = {outer}", folding.inner_seed(outer))
+            inner = f"IF(fold = {outer}, 0, CAST(_turn % {folding.inner} + 1 AS INT))"
+        folded = folded.withColumn("inner_folds", F.expr(f"array_append(inner_folds, {inner})"))
+    return folded.drop("_turn")
 
 
 def _deal(df: DataFrame, target: str, draws: Sequence[str], n_folds: int) -> list[str]:
     """For each shuffle of the rows, SQL for the fold number. Rows with a null draw take no part."""
     shuffled = df.selectExpr(f"{quoted(target)} AS class", f"posexplode({array_of(draws)}) AS (shuffle, value)")
     ranked = RankedValues(shuffled.selectExpr("struct(shuffle, class) AS series", "value"))
+    if len(ranked.n_values) > MAX_CLASSES * len(draws):
+        raise TooLargeError(f"more than {MAX_CLASSES} classes in {target}")
     starts = {}
     for shuffle in range(len(draws)):
         class_sizes = {name: count for (number, name), count in ranked.n_values.items() if number == shuffle}

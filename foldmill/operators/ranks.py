@@ -10,18 +10,20 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from foldmill.functions.frames import arrow_at_most, small_frame
+from foldmill.functions.frames import TooLargeError, arrow_at_most, small_frame
 from foldmill.functions.sqltext import leading_bits, literal
 from foldmill.sources.files import checkpointed
 
-# The first histogram of doubles keeps this many binary digits, and may have this many buckets in all.
-COARSE_BITS = 9
-MAX_COARSE_BUCKETS = 20_000_000
+# The first histogram keeps this many binary digits of each value. If that gives too many buckets,
+# because there are many series or magnitudes, it is made again with the fewest digits.
+COARSE_BITS, FEWEST_BITS = 9, 2
+MAX_COARSE_BUCKETS = 2_000_000
 # A bucket is refined into this many equal steps, or into single values once it is small enough.
 STEPS = 8_192
 MAX_LISTED_VALUES = 200_000
@@ -50,10 +52,10 @@ class RankedValues:
 
     def __init__(self, values: DataFrame):
         self._values = values
-        is_long = isinstance(values.schema["value"].dataType, LongType)
-        coarse = F.expr("shiftright(value, 57)" if is_long else leading_bits("value", COARSE_BITS))
-        histogram = _histogram(values, "series", coarse).drop("step")
-        table = arrow_at_most(histogram, MAX_COARSE_BUCKETS, "histogram buckets").sort_by("low")
+        try:
+            table = _coarse_histogram(values, COARSE_BITS)
+        except TooLargeError:
+            table = _coarse_histogram(values, FEWEST_BITS)
         self._coarse: dict[Hashable, list[_Bucket]] = defaultdict(list)
         self.n_values, self.n_nulls = Counter(), Counter()
         for series, low, high, size in zip(*table.to_pydict().values(), strict=True):
@@ -113,6 +115,12 @@ class RankedValues:
         return finer
 
 
+def _coarse_histogram(values: DataFrame, bits: int) -> pa.Table:
+    is_long = isinstance(values.schema["value"].dataType, LongType)
+    step = F.expr(f"shiftright(value, {64 - bits})" if is_long else leading_bits("value", bits))
+    return arrow_at_most(_histogram(values, "series", step).drop("step"), MAX_COARSE_BUCKETS, "buckets").sort_by("low")
+
+
 def _histogram(values: DataFrame, key: str, step: Column) -> DataFrame:
     """The least and greatest value and their count per `step`, which must never fall as values rise."""
     return values.groupBy(key, step.alias("step")).agg(

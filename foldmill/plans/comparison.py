@@ -80,6 +80,10 @@ class Comparison:
     learners: Sequence[Learner] = STANDARD_LEARNERS
     grids: Mapping[str, Grid] | None = None
 
+    def __post_init__(self) -> None:
+        if len({learner.name for learner in self.learners}) < len(self.learners):
+            raise ValueError("the learners must have different names")
+
     def run(self, max_units: int | None = None) -> int:
         """Fit the units that no earlier start finished, or the first `max_units` of them.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldmill.functions.jobs import cached, together
+from foldmill.functions.jobs import together
 from foldmill.operators import metrics, probabilities, reports, roc
 from foldmill.operators.encoding import decode_label
 from foldmill.operators.ranks import LargeGroups
@@ -137,12 +137,12 @@ def best_fold_roc_report(spark: SparkSession, data_dir: str, out_dir: str | None
         lambda: checkpointed(reports.best_folds(fold_metrics(spark, data_dir), STUDY).select(*FOLD)),
         lambda: _large(spark, data_dir, MODEL),
     )
-    with cached(_with_class_counts(spark, data_dir).join(best, FOLD, "left_semi")) as rows:
-        steps, _ = together(
-            spark,
-            lambda: checkpointed(roc.roc_steps(probabilities.accepted(rows), MODEL, large)),
-            lambda: store.write_table("rejected_predictions", probabilities.rejected(rows)),
-        )
+    rows = checkpointed(_with_class_counts(spark, data_dir).join(best, FOLD, "left_semi"))
+    steps, _ = together(
+        spark,
+        lambda: checkpointed(roc.roc_steps(probabilities.accepted(rows), MODEL, large)),
+        lambda: store.write_table("rejected_predictions", probabilities.rejected(rows)),
+    )
     store.write_table("roc_curves", roc.curve_points(steps, MODEL))
     areas = (
         best.join(_studies(spark, data_dir).where("n_classes > 0"), STUDY)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import zipfile
 import zlib
@@ -15,6 +16,7 @@ NUMBER, TEXT, BOOLEAN, ERROR = "n", "s", "b", "e"
 UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
+    lzma.LZMAError,
     ElementTree.ParseError,
     EOFError,
     LookupError,

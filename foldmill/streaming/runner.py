@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ from foldmill.sources.files import is_local
 from foldmill.sources.store import Store
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def read_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -30,7 +33,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     It runs a batch `every` so often, such as '1 minute', or else handles what has arrived and ends.
     """
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_defaults(store.spark):
+    with _STARTING, _state_defaults(store.spark):
         return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
 
 

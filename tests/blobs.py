@@ -19,7 +19,8 @@ def blobs(spark, n_rows=400, n_features=5, seed=0):
     copies = n_rows // 3
     features[:copies], labels[:copies] = features[0], rng.choice(2, copies, p=[0.9, 0.1])
     labels[-1] = 3
-    return spark.createDataFrame(pa.table({"id": np.arange(n_rows), "label": labels, "features": from_matrix(features)}))
+    table = pa.table({"id": np.arange(n_rows), "label": labels, "features": from_matrix(features)})
+    return spark.createDataFrame(table)
 
 
 def as_block(data) -> Block:

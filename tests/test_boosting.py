@@ -65,11 +65,13 @@ def test_boosters_are_the_same_trained_by_fit_or_over_partitions(data):
     for one, other in zip(by_fit.fit_all(data, fits), by_rows.fit_all(data, fits), strict=True):
         assert one.to_dict(None) == other.to_dict(None)
     from_models = confusion_cells(Learner.confusions(by_fit, data, fits))
-    assert confusion_cells(by_fit.confusions(data, fits)) == confusion_cells(by_rows.confusions(data, fits)) == from_models
+    assert confusion_cells(by_fit.confusions(data, fits)) == from_models
+    assert confusion_cells(by_rows.confusions(data, fits)) == from_models
 
 
 def test_the_loss_curve_starts_at_chance_and_falls(spark, sample_dir):
-    curve, table = to_pandas(models.boosting_loss_curve(spark, sample_dir), "boosting_round"), labelled_specimens(sample_dir)
+    curve = to_pandas(models.boosting_loss_curve(spark, sample_dir), "boosting_round")
+    table = labelled_specimens(sample_dir)
     chance, losses = np.log(table.variety.nunique()), curve[["train_loss", "heldout_loss"]]
     assert curve.boosting_round.tolist() == list(range(101)) and set(curve.n_train) == {len(table)}
     np.testing.assert_allclose(losses.iloc[0], chance)

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state gives what DuckDB gives, on ordinary and on awkward tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,8 +20,17 @@ def jobs_with_sql():
                 yield pytest.param(job, sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' results as futures. They run a few at a time, since each is mostly waiting."""
+    selected = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_matches_sql(spark, data_dir, job, sql):
+def test_job_matches_sql(results, data_dir, job, sql):
     expected = run_sql(data_dir, sql)
     assert len(expected)
-    assert_same_rows(job(spark, data_dir).toArrow(), expected, TOLERANCES.get(job.__name__, 1e-12))
+    assert_same_rows(results[job].result(), expected, TOLERANCES.get(job.__name__, 1e-12))

@@ -38,8 +38,8 @@ def objective_and_lower_bound(features, is_class, weights, c, penalty):
 def assert_optimal(data_dir, rows, penalty):
     features, labels, names = by_hand.cleaned_specimens(data_dir)
     for row in rows.itertuples():
-        weights = np.append(row.intercept, row.weights)
-        objective, bound = objective_and_lower_bound(features, labels == names.index(row.variety), weights, row.c, penalty)
+        weights, is_class = np.append(row.intercept, row.weights), labels == names.index(row.variety)
+        objective, bound = objective_and_lower_bound(features, is_class, weights, row.c, penalty)
         assert row.objective == pytest.approx(objective, rel=1e-10)
         assert objective <= bound * 1.001
 

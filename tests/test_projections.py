@@ -48,7 +48,8 @@ def test_saved_axes_project_rows_again(spark, data_dir, expected, store):
     found = to_pandas(projections.projection_axes(spark, data_dir, store.root))
     vectors = Preprocessor.load(store).vectors(SHAPES.labelled(specimens(spark, data_dir)))
     for method, projection in load_projections(store).items():
-        np.testing.assert_allclose(found[found.method == method].coefficient, expected["axes"][method].ravel(), atol=1e-8)
+        coefficients = found[found.method == method].coefficient
+        np.testing.assert_allclose(coefficients, expected["axes"][method].ravel(), atol=1e-8)
         scores = np.stack(to_pandas(projection.transform(vectors), "specimen_id").features)
         np.testing.assert_allclose(scores, expected["scores"][method], atol=1e-8)
 

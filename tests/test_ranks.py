@@ -22,10 +22,10 @@ SERIES = {
 }
 
 
-@pytest.mark.parametrize(("steps", "max_listed"), [(ranks.STEPS, ranks.MAX_LISTED_VALUES), (16, 0)])
-def test_selection_is_exact_however_many_passes_it_takes(spark, monkeypatch, steps, max_listed):
-    monkeypatch.setattr(ranks, "STEPS", steps)
-    monkeypatch.setattr(ranks, "MAX_LISTED_VALUES", max_listed)
+@pytest.mark.parametrize("limits", [{}, {"STEPS": 16, "MAX_LISTED_VALUES": 0}, {"MAX_COARSE_BUCKETS": 10_000}])
+def test_selection_is_exact_however_many_passes_it_takes(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(ranks, name, limit)
     table = pa.table({"series": np.repeat(list(SERIES), N), "value": np.concatenate(list(SERIES.values()))})
     wanted = [(name, rank) for name in SERIES for rank in (0, 1, 7_499, 15_000, 19_999, N - 1)]
     found = ranks.RankedValues(spark.createDataFrame(table).repartition(7)).select(wanted)

@@ -17,7 +17,8 @@ def ids(df):
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "fraction", "size"), [(0, 0.5, 0), (10, 0.05, 0), (30, 0.05, 2), (50, 0.05, 2), (90, 0.35, 32), (7, 1, 7)]
+    ("n_rows", "fraction", "size"),
+    [(0, 0.5, 0), (10, 0.05, 0), (30, 0.05, 2), (50, 0.05, 2), (90, 0.35, 32), (7, 1, 7)],
 )
 def test_sample_sizes_are_exact_with_halves_to_even(spark, n_rows, fraction, size):
     assert sample_exact(spark.range(n_rows), ["id"], fraction).count() == size
@@ -60,6 +61,16 @@ def test_outer_and_inner_folds_have_the_sizes_of_dealing_in_turn(spark, data_dir
         assert_dealt_in_turn(rows[rows.role == "train"], "inner_fold", 3)
 
 
+def test_any_number_of_classes_can_be_dealt(spark):
+    table = spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, 'hot', CAST(id DIV 4 AS STRING)) AS variety")
+    folded = to_pandas(assign_folds(table, ["id"], "variety", Folding(outer=2, inner=3)))
+    assert_dealt_in_turn(folded, "fold", 2)
+    for fold in 1, 2:
+        rows = folded.assign(inner=np.stack(folded.inner_folds)[:, fold - 1])
+        assert list(rows.inner == 0) == list(rows.fold == fold)
+        assert_dealt_in_turn(rows[rows.fold != fold], "inner", 3)
+
+
 def test_folds_are_shuffled_anew_but_ignore_row_order(spark):
     table = spark.range(6_000).selectExpr("CAST(id DIV 100 AS STRING) AS file", "id % 100 AS line", "id % 3 = 0 AS y")
     folded, reordered = (

@@ -14,6 +14,8 @@ from foldmill.learners.selection import FELL_BACK, TUNED, UNTUNED, nested_cv
 from foldmill.learners.training import Split, training_set
 from foldmill.operators.folds import Folding
 from foldmill.plans.deployment import Deployment
+from foldmill.plans.preprocessing import Layout
+from foldmill.plans.validation import cross_validate_without_leaks
 from foldmill.queries import selection
 from tests import by_hand
 from tests.blobs import blobs
@@ -136,6 +138,13 @@ def test_leak_free_folds_learn_everything_from_their_training_rows(spark, data_d
         assert reported[name, fold] == pytest.approx(by_hand.weighted_f1(rows.variety, rows.predicted_variety))
 
 
+def test_leak_free_folds_can_tune(spark, store):
+    table = spark.range(60).selectExpr("id", "sin(id) AS x", "IF(id % 4 = 0, 'few', 'many') AS y")
+    layout, grid = Layout(("id",), "y", ("x",)), {"answer": [0, 1]}
+    found = cross_validate_without_leaks(table, layout, Guesser(), store, grid, Folding(2, 2))
+    assert to_pandas(found).predicted.tolist() == ["many"] * 180
+
+
 @pytest.fixture(scope="module")
 def baseline(spark, sample_dir):
     folds = to_pandas(selection.nested_cv_naive_bayes(spark, sample_dir)).groupby("fold")
@@ -143,7 +152,8 @@ def baseline(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "job", [selection.nested_cv_logistic, selection.nested_cv_tree, selection.nested_cv_forest, selection.nested_cv_boosting]
+    "job",
+    [selection.nested_cv_logistic, selection.nested_cv_tree, selection.nested_cv_forest, selection.nested_cv_boosting],
 )
 def test_tuned_families_beat_naive_bayes_on_held_out_rows(spark, sample_dir, baseline, job):
     folds = to_pandas(job(spark, sample_dir), "fold")
@@ -169,7 +179,8 @@ def test_an_invalid_candidate_does_not_end_a_grid_search(spark, awkward_dir):
 
 def test_any_spark_ml_classifier_can_be_cross_validated_and_reloaded(spark, tiny_dir, store):
     estimator, grid = LogisticRegression(maxIter=8), {"regParam": [-1.0, 1000.0, 0.01]}
-    folds = to_pandas(selection.nested_cv_custom_classifier(spark, tiny_dir, store.root, estimator, grid, Folding(2, 2)))
+    scores = selection.nested_cv_custom_classifier(spark, tiny_dir, store.root, estimator, grid, Folding(2, 2))
+    folds = to_pandas(scores)
     assert set(folds.best_params) == {'{"regParam": 0.01}'} and folds.weighted_f1.min() > 0.7
     kept = store.read_table("best_fold_rows")
     model = classifier_from_dict(store.read_json("best_fold_model"), store)

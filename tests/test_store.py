@@ -29,7 +29,8 @@ def test_reading_what_was_never_published_fails(store):
 
 def test_csv_reads_back_any_text_and_nulls(spark, store):
     texts = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "back\\slash\\", "#hash", "null", "Éla"]
-    table = small_frame(spark, [(at, text, at / 7 if at else None) for at, text in enumerate(texts)], "n int, t string, x double")
+    rows = [(at, text, at / 7 if at else None) for at, text in enumerate(texts)]
+    table = small_frame(spark, rows, "n int, t string, x double")
     assert_same_rows(store.write_csv("report", table).toArrow(), table.toArrow(), tolerance=0)
 
 

@@ -89,7 +89,8 @@ def test_streamed_workbooks_end_equal_to_the_batch_load(spark, sample_dir, store
 
 def test_a_failed_retry_removes_the_model_and_a_late_lower_attempt_changes_nothing(spark, store, tmp_path):
     fold = {"run_id": 1, "representation": "Raw", "classifier": "Naive Bayes", "fold": 1}
-    log = [fold | {"attempt": attempt} | dict.fromkeys(METRICS, score) for attempt, score in [(2, 0.5), (3, None), (1, 0.9)]]
+    attempts = [(2, 0.5), (3, None), (1, 0.9)]
+    log = [fold | {"attempt": attempt} | dict.fromkeys(METRICS, score) for attempt, score in attempts]
     write_table(tmp_path / "all", "fold_scores", log, n_files=1)
     write_table(tmp_path / "all", "specimens", [], n_files=1)
     seen = [

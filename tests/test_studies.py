@@ -104,7 +104,8 @@ def test_comparing_in_several_starts_gives_the_scores_of_one(spark, awkward_dir)
     units = to_pandas(selection.resume_model_comparison(spark, awkward_dir))
     results = to_pandas(selection.compare_models(spark, awkward_dir, grids=untuned()), "representation", "classifier")
     assert units.finished_in.value_counts().to_dict() == {1: 40, 2: 35}
-    np.testing.assert_allclose(units.groupby(["representation", "classifier"]).weighted_f1.mean(), results.f1_mean, atol=5.1e-5)
+    means = units.groupby(["representation", "classifier"]).weighted_f1.mean()
+    np.testing.assert_allclose(means, results.f1_mean, atol=5.1e-5)
 
 
 def accuracy(predictions, data_dir):
@@ -113,7 +114,9 @@ def accuracy(predictions, data_dir):
     return (both.variety == both.predicted_variety).mean()
 
 
-@pytest.mark.parametrize("job", [models.random_forest_classify, models.boosted_trees_classify, models.deploy_best_classifier])
+@pytest.mark.parametrize(
+    "job", [models.random_forest_classify, models.boosted_trees_classify, models.deploy_best_classifier]
+)
 def test_saved_models_classify_readings_at_least_as_well_as_naive_bayes(spark, sample_dir, store, job):
     found = to_pandas(job(spark, sample_dir, store.root), "reading_id")
     assert found.reading_id.tolist() == sorted(set(read_pandas(sample_dir, "intake_readings").reading_id))

@@ -85,7 +85,8 @@ def test_a_forest_is_the_same_grown_by_fit_or_over_partitions(data, monkeypatch)
 
 def test_a_candidate_cut_from_a_larger_forest_equals_growing_it(data):
     small = {**RandomForest.defaults, "max_depth": 3, "min_split": 25, "trees": 4}
-    cut, large = RandomForest().fit_all(data, [Fit(Split(), small), Fit(Split(), {**RandomForest.defaults, "trees": 7})])
+    fits = [Fit(Split(), small), Fit(Split(), {**RandomForest.defaults, "trees": 7})]
+    cut, large = RandomForest().fit_all(data, fits)
     grown = probabilities(RandomForest().fit(data, **small), data)
     np.testing.assert_array_equal(probabilities(cut, data), grown)
     assert (probabilities(large, data) != grown).any()

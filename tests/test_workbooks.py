@@ -150,4 +150,5 @@ def test_the_sample_workbooks_match_a_second_reading(spark, sample_dir):
             n_present = sum(kind != "e" and text != "NA" for kind, text in cells)
             filled.append((file.workbook_id, header, len(rows), n_present))
     assert rows_of(loading.ingest_workbooks(spark, sample_dir)) == sorted(expected)
-    assert rows_of(loading.workbook_schema_report(spark, sample_dir).drop("position", "inferred_type")) == sorted(filled)
+    report = loading.workbook_schema_report(spark, sample_dir)
+    assert rows_of(report.drop("position", "inferred_type")) == sorted(filled)

@@ -5,6 +5,7 @@ import zipfile
 from xml.sax.saxutils import escape
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+PACKAGE = 'xmlns="http://schemas.openxmlformats.org/package/2006/relationships"'
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -14,7 +15,7 @@ class Raw(str):
 
 def _links(*links):
     items = "".join(f'<Relationship Id="{key}" Type="{RELATIONS}/{kind}" Target="{to}"/>' for key, kind, to in links)
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    return f"<Relationships {PACKAGE}>{items}</Relationships>"
 
 
 def _cell(value, strings):
@@ -48,12 +49,13 @@ def workbook(rows, shared=True, sheet_end="</sheetData></worksheet>") -> bytes:
         + "</row>"
         for number, row in enumerate(rows, start=1)
     )
+    other_body = '<row r="9"><c><v>1</v></c></row>'
     tabs = '<sheet name="Data" sheetId="2" r:id="b"/><sheet name="Other" sheetId="1" r:id="a"/>'
     links = [("a", "worksheet", "worksheets/sheet1.xml"), ("b", "worksheet", "/xl/worksheets/sheet2.xml")]
     parts = {
         "_rels/.rels": _links(("a", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{RELATIONS}"><sheets>{tabs}</sheets></workbook>',
-        "xl/worksheets/sheet1.xml": f'<worksheet {MAIN}><sheetData><row r="9"><c><v>1</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData>{other_body}</sheetData></worksheet>",
         "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{body}{sheet_end}",
     }
     if shared:
