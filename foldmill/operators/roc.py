@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldmill.functions.sqltext import literal
@@ -18,6 +18,7 @@ from foldmill.operators.ranks import LargeGroups, running_totals
 # 0.0023 however the scores are distributed. A sketched area is off by at most twice that.
 SKETCH_POINTS = 240
 SKETCH_ACCURACY = 5_000
+SKETCH_ABOVE_ROWS = 5_000
 
 
 def roc_steps(predictions: DataFrame, keys: Sequence[str], large: LargeGroups | None = None) -> DataFrame:
@@ -28,8 +29,8 @@ def roc_steps(predictions: DataFrame, keys: Sequence[str], large: LargeGroups |
     return _steps(one_vs_rest(predictions, keys), [*keys, "class_id"], large or LargeGroups.find(predictions, keys))
 
 
-def _steps(scores: DataFrame, curve: Sequence[str], large: LargeGroups | None) -> DataFrame:
-    amounts = {"pos": F.col("is_positive"), "neg": 1 - F.col("is_positive")}
+def _steps(scores: DataFrame, curve: Sequence[str], large: LargeGroups | None = None, weight: str = "1") -> DataFrame:
+    amounts = {"pos": F.expr(f"is_positive * {weight}"), "neg": F.expr(f"(1 - is_positive) * {weight}")}
     return running_totals(scores, curve, "score", amounts, descending=True, large=large)
 
 
@@ -52,15 +53,14 @@ def curve_points(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _area() -> Column:
-    """The trapezoid sum. Doubles count the pairs, whose number can pass the range of a long."""
-    return F.expr("try_divide(sum(neg * (pos_running - 0.5D * pos)), CAST(sum(pos) AS DOUBLE) * sum(neg)) AS auc")
-
-
 def class_auc(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`positives`, `negatives` and the exact `auc` of each curve; null if either count is 0."""
+    """`positives`, `negatives` and the trapezoid `auc` of each curve; null if either count is 0."""
+    # Doubles count the pairs, whose number can pass the range of a long.
+    area = "try_divide(sum(neg * (pos_running - 0.5D * pos)), CAST(sum(pos) AS DOUBLE) * sum(neg))"
     return steps.groupBy(*keys, "class_id").agg(
-        F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), _area()
+        F.expr("CAST(round(sum(pos)) AS BIGINT) AS positives"),
+        F.expr("CAST(round(sum(neg)) AS BIGINT) AS negatives"),
+        F.expr(f"IF({area} > 1, 1, {area}) AS auc"),
     )
 
 
@@ -78,35 +78,41 @@ def with_macro_auc(areas: DataFrame, keys: Sequence[str]) -> DataFrame:
     return areas.withColumn("macro_auc", F.avg("auc").over(Window.partitionBy(*keys)))
 
 
-def _sketched_steps(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Steps of curves whose positives and negatives are each replaced by evenly spaced quantiles.
+def sketched_steps(predictions: DataFrame, keys: Sequence[str], large: LargeGroups | None = None) -> DataFrame:
+    """Like `roc_steps`, but no long curve is ranked, and counts are doubles.
 
-    Only mergeable sketches are shuffled, and nothing is ranked but the few hundred stand-ins.
+    In the `large` groups, positives and negatives are each replaced by evenly spaced quantiles of
+    equal weight, so only mergeable sketches are shuffled. Short curves are cheaper to keep exact.
     """
+    curve, large = [*keys, "class_id"], large or LargeGroups.find(predictions, keys, SKETCH_ABOVE_ROWS)
+    if not large.sizes:
+        return _steps(one_vs_rest(predictions, keys), curve, weight="1D")
+    marked = large.mark(predictions)
     shares = literal([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)])
-    sides = (f"percentile_approx(IF(is_positive = {own}, score, NULL), {shares}, {SKETCH_ACCURACY})" for own in (0, 1))
-    sketches = (
-        one_vs_rest(predictions, keys)
-        .groupBy(*keys, "class_id")
+    stand_ins = (
+        one_vs_rest(marked.where("_large"), keys)
+        .groupBy(*curve, "is_positive")
         .agg(
-            F.expr("count_if(is_positive = 1) AS positives"),
-            F.expr("count_if(is_positive = 0) AS negatives"),
-            F.array(*map(F.expr, sides)).alias("sides"),
+            F.expr(f"percentile_approx(score, {shares}, {SKETCH_ACCURACY}) AS score"),
+            F.expr(f"count(*) / {SKETCH_POINTS} AS weight"),
         )
+        .withColumn("score", F.explode("score"))
     )
-    curve = [*keys, "class_id", "positives", "negatives"]
-    by_side = sketches.select(*curve, F.posexplode("sides").alias("is_positive", "scores"))
-    return _steps(by_side.select(*curve, "is_positive", F.explode("scores").alias("score")), curve, None)
-
+    whole = one_vs_rest(marked.where("NOT _large"), keys).withColumn("weight", F.lit(1.0))
+    return _steps(whole.unionByName(stand_ins), curve, weight="weight")
 
-def approx_class_auc(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `class_auc`, with exact counts and each area within 0.005."""
-    return _sketched_steps(predictions, keys).groupBy(*keys, "class_id", "positives", "negatives").agg(_area())
 
-
-def approx_curve_points(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Under 500 numbered points per curve, which stay within 0.0025 of the exact curve's rates."""
+def thinned_curve_points(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Under 500 numbered points per curve: its rates rounded to multiples of 1 / SKETCH_POINTS."""
+    columns = []
+    for side in "pos", "neg":
+        after, before = (
+            f"rint(try_divide({count}, {side}_total) * {SKETCH_POINTS})"
+            for count in (f"{side}_running", f"{side}_running - {side}")
+        )
+        columns += [f"{after} - {before} AS {side}", f"{after} AS {side}_running", f"{SKETCH_POINTS} AS {side}_total"]
+    moves = steps.selectExpr(*keys, "class_id", "score", *columns).where("pos + neg > 0")
     order = Window.partitionBy(*keys, "class_id").orderBy(F.col("true_positives") + F.col("false_positives"))
-    return curve_points(_sketched_steps(predictions, keys), keys).select(
+    return curve_points(moves, keys).select(
         *keys, "class_id", (F.row_number().over(order) - 1).alias("point"), "fpr", "tpr"
     )

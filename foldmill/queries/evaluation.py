@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foldmill.functions.jobs import together
 from foldmill.operators import metrics, probabilities, reports, roc
 from foldmill.operators.encoding import decode_label
-from foldmill.operators.ranks import LargeGroups
+from foldmill.operators.ranks import SLICE_ROWS, LargeGroups
 from foldmill.sources.files import checkpointed
 from foldmill.sources.lab import read_table
 from foldmill.sources.store import Store
@@ -43,15 +43,19 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilities.accepted(_with_class_counts(spark, data_dir))
 
 
-def _large(spark: SparkSession, data_dir: str, keys: list[str]) -> LargeGroups:
+def _large(spark: SparkSession, data_dir: str, keys: list[str], max_rows: int = SLICE_ROWS) -> LargeGroups:
     """The log's key columns alone show which curves are long; repeats and bad rows hardly matter."""
-    return LargeGroups.find(read_table(spark, data_dir, "heldout_predictions"), keys)
+    return LargeGroups.find(read_table(spark, data_dir, "heldout_predictions"), keys, max_rows)
 
 
 def _roc_steps(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
     return roc.roc_steps(_accepted(spark, data_dir), keys, _large(spark, data_dir, keys))
 
 
+def _sketched_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roc.sketched_steps(_accepted(spark, data_dir), MODEL, _large(spark, data_dir, MODEL, roc.SKETCH_ABOVE_ROWS))
+
+
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and support-weighted precision, recall and F1 of every model and fold."""
     return metrics.weighted_metrics(_scorable(spark, data_dir), FOLD)
@@ -120,13 +124,13 @@ def macro_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's per-class area within 0.005, from sketches instead of a sort of all scores."""
-    return roc.approx_class_auc(_accepted(spark, data_dir), MODEL)
+    """Each model's per-class area within 0.005, with long curves sketched instead of ranked."""
+    return roc.class_auc(_sketched_steps(spark, data_dir), MODEL)
 
 
 def approx_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ROC curve reduced to a few hundred points that can be drawn."""
-    return roc.approx_curve_points(_accepted(spark, data_dir), MODEL)
+    """Each ROC curve reduced to a few hundred points that can be drawn, with rates within 0.0025."""
+    return roc.thinned_curve_points(_sketched_steps(spark, data_dir), MODEL)
 
 
 def best_fold_roc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from foldmill.operators.records import latest_per_key, merge_newer
 from foldmill.plans.ingestion import ingest
 from foldmill.queries.inputs import SPECIMEN_KEYS, specimens
-from foldmill.sources.lab import SHEET, TARGET, read_table
+from foldmill.sources.files import matching_paths
+from foldmill.sources.lab import SHEET, TARGET, read_table, table_path
 from foldmill.sources.store import Store
-from foldmill.sources.workbooks import schema_report
+from foldmill.sources.workbooks import read_workbook_files, schema_report
 
 
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "workbooks").select("workbook_id", "content")
+    """The `workbooks` table by `workbook_id` or, where there is none, the folder's XLSX files by `file_name`."""
+    if matching_paths(spark, table_path(data_dir, "workbooks")):
+        return read_table(spark, data_dir, "workbooks").select("workbook_id", "content")
+    return read_workbook_files(spark, data_dir)
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def inject_missing_values(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Blank exact shares of three measures, to see how later steps cope, and report the gaps that result."""
     blanked = [name for mask in STUDY_MASKS for name in mask.columns]
     masked = sampling.blank_values(specimens(spark, data_dir), SPECIMEN_KEYS, STUDY_MASKS)
-    Store(spark, out_dir).write_json("missing_values", missing_counts(masked, blanked))
+    Store(spark, out_dir).write_json("missing_values", missing_counts(masked, MEASURES))
     return masked.select(*SPECIMEN_KEYS, *(mask.flag for mask in STUDY_MASKS), *blanked, TARGET)
 
 

@@ -55,6 +55,8 @@ def read_workbook_files(spark: SparkSession, path: str) -> DataFrame:
     if not matching_paths(spark, path):
         raise FileNotFoundError(path)
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
+    if files.select("path").isEmpty():
+        raise FileNotFoundError(f"no XLSX files in {path}")
     return files.selectExpr("path AS file_name", "content")
 
 

@@ -66,10 +66,11 @@ def assert_curves_are_close(exact, sketched, keys):
 
 
 def test_sketches_keep_their_error_bounds_when_scores_crowd(crowded):
-    steps = roc.roc_steps(crowded, ["model"])
+    steps, sketches = roc.roc_steps(crowded, ["model"]), roc.sketched_steps(crowded, ["model"])
+    assert sketches.count() <= 9 * 2 * roc.SKETCH_POINTS
     exact = roc.class_auc(steps, ["model"]).toArrow()
-    assert_same_rows(roc.approx_class_auc(crowded, ["model"]).toArrow(), exact, tolerance=0.005)
-    sketched = to_pandas(roc.approx_curve_points(crowded, ["model"]), "point")
+    assert_same_rows(roc.class_auc(sketches, ["model"]).toArrow(), exact, tolerance=0.005)
+    sketched = to_pandas(roc.thinned_curve_points(sketches, ["model"]), "point")
     assert_curves_are_close(to_pandas(roc.curve_points(steps, ["model"])), sketched, ["model"])
 
 

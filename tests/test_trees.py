@@ -77,7 +77,7 @@ def test_bin_edges_ignore_the_outer_test_fold(spark, data):
 def test_a_forest_is_the_same_grown_by_fit_or_over_partitions(data, monkeypatch):
     fits = [Fit(Split(fold), {**RandomForest.defaults, "criterion": "entropy", "trees": 6}) for fold in (1, 2)]
     by_fit = RandomForest().fit_all(data, fits)
-    monkeypatch.setattr(tree_growth, "MAX_CROWN_NODES", 200)
+    monkeypatch.setattr(tree_growth, "USUAL_CROWN_NODES", 200)
     by_rows = RandomForest(max_replicated_values=0, max_subtree_rows=60).fit_all(data, fits)
     for one, other in zip(by_fit, by_rows, strict=True):
         assert_same_rows(one.nodes.toArrow(), other.nodes.toArrow(), tolerance=0)

@@ -97,8 +97,11 @@ def test_a_folder_of_files_is_read_with_an_inferred_layout(spark, store, tmp_pat
     layout = infer_layout(found)
     assert layout == SheetLayout({"x.1": "x.1", "X.1": "X.1_2"}, {"Class": "Class"})
     assert ingest(found, layout, store).count() == 4
-    with pytest.raises(FileNotFoundError):
-        read_workbook_files(spark, str(tmp_path / "absent"))
+    assert rows_of(loading.ingest_workbooks(spark, str(tmp_path / "in")).select("variety")) == list(zip("aabc"))
+    (tmp_path / "empty").mkdir()
+    for name in "absent", "empty":
+        with pytest.raises(FileNotFoundError):
+            loading.ingest_workbooks(spark, str(tmp_path / name))
 
 
 def test_schema_report_infers_each_type(spark):
