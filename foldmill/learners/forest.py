@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.arrow import map_vectors
 from foldmill.functions.columns import first_highest
 from foldmill.functions.frames import union_all
 from foldmill.functions.jobs import map_concurrently
@@ -28,24 +27,22 @@ from foldmill.learners.blocks import (
     CONFUSION_SCHEMA,
     MAX_REPLICATED_VALUES,
     Block,
-    Scorer,
     binned_training_rows,
     map_fits,
     spreads_by_fit,
     tally,
-    tally_test_rows,
 )
 from foldmill.learners.training import Fit, Split, TrainingSet
 from foldmill.learners.tree_growth import grow_over_partitions
 from foldmill.learners.tree_splits import CRITERIA, MAX_DEPTH, NODE_SCHEMA, PLACE, Growth, grow_subtrees, root_keys
-from foldmill.learners.tree_votes import WORKING_PAIRS, Limits, Trees, Voter, vote_by_joins
+from foldmill.learners.tree_votes import WORKING_PAIRS, Limits, Trees, Voter, with_votes
 from foldmill.operators.metrics import confusion_counts
 from foldmill.sources.files import checkpointed
 from foldmill.sources.store import Store
 
 # The most rows of a node that one task may finish on its own.
 MAX_SUBTREE_ROWS = 250_000
-# The most numbers, 160 MB of them, in a forest that is sent to the tasks; larger ones are joined.
+# The most numbers, 160 MB of them, in a tree that is sent to the tasks; larger ones are joined.
 MAX_BROADCAST_VALUES = 20_000_000
 
 
@@ -59,20 +56,10 @@ class ForestModel(Classifier):
     n_classes: int
     max_broadcast_values: int = MAX_BROADCAST_VALUES
 
-    @property
-    def _max_broadcast_nodes(self) -> int:
-        return self.max_broadcast_values // (self.n_classes + 4)
-
-    def in_memory(self) -> Trees | None:
-        """The trees, if they are small enough to be sent to every task."""
-        return Trees(self.nodes.toArrow()) if self.nodes.count() <= self._max_broadcast_nodes else None
-
     def _with_probability(self, dataset: DataFrame) -> DataFrame:
-        limits = self.limits
-        if (trees := self.in_memory()) is None:
-            return vote_by_joins(dataset, self.nodes, limits, self.n_classes, self._max_broadcast_nodes)
-        vote = Voter(trees, [limits])
-        return dataset.withColumn("probability", map_vectors(lambda rows: vote(rows)[limits], "features"))
+        voted = with_votes(dataset, self.nodes, [self.limits], self.n_classes, self.max_broadcast_values)
+        means = "aggregate(votes, 0D, (total, vote) -> total + vote, total -> transform(votes, v -> v / rint(total)))"
+        return voted.withColumn("probability", F.expr(means)).drop("votes")
 
     def describe(self, feature_names: Sequence[str]) -> DataFrame:
         """One row per node, with its `tree` and its `path`: 'T', then 'L' or 'R' for each turn."""
@@ -104,6 +91,10 @@ class _SharedForest:
     edges: np.ndarray
     fits: dict[int, Limits]
 
+    @property
+    def variants(self) -> list[Limits]:
+        return sorted(set(self.fits.values()))
+
     def grow(self, block: Block, trees: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Grow some of the trees from a block that holds all the training rows."""
         train = block.train(self.split)
@@ -115,15 +106,12 @@ class _SharedForest:
             samples = (np.cumsum(drawn) - 1).take(slots), rows, weights
             yield grow_subtrees(self.growth, root_keys(some[drawn]), bins, train.labels, samples).to_batch(self.edges)
 
-    def scorer(self, trees: Trees) -> Scorer:
-        """A function that tallies every fit on a block of test rows."""
-        vote = Voter(trees, self.fits.values())
-
-        def score(test: Block) -> list[pa.RecordBatch]:
-            votes = vote(test.features)
-            return [tally(fit, test.labels, votes[limits].argmax(axis=1)) for fit, limits in self.fits.items()]
-
-        return score
+    def grow_and_score(self, block: Block) -> list[pa.RecordBatch]:
+        """Every fit's tally, from a block that holds all the training and test rows."""
+        trees = Trees(pa.Table.from_batches(self.grow(block, np.arange(self.growth.trees))))
+        test = block.test(self.split)
+        predictions = Voter(trees, self.variants)(test.features).argmax(axis=2)
+        return [tally(fit, test.labels, predictions[:, self.variants.index(own)]) for fit, own in self.fits.items()]
 
 
 def _limits(params: Mapping[str, object]) -> Limits:
@@ -179,14 +167,9 @@ class DecisionTree(Learner):
 
     def confusions(self, data: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
         forests = self._plan(data, fits)
-        if not spreads_by_fit(data, len(forests), self.max_replicated_values):
-            return union_all(self._over_partitions(data, forests, partial(self._score, data)))
-
-        def grow_and_score(block: Block, forest: _SharedForest) -> list[pa.RecordBatch]:
-            trees = Trees(pa.Table.from_batches(forest.grow(block, np.arange(forest.growth.trees))))
-            return forest.scorer(trees)(block.test(forest.split))
-
-        return map_fits(data, forests, grow_and_score, CONFUSION_SCHEMA)
+        if spreads_by_fit(data, len(forests), self.max_replicated_values):
+            return map_fits(data, forests, lambda block, forest: forest.grow_and_score(block), CONFUSION_SCHEMA)
+        return union_all(self._over_partitions(data, forests, partial(self._score, data)))
 
     def _plan(self, data: TrainingSet, fits: Sequence[Fit]) -> list[_SharedForest]:
         alike = positions_by(fits, lambda fit: (fit.split, fit.params["criterion"], fit.params["min_leaf"]))
@@ -215,15 +198,15 @@ class DecisionTree(Learner):
         return map_concurrently(data.spark, grow, forests)
 
     def _score(self, data: TrainingSet, forest: _SharedForest, nodes: DataFrame) -> DataFrame:
-        models = {
-            limits: ForestModel(nodes, limits, data.n_classes, self.max_broadcast_values)
-            for limits in forest.fits.values()
-        }
-        if trees := next(iter(models.values())).in_memory():
-            return checkpointed(tally_test_rows(data, {forest.split: forest.scorer(trees)}))
-        test = data.rows.where(forest.split.test)
-        counts = {limits: confusion_counts(model.transform(test), []) for limits, model in models.items()}
-        return checkpointed(union_all(counts[own].withColumn("fit", F.lit(fit)) for fit, own in forest.fits.items()))
+        test, width = data.rows.where(forest.split.test).select("label", "features"), data.n_classes
+        starts = {fit: forest.variants.index(own) * width + 1 for fit, own in forest.fits.items()}
+        predictions = (
+            with_votes(test, nodes, forest.variants, width, self.max_broadcast_values)
+            .selectExpr("label", "votes", f"explode({literal(starts)}) AS (fit, start)")
+            .withColumn("votes", F.expr(f"slice(votes, CAST(start AS INT), {width})"))
+            .withColumn("prediction", first_highest("votes"))
+        )
+        return checkpointed(confusion_counts(predictions, ["fit"]))
 
 
 class RandomForest(DecisionTree):

@@ -1,8 +1,8 @@
-"""Send rows down grown trees and average the class shares of the nodes where they end."""
+"""Send rows down grown trees and add up the class shares of the nodes where they end."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.arrow import to_matrix
+from foldmill.functions.arrow import map_vectors, to_matrix
 from foldmill.functions.frames import union_all
 from foldmill.functions.sequences import chunks
 from foldmill.functions.sqltext import array_of
@@ -20,6 +20,8 @@ from foldmill.sources.files import checkpointed
 # How many pairs of tree and row a task works on at a time.
 WORKING_PAIRS = 50_000
 
+_TREE = "shiftright(key, 32)"
+
 
 class Limits(NamedTuple):
     """The settings that only stop growth early. A larger forest contains every such smaller one."""
@@ -66,55 +68,88 @@ class Trees:
 
 
 class Voter:
-    """Gives the class probabilities of several forests that are all cut from the same trees."""
+    """Sums the trees' class shares for several forests that are all cut from those trees."""
 
-    def __init__(self, trees: Trees, forests: Iterable[Limits]):
-        self._trees = trees
-        self._forests = sorted(set(forests))
+    def __init__(self, trees: Trees, forests: Sequence[Limits]):
+        self._trees, self._forests = trees, forests
         self._shares: dict[tuple[int, int], np.ndarray] = {}
 
-    def __call__(self, features: np.ndarray) -> dict[Limits, np.ndarray]:
-        parts = [self._vote(some) for some in chunks(features, WORKING_PAIRS // len(self._trees.roots))]
-        return {forest: np.concatenate([part[forest] for part in parts]) for forest in self._forests}
+    def __call__(self, features: np.ndarray) -> np.ndarray:
+        """The votes, with shape (rows, forests, classes)."""
+        return np.concatenate([self._vote(some) for some in chunks(features, WORKING_PAIRS // len(self._trees.roots))])
 
-    def _vote(self, features: np.ndarray) -> dict[Limits, np.ndarray]:
+    def _vote(self, features: np.ndarray) -> np.ndarray:
         trees, n_rows = self._trees, len(features)
         rows, starts = np.tile(np.arange(n_rows), len(trees.roots)), np.repeat(trees.roots, n_rows)
         leaves = trees.descend(features, rows, starts).reshape(-1, n_rows)
-        probabilities, so_far = {}, {}
-        for forest in self._forests:
+        # Forests that differ only in their number of trees continue one another's sums.
+        votes, so_far = {}, {}
+        for forest in sorted(self._forests):
             stop = forest.max_depth, forest.min_split
             if stop not in self._shares:
                 self._shares[stop] = trees.shares(*stop)
-            n_summed, votes = so_far.get(stop, (0, 0.0))
+            n_summed, summed = so_far.get(stop, (0, 0.0))
             n_trees = np.searchsorted(trees.keys[trees.roots] >> 32, forest.trees)
-            votes = votes + self._shares[stop].take(leaves[n_summed:n_trees], axis=0).sum(axis=0)
-            so_far[stop], probabilities[forest] = (n_trees, votes), votes / n_trees
-        return probabilities
+            votes[forest] = summed + self._shares[stop].take(leaves[n_summed:n_trees], axis=0).sum(axis=0)
+            so_far[stop] = n_trees, votes[forest]
+        return np.stack([votes[forest] for forest in self._forests], axis=1)
 
 
-def vote_by_joins(df: DataFrame, nodes: DataFrame, limits: Limits, n_classes: int, max_broadcast: int) -> DataFrame:
-    """Add `probability` from a forest that is too large for a task, joining it a level at a time.
+def with_votes(
+    df: DataFrame, nodes: DataFrame, forests: Sequence[Limits], n_classes: int, max_values: int
+) -> DataFrame:
+    """Add `votes`: for one forest after the other, each class's shares summed over its trees.
 
-    The upper levels, where few nodes get all the rows, are broadcast up to `max_broadcast` nodes.
+    Trees are sent to the tasks in groups of about a quarter of `max_values` numbers, with a
+    checkpoint between groups. If even one tree has more than `max_values`, they are joined instead.
     """
+    max_nodes = max_values // (n_classes + 4)
+    sizes = dict(sorted(nodes.groupBy(F.expr(_TREE)).count().collect()))
+    if max(sizes.values()) > max_nodes:
+        return _votes_by_joins(df, nodes, forests, n_classes, max_nodes)
+    for number, group in enumerate(chunks(list(sizes), max_nodes // 4 // max(sizes.values()))):
+        vote = Voter(Trees(nodes.where(f"{_TREE} BETWEEN {group[0]} AND {group[-1]}").toArrow()), forests)
+        votes = map_vectors(lambda rows, vote=vote: vote(rows).reshape(len(rows), -1), "features")
+        if number:
+            df = df if df.isStreaming else checkpointed(df)
+            votes = F.zip_with("votes", votes, lambda old, new: old + new)
+        df = df.withColumn("votes", votes)
+    return df
+
+
+def _votes_by_joins(
+    df: DataFrame, nodes: DataFrame, forests: Sequence[Limits], n_classes: int, max_broadcast: int
+) -> DataFrame:
+    """Walk rows down the trees with one join per level. Small levels, where few nodes get all rows, are broadcast."""
     levelled = nodes.selectExpr(
         "*", f"length(bin(key & {PLACE})) - 1 AS depth", "aggregate(counts, 0L, (total, n) -> total + n) AS size"
-    ).where(f"shiftright(key, 32) < {limits.trees} AND depth <= {limits.max_depth}")
-    ends_here = f"feature < 0 OR depth = {limits.max_depth} OR size < {limits.min_split}"
-    roots = f"sequence(1L, {limits.trees << 32}L, {1 << 32}L)"
+    ).where(f"depth <= {max(forest.max_depth for forest in forests)}")
     numbered = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
-    walking, ended = numbered.selectExpr("_row", "features", f"explode({roots}) AS key"), []
+    roots = f"sequence(1L, {max(forest.trees for forest in forests) << 32}L, {1 << 32}L)"
+    # `walks` says for each forest whether the row is still on its way down this tree.
+    walking = numbered.selectExpr("_row", "features", f"explode({roots}) AS key").withColumn(
+        "walks", F.expr(array_of(f"{_TREE} < {forest.trees}" for forest in forests))
+    )
+    walks_on = array_of(
+        f"walks[{at}] AND feature >= 0 AND depth < {forest.max_depth} AND size >= {forest.min_split}"
+        for at, forest in enumerate(forests)
+    )
+    turn = "CAST(features[CAST(feature AS INT)] > threshold AS INT)"
+    shares = "flatten(zip_with(walks, walks_on, (came, goes) -> transform(counts, n -> IF(came != goes, n / size, 0))))"
+    ended = []
     for depth, n_nodes in sorted(levelled.groupBy("depth").count().collect()):
-        level = levelled.where(f"depth = {depth}").withColumn("ends", F.expr(ends_here))
-        moved = walking.join(F.broadcast(level) if n_nodes <= max_broadcast else level, "key").selectExpr(
+        level = levelled.where(f"depth = {depth}")
+        met = walking.join(F.broadcast(level) if n_nodes <= max_broadcast else level, "key")
+        moved = met.withColumn("walks_on", F.expr(walks_on)).selectExpr(
             "_row",
-            "IF(ends, NULL, features) AS features",
-            f"IF(ends, NULL, key + (key & {PLACE}) + CAST(features[CAST(feature AS INT)] > threshold AS INT)) AS key",
-            "IF(ends, transform(counts, n -> n / size), NULL) AS shares",
+            "IF(array_max(walks_on), features, NULL) AS features",
+            f"IF(array_max(walks_on), key + (key & {PLACE}) + {turn}, NULL) AS key",
+            f"IF(walks != walks_on, {shares}, NULL) AS shares",
+            "walks_on",
         )
-        moved = checkpointed(moved)
-        ended.append(moved.where("key IS NULL").select("_row", "shares"))
+        moved = checkpointed(moved).withColumnRenamed("walks_on", "walks")
+        ended.append(moved.select("_row", F.posexplode("shares").alias("place", "share")))
         walking = moved.where("key IS NOT NULL").drop("shares")
-    means = F.expr(array_of(f"avg(shares[{code}])" for code in range(n_classes)))
-    return numbered.join(union_all(ended).groupBy("_row").agg(means.alias("probability")), "_row").drop("_row")
+    summed = union_all(ended).groupBy("_row", "place").agg(F.sum("share").alias("share"))
+    votes = summed.groupBy("_row").agg(F.expr("sort_array(collect_list(struct(place, share))).share AS votes"))
+    return numbered.join(votes, "_row").drop("_row")

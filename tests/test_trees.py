@@ -83,7 +83,7 @@ def test_a_forest_is_the_same_grown_by_fit_or_over_partitions(data, monkeypatch)
         assert_same_rows(one.nodes.toArrow(), other.nodes.toArrow(), tolerance=0)
 
 
-def test_a_candidate_cut_from_a_larger_forest_equals_growing_it(data):
+def test_a_candidate_cut_from_a_larger_forest_equals_growing_it(data, capsys):
     small = {**RandomForest.defaults, "max_depth": 3, "min_split": 25, "trees": 4}
     fits = [Fit(Split(), small), Fit(Split(), {**RandomForest.defaults, "trees": 7})]
     cut, large = RandomForest().fit_all(data, fits)
@@ -91,9 +91,12 @@ def test_a_candidate_cut_from_a_larger_forest_equals_growing_it(data):
     np.testing.assert_array_equal(probabilities(cut, data), grown)
     assert (probabilities(large, data) != grown).any()
 
-    cut.max_broadcast_values = 80
-    assert cut.in_memory() is None
-    np.testing.assert_allclose(probabilities(cut, data), grown, atol=1e-15)
+    largest_tree = max(to_pandas(cut.describe("abcdefgh")).tree.value_counts())
+    for max_nodes, is_joined in (largest_tree, False), (10, True):
+        cut.max_broadcast_values = max_nodes * (cut.n_classes + 4)
+        np.testing.assert_allclose(probabilities(cut, data), grown, atol=1e-15)
+        cut.transform(data.rows).explain()
+        assert ("Join" in capsys.readouterr().out) == is_joined
 
 
 def test_forest_probabilities_are_mean_leaf_shares_of_differing_trees(data):
