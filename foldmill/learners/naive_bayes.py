@@ -19,6 +19,8 @@ from foldmill.sources.store import Store
 
 # Every variance is raised by this share of the largest variance of any feature.
 VARIANCE_SMOOTHING = 1e-9
+# Values are treated as no larger than this, so that their squares cannot overflow.
+FARTHEST = 1e100
 MAX_MOMENT_ROWS = 2_000_000
 
 
@@ -80,6 +82,7 @@ class NaiveBayesModel(CompactClassifier):
             raise ValueError("the model was fitted on no rows")
 
         def posteriors(rows: np.ndarray) -> np.ndarray:
+            rows = np.clip(rows, -FARTHEST, FARTHEST)
             scores = np.full((n_classes, len(rows)), -np.inf)
             for code, (prior, mean, variance) in parameters.items():
                 scores[code] = np.log(prior)

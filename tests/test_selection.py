@@ -8,8 +8,10 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from foldmill.functions.frames import small_frame
 from foldmill.learners.base import Classifier, Learner
 from foldmill.learners.catalog import classifier_from_dict
+from foldmill.learners.naive_bayes import NaiveBayes
 from foldmill.learners.selection import FELL_BACK, TUNED, UNTUNED, nested_cv
 from foldmill.learners.training import Split, training_set
 from foldmill.operators.folds import Folding
@@ -119,6 +121,12 @@ def test_naive_bayes_predicts_each_fold_from_the_others(spark, data_dir, store):
     assert store.read_table("best_fold_rows").count() == best["n_test"]
 
 
+def test_naive_bayes_gives_probabilities_to_rows_far_from_every_class(spark, data):
+    far = small_frame(spark, [([1e300] * 8,), ([-1e300] * 8,)], "features array<double>")
+    scored = NaiveBayes().fit(data).transform(far).collect()
+    assert [sum(row.probability) for row in scored] == pytest.approx([1, 1])
+
+
 def test_leak_free_folds_learn_everything_from_their_training_rows(spark, data_dir, store):
     found = to_pandas(selection.leak_free_cv(spark, data_dir, store.root), "specimen_id")
     table = by_hand.labelled_specimens(data_dir)
