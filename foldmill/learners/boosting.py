@@ -135,10 +135,11 @@ class _Team:
     def train_on(self, block: Block) -> Rounds:
         """Train from a block that holds all the training rows."""
         train = block.train(self.split)
-        rows = BinnedRows(to_bins(train.features, self.edges))
-        margins, rounds = np.zeros((self.boosters.n_trees, len(train)), np.float32), []
+        distinct, patterns = np.unique(to_bins(train.features, self.edges), axis=0, return_inverse=True)
+        rows = BinnedRows(distinct)
+        margins, rounds = np.zeros((self.boosters.n_trees, rows.n_rows), np.float32), []
         for number in range(self.n_rounds):
-            gradients = Gradients(self.boosters, number, rows, train.labels, train.draws, margins)
+            gradients = Gradients(self.boosters, number, rows, margins, train.labels, train.draws, patterns)
             rounds.append(grow_round(self.boosters, gradients.sums, gradients.sizes))
             margins += rows.outputs(rounds[-1])
         return rounds
@@ -202,7 +203,7 @@ def _scan(
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         rows, margins = _caught_up(boosters, recent, batch)
         labels, draws = batch["label"].to_numpy(), batch["draw"].to_numpy()
-        return Gradients(boosters, number, rows, labels, draws, margins).sums(levels, nodes, trees)
+        return Gradients(boosters, number, rows, margins, labels, draws).sums(levels, nodes, trees)
 
     return state.sum(measure).reshape(2, len(nodes), -1, N_BINS)
 

@@ -97,8 +97,12 @@ class BinnedRows:
     def sum_members(self, values: np.ndarray, members: np.ndarray, trees: np.ndarray) -> np.ndarray:
         """The same for some nodes, each given by its rows and its tree."""
         slots, sizes = np.arange(len(members)), _sizes(members)
-        rows = np.flatnonzero(self._unpacked(members).view(bool))
-        rows -= np.repeat(slots * self.n_rows, sizes)
+        # Most bytes of a deep node are zero, so only the others are unpacked.
+        packed = members.view(np.uint8)
+        filled = np.flatnonzero(packed != 0)
+        rows = np.flatnonzero(np.unpackbits(packed.take(filled)).view(bool))
+        rows += (8 * (filled - np.arange(len(filled)))).take(rows >> 3)
+        rows -= np.repeat(slots * (8 * packed.shape[1]), sizes)
         amounts = values.take(rows + np.repeat(trees * self.n_rows, sizes))
         starts = np.repeat(slots * N_BINS, sizes)
         totals = np.zeros((len(self._columns), len(members) * N_BINS), values.dtype)
@@ -130,32 +134,42 @@ class BinnedRows:
             turned[trees] = np.bitwise_or.reduceat(members[1::2], starts)
             turns += turns
             turns += self._unpacked(turned)
-        return values.take(turns + (np.arange(n_trees) << height)[:, None])
+        return values.take(turns + (np.arange(n_trees) << height)[:, None], mode="wrap")
 
 
 class Gradients:
-    """What one block of rows contributes to one boosting round. `margins` has shape (trees, rows)."""
+    """What one block of rows contributes to one boosting round. `margins` has shape (trees, rows).
+
+    Rows with equal bins always have equal margins, so `rows` may hold each pattern of bins just once;
+    `patterns` then gives the pattern that goes with each of `labels` and `draws`.
+    """
 
     def __init__(
         self,
         boosters: Boosters,
         number: int,
         rows: BinnedRows,
+        margins: np.ndarray,
         labels: np.ndarray,
         draws: np.ndarray,
-        margins: np.ndarray,
+        patterns: np.ndarray | None = None,
     ):
-        if rows.n_rows > MAX_BLOCK_ROWS:
+        if len(labels) > MAX_BLOCK_ROWS:
             raise ValueError(f"a block may have at most {MAX_BLOCK_ROWS} rows")
-        sampled = uniform(draws, boosters.seed, number) < boosters.subsample[:, None]
-        is_class = (labels == np.arange(boosters.n_classes)[:, None]).astype(np.float32)
-        halves = np.empty((len(sampled), boosters.n_classes, rows.n_rows, 2), "<i4")
-        for pairs, own, drawn in zip(halves, np.split(margins, len(sampled)), sampled, strict=True):
-            chances, quanta = softmax(own), drawn * np.float32(QUANTA)
-            pairs[..., 0] = np.rint(chances * (1 - chances) * (2 * quanta))
-            pairs[..., 1] = np.rint((chances - is_class) * quanta)
+        shape = boosters.n_classes, rows.n_rows
+        cells = labels * np.int64(rows.n_rows) + (np.arange(len(labels)) if patterns is None else patterns)
+        luck, drawn = uniform(draws, boosters.seed, number), {}
+        for share in set(boosters.subsample):
+            by_class = np.bincount(cells[luck < share], minlength=np.prod(shape)).astype(np.int32).reshape(shape)
+            drawn[share] = by_class.sum(axis=0, dtype=np.int32), by_class * QUANTA
+        halves = np.empty((len(boosters.subsample), *shape, 2), "<i4")
+        for pairs, own, share in zip(halves, margins.reshape(-1, *shape), boosters.subsample, strict=True):
+            chances, (n_drawn, truths) = softmax(own), drawn[share]
+            pairs[..., 0] = np.rint(chances * (1 - chances) * (2 * QUANTA)).astype(np.int32) * n_drawn
+            pairs[..., 1] = np.rint(chances * QUANTA).astype(np.int32) * n_drawn - truths
         self._pairs = halves.view("<i8").reshape(margins.shape)
         self._rows = rows
+        sampled = np.stack([drawn[share][0] > 0 for share in boosters.subsample])
         self._members = [np.repeat(_packed(sampled), boosters.n_classes, axis=0)]
 
     def _below(self, levels: Sequence[Level]) -> np.ndarray:
