@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -40,3 +41,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df.persist()
     finally:
         df.unpersist()
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value of bounded size to each worker once, together with the library classes that it is made of."""
+
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
