@@ -29,13 +29,6 @@ def spanning_links(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "parent": nodes[parent[linked]]})
 
 
-def smallest_reachable(nodes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For every linked node of `nodes` (node, id), the smallest id in its component: (node, component_id)."""
-    roots = component_roots(links, scratch)
-    smallest = nodes.join(roots, "node").groupBy("root").agg(F.min("id").alias("component_id"))
-    return roots.join(scratch.table(smallest), "root").select("node", "component_id")
-
-
 def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For every node of `links` (node, parent), the smallest node it can reach: (node, root).
 

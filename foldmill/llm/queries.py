@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldmill.llm import repeats
+from foldmill.llm.embedding_dedup import embedding_groups
 from foldmill.llm.fingerprints import as_hex
+from foldmill.llm.html_extraction import extract_main_text
+from foldmill.llm.language_id import LanguageIdentifier
+from foldmill.llm.packing import pack_sequences, word_count
+from foldmill.llm.piece_codec import PieceCodec
 from foldmill.llm.simhash_dedup import simhash_groups
+from foldmill.llm.toxicity import ToxicityClassifier
 from foldmill.sources.lab import read_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group `embeddings` that are linked by cosines of 0.9 or more, and keep the first of each group."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every 200-byte passage that occurs twice out of `documents`; report what goes and a digest of the rest."""
@@ -28,3 +43,54 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group `documents` whose SimHash of 4-word shingles differs in at most 4 bits, directly or through others."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all `documents`. A quarter is held out of training, to judge the predictions by."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
+    identified = LanguageIdentifier.fit(docs.where("NOT held_out")).transform(docs)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all `pages`, without what their hosts repeat around it."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_repeated_blocks", "n_chrome_blocks")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of all `documents`, and whether they decode to the text again.
+
+    The model defaults to `PIECE_MODEL` in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    codec = PieceCodec(spark, model_path or f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode_verified("text").alias("encoded"))
+    return encoded.select("doc_id", "encoded.*", F.array_size("encoded.token_ids").cast("long").alias("n_tokens"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all `documents` into sequences of 2,048 words, with no two copies and at most four chunks of a source."""
+    return pack_words(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all `documents` for toxicity. A third of the `labels` is held out, to judge the scores by."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = ToxicityClassifier.fit(docs, training_labels(spark, data_dir)).transform(docs)
+    return scored.select("doc_id", in_fold(1, 3).alias("held_out"), "score", "predicted")
+
+
+def pack_words(docs: DataFrame) -> DataFrame:
+    """Pack documents by their word counts. Equal texts form a cluster."""
+    return pack_sequences(docs, word_count("text"), "source", F.when(F.col("text") != "", F.xxhash64("text")))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thirds of `labels` that a toxicity classifier may learn from."""
+    return read_table(spark, data_dir, "labels").where(~in_fold(1, 3))
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's `doc_id`, written as text, leaves this remainder."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
