@@ -1,6 +1,6 @@
 """Score texts for toxicity with a linear classifier that is trained by weak supervision.
 
-1. Lexicons and patterns vote on every text. Hand labels, if there are any, add lexicons learned from them.
+1. Lexicons and patterns vote on every text. Hand labels, if there are any, add voters with a learned lexicon.
 2. A generative label model estimates the voters' accuracies and correlations from the counts of all ballots.
 3. A logistic classifier of words and word beginnings learns the model's posterior labels. It thereby picks up
    terms that no voter knows, and needs no voter to score a text.
@@ -9,7 +9,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,27 +21,43 @@ from pyspark.sql import functions as F
 from foldmill.functions.frames import small_frame
 from foldmill.llm.label_model import LabelModel, sigmoid
 from foldmill.llm.tables import Scratch
-from foldmill.llm.toxicity_voters import STANDARD_VOTERS, TermFinder, Voter, all_terms, cast_votes
+from foldmill.llm.toxicity_voters import (
+    STANDARD_VOTERS,
+    TermFinder,
+    Voter,
+    cast_votes,
+    distinct_words,
+    kilobytes,
+    terms_of,
+)
 
 THRESHOLD = 0.7
 SAMPLE_ROWS = 12_000
 MAX_TERMS = 4000
-LEARNED_LEXICONS = 3
+# A term is telling if it multiplies the odds of toxicity by this much, with this log-likelihood ratio.
+LEAST_LIFT = 6.0
+LEAST_EVIDENCE = 7.0
+# A learned lexicon tries to match this many words of every toxic example.
+COVER_WORDS = 4
 # Ballots are counted by their pattern of votes, of which there are 2 ** MAX_VOTERS at most.
 MAX_VOTERS = 20
 
+_LEARNED_VOTERS = (
+    Voter("learned_word", 1),
+    Voter("learned_pair", 2, least=2),
+    Voter("learned_several", 1, least=COVER_WORDS),
+    Voter("learned_dense", 2, least=2, per_kilobyte=1),
+)
 _SILENT_LOG_ODDS = -3.0
-_PENALTY = 0.02
-_STEPS = 400
+_RIDGE, _LASSO, _STEPS = 0.05, 0.1, 500
 
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """The log odds of a text are `intercept` plus the `weights` of the `terms` it has."""
+    """Log odds are linear in a text's `Features`. `weights` has one entry per term, then the length's and a bias."""
 
     terms: list[str]
     weights: np.ndarray
-    intercept: float
     voters: list[Voter]
     label_model: LabelModel
 
@@ -58,20 +74,22 @@ class ToxicityClassifier:
     ) -> ToxicityClassifier:
         """Learn from the texts of `docs` and, optionally, from 0/1 `labels` for some of their ids.
 
-        Votes are counted over all rows. The lexicons and the classifier are each fitted on at most `sample_rows`
-        labelled rows, drawn by hash, half from either class; equal texts count once. Null labels, labels that
-        contradict each other and labels without a document are ignored. Rows with a null id vote but are not
-        drawn. Without rows, the classifier knows only the voters' own words.
+        Votes are counted over all rows. The lexicon and the classifier are each fitted on the texts of at most
+        `sample_rows` labelled ids, drawn by hash, half from either class; equal texts count once. Null labels,
+        labels that contradict each other and labels without a document are ignored. Rows with a null id vote but
+        are not drawn. Without rows, the classifier knows only the voters' own words.
         """
-        if len(voters) + LEARNED_LEXICONS + 1 > MAX_VOTERS:
-            raise ValueError(f"at most {MAX_VOTERS - LEARNED_LEXICONS - 1} voters")
+        if len(voters) + len(_LEARNED_VOTERS) > MAX_VOTERS:
+            raise ValueError(f"at most {MAX_VOTERS - len(_LEARNED_VOTERS)} voters")
         scratch = Scratch(docs.sparkSession)
         texts = docs.select(F.col(id_column).alias("id"), F.make_valid_utf8(text_column).alias("text"))
+        priors = {term: voter.lean for voter in voters if voter.lean > 0 for term in voter.terms}
         if labels is None:
             known = texts.select("id", F.lit(0.0).alias("target")).limit(0)
         else:
             known = scratch.table(_agreed_labels(labels, id_column, label_column))
-            voters = [*voters, *_learned_voters(_examples(texts, known, (), sample_rows, scratch))]
+            lexicon = _covering_lexicon(_examples(texts, known, [], sample_rows, scratch))
+            voters = [*voters, *(replace(voter, terms=lexicon) for voter in _LEARNED_VOTERS)]
 
         def vote(column: pa.Array) -> pa.Array:
             return pa.array(cast_votes(voters, column))
@@ -79,36 +97,48 @@ class ToxicityClassifier:
         cast = texts.select("id", F.arrow_udf(vote, "long")("text").alias("ballot"))
         ballots = scratch.table(cast.join(known, "id", "left"))
         label_model, posteriors = _fit_label_model(ballots, voters)
-        weak = ballots.join(F.broadcast(posteriors), "ballot").select("id", F.coalesce("target", "posterior").alias("target"))
-        priors = {term: voter.lean for voter in voters if voter.lean > 0 and not voter.name.startswith("learned") for term in voter.terms}
+        weak = ballots.join(F.broadcast(posteriors), "ballot").selectExpr("id", "nvl(target, posterior) AS target")
         examples = _examples(texts, weak, list(priors), sample_rows, scratch)
         scratch.drop(ballots)
-        weights, intercept = _fit_logistic(examples, np.array([priors.get(term, 0.0) for term in examples.terms]))
-        return cls(examples.terms, weights, intercept, list(voters), label_model)
+        weights = _fit_logistic(examples, [priors.get(term, 0.0) for term in examples.terms])
+        return cls(examples.terms, weights, list(voters), label_model)
 
     def transform(self, docs: DataFrame, text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:
         """Add `score`, from 0 to 1, and `predicted`, which is 1 from `threshold` on, from each whole text alone.
 
-        A null or empty text has no terms and gets the lowest score. Every row is kept, repeated ones too, and
-        earlier columns of the two names are replaced.
+        A null text scores like an empty one, by the bias alone. Every row is kept, repeated ones too, and earlier
+        columns of the two names are replaced.
         """
-        terms, weights, intercept = self.terms, self.weights, self.intercept
+        terms, weights = self.terms, self.weights
 
         def score(texts: pa.Array) -> pa.Array:
-            found = TermFinder(terms).find(texts)
-            sums = np.bincount(pc.list_parent_indices(found).to_numpy(), weights[found.flatten().to_numpy()], len(texts))
-            return pa.array(sigmoid(intercept + sums))
+            return pa.array(Features.of(TermFinder(terms).find(texts), kilobytes(texts)).probabilities(weights))
 
         scored = docs.withColumn("score", F.arrow_udf(score, "double")(F.make_valid_utf8(text_column)))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-class Examples(NamedTuple):
-    """Sampled texts with their probability of being toxic. Text `rows[i]` has term `places[i]` of `terms`."""
+class Features(NamedTuple):
+    """A word of text `rows[i]` matches term `places[i]`. The log of the length offsets a long text's chance hits."""
 
-    terms: list[str]
     rows: np.ndarray
     places: np.ndarray
+    log_length: np.ndarray
+
+    @classmethod
+    def of(cls, found: pa.ListArray, sizes: np.ndarray) -> Features:
+        return cls(pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy(), np.log1p(sizes))
+
+    def probabilities(self, weights: np.ndarray) -> np.ndarray:
+        matched = np.bincount(self.rows, weights[self.places], len(self.log_length))
+        return sigmoid(matched - weights[-2] * self.log_length + weights[-1])
+
+
+class Examples(NamedTuple):
+    """Sampled texts with their probability of being toxic."""
+
+    terms: list[str]
+    features: Features
     targets: np.ndarray
 
 
@@ -117,58 +147,66 @@ def _agreed_labels(labels: DataFrame, id_column: str, label_column: str) -> Data
     return given.groupBy("id").agg(F.avg("target").alias("target")).where("target IN (0, 1)")
 
 
-def _examples(texts: DataFrame, targets: DataFrame, fixed_terms: Sequence[str], sample_rows: int, scratch: Scratch) -> Examples:
-    """Draw texts by their `targets`, and describe them by `fixed_terms` and the terms most typical of toxic ones."""
-    named = targets.where("id IS NOT NULL")
-    halves = [named.where(side).orderBy(F.xxhash64("id"), "target").limit(sample_rows // 2) for side in ("target >= 0.5", "target < 0.5")]
-    drawn = texts.join(F.broadcast(halves[0].unionByName(halves[1])), "id")
+def _examples(texts: DataFrame, targets: DataFrame, fixed_terms: list[str], rows: int, scratch: Scratch) -> Examples:
+    """Draw texts by their `targets`, and describe them by `fixed_terms` and the terms that tell of toxicity."""
+    toxic, clean = (
+        targets.where(f"id IS NOT NULL AND {side}").orderBy(F.xxhash64("id"), "target").limit(rows // 2)
+        for side in ("target >= 0.5", "target < 0.5")
+    )
+    drawn = texts.join(F.broadcast(toxic.unionByName(clean)), "id")
     sample = scratch.table(drawn.groupBy("text").agg(F.max("target").alias("target")))
     terms = list(dict.fromkeys([*fixed_terms, *_telling_terms(sample)]))
 
     def find(column: pa.Array) -> pa.Array:
         return TermFinder(terms).find(column)
 
-    described = sample.select(F.xxhash64("text").alias("order"), F.arrow_udf(find, "array<int>")("text").alias("found"), "target")
-    table = described.toArrow().sort_by("order")
+    columns = F.xxhash64("text"), F.arrow_udf(find, "array<int>")("text"), F.expr("nvl(octet_length(text), 0) / 1000")
+    table = sample.select(*columns, "target").toDF("order", "found", "size", "target").toArrow().sort_by("order")
     scratch.drop(sample)
-    found = table["found"].combine_chunks()
-    return Examples(terms, pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy(), table["target"].to_numpy())
+    features = Features.of(table["found"].combine_chunks(), table["size"].to_numpy())
+    return Examples(terms, features, table["target"].to_numpy())
 
 
 def _telling_terms(sample: DataFrame) -> list[str]:
-    """The `MAX_TERMS` commonest terms of toxic texts, of those that two or more have and that clean ones hardly do."""
+    """Up to `MAX_TERMS` terms whose words lie in toxic texts far more often than chance has it, the surest first."""
+    base = sample.selectExpr("(nvl(sum(target), 0) + 1) / (count(*) + 2)").first()[0]
 
-    def terms(column: pa.Array) -> pa.Array:
-        return all_terms(column)
+    def words(column: pa.Array) -> pa.Array:
+        return distinct_words(column)
 
-    uses = sample.select(F.explode_outer(F.arrow_udf(terms, "array<string>")("text")).alias("term"), "target")
-    tallies = uses.groupBy("term").agg(F.round(F.sum("target"), 6).alias("toxic"), F.count("*").alias("texts"))
-    telling = tallies.where("term IS NOT NULL AND toxic > 1.5 AND toxic >= 0.8 * texts")
-    ranked = telling.orderBy(F.expr("5 * (texts - toxic) - toxic"), F.length("term").desc(), "term")
-    return [row.term for row in ranked.limit(MAX_TERMS).collect()]
+    uses = sample.select(F.explode_outer(F.arrow_udf(words, "array<string>")("text")).alias("word"), "target")
+    by_word = uses.groupBy("word").agg(F.sum("target").alias("toxic"), F.sum(1 - F.col("target")).alias("clean"))
+    by_term = by_word.withColumn("term", F.explode(terms_of("word"))).where("term IS NOT NULL").groupBy("term")
+    tallies = by_term.agg(*((F.round(F.sum(side), 6) + 1e-9).alias(side) for side in ("toxic", "clean")))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    evidence = toxic * F.log(toxic / (toxic + clean) / base) + clean * F.log(clean / (toxic + clean) / (1 - base))
+    telling = tallies.where((toxic / clean >= LEAST_LIFT * base / (1 - base)) & (evidence >= LEAST_EVIDENCE))
+    return [row.term for row in telling.orderBy(evidence.desc(), F.desc("term")).limit(MAX_TERMS).collect()]
 
 
-def _learned_voters(examples: Examples) -> list[Voter]:
-    """Disjoint lexicons that each cover the toxic examples greedily, and a voter that needs two of their terms.
+def _covering_lexicon(examples: Examples) -> tuple[str, ...]:
+    """Greedily pick the terms that match most of the words still wanted in toxic examples, and few in clean ones.
 
-    Covering leaves out the chance words of a toxic text once a commoner term explains it.
+    Covering leaves out the chance words of a toxic text once commoner terms explain it. No word matches twice.
     """
-    terms, rows, places, targets = examples
-    worth = -2 * np.bincount(places, 1 - targets[rows], len(terms))
-    lexicons = []
-    for _ in range(LEARNED_LEXICONS):
-        unexplained, lexicon = targets.copy(), []
-        while (gains := worth + np.bincount(places, unexplained[rows], len(terms))).max(initial=0) >= 2:
-            lexicon.append(terms[best := gains.argmax()])
-            unexplained[rows[places == best]], worth[best] = 0, -np.inf
-        lexicons.append(tuple(lexicon))
-    voters = [Voter(f"learned_{number}", 3 / number, lexicon) for number, lexicon in enumerate(lexicons, 1)]
-    return [*voters, Voter("learned_pairs", 2, sum(lexicons, ()), least=2)]
+    terms, (rows, places, _), targets = examples
+    (rows, places), words = np.unique([rows, places], axis=1, return_counts=True)
+    worth = -np.bincount(places, words * (1 - targets[rows]), len(terms)).astype(float)
+    wanted, lexicon = COVER_WORDS * targets, []
+    while True:
+        gains = worth + np.bincount(places, np.minimum(words, wanted[rows]), len(terms))
+        if gains.max(initial=0) < COVER_WORDS:
+            return tuple(lexicon)
+        lexicon.append(chosen := terms[gains.argmax()])
+        own = places == gains.argmax()
+        wanted[rows[own]] = np.maximum(wanted[rows[own]] - words[own], 0)
+        worth[[term.startswith(chosen) or chosen.startswith(term) for term in terms]] = -np.inf
 
 
 def _fit_label_model(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[LabelModel, DataFrame]:
     """The model, and the `posterior` of every `ballot` that occurs."""
-    tally = ballots.groupBy("ballot", "target").count().toArrow().sort_by([("ballot", "ascending"), ("target", "ascending")])
+    tally = ballots.groupBy("ballot", "target").count().toArrow()
+    tally = tally.sort_by([("ballot", "ascending"), ("target", "ascending")])
     patterns = tally["ballot"].to_numpy()
     votes = patterns[:, None] >> np.arange(len(voters)) & 1
     first_guess = sigmoid(_SILENT_LOG_ODDS + votes @ [voter.lean for voter in voters])
@@ -177,18 +215,19 @@ def _fit_label_model(ballots: DataFrame, voters: Sequence[Voter]) -> tuple[Label
     return model, small_frame(ballots.sparkSession, posteriors.items(), "ballot long, posterior double")
 
 
-def _fit_logistic(examples: Examples, priors: np.ndarray) -> tuple[np.ndarray, float]:
-    """Non-negative weights of least cross-entropy with the targets, drawn towards `priors`, by projected AdaGrad.
+def _fit_logistic(examples: Examples, priors: Sequence[float]) -> np.ndarray:
+    """The weights of least cross-entropy with the targets, drawn towards `priors`, by projected AdaGrad.
 
-    No weight is negative, so that a long text cannot hide abuse behind harmless words.
+    No term's weight is negative, so abuse cannot be hidden behind harmless words.
     """
-    _, rows, places, targets = examples
-    start = np.append(priors, _SILENT_LOG_ODDS)
-    fitted, squares = start.copy(), np.full(len(start), 1e-2)
+    _, features, targets = examples
+    start = np.array([*priors, 0, _SILENT_LOG_ODDS])
+    weights, squares = start.copy(), np.full(len(start), 1e-2)
     for _ in range(_STEPS):
-        errors = sigmoid(fitted[-1] + np.bincount(rows, fitted[places], len(targets))) - targets
-        gradient = np.append(np.bincount(places, errors[rows], len(priors)), errors.sum()) + _PENALTY * (fitted - start)
+        errors = features.probabilities(weights) - targets
+        by_term = np.bincount(features.places, errors[features.rows], len(priors)) + _LASSO * (start[:-2] == 0)
+        gradient = np.array([*by_term, -errors @ features.log_length, errors.sum()]) + _RIDGE * (weights - start)
         squares += gradient**2
-        fitted -= 2 * gradient / np.sqrt(squares)
-        fitted[:-1] = np.maximum(fitted[:-1], 0)
-    return fitted[:-1], float(fitted[-1])
+        weights -= gradient / np.sqrt(squares)
+        weights[:-1] = np.maximum(weights[:-1], 0)
+    return weights

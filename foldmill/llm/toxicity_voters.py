@@ -9,25 +9,30 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from foldmill.functions.sqltext import array_of
 from foldmill.llm.batches import byte_slices
 from foldmill.llm.letters import letters_only
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on a text that has `least` of the `terms`, or that matches the RE2 `pattern`.
+    """Fires on a text that matches the RE2 `pattern`, or in which `least` different words match the `terms`.
 
     A term is written as it appears in `letters_only` text: " word " is a whole word and " wor" a word's beginning.
-    `lean` is a first guess at the log odds that a vote adds; the label model then estimates the real ones.
+    `per_kilobyte` also asks for that density of such words. `lean` is a first guess at the log odds that a vote
+    adds; the label model then estimates the real ones.
     """
 
     name: str
     lean: float
     terms: tuple[str, ...] = ()
     least: int = 1
+    per_kilobyte: float = 0.0
     pattern: str | None = None
 
 
@@ -65,21 +70,28 @@ class TermFinder:
         self._automaton.make_automaton()
 
     def find(self, texts: pa.Array) -> pa.ListArray:
-        """The ascending places of each text's terms. A null text has none."""
-        search = self._automaton.iter if len(self._automaton) else lambda text: ()
+        """The ascending places of each text's terms, once for each different word matched. A null text has none."""
         plain = (text for rows in byte_slices(texts) for text in letters_only(texts[rows]).to_pylist())
-        return pa.array([sorted({place for _, place in search(text)}) for text in plain], pa.list_(pa.int32()))
+        return pa.array(map(self._places, plain), pa.list_(pa.int32()))
 
+    def _places(self, text: str) -> list[int]:
+        hits = self._automaton.iter(text) if len(self._automaton) else ()
+        return sorted(place for place, _ in {(place, text[last : text.index(" ", last)]) for last, place in hits})
 
-def all_terms(texts: pa.Array) -> pa.ListArray:
-    """Each text's distinct words and word beginnings."""
-    lists = []
-    for rows in byte_slices(texts):
-        words = [set(text.split()) for text in letters_only(texts[rows]).to_pylist()]
-        stems = ({f" {word[:size]}" for size in STEM_LENGTHS for word in own if len(word) >= size} for own in words)
-        terms = [[*starts, *(f" {word} " for word in own)] for starts, own in zip(stems, words)]
-        lists.append(pa.array(terms, pa.list_(pa.string())))
-    return pa.chunked_array(lists, pa.list_(pa.string())).combine_chunks()
+
+def distinct_words(texts: pa.Array) -> pa.ListArray:
+    plain = (text for rows in byte_slices(texts) for text in letters_only(texts[rows]).to_pylist())
+    return pa.array((list(set(text.split())) for text in plain), pa.list_(pa.string()), size=len(texts))
+
+
+def terms_of(word: str) -> Column:
+    """The terms that match the word in a column: the whole word and its beginnings, with nulls for absent ones."""
+    stems = (f"if(length({word}) >= {size}, ' ' || left({word}, {size}), NULL)" for size in STEM_LENGTHS)
+    return F.expr(array_of([f"' ' || {word} || ' '", *stems]))
+
+
+def kilobytes(texts: pa.Array) -> np.ndarray:
+    return pc.binary_length(texts).fill_null(0).to_numpy() / 1000
 
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
@@ -92,6 +104,7 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> np.ndarray:
         if voter.pattern:
             fires = pc.match_substring_regex(texts, voter.pattern).fill_null(False).to_numpy(zero_copy_only=False)
         else:
-            fires = np.bincount(rows[np.isin(terms, voter.terms)[places]], minlength=len(texts)) >= voter.least
+            words = np.bincount(rows[np.isin(terms, voter.terms)[places]], minlength=len(texts))
+            fires = words >= np.maximum(voter.least, voter.per_kilobyte * kilobytes(texts))
         ballots |= fires.astype(np.int64) << bit
     return ballots
