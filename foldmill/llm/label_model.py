@@ -11,7 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-EM_STEPS = 25
+# For each step, the share of a voter's uncertainty that another must explain to become its parent. Only echoes
+# count at first, because a weak dependency could still stand in for the label that is not yet learned.
+_LEAST_DEPENDENCE = [0.3] * 40 + [0.1] * 20 + [0.0] * 20
 # The weight, in rows, of what is believed before any vote is seen.
 _PRIOR_ROWS = 2.0
 
@@ -39,9 +41,9 @@ class LabelModel:
         `first_guess` holds the probabilities to start from, and so decides which hidden class is label 1.
         """
         believed = first_guess
-        for _ in range(EM_STEPS):
+        for least_dependence in _LEAST_DEPENDENCE:
             believed = np.where(np.isnan(labels), believed, labels)
-            model = cls._most_likely(votes, np.array([1 - believed, believed]) * counts)
+            model = cls._most_likely(votes, np.array([1 - believed, believed]) * counts, least_dependence)
             believed = model.posterior(votes)
         return model
 
@@ -52,12 +54,12 @@ class LabelModel:
         return sigmoid(np.log(self.positive_share / (1 - self.positive_share)) + if_positive - if_negative)
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, mass: np.ndarray) -> LabelModel:
+    def _most_likely(cls, votes: np.ndarray, mass: np.ndarray, least_dependence: float) -> LabelModel:
         """The model for rows that count `mass[label, row]` times under each label."""
         totals, fired = mass.sum(axis=1), mass @ votes
         overall = (fired.sum(axis=0) + 1) / (totals.sum() + 2)
         by_label = (fired + _PRIOR_ROWS * overall) / (totals[:, None] + _PRIOR_ROWS)
-        parents = _dependency_tree(votes, mass)
+        parents = _dependency_tree(votes, mass, least_dependence)
         given = [_parent_votes(votes, parents) == vote for vote in (0, 1)]
         rates = [(mass @ (votes * rows) + _PRIOR_ROWS * by_label) / (mass @ rows + _PRIOR_ROWS) for rows in given]
         accuracies = (fired[1] + 0.5) / (fired.sum(axis=0) + 1)
@@ -69,7 +71,7 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return np.pad(votes, ((0, 0), (0, 1)))[:, parents]
 
 
-def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
+def _dependency_tree(votes: np.ndarray, mass: np.ndarray, least_dependence: float) -> np.ndarray:
     """The spanning forest of most mutual information given the label. An edge must pay for its two parameters."""
     voters, gain = votes.shape[1], 0
     for weights in mass:
@@ -77,7 +79,8 @@ def _dependency_tree(votes: np.ndarray, mass: np.ndarray) -> np.ndarray:
             for other in (votes, 1 - votes):
                 together, apart = one.T * weights @ other, np.outer(weights @ one, weights @ other)
                 gain = gain + together * np.log((together * weights.sum() + 1e-12) / (apart + 1e-12))
-    gain = gain - np.log(mass.sum() + 2)
+    uncertainty = np.sqrt(np.abs(np.outer(gain.diagonal(), gain.diagonal())))
+    gain = np.where(gain >= least_dependence * uncertainty, gain - np.log(mass.sum() + 2), 0)
     parents, best, free = np.full(voters, -1), np.zeros(voters), np.ones(voters, bool)
     while free.any():
         joined = np.where(free, best, -1).argmax()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldmill.functions.arrow import from_matrix, to_matrix
@@ -57,19 +57,21 @@ class LanguageIdentifier:
         any other rows, the identifier knows no language and answers `und` throughout.
         """
         scratch = Scratch(docs.sparkSession)
-        languages, drawn = _balanced_sample(docs, text_column, language_column, sample_rows)
+        sample = scratch.table(_balanced_sample(docs, text_column, language_column, sample_rows))
+        languages = sorted(row.language for row in sample.select("language").distinct().collect())
         codewords = make_codewords(len(languages))
         if len(languages) < 2:
-            return cls(languages, codewords, np.zeros((_BUCKETS, 0), np.float32), np.zeros(0), np.zeros_like(codewords))
-        sample = scratch.table(drawn)
-        ratios = _log_ratios(sample, codewords)
-        evidence, labels = _sample_evidence(sample, ratios)
+            return cls(languages, codewords, np.zeros((_BUCKETS, 0)), np.zeros(0), np.zeros(codewords.shape))
+        labelled = sample.select("text", (F.array_position(F.lit(languages), F.col("language")) - 1).alias("label"))
+        ratios = _log_ratios(labelled, codewords)
+        evidence, labels = _sample_evidence(labelled, ratios)
         scratch.drop(sample)
 
         fits = [_fit_margin(column, signs) for column, signs in zip(evidence.T, codewords[labels].T)]
         slopes, intercepts = np.transpose(fits)
         right = (evidence * slopes + intercepts) * codewords[labels] > 0
-        accuracy = np.array([(right[labels == k].sum(axis=0) + 1) / ((labels == k).sum() + 2) for k in range(len(languages))])
+        members = (labels == np.arange(len(languages))[:, None]).astype(float)
+        accuracy = (members @ right + 1) / (members.sum(axis=1, keepdims=True) + 2)
         trust = accuracy / accuracy.mean(axis=1, keepdims=True)
         return cls(languages, codewords, (ratios * slopes).astype(np.float32), intercepts, trust)
 
@@ -122,17 +124,17 @@ def make_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: (code @ code.T)[np.triu_indices(languages, 1)].max())
 
 
-def _balanced_sample(docs: DataFrame, text_column: str, language_column: str, rows: int) -> tuple[list[str], DataFrame]:
-    """The sorted languages, and the drawn texts with their language's place as `label`."""
-    labelled = docs.select(F.make_valid_utf8(text_column).alias("text"), F.col(language_column).cast("string").alias("language"))
-    labelled = labelled.where("language IS NOT NULL")
-    sizes = collect_at_most(labelled.groupBy("language").count(), MAX_LANGUAGES, "languages")
-    rates = [(language, rows / len(sizes) / size) for language, size in sizes]
-    rated = labelled.join(F.broadcast(small_frame(docs.sparkSession, rates, "language string, rate double")), "language")
-    drawn = rated.where(r"shiftrightunsigned(xxhash64(text), 11) < rate * pow(2, 53) AND text RLIKE '\\p{L}'").distinct()
-    languages = sorted(language for language, _ in sizes)
-    label = F.array_position(F.lit(languages).cast("array<string>"), F.col("language")) - 1
-    return languages, drawn.select("text", label.alias("label"))
+def _balanced_sample(docs: DataFrame, text_column: str, language_column: str, rows: int) -> DataFrame:
+    """Distinct (text, language) rows. A filter on the hash thins each language out before its quota is applied."""
+    labelled = docs.select(F.make_valid_utf8(text_column), F.col(language_column).cast("string")).toDF("text", "language")
+    sizes = collect_at_most(labelled.dropna(subset="language").groupBy("language").count(), MAX_LANGUAGES, "languages")
+    quota = rows // max(len(sizes), 1)
+    rates = small_frame(docs.sparkSession, [(name, quota / size) for name, size in sizes], "language string, rate double")
+    thinned = labelled.join(F.broadcast(rates), "language").where(
+        (F.shiftrightunsigned(F.xxhash64("text"), 11) < F.col("rate") * 2**53) & F.col("text").rlike(r"\p{L}")
+    )
+    turn = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text")))
+    return thinned.distinct().withColumn("turn", turn).where(F.col("turn") <= quota).repartition("turn").drop("turn")
 
 
 def _log_ratios(sample: DataFrame, codewords: np.ndarray) -> np.ndarray:
