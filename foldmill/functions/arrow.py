@@ -1,15 +1,21 @@
-"""Conversions between Arrow columns and NumPy matrices, for use inside tasks."""
+"""Move between Arrow batches and NumPy arrays inside tasks, and sum such arrays over a table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MatrixFunction = Callable[[np.ndarray], np.ndarray]
+KeyedArrays = Iterable[tuple[int, np.ndarray]]
+
+# The most partial sums of one key that a task, or the final collection, adds up.
+FAN_IN = 32
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -24,6 +30,64 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.ravel(matrix))
 
 
+def to_byte_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """Each row of a matrix as its bytes, which Spark moves in one piece where it would convert an array's entries."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * (matrix.shape[1] * matrix.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def from_byte_rows(column: pa.Array, dtype: type) -> np.ndarray:
+    """The inverse of `to_byte_rows`, for a column that is not empty."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(data[start:stop] if stop else b"", dtype).reshape(len(column), -1 if stop > start else 0)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], names: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Each run of consecutive rows that agree in the named integer columns, with those values."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch[name].to_numpy() for name in names])
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, stop in itertools.pairwise([0, *changes, len(batch)]):
+                yield tuple(keys[start].tolist()), batch[start:stop]
+
+    for key, own in itertools.groupby(pieces(), lambda piece: piece[0]):
+        first, *others = (rows for _, rows in own)
+        yield key, pa.concat_batches([first, *others]) if others else first
+
+
+def sum_by_key(
+    df: DataFrame, n_partitions: int, measure: Callable[[Iterator[pa.RecordBatch]], KeyedArrays], dtype: type = float
+) -> dict[int, np.ndarray]:
+    """Add up, as flat arrays, what `measure` yields under each of a few keys for the batches of every partition."""
+
+    def added(arrays: KeyedArrays) -> dict[int, np.ndarray]:
+        totals = {}
+        for key, array in arrays:
+            totals[key] = totals.get(key, 0) + np.ravel(array).astype(dtype, copy=False)
+        return totals
+
+    def written(arrays: KeyedArrays) -> Iterator[pa.RecordBatch]:
+        if totals := added(arrays):
+            yield pa.record_batch({"key": list(totals), "part": [total.tobytes() for total in totals.values()]})
+
+    def read(rows: Iterable[Mapping]) -> KeyedArrays:
+        return ((row["key"], np.frombuffer(row["part"], dtype)) for row in rows)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return written(read(row for batch in batches for row in batch.to_pylist()))
+
+    parts = df.mapInArrow(lambda batches: written(measure(batches)), "key long, part binary")
+    while n_partitions > FAN_IN:
+        n_partitions = math.ceil(n_partitions / FAN_IN)
+        parts = parts.repartition(n_partitions).mapInArrow(merge, parts.schema)
+    return added(read(parts.collect()))
+
+
 def map_vectors(function: MatrixFunction, vectors: str) -> Column:
     """Apply a matrix-to-matrix function to an array<double> column, one Arrow batch at a time.
 

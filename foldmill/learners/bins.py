@@ -6,39 +6,28 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldmill.functions.sqltext import leading_bits, literal
-from foldmill.operators.ranks import running_totals
+from foldmill.functions.sqltext import array_of
+from foldmill.operators.ranks import RankedValues
 
 MAX_BINS = 128
-# Values are counted after rounding up to this many binary digits. That bounds the number of
-# distinct values and, unlike a sketch, gives the same edges on every partitioning. It suits features
-# that are centred near zero, as standardized and projected ones are.
-SIGNIFICANT_BITS = 9
 
 
 def quantile_edges(rows: DataFrame, n_features: int, scopes: Sequence[str]) -> np.ndarray:
-    """Edges of shape (scopes, features, MAX_BINS - 1) in one scan; each scope is a SQL row filter."""
-    rounded_up = leading_bits(f"exact + abs(exact) * {literal(2.0 ** (1 - SIGNIFICANT_BITS))}", SIGNIFICANT_BITS)
-    values = rows.selectExpr("*", "posexplode(features) AS (feature, exact)").withColumn("value", F.expr(rounded_up))
-    amounts = {f"n{number}": F.expr(f"CAST({scope} AS INT)") for number, scope in enumerate(scopes)}
-    counted = running_totals(values, ["feature"], "value", amounts)
-
-    def bins_filled(name: str, without: str = "0") -> str:
-        return f"({name}_running - {without}) * {MAX_BINS} DIV greatest({name}_total, 1)"
-
-    closing = counted.where(" OR ".join(f"{bins_filled(name)} > {bins_filled(name, name)}" for name in amounts))
-    table = closing.selectExpr("feature", "value", *(f"{bins_filled(name)} AS {name}" for name in amounts))
-    table = table.toArrow().sort_by("value")
-    feature, value = table["feature"].to_numpy(), table["value"].to_numpy()
-    edges = np.empty((len(scopes), n_features, MAX_BINS - 1))
-    for number in range(n_features):
-        own = feature == number
-        for scope, name in enumerate(amounts):
-            reached = np.searchsorted(table[name].to_numpy()[own], np.arange(1, MAX_BINS))
-            edges[scope, number] = value[own].take(reached, mode="clip")
-    return edges
+    """Edges of shape (scopes, features, MAX_BINS - 1); each scope is a SQL row filter.
+
+    An edge is the value at an exact rank, so the bins depend neither on partitioning nor on a feature's
+    offset or unit.
+    """
+    scoped = rows.selectExpr("features", f"posexplode({array_of(scopes)}) AS (scope, inside)").where("inside")
+    values = scoped.selectExpr("scope", "posexplode(features) AS (feature, value)")
+    ranked = RankedValues(values.selectExpr(f"scope * {n_features} + feature AS series", "value"))
+    ranks = {series: ((n * np.arange(1, MAX_BINS) - 1) // MAX_BINS).tolist() for series, n in ranked.n_values.items()}
+    found = ranked.select((series, rank) for series, own in ranks.items() for rank in own)
+    edges = np.zeros((len(scopes) * n_features, MAX_BINS - 1))
+    for series, own in ranks.items():
+        edges[series] = [found[series, rank] for rank in own]
+    return edges.reshape(len(scopes), n_features, -1)
 
 
 def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -1,63 +1,45 @@
 """Multiclass gradient-boosted trees with softmax probabilities, which MLlib does not offer.
 
-Each tree level takes one scan: tasks sum their rows' gradients per bin and Spark adds the sums up.
-All the boosters of a split share those scans, and candidates that differ only in `rounds` share one
-booster.
+All boosters of a search, on all its splits, share one scan per boosting round, and candidates that differ only in
+`rounds` share one booster.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.arrow import MatrixFunction, from_matrix, to_matrix
+from foldmill.functions.arrow import MatrixFunction, to_matrix
 from foldmill.functions.frames import union_all
-from foldmill.functions.jobs import map_concurrently
-from foldmill.functions.sequences import chunks, positions_by
+from foldmill.functions.sequences import chunks
 from foldmill.learners.base import Classifier, CompactClassifier, Learner, softmax
 from foldmill.learners.bins import to_bins
-from foldmill.learners.blocks import (
-    CONFUSION_SCHEMA,
-    MAX_REPLICATED_VALUES,
-    Block,
-    binned_training_rows,
-    map_fits,
-    spreads_by_fit,
-    tally,
-    tally_test_rows,
-)
-from foldmill.learners.gradients import (
-    MAX_BLOCK_ROWS,
-    MAX_DEPTH,
-    N_BINS,
-    BinnedRows,
-    Boosters,
-    Gradients,
-    Level,
-    grow_round,
-)
-from foldmill.learners.packed import PackedTable
+from foldmill.learners.blocks import CONFUSION_SCHEMA, Block, summed_tallies, tally
+from foldmill.learners.boosting_rounds import SplitWork, Team, binned_rows, boost, current_margins, with_recent_rounds
+from foldmill.learners.gradients import MAX_BLOCK_ROWS, MAX_DEPTH, N_BINS, BinnedRows, Boosters, Level, levels_of
 from foldmill.learners.training import Fit, Split, TrainingSet
 from foldmill.sources.files import checkpointed
 from foldmill.sources.store import Store
 
 Rounds = list[list[Level]]
 
-# Margins are checkpointed this often; in between, tasks add the latest trees themselves.
-ROUNDS_PER_CHECKPOINT = 10
-# Boosters train together as long as a task's sums, or in `map_fits` its margins, stay below these.
-MAX_SCAN_VALUES = 4_000_000
+SHARD_ROWS = 16_000
+# Boosters share their scans as long as a shard's margins stay below this, and are worked on in teams of about that.
+MAX_SHARD_MARGINS = 32_000_000
 WORKING_MARGINS = 300_000
 
-_SETTINGS = ("gamma", "learning_rate", "max_depth", "subsample")
-_LEVEL_TYPES = (np.int64, np.int32, np.uint8, np.float32)
+# Depth comes first, so that sorting puts boosters of one depth in one team.
+_SETTINGS = ("max_depth", "gamma", "learning_rate", "subsample")
+_LEVEL_TYPES = (np.int64, np.int32, np.int32, np.float32)
 
 
 def _staged_margins(features: np.ndarray, edges: np.ndarray, rounds: Rounds) -> Iterator[np.ndarray]:
@@ -119,93 +101,33 @@ class BoostedModel(CompactClassifier):
         return cls(np.array(saved["edges"]), _rounds_from_lists(saved["rounds"]))
 
 
-@dataclass(frozen=True)
-class _Team:
-    """Boosters that train together. `fits` maps a fit's position to its booster and its `rounds`."""
+class _Seat(NamedTuple):
+    """Where a fit's trees are: its split's number, its team there, its first tree in that, and its `rounds`."""
 
-    split: Split
-    edges: np.ndarray
-    boosters: Boosters
-    fits: dict[int, tuple[int, int]]
-
-    @property
-    def n_rounds(self) -> int:
-        return max(n_rounds for _, n_rounds in self.fits.values())
-
-    def train_on(self, block: Block) -> Rounds:
-        """Train from a block that holds all the training rows."""
-        train = block.train(self.split)
-        distinct, patterns = np.unique(to_bins(train.features, self.edges), axis=0, return_inverse=True)
-        rows = BinnedRows(distinct)
-        margins, rounds = np.zeros((self.boosters.n_trees, rows.n_rows), np.float32), []
-        for number in range(self.n_rounds):
-            gradients = Gradients(self.boosters, number, rows, margins, train.labels, train.draws, patterns)
-            rounds.append(grow_round(self.boosters, gradients.sums, gradients.sizes))
-            margins += rows.outputs(rounds[-1])
-        return rounds
-
-    def score(self, rounds: Rounds, test: Block) -> Iterator[pa.RecordBatch]:
-        for number, margins in enumerate(_staged_margins(test.features, self.edges, rounds)):
-            by_booster = margins.reshape(-1, self.boosters.n_classes, len(test))
-            for fit, (booster, n_rounds) in self.fits.items():
-                if n_rounds == number:
-                    yield tally(fit, test.labels, by_booster[booster].argmax(axis=0))
-
-    def own_rounds(self, rounds: Rounds, fit: int) -> Rounds:
-        """The trees of one fit alone, numbered by class."""
-        (booster, n_rounds), n_classes = self.fits[fit], self.boosters.n_classes
-
-        def own_levels(levels: list[Level]) -> Iterator[Level]:
-            for level in levels:
-                if (own := level.tree // n_classes == booster).any():
-                    yield Level(level.tree[own] % n_classes, *(column[own] for column in level[1:]))
-
-        return [list(own_levels(levels)) for levels in rounds[:n_rounds]]
-
-
-def _train_over_partitions(data: TrainingSet, team: _Team) -> Rounds:
-    """Train with one scan per tree level, over a checkpoint of binned rows and their margins."""
-    state, rounds, recent = binned_training_rows(data, team.split, team.edges), [], []
-    for number in range(team.n_rounds):
-        if len(recent) == ROUNDS_PER_CHECKPOINT:
-            state, recent = state.rewritten(partial(_with_margins, team.boosters, recent)), []
-        recent.append(grow_round(team.boosters, partial(_scan, state, team.boosters, number, recent)))
-        rounds.append(recent[-1])
-    return rounds
-
-
-def _caught_up(boosters: Boosters, recent: Rounds, batch: pa.RecordBatch) -> tuple[BinnedRows, np.ndarray]:
-    """A batch's rows and their margins: those stored, if any, plus the outputs of the `recent` trees."""
-    rows, margins = BinnedRows(to_matrix(batch["bins"])), np.zeros((boosters.n_trees, len(batch)), np.float32)
-    if "margins" in batch.column_names:
-        margins += to_matrix(batch["margins"]).T
-    for levels in recent:
-        margins += rows.outputs(levels)
-    return rows, margins
+    split: int
+    team: int
+    first_tree: int
+    n_rounds: int
 
 
-def _with_margins(boosters: Boosters, recent: Rounds, batch: pa.RecordBatch) -> pa.RecordBatch:
-    _, margins = _caught_up(boosters, recent, batch)
-    return batch.select(["label", "draw", "bins"]).append_column("margins", from_matrix(margins.T))
+def _settings(fit: Fit) -> tuple:
+    return tuple(fit.params[name] for name in _SETTINGS)
 
 
-def _scan(
-    state: PackedTable,
-    boosters: Boosters,
-    number: int,
-    recent: Rounds,
-    levels: Sequence[Level],
-    nodes: np.ndarray,
-    trees: np.ndarray,
-) -> np.ndarray:
-    """`Gradients.sums` over all partitions."""
+def _own_levels(levels: Sequence[Level], first_tree: int, n_classes: int) -> Iterator[Level]:
+    """One booster's part of a team's round, with its trees numbered by class."""
+    for level in levels:
+        if (own := (level.tree >= first_tree) & (level.tree < first_tree + n_classes)).any():
+            yield Level(level.tree[own] - first_tree, *(column[own] for column in level[1:]))
 
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        rows, margins = _caught_up(boosters, recent, batch)
-        labels, draws = batch["label"].to_numpy(), batch["draw"].to_numpy()
-        return Gradients(boosters, number, rows, margins, labels, draws).sums(levels, nodes, trees)
 
-    return state.sum(measure).reshape(2, len(nodes), -1, N_BINS)
+def _tallies(work: Sequence[SplitWork], seats: Mapping[int, _Seat], batches: Iterable[pa.RecordBatch]) -> Iterator:
+    for split, rows, margins in current_margins(work, batches):
+        for fit, seat in seats.items():
+            if seat.split == split:
+                team = work[split].teams[seat.team]
+                own = margins[team.columns][seat.first_tree : seat.first_tree + team.boosters.n_classes]
+                yield tally(fit, rows["label"].to_numpy(), own.argmax(axis=0))
 
 
 @dataclass
@@ -213,7 +135,8 @@ class GradientBoosting(Learner):
     """`rounds` trees per class of at most `max_depth` levels, with thresholds from 32 bins.
 
     Each tree is scaled by `learning_rate` and learns from a fresh `subsample` share of the rows. A
-    split must reduce the loss by more than `gamma`.
+    split must reduce the loss by more than `gamma`. A round's candidate splits come from one shard of the
+    rows, which holds at most about `shard_rows` of them; all rows then decide on the splits and the leaves.
     """
 
     name = "Gradient Boosting"
@@ -228,7 +151,14 @@ class GradientBoosting(Learner):
     }
 
     seed: int = 42
-    max_replicated_values: int = MAX_REPLICATED_VALUES
+    shard_rows: int = SHARD_ROWS
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.shard_rows <= 0.9 * MAX_BLOCK_ROWS:
+            raise ValueError(f"shard_rows must lie in 1..{0.9 * MAX_BLOCK_ROWS:.0f}")
+
+    def signature(self) -> str:
+        return f"{super().signature()} shard_rows={self.shard_rows}"
 
     def check(self, params: Mapping[str, object]) -> None:
         super().check(params)
@@ -238,55 +168,56 @@ class GradientBoosting(Learner):
             raise ValueError("gamma must not be negative, learning_rate must be positive and subsample a share")
 
     def fit_all(self, data: TrainingSet, fits: Sequence[Fit]) -> list[Classifier]:
-        teams, by_fit = self._plan(data, fits)
-
-        def train(block: Block, team: _Team) -> Iterator[pa.RecordBatch]:
-            rounds = team.train_on(block)
-            trees = [json.dumps(_rounds_to_lists(team.own_rounds(rounds, fit))) for fit in team.fits]
-            yield pa.record_batch({"fit": list(team.fits), "trees": trees})
-
-        if by_fit:
-            rows = map_fits(data, teams, train, "fit long, trees string").collect()
-            trained = {row.fit: _rounds_from_lists(json.loads(row.trees)) for row in rows}
-        else:
-            shared = map_concurrently(data.spark, lambda team: (team, _train_over_partitions(data, team)), teams)
-            trained = {fit: team.own_rounds(rounds, fit) for team, rounds in shared for fit in team.fits}
+        trained: dict[int, Rounds] = defaultdict(list)
+        for work, seats in self._plan(data, fits):
+            for _ in boost(data, work, [max(seat.n_rounds for seat in seats.values())]):
+                for fit, seat in seats.items():
+                    team = work[seat.split].teams[seat.team]
+                    for nodes in team.recent[: seat.n_rounds - len(trained[fit])]:
+                        levels = levels_of(nodes, team.boosters.n_trees)
+                        trained[fit].append(list(_own_levels(levels, seat.first_tree, data.n_classes)))
         return [BoostedModel(data.bin_edges(fit.split, N_BINS), trained[number]) for number, fit in enumerate(fits)]
 
     def confusions(self, data: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
-        teams, by_fit = self._plan(data, fits)
-
-        def score_by_fit(block: Block, team: _Team) -> Iterator[pa.RecordBatch]:
-            return team.score(team.train_on(block), block.test(team.split))
-
-        def score_by_rows(team: _Team) -> DataFrame:
-            score = partial(team.score, _train_over_partitions(data, team))
-            return checkpointed(tally_test_rows(data, {team.split: score}))
-
-        if by_fit:
-            return map_fits(data, teams, score_by_fit, CONFUSION_SCHEMA)
-        return union_all(map_concurrently(data.spark, score_by_rows, teams))
-
-    def _plan(self, data: TrainingSet, fits: Sequence[Fit]) -> tuple[list[_Team], bool]:
-        """Teams with the deepest, and so slowest, first; and whether to deal them out with `map_fits`."""
-        alike = positions_by(fits, lambda fit: (fit.split, *(fit.params[name] for name in _SETTINGS)))
-        boosters = sorted(alike.values(), key=lambda own: -fits[own[0]].params["max_depth"])
-        by_fit = data.n_rows <= MAX_BLOCK_ROWS and spreads_by_fit(data, len(boosters), self.max_replicated_values)
-        if by_fit:
-            team_size = WORKING_MARGINS // (data.n_classes * data.sizes(fits[0].split)[0])
-        else:
-            widest_level = 2 ** max(fits[boosters[0][0]].params["max_depth"] - 2, 0)
-            team_size = MAX_SCAN_VALUES // (2 * data.n_classes * widest_level * data.n_features * N_BINS)
-        teams = [
-            self._team(data, fits, [boosters[member] for member in members])
-            for same_split in positions_by(boosters, lambda own: fits[own[0]].split).values()
-            for members in chunks(same_split, team_size)
-        ]
-        return sorted(teams, key=lambda team: -team.boosters.max_depth.sum()), by_fit
-
-    def _team(self, data: TrainingSet, fits: Sequence[Fit], boosters: Sequence[list[int]]) -> _Team:
-        """A team from the positions of the fits that each of its boosters serves."""
-        split = fits[boosters[0][0]].split
-        settings = (np.array([fits[own[0]].params[name] for own in boosters]) for name in _SETTINGS)
-        served = {fit: (booster, fits[fit].params["rounds"]) for booster, own in enumerate(boosters) for fit in own}
-        return _Team(split, data.bin_edges(split, N_BINS), Boosters(data.n_classes, self.seed, *settings), served)
+        """The test rows keep margins too, so a search never holds more than its latest trees."""
+        scored = []
+        for work, seats in self._plan(data, fits):
+            test, stops = binned_rows(data, work, Block.test), {seat.n_rounds for seat in seats.values()}
+            for finished in boost(data, work, stops):
+                if due := {fit: seat for fit, seat in seats.items() if seat.n_rounds == finished}:
+                    tallies = test.mapInArrow(partial(_tallies, work, due), CONFUSION_SCHEMA)
+                    scored.append(checkpointed(summed_tallies(tallies)))
+                if finished < max(stops):
+                    test = with_recent_rounds(test, work)
+        return union_all(scored)
+
+    def _plan(self, data: TrainingSet, fits: Sequence[Fit]) -> Iterator[tuple[list[SplitWork], dict[int, _Seat]]]:
+        """The work on every split, and each fit's seat. Only very many classes or candidates take several turns."""
+        for turn in chunks(sorted(set(map(_settings, fits))), MAX_SHARD_MARGINS // (data.n_classes * self.shard_rows)):
+            work, seats = [], {}
+            for split in dict.fromkeys(fit.split for fit in fits if _settings(fit) in turn):
+                served = {at: fit for at, fit in enumerate(fits) if fit.split == split and _settings(fit) in turn}
+                own_work, own_seats = self._teams(data, split, served, len(work))
+                work.append(own_work)
+                seats |= own_seats
+            yield work, seats
+
+    def _teams(
+        self, data: TrainingSet, split: Split, served: Mapping[int, Fit], number: int
+    ) -> tuple[SplitWork, dict[int, _Seat]]:
+        """The boosters that the `served` fits of split `number` need, in teams that suit the processor's cache."""
+        n_rows, _ = data.sizes(split)
+        n_shards = max(2, math.ceil(n_rows / self.shard_rows))
+        team_size, teams, seats = WORKING_MARGINS * n_shards // (data.n_classes * n_rows), [], {}
+        for members in chunks(sorted(set(map(_settings, served.values()))), team_size):
+            boosters = Boosters(data.n_classes, self.seed, **dict(zip(_SETTINGS, np.transpose(members), strict=True)))
+            seated = {
+                at: _Seat(number, len(teams), members.index(_settings(fit)) * data.n_classes, fit.params["rounds"])
+                for at, fit in served.items()
+                if _settings(fit) in members
+            }
+            first = sum(team.boosters.n_trees for team in teams)
+            n_rounds = max(seat.n_rounds for seat in seated.values())
+            teams.append(Team(boosters, n_rounds, slice(first, first + boosters.n_trees)))
+            seats |= seated
+        return SplitWork(split, data.bin_edges(split, N_BINS), n_shards, teams), seats

@@ -2,14 +2,14 @@
 
 Depth, least split size and tree count only stop growth early. So a search grows one forest per
 split, criterion and leaf size, and reads every other candidate off it with exactly the result that
-growing that candidate would give: 4 forests serve the 72 standard candidates.
+growing that candidate would give: 4 forests serve the 72 standard candidates. All forests
+of a search share their scans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,32 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldmill.functions.columns import first_highest
-from foldmill.functions.frames import union_all
-from foldmill.functions.jobs import map_concurrently
-from foldmill.functions.sequences import chunks, positions_by
-from foldmill.functions.sqltext import literal
+from foldmill.functions.sequences import positions_by
+from foldmill.functions.sqltext import array_of, literal
 from foldmill.learners.base import Classifier, Learner
-from foldmill.learners.bins import MAX_BINS, to_bins
-from foldmill.learners.blocks import (
-    CONFUSION_SCHEMA,
-    MAX_REPLICATED_VALUES,
-    Block,
-    binned_training_rows,
-    map_fits,
-    spreads_by_fit,
-    tally,
-)
-from foldmill.learners.training import Fit, Split, TrainingSet
-from foldmill.learners.tree_growth import grow_over_partitions
-from foldmill.learners.tree_splits import CRITERIA, MAX_DEPTH, NODE_SCHEMA, PLACE, Growth, grow_subtrees, root_keys
-from foldmill.learners.tree_votes import WORKING_PAIRS, Limits, Trees, Voter, with_votes
-from foldmill.operators.metrics import confusion_counts
-from foldmill.sources.files import checkpointed
+from foldmill.learners.bins import MAX_BINS
+from foldmill.learners.blocks import CONFUSION_SCHEMA, summed_tallies, tally
+from foldmill.learners.training import Fit, TrainingSet
+from foldmill.learners.tree_growth import Forest, grow_forests
+from foldmill.learners.tree_splits import CRITERIA, MAX_DEPTH, PLACE, Growth
+from foldmill.learners.tree_votes import Limits, map_votes, with_votes
 from foldmill.sources.store import Store
 
 # The most rows of a node that one task may finish on its own.
 MAX_SUBTREE_ROWS = 250_000
-# The most numbers, 160 MB of them, in a tree that is sent to the tasks; larger ones are joined.
+# The most numbers, 160 MB of them, in the trees that a task may hold.
 MAX_BROADCAST_VALUES = 20_000_000
 
 
@@ -57,7 +45,7 @@ class ForestModel(Classifier):
     max_broadcast_values: int = MAX_BROADCAST_VALUES
 
     def _with_probability(self, dataset: DataFrame) -> DataFrame:
-        voted = with_votes(dataset, self.nodes, [self.limits], self.n_classes, self.max_broadcast_values)
+        voted = with_votes(dataset, self.nodes, self.limits, self.n_classes, self.max_broadcast_values)
         means = "aggregate(votes, 0D, (total, vote) -> total + vote, total -> transform(votes, v -> v / rint(total)))"
         return voted.withColumn("probability", F.expr(means)).drop("votes")
 
@@ -82,38 +70,6 @@ class ForestModel(Classifier):
         return cls(store.read_table("tree_nodes", [saved["nodes"]]), Limits(*saved["limits"]), saved["n_classes"])
 
 
-@dataclass(frozen=True)
-class _SharedForest:
-    """One forest to grow, and the fits, by position, that are cut from it."""
-
-    split: Split
-    growth: Growth
-    edges: np.ndarray
-    fits: dict[int, Limits]
-
-    @property
-    def variants(self) -> list[Limits]:
-        return sorted(set(self.fits.values()))
-
-    def grow(self, block: Block, trees: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Grow some of the trees from a block that holds all the training rows."""
-        train = block.train(self.split)
-        bins = to_bins(train.features, self.edges)
-        for some in chunks(trees, WORKING_PAIRS // len(train)):
-            slots, rows, weights = self.growth.samples(train.draws, some)
-            # A bootstrap sample of very few rows can be empty; such a tree has no vote.
-            drawn = np.bincount(slots, minlength=len(some)) > 0
-            samples = (np.cumsum(drawn) - 1).take(slots), rows, weights
-            yield grow_subtrees(self.growth, root_keys(some[drawn]), bins, train.labels, samples).to_batch(self.edges)
-
-    def grow_and_score(self, block: Block) -> list[pa.RecordBatch]:
-        """Every fit's tally, from a block that holds all the training and test rows."""
-        trees = Trees(pa.Table.from_batches(self.grow(block, np.arange(self.growth.trees))))
-        test = block.test(self.split)
-        predictions = Voter(trees, self.variants)(test.features).argmax(axis=2)
-        return [tally(fit, test.labels, predictions[:, self.variants.index(own)]) for fit, own in self.fits.items()]
-
-
 def _limits(params: Mapping[str, object]) -> Limits:
     min_split = max(params["min_split"], 2 * params["min_leaf"])
     return Limits(params["max_depth"] or MAX_DEPTH, min_split, params.get("trees", 1))
@@ -139,7 +95,6 @@ class DecisionTree(Learner):
     }
 
     seed: int = 42
-    max_replicated_values: int = MAX_REPLICATED_VALUES
     max_subtree_rows: int = MAX_SUBTREE_ROWS
     max_broadcast_values: int = MAX_BROADCAST_VALUES
 
@@ -153,60 +108,40 @@ class DecisionTree(Learner):
             raise ValueError("min_leaf and trees must be at least 1, and min_split at least 2")
 
     def fit_all(self, data: TrainingSet, fits: Sequence[Fit]) -> list[Classifier]:
-        forests = self._plan(data, fits)
-        if spreads_by_fit(data, len(forests), self.max_replicated_values):
-            tables = _grow_by_fit(data, forests)
-        else:
-            tables = self._over_partitions(data, forests, lambda forest, nodes: nodes)
-        models = {
-            fit: ForestModel(nodes, limits, data.n_classes, self.max_broadcast_values)
-            for forest, nodes in zip(forests, tables, strict=True)
-            for fit, limits in forest.fits.items()
-        }
+        forests, served = self._plan(data, fits)
+        nodes, models = grow_forests(data, forests, self.max_subtree_rows), {}
+        for number, own in enumerate(served):
+            for fit, limits in own.items():
+                table = nodes.where(f"forest = {number}").drop("forest")
+                models[fit] = ForestModel(table, limits, data.n_classes, self.max_broadcast_values)
         return [models[fit] for fit in range(len(fits))]
 
     def confusions(self, data: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
-        forests = self._plan(data, fits)
-        if spreads_by_fit(data, len(forests), self.max_replicated_values):
-            return map_fits(data, forests, lambda block, forest: forest.grow_and_score(block), CONFUSION_SCHEMA)
-        return union_all(self._over_partitions(data, forests, partial(self._score, data)))
-
-    def _plan(self, data: TrainingSet, fits: Sequence[Fit]) -> list[_SharedForest]:
+        forests, served = self._plan(data, fits)
+        variants = [sorted(set(own.values())) for own in served]
+
+        def tallies(forest: int, labels: np.ndarray, votes: np.ndarray) -> Iterator[pa.RecordBatch]:
+            predictions = dict(zip(variants[forest], votes.argmax(axis=2).T, strict=True))
+            yield pa.concat_batches([tally(fit, labels, predictions[own]) for fit, own in served[forest].items()])
+
+        by_split = positions_by(forests, lambda forest: forest.split)
+        tested = array_of(f"IF({split.test}, {literal(numbers)}, array())" for split, numbers in by_split.items())
+        rows = data.rows.selectExpr(f"explode(flatten({tested})) AS forest", "draw AS key", "label AS row", "features")
+        n_rows, limit = max(data.sizes(split)[1] for split in by_split), self.max_broadcast_values
+        nodes = grow_forests(data, forests, self.max_subtree_rows)
+        cells = map_votes(rows, n_rows, nodes, variants, data.n_classes, limit, tallies, CONFUSION_SCHEMA)
+        return summed_tallies(cells)
+
+    def _plan(self, data: TrainingSet, fits: Sequence[Fit]) -> tuple[list[Forest], list[dict[int, Limits]]]:
+        """The forests to grow, and for each the fits, by position, that are cut from it."""
         alike = positions_by(fits, lambda fit: (fit.split, fit.params["criterion"], fit.params["min_leaf"]))
-        forests = []
-        for (split, criterion, min_leaf), own in alike.items():
-            limits = {fit: _limits(fits[fit].params) for fit in own}
+        forests, served = [], [{fit: _limits(fits[fit].params) for fit in own} for own in alike.values()]
+        for (split, criterion, min_leaf), limits in zip(alike, served, strict=True):
             depths, split_sizes, tree_counts = zip(*limits.values(), strict=True)
             loosest = Limits(max(depths), min(split_sizes), max(tree_counts))
             growth = Growth(data.n_features, data.n_classes, self.bagged, self.seed, criterion, min_leaf, *loosest)
-            forests.append(_SharedForest(split, growth, data.bin_edges(split, MAX_BINS), limits))
-        return forests
-
-    def _over_partitions(
-        self, data: TrainingSet, forests: Sequence[_SharedForest], use: Callable[[_SharedForest, DataFrame], DataFrame]
-    ) -> list[DataFrame]:
-        """Grow a few forests at a time and return what `use` makes of each one's node table."""
-        edges = {forest.split: forest.edges for forest in forests}
-        tables = map_concurrently(data.spark, lambda split: binned_training_rows(data, split, edges[split]), edges)
-        binned = dict(zip(edges, tables, strict=True))
-
-        def grow(forest: _SharedForest) -> DataFrame:
-            rows, (n_rows, _) = binned[forest.split], data.sizes(forest.split)
-            parts = grow_over_partitions(rows, n_rows, forest.growth, forest.edges, self.max_subtree_rows)
-            return use(forest, checkpointed(union_all(parts)))
-
-        return map_concurrently(data.spark, grow, forests)
-
-    def _score(self, data: TrainingSet, forest: _SharedForest, nodes: DataFrame) -> DataFrame:
-        test, width = data.rows.where(forest.split.test).select("label", "features"), data.n_classes
-        starts = {fit: forest.variants.index(own) * width + 1 for fit, own in forest.fits.items()}
-        predictions = (
-            with_votes(test, nodes, forest.variants, width, self.max_broadcast_values)
-            .selectExpr("label", "votes", f"explode({literal(starts)}) AS (fit, start)")
-            .withColumn("votes", F.expr(f"slice(votes, CAST(start AS INT), {width})"))
-            .withColumn("prediction", first_highest("votes"))
-        )
-        return checkpointed(confusion_counts(predictions, ["fit"]))
+            forests.append(Forest(split, growth, data.bin_edges(split, MAX_BINS)))
+        return forests, served
 
 
 class RandomForest(DecisionTree):
@@ -223,21 +158,3 @@ class RandomForest(DecisionTree):
         "min_split": [2, 5],
         "trees": [50, 100, 150],
     }
-
-
-def _grow_by_fit(data: TrainingSet, forests: Sequence[_SharedForest]) -> list[DataFrame]:
-    """The node table of each forest, with its trees shared out so that every core has some."""
-    n_shares = -(-data.spark.sparkContext.defaultParallelism // len(forests))
-    work = [
-        (number, trees)
-        for number, forest in enumerate(forests)
-        for trees in np.array_split(np.arange(forest.growth.trees), min(n_shares, forest.growth.trees))
-    ]
-
-    def grow(block: Block, share: tuple[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        number, trees = share
-        for nodes in forests[number].grow(block, trees):
-            yield nodes.append_column("forest", pa.array(np.full(len(nodes), number)))
-
-    nodes = checkpointed(map_fits(data, work, grow, f"{NODE_SCHEMA}, forest long"))
-    return [nodes.where(f"forest = {number}").drop("forest") for number in range(len(forests))]

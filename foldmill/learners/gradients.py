@@ -3,13 +3,13 @@
 Second-order boosting of the softmax loss, after Friedman, Hastie and Tibshirani (2000) and Chen and
 Guestrin (2016). A boosting round adds one tree per class to each of several boosters, and all those
 trees are handled together, a level at a time. Gradients are rounded to whole quanta, so their sums
-are exact and the trees do not depend on how rows are divided among tasks.
+are exact and the trees depend neither on the order of the rows nor on how they are partitioned.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,6 +31,9 @@ LEAF_PENALTY = 1.0
 MIN_LEAF_CURVATURE = 1.0
 MIN_GAIN = 1e-6
 
+# A node in eight bytes. Its cell is `feature * N_BINS + cut`, which is negative in a leaf.
+_NODE = np.dtype([("cell", "<i4"), ("value", "<f4")])
+
 
 class Level(NamedTuple):
     """The nodes at one depth, in tree order. The next level has two for each with a `feature` >= 0."""
@@ -41,6 +44,25 @@ class Level(NamedTuple):
     value: np.ndarray
 
 
+def flattened(levels: Sequence[Level]) -> np.ndarray:
+    """A boosting round's nodes, level after level, as one long each."""
+    nodes = np.empty(sum(len(level.tree) for level in levels), _NODE)
+    nodes["cell"] = np.concatenate([level.feature * N_BINS + level.cut for level in levels])
+    nodes["value"] = np.concatenate([level.value for level in levels])
+    return nodes.view(np.int64)
+
+
+def levels_of(nodes: np.ndarray, n_trees: int) -> list[Level]:
+    """The inverse of `flattened`."""
+    (features, cuts), values = np.divmod(nodes.view(_NODE)["cell"], N_BINS), nodes.view(_NODE)["value"]
+    levels, trees, start = [], np.arange(n_trees), 0
+    while len(trees):
+        own = slice(start, start + len(trees))
+        levels.append(Level(trees, features[own], cuts[own], values[own]))
+        trees, start = np.repeat(trees[features[own] >= 0], 2), own.stop
+    return levels
+
+
 @dataclass(frozen=True)
 class Boosters:
     """The settings of boosters that train together, one array entry each."""
@@ -56,6 +78,29 @@ class Boosters:
     def n_trees(self) -> int:
         return len(self.gamma) * self.n_classes
 
+    def per_tree(self, setting: str) -> np.ndarray:
+        return np.repeat(getattr(self, setting), self.n_classes)
+
+    def bare_roots(self) -> np.ndarray:
+        """A flattened round of trees without splits."""
+        zeros = np.zeros(self.n_trees, int)
+        return flattened([Level(np.arange(self.n_trees), zeros - 1, zeros, zeros)])
+
+
+class Leaves(NamedTuple):
+    """Where rows end in a round's trees, as if every tree were complete down to the deepest level.
+
+    `slots` has shape (trees, rows). Node n, counted level after level, covers the slots `starts[n]:stops[n]`.
+    """
+
+    slots: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    values: np.ndarray
+
+    def outputs(self) -> np.ndarray:
+        return self.values.take(self.slots, mode="wrap")
+
 
 def _packed(flags: np.ndarray) -> np.ndarray:
     """Sets of rows as bits in 64-bit words, along the last axis."""
@@ -117,32 +162,33 @@ class BinnedRows:
         left = parents & self._at_most[level.feature[splits], level.cut[splits]]
         return np.concatenate([left, parents ^ left], axis=1).reshape(-1, members.shape[1])
 
-    def outputs(self, levels: Sequence[Level]) -> np.ndarray:
-        """The leaf value of every row in every tree, with shape (trees, rows)."""
+    def leaves(self, levels: Sequence[Level]) -> Leaves:
+        """A row's turns, read as binary digits, give its slot within its tree's part of the table."""
         n_trees, height = len(levels[0].tree), len(levels) - 1
         members, paths = np.tile(self._everyone, (n_trees, 1)), np.arange(n_trees)
-        # A row's turns, read as binary digits, index its tree's part of the table of values.
-        values = np.zeros(n_trees << height, np.float32)
-        values[paths << height] = levels[0].value
+        values, starts, stops = np.zeros(n_trees << height, np.float32), [paths << height], [paths + 1 << height]
+        values[starts[0]] = levels[0].value
         turns = np.zeros((n_trees, self.n_rows), np.min_scalar_type(2**height - 1))
         for depth, (above, level) in enumerate(itertools.pairwise(levels), start=1):
             members = self.children(members, above)
             paths = (2 * paths[above.feature >= 0, None] + np.arange(2)).ravel()
-            values[paths << (height - depth)] = level.value
-            trees, starts = np.unique(level.tree[1::2], return_index=True)
+            starts.append(paths << height - depth)
+            stops.append(paths + 1 << height - depth)
+            values[starts[-1]] = level.value
+            trees, firsts = np.unique(level.tree[1::2], return_index=True)
             turned = np.zeros((n_trees, len(self._everyone)), np.uint64)
-            turned[trees] = np.bitwise_or.reduceat(members[1::2], starts)
+            turned[trees] = np.bitwise_or.reduceat(members[1::2], firsts)
             turns += turns
             turns += self._unpacked(turned)
-        return values.take(turns + (np.arange(n_trees) << height)[:, None], mode="wrap")
+        return Leaves(turns + starts[0][:, None], np.concatenate(starts), np.concatenate(stops), values)
 
+    def outputs(self, levels: Sequence[Level]) -> np.ndarray:
+        """The leaf value of every row in every tree, with shape (trees, rows)."""
+        return self.leaves(levels).outputs()
 
-class Gradients:
-    """What one block of rows contributes to one boosting round. `margins` has shape (trees, rows).
 
-    Rows with equal bins always have equal margins, so `rows` may hold each pattern of bins just once;
-    `patterns` then gives the pattern that goes with each of `labels` and `draws`.
-    """
+class Gradients:
+    """What one block of rows contributes to boosting round `number`. `margins` has shape (trees, rows)."""
 
     def __init__(
         self,
@@ -152,25 +198,21 @@ class Gradients:
         margins: np.ndarray,
         labels: np.ndarray,
         draws: np.ndarray,
-        patterns: np.ndarray | None = None,
     ):
         if len(labels) > MAX_BLOCK_ROWS:
-            raise ValueError(f"a block may have at most {MAX_BLOCK_ROWS} rows")
+            raise ValueError(f"a block may have at most {MAX_BLOCK_ROWS} rows; are the row keys unique?")
         shape = boosters.n_classes, rows.n_rows
-        cells = labels * np.int64(rows.n_rows) + (np.arange(len(labels)) if patterns is None else patterns)
-        luck, drawn = uniform(draws, boosters.seed, number), {}
-        for share in set(boosters.subsample):
-            by_class = np.bincount(cells[luck < share], minlength=np.prod(shape)).astype(np.int32).reshape(shape)
-            drawn[share] = by_class.sum(axis=0, dtype=np.int32), by_class * QUANTA
-        halves = np.empty((len(boosters.subsample), *shape, 2), "<i4")
-        for pairs, own, share in zip(halves, margins.reshape(-1, *shape), boosters.subsample, strict=True):
-            chances, (n_drawn, truths) = softmax(own), drawn[share]
-            pairs[..., 0] = np.rint(chances * (1 - chances) * (2 * QUANTA)).astype(np.int32) * n_drawn
-            pairs[..., 1] = np.rint(chances * QUANTA).astype(np.int32) * n_drawn - truths
+        truths = (labels == np.arange(boosters.n_classes)[:, None]) * np.int32(QUANTA)
+        drawn = uniform(draws, boosters.seed, number) < boosters.subsample[:, None]
+        halves = np.empty((len(drawn), *shape, 2), "<i4")
+        for pairs, own, counted in zip(halves, margins.reshape(-1, *shape), drawn.astype(np.int32), strict=True):
+            chances = softmax(own)
+            pairs[..., 0] = np.rint(chances * (1 - chances) * (2 * QUANTA)).astype(np.int32) * counted
+            pairs[..., 1] = (np.rint(chances * QUANTA).astype(np.int32) - truths) * counted
+        self.boosters = boosters
         self._pairs = halves.view("<i8").reshape(margins.shape)
         self._rows = rows
-        sampled = np.stack([drawn[share][0] > 0 for share in boosters.subsample])
-        self._members = [np.repeat(_packed(sampled), boosters.n_classes, axis=0)]
+        self._members = [np.repeat(_packed(drawn), boosters.n_classes, axis=0)]
 
     def _below(self, levels: Sequence[Level]) -> np.ndarray:
         for level in levels[len(self._members) - 1 :]:
@@ -194,31 +236,31 @@ class Gradients:
         halves = running.view("<i4").reshape(*running.shape, 2)[..., ::-1]
         return halves.transpose(3, 1, 0, 2).astype(np.float64, order="C")
 
+    def node_sums(self, leaves: Leaves) -> np.ndarray:
+        """Gradient and curvature in every node of a round's trees, with shape (2, nodes)."""
+        by_slot = np.zeros(len(leaves.values) + 1, np.int64)
+        np.add.at(by_slot[1:], leaves.slots.ravel(), self._pairs.ravel())
+        running = np.cumsum(by_slot)
+        return (running[leaves.stops] - running[leaves.starts]).view("<i4").reshape(-1, 2).T[::-1]
+
 
-def grow_round(
-    boosters: Boosters,
-    sums_of: Callable[[Sequence[Level], np.ndarray, np.ndarray], np.ndarray],
-    sizes_of: Callable[[Sequence[Level]], np.ndarray] | None = None,
-) -> list[Level]:
-    """One tree per booster and class, asking `sums_of` once per level for `Gradients.sums` of all rows.
+def grow_round(gradients: Gradients) -> list[Level]:
+    """One greedy tree per booster and class, for one block of rows.
 
-    Only the smaller child of a split is summed, by `sizes_of` or else by curvature; its sibling is
-    what remains of the parent.
+    Only the smaller child of a split is summed; its sibling is what remains of the parent.
     """
-    settings = boosters.gamma, boosters.learning_rate, boosters.max_depth
-    gamma, rate, max_depth = (np.repeat(setting, boosters.n_classes) for setting in settings)
-    trees = candidates = np.arange(boosters.n_trees)
+    gamma, rate, max_depth = map(gradients.boosters.per_tree, ("gamma", "learning_rate", "max_depth"))
+    trees = candidates = np.arange(len(gamma))
     levels: list[Level] = []
-    sums = sums_of(levels, candidates, trees)
+    sums = gradients.sums(levels, candidates, trees)
     totals = sums[:, :, 0, -1]
     while len(trees):
         gains, cells = _best_cells(sums)
         splits = np.flatnonzero(gains > np.maximum(gamma[trees[candidates]], MIN_GAIN))
         parents, (feature, cut) = candidates[splits], np.divmod(cells[splits], N_BINS)
-        features, cuts = np.full(len(trees), -1, np.int32), np.zeros(len(trees), np.uint8)
+        features, cuts = np.full(len(trees), -1), np.zeros(len(trees), int)
         features[parents], cuts[parents] = feature, cut
-        values = -rate[trees] * totals[0] / (totals[1] + LEAF_PENALTY * QUANTA)
-        levels.append(Level(trees, features, cuts, values.astype(np.float32)))
+        levels.append(Level(trees, features, cuts, rate[trees] * _newton_step(totals)))
 
         left = sums[:, splits, feature, cut]
         totals = np.stack([left, totals[:, parents] - left], axis=2).reshape(2, -1)
@@ -227,14 +269,36 @@ def grow_round(
         sums = sums.take(splits[candidates // 2], axis=1)
         if len(candidates):
             families, family = np.unique(candidates // 2, return_inverse=True)
-            sizes = sizes_of(levels) if sizes_of else totals[1]
+            sizes = gradients.sizes(levels)
             smaller = 2 * families + (sizes[2 * families + 1] < sizes[2 * families])
-            summed = sums_of(levels, smaller, trees[smaller]).take(family, axis=1)
+            summed = gradients.sums(levels, smaller, trees[smaller]).take(family, axis=1)
             is_larger = (candidates != smaller[family])[:, None, None]
             sums = np.subtract(sums, summed, out=summed, where=is_larger)
     return levels
 
 
+def settle_round(boosters: Boosters, proposed: Sequence[Level], totals: np.ndarray) -> list[Level]:
+    """Refit proposed trees to the `node_sums` of all rows: drop the splits that do not pay, and set the values."""
+    gamma, rate = boosters.per_tree("gamma"), boosters.per_tree("learning_rate")
+    steps = _newton_step(totals)
+    worth = np.where(totals[1] >= MIN_LEAF_CURVATURE * QUANTA, -steps * totals[0] / QUANTA, np.nan)
+    levels, reached, start = [], np.ones(boosters.n_trees, bool), 0
+    for level in proposed:
+        stop, stays = start + len(level.tree), level.feature >= 0
+        parents = np.flatnonzero(stays)
+        gains = worth[stop : stop + 2 * len(parents)].reshape(-1, 2).sum(axis=1) - worth[start + parents]
+        stays[parents] = reached[parents] & (gains > np.maximum(gamma[level.tree[parents]], MIN_GAIN))
+        values = rate[level.tree] * steps[start:stop]
+        columns = level.tree, np.where(stays, level.feature, -1), level.cut * stays, values
+        levels.append(Level(*(column[reached] for column in columns)))
+        reached, start = np.repeat(stays[parents], 2), stop
+    return levels
+
+
+def _newton_step(totals: np.ndarray) -> np.ndarray:
+    return -totals[0] / (totals[1] + LEAF_PENALTY * QUANTA)
+
+
 def _best_cells(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's highest gain, and the feature and bin that give it as one flat index."""
     n_nodes, n_cells, penalty = sums.shape[1], sums.shape[2] * N_BINS, LEAF_PENALTY * QUANTA

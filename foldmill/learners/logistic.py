@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from foldmill.functions.arrow import MatrixFunction
 from foldmill.functions.sequences import chunks, positions_by
 from foldmill.learners.base import Classifier, CompactClassifier, Learner, softmax
-from foldmill.learners.blocks import Block, tally, tally_test_rows
+from foldmill.learners.blocks import Block, sum_over_blocks, tally, tally_test_rows
 from foldmill.learners.training import Fit, Split, TrainingSet
 from foldmill.sources.store import Store
 
@@ -134,8 +134,8 @@ def _scan(
     n_sums = 1 + width + len(upper[0])
     by_split = positions_by(splits, lambda split: split)
 
-    def measure(batch) -> np.ndarray:
-        sums, block = np.zeros((len(weights), n_sums)), Block.of(batch)
+    def measure(block: Block) -> np.ndarray:
+        sums = np.zeros((len(weights), n_sums))
         for part in chunks(block, WORKING_VALUES // n_sums):
             design = np.column_stack([np.ones(len(part)), part.features])
             products = design.take(upper[0], axis=1) * design.take(upper[1], axis=1)
@@ -152,7 +152,7 @@ def _scan(
                 sums[own, 1 + width :] += (rarer * likelier) @ products[train]
         return sums
 
-    sums = data.packed.sum(measure).reshape(len(weights), n_sums)
+    sums = sum_over_blocks(data, measure).reshape(len(weights), n_sums)
     curvature = np.empty((len(weights), width, width))
     curvature[:, upper[0], upper[1]] = curvature[:, upper[1], upper[0]] = sums[:, 1 + width :]
     return sums[:, 0], sums[:, 1 : 1 + width], curvature

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,13 @@ from foldmill.functions.frames import require_columns, spread
 from foldmill.functions.jobs import together
 from foldmill.functions.sqltext import is_finite, quoted, seeded_draw
 from foldmill.learners.bins import MAX_BINS, quantile_edges
-from foldmill.learners.packed import PackedTable
-from foldmill.operators.encoding import MAX_CLASSES
 from foldmill.operators.folds import Folding, FoldPlan, dealt_sizes, plan_folds
 from foldmill.sources.files import checkpointed
 
 # Small tables are spread over the cores only as far as each partition keeps about this many rows.
 MIN_PARTITION_ROWS = 2_000
+# Models hold parameters for every class.
+MAX_CLASSES = 2_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,6 @@ class TrainingSet:
     n_features: int
     folding: Folding | None
     _edges: np.ndarray | None = field(default=None, repr=False)
-    _packed: PackedTable | None = field(default=None, repr=False)
     _lock: threading.Lock = field(default_factory=threading.Lock, repr=False)
 
     @property
@@ -88,13 +88,9 @@ class TrainingSet:
     def outer_folds(self) -> range:
         return range(1, self.folding.outer + 1 if self.folding else 1)
 
-    @property
-    def packed(self) -> PackedTable:
-        """The rows without their keys, packed on first use."""
-        with self._lock:
-            if self._packed is None:
-                self._packed = PackedTable.of(self.rows.select("label", "features", "fold", "inner_folds", "draw"))
-        return self._packed
+    @cached_property
+    def n_partitions(self) -> int:
+        return self.rows.rdd.getNumPartitions()
 
     def fingerprint(self) -> str:
         """Text that changes with any row's key, label, features or folds, but not with row order."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,15 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldmill.functions.arrow import map_vectors, to_matrix
-from foldmill.functions.frames import union_all
+from foldmill.functions.arrow import from_matrix, map_vectors, sorted_groups, to_matrix
+from foldmill.functions.frames import TooLargeError, union_all
 from foldmill.functions.sequences import chunks
 from foldmill.functions.sqltext import array_of
 from foldmill.learners.tree_splits import MAX_DEPTH, PLACE
 from foldmill.sources.files import checkpointed
 
-# How many pairs of tree and row a task works on at a time.
+# How many pairs of tree and row, nodes, and votes a task works on at a time.
 WORKING_PAIRS = 50_000
+WORKING_NODES = 200_000
+WORKING_VOTES = 8_000_000
+
+# Takes a forest's number, the `row` values of some rows and their votes with shape (rows, variants, classes).
+UseVotes = Callable[[int, np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
 
 _TREE = "shiftright(key, 32)"
 
@@ -95,31 +102,76 @@ class Voter:
         return np.stack([votes[forest] for forest in self._forests], axis=1)
 
 
-def with_votes(
-    df: DataFrame, nodes: DataFrame, forests: Sequence[Limits], n_classes: int, max_values: int
+def with_votes(df: DataFrame, nodes: DataFrame, limits: Limits, n_classes: int, max_values: int) -> DataFrame:
+    """Add `votes`: each class's shares summed over the trees of one forest.
+
+    A forest of at most `max_values` numbers is sent to every task. A larger one meets the rows in a shuffle,
+    which a stream cannot do.
+    """
+    if nodes.count() * (n_classes + 4) <= max_values:
+        vote = Voter(Trees(nodes.toArrow()), [limits])
+        return df.withColumn("votes", map_vectors(lambda rows: vote(rows)[:, 0], "features"))
+    if df.isStreaming:
+        raise TooLargeError(f"a forest of more than {max_values} values can only score batches")
+
+    def listed(forest: int, rows: np.ndarray, votes: np.ndarray) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"_row": rows, "votes": from_matrix(votes[:, 0])})
+
+    numbered = checkpointed(df.withColumn("_row", F.monotonically_increasing_id()))
+    rows = numbered.selectExpr("0L AS forest", "_row AS key", "_row AS row", "features")
+    nodes, schema = nodes.selectExpr("*", "0L AS forest"), "_row long, votes array<double>"
+    votes = map_votes(rows, numbered.count(), nodes, [[limits]], n_classes, max_values, listed, schema)
+    return numbered.join(votes, "_row").drop("_row")
+
+
+def map_votes(
+    rows: DataFrame,
+    rows_per_forest: int,
+    nodes: DataFrame,
+    variants: Sequence[Sequence[Limits]],
+    n_classes: int,
+    max_values: int,
+    use: UseVotes,
+    schema: str,
 ) -> DataFrame:
-    """Add `votes`: for one forest after the other, each class's shares summed over its trees.
+    """What `use` makes of the votes for `rows` (forest, key, row, features) by their forest's `variants`.
 
-    Trees are sent to the tasks in groups of about a quarter of `max_values` numbers, with a
-    checkpoint between groups. If even one tree has more than `max_values`, they are joined instead.
+    A task holds one block of a forest's rows, dealt by `key`, and streams that forest's trees past them, a few
+    at a time. If even one tree has more than `max_values` numbers, rows and nodes are joined level by level.
     """
     max_nodes = max_values // (n_classes + 4)
-    sizes = dict(sorted(nodes.groupBy(F.expr(_TREE)).count().collect()))
-    if max(sizes.values()) > max_nodes:
-        return _votes_by_joins(df, nodes, forests, n_classes, max_nodes)
-    for number, group in enumerate(chunks(list(sizes), max_nodes // 4 // max(sizes.values()))):
-        vote = Voter(Trees(nodes.where(f"{_TREE} BETWEEN {group[0]} AND {group[-1]}").toArrow()), forests)
-        votes = map_vectors(lambda rows, vote=vote: vote(rows).reshape(len(rows), -1), "features")
-        if number:
-            df = df if df.isStreaming else checkpointed(df)
-            votes = F.zip_with("votes", votes, lambda old, new: old + new)
-        df = df.withColumn("votes", votes)
-    return df
-
-
-def _votes_by_joins(
-    df: DataFrame, nodes: DataFrame, forests: Sequence[Limits], n_classes: int, max_broadcast: int
-) -> DataFrame:
+    largest_tree = nodes.groupBy("forest", F.expr(_TREE)).count().agg(F.max("count")).first()[0]
+
+    def vote_on_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = sorted_groups(batches, ["tile", "forest", "turn"])
+        for (_, forest), own in itertools.groupby(pieces, lambda piece: piece[0][:2]):
+            (*_, turn), block = next(own)
+            if turn < 0:
+                features = to_matrix(block["features"])
+                votes = np.zeros((len(block), len(variants[forest]), n_classes))
+                for _, trees in own:
+                    votes += Voter(Trees(pa.table(trees)), variants[forest])(features)
+                yield from use(forest, block["row"].to_numpy(), votes)
+
+    def use_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = to_matrix(batch["votes"]).reshape(len(batch), -1, n_classes)
+            yield from use(batch["forest"][0].as_py(), batch["row"].to_numpy(), votes)
+
+    if largest_tree > max_nodes:
+        parts = ((rows.where(f"forest = {n}"), nodes.where(f"forest = {n}"), own) for n, own in enumerate(variants))
+        return union_all(_votes_by_joins(*part, max_nodes).mapInArrow(use_joined, schema) for part in parts)
+    n_blocks = max(1, math.ceil(rows_per_forest * max(map(len, variants)) * n_classes / WORKING_VOTES))
+    blocks = rows.selectExpr("*", f"pmod(xxhash64(key), {n_blocks}) AS block", "-1L AS turn")
+    turn = f"{_TREE} DIV {max(1, WORKING_NODES // largest_tree)} AS turn"
+    both = blocks.unionByName(nodes.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block", turn), True)
+    tiles = both.withColumn("tile", F.expr(f"CAST(forest * {n_blocks} + block AS INT)"))
+    n_tasks = min(len(variants), 2 * rows.sparkSession.sparkContext.defaultParallelism) * n_blocks
+    in_turn = tiles.repartitionById(n_tasks, "tile").sortWithinPartitions("tile", "turn")
+    return in_turn.mapInArrow(vote_on_blocks, schema)
+
+
+def _votes_by_joins(df: DataFrame, nodes: DataFrame, forests: Sequence[Limits], max_broadcast: int) -> DataFrame:
     """Walk rows down the trees with one join per level. Small levels, where few nodes get all rows, are broadcast."""
     levelled = nodes.selectExpr(
         "*", f"length(bin(key & {PLACE})) - 1 AS depth", "aggregate(counts, 0L, (total, n) -> total + n) AS size"

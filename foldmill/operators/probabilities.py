@@ -57,6 +57,30 @@ def rejected(predictions: DataFrame) -> DataFrame:
     return predictions.where(f"{_IS_ACCEPTED} IS NOT TRUE").withColumn("status", F.expr(_STATUS))
 
 
+def roc_coverage(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: `n_rows`, `n_accepted`, the `n_curves` that those give, and a `status` that says why some lack.
+
+    A class has a curve if it labels some but not all of the accepted rows.
+    """
+    by_label = predictions.groupBy(*keys, F.expr(f"IF({_IS_ACCEPTED}, label, NULL) AS accepted_label")).agg(
+        F.expr("count(*) AS n"), F.expr("count_if(size(probability) > 0) AS n_lists"), F.expr("max(n_classes) AS k")
+    )
+    counts = by_label.groupBy(*keys).agg(
+        F.expr("sum(n) AS n_rows"),
+        F.expr("sum(IF(accepted_label IS NULL, 0, n)) AS n_accepted"),
+        F.expr("int(IF(count(accepted_label) > 1, count(accepted_label), 0)) AS n_curves"),
+        F.expr("sum(n_lists) AS n_lists"),
+        F.expr("max(k) AS n_classes"),
+    )
+    status = """
+        CASE WHEN n_classes IS NULL THEN 'unknown_study'
+             WHEN n_lists = 0 THEN 'no_probabilities'
+             WHEN n_accepted = 0 THEN 'all_rejected'
+             WHEN n_curves < n_classes THEN 'missing_classes'
+             ELSE 'ok' END"""
+    return counts.withColumn("status", F.expr(status)).drop("n_lists", "n_classes")
+
+
 def one_vs_rest(predictions: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per prediction and `class_id`, with that class's `score` and a 0/1 `is_positive`."""
     scores = entries(predictions, "probability", "class_id", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldmill.functions.sqltext import array_of, finite, literal
-from foldmill.operators.ranks import MAX_LARGE_GROUPS, LargeGroups, RankedValues, running_totals
+from foldmill.operators.ranks import MAX_BROADCAST_GROUPS, LargeGroups, RankedValues, running_totals
 from foldmill.sources.files import checkpointed
 
 # Fences lie this many interquartile ranges outside the quartiles.
@@ -128,7 +128,7 @@ def group_outlier_report(
     if not (n_crowded := crowded.count()):
         report = _report_gathered(rows)
     else:
-        crowded = F.broadcast(crowded) if n_crowded <= MAX_LARGE_GROUPS else crowded
+        crowded = F.broadcast(crowded) if n_crowded <= MAX_BROADCAST_GROUPS else crowded
         small, large = (rows.join(crowded, "group", how) for how in ("left_anti", "left_semi"))
         report = _report_gathered(small).unionByName(_report_ranked(large, max_rows))
     return report.selectExpr("group.*", f"{literal(list(columns))}[series] AS measure", "n", *SHARES, "n_outliers")

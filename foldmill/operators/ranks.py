@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import bisect
-import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -11,13 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from foldmill.functions.frames import TooLargeError, arrow_at_most, small_frame
-from foldmill.functions.sqltext import leading_bits, literal
+from foldmill.functions.sqltext import leading_bits
 from foldmill.sources.files import checkpointed
 
 # The first histogram keeps this many binary digits of each value. If that gives too many buckets,
@@ -29,8 +27,8 @@ STEPS = 8_192
 MAX_LISTED_VALUES = 200_000
 
 SLICE_ROWS = 2_000_000
-MAX_SLICES = 20_000
-MAX_LARGE_GROUPS = 100_000
+# A longer list of large groups is joined by a shuffle instead.
+MAX_BROADCAST_GROUPS = 100_000
 
 
 class _Bucket(NamedTuple):
@@ -53,9 +51,11 @@ class RankedValues:
     def __init__(self, values: DataFrame):
         self._values = values
         try:
-            table = _coarse_histogram(values, COARSE_BITS)
+            self._bits = COARSE_BITS
+            table = self._coarse_histogram()
         except TooLargeError:
-            table = _coarse_histogram(values, FEWEST_BITS)
+            self._bits = FEWEST_BITS
+            table = self._coarse_histogram()
         self._coarse: dict[Hashable, list[_Bucket]] = defaultdict(list)
         self.n_values, self.n_nulls = Counter(), Counter()
         for series, low, high, size in zip(*table.to_pydict().values(), strict=True):
@@ -91,19 +91,26 @@ class RankedValues:
         buckets, kind = list(offsets), self._values.schema["value"].dataType
         ranges = small_frame(
             self._values.sparkSession,
-            [(*own[:3], STEPS if own.size > MAX_LISTED_VALUES else 2**52, at) for at, own in enumerate(buckets)],
+            [
+                (*own[:3], STEPS if own.size > MAX_LISTED_VALUES else 2**52, at, offsets[own])
+                for at, own in enumerate(buckets)
+            ],
             StructType([self._values.schema["series"]])
             .add("low", kind)
             .add("high", kind)
             .add("steps", "long")
-            .add("range", "integer"),
+            .add("range", "integer")
+            .add("offsets", ArrayType(LongType())),
         )
-        inside = self._values.join(F.broadcast(ranges), "series").where("value >= low AND value <= high")
+        # A range lies within one coarse bucket, so a value is compared only with the ranges of its own.
+        by_bucket = F.broadcast(ranges.drop("offsets").withColumn("bucket", self._coarse_step("low")))
+        located = self._values.withColumn("bucket", self._coarse_step("value")).join(by_bucket, ["series", "bucket"])
+        inside = located.where("value >= low AND value <= high")
         hits = (
             _histogram(inside, "range", F.expr("floor((value - low) / (high - low) * steps)"))
             .selectExpr("*", "sum(size) OVER (PARTITION BY range ORDER BY step ROWS UNBOUNDED PRECEDING) AS stop")
             .selectExpr("range", "low", "high", "stop - size AS start", "size")
-            .selectExpr("*", f"explode({literal(list(offsets.values()))}[range]) AS wanted")
+            .join(F.broadcast(ranges.selectExpr("range", "explode(offsets) AS wanted")), "range")
             .where("wanted >= start AND wanted < start + size")
         )
         finer = {}
@@ -114,11 +121,13 @@ class RankedValues:
             raise RuntimeError("the table changed while it was being ranked")
         return finer
 
+    def _coarse_step(self, column: str) -> Column:
+        is_long = isinstance(self._values.schema["value"].dataType, LongType)
+        return F.expr(f"shiftright({column}, {64 - self._bits})" if is_long else leading_bits(column, self._bits))
 
-def _coarse_histogram(values: DataFrame, bits: int) -> pa.Table:
-    is_long = isinstance(values.schema["value"].dataType, LongType)
-    step = F.expr(f"shiftright(value, {64 - bits})" if is_long else leading_bits("value", bits))
-    return arrow_at_most(_histogram(values, "series", step).drop("step"), MAX_COARSE_BUCKETS, "buckets").sort_by("low")
+    def _coarse_histogram(self) -> pa.Table:
+        buckets = _histogram(self._values, "series", self._coarse_step("value")).drop("step")
+        return arrow_at_most(buckets, MAX_COARSE_BUCKETS, "buckets").sort_by("low")
 
 
 def _histogram(values: DataFrame, key: str, step: Column) -> DataFrame:
@@ -130,27 +139,25 @@ def _histogram(values: DataFrame, key: str, step: Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """The groups by `keys` that have more than `max_rows` rows, as hashes with their sizes.
-
-    Only the MAX_LARGE_GROUPS largest are listed, so the list can be broadcast. Any other group
-    holds less than 1 / MAX_LARGE_GROUPS of all rows.
-    """
+    """The groups by `keys` that have more than `max_rows` rows: a table of all their hashes, and their rows in all."""
 
     keys: Sequence[str]
     max_rows: int
-    sizes: dict[int, int]
+    hashes: DataFrame
+    n_rows: int
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[str], max_rows: int = SLICE_ROWS) -> LargeGroups:
-        """Look for them in one scan of the keys. `df` may hold more rows than will be ranked."""
-        sizes = df.groupBy(F.xxhash64(_group(keys))).count().where(f"count > {max_rows}")
-        return cls(keys, max_rows, dict(sizes.orderBy(F.desc("count")).limit(MAX_LARGE_GROUPS).collect()))
+        """Look for them in a scan of the keys. `df` may hold more rows than will be ranked."""
+        sizes = df.groupBy(F.xxhash64(_group(keys)).alias("_hash")).count().where(f"count > {max_rows}")
+        n_groups, n_rows = sizes.agg(F.count("*"), F.sum("count")).first()
+        hashes = checkpointed(sizes.drop("count")) if n_groups else sizes.drop("count").limit(0)
+        return cls(keys, max_rows, F.broadcast(hashes) if n_groups <= MAX_BROADCAST_GROUPS else hashes, n_rows or 0)
 
-    def mark(self, df: DataFrame) -> DataFrame:
-        """Add the boolean `_large`."""
-        listed = F.broadcast(small_frame(df.sparkSession, [(key,) for key in self.sizes], "_hash long"))
-        joined = df.join(listed, F.xxhash64(_group(self.keys)) == F.col("_hash"), "left")
-        return joined.withColumn("_large", F.expr("_hash IS NOT NULL")).drop("_hash")
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows outside these groups, and those inside."""
+        is_listed = F.xxhash64(_group(self.keys)) == F.col("_hash")
+        return df.join(self.hashes, is_listed, "left_anti"), df.join(self.hashes, is_listed, "left_semi")
 
 
 def running_totals(
@@ -170,7 +177,7 @@ def running_totals(
     """
     steps = df.groupBy(*keys, order).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     direction = F.desc if descending else F.asc
-    if large and large.sizes:
+    if large and large.n_rows:
         sliced = slice_by_value(checkpointed(steps), order, large).withColumn("_group", _group(keys))
         return _chain_slices(sliced, keys, order, list(amounts), direction)
     group = Window.partitionBy(*keys).orderBy(direction(order))
@@ -190,12 +197,10 @@ def _group(keys: Sequence[str]) -> Column:
 
 def slice_by_value(df: DataFrame, order: str, large: LargeGroups) -> DataFrame:
     """Add `_slice`: in large groups the number of a value range with about `max_rows` rows, else 0."""
-    marked = large.mark(df)
-    crowded = marked.where("_large")
-    n_slices = min(crowded.count() // large.max_rows + 2, MAX_SLICES)
-    cuts = crowded.approxQuantile(order, [number / n_slices for number in range(1, n_slices)], 0.25 / n_slices)
-    ranges = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=order, outputCol="_range")
-    return ranges.transform(marked).withColumn("_slice", F.expr("IF(_large, CAST(_range AS INT), 0)"))
+    small, crowded = large.split(df)
+    ranged = crowded.repartitionByRange(large.n_rows // large.max_rows + 2, order)
+    sliced = checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
+    return sliced.unionByName(small.withColumn("_slice", F.lit(0)))
 
 
 def _chain_slices(

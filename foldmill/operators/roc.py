@@ -18,7 +18,6 @@ from foldmill.operators.ranks import LargeGroups, running_totals
 # 0.0023 however the scores are distributed. A sketched area is off by at most twice that.
 SKETCH_POINTS = 240
 SKETCH_ACCURACY = 5_000
-SKETCH_ABOVE_ROWS = 5_000
 
 
 def roc_steps(predictions: DataFrame, keys: Sequence[str], large: LargeGroups | None = None) -> DataFrame:
@@ -78,19 +77,15 @@ def with_macro_auc(areas: DataFrame, keys: Sequence[str]) -> DataFrame:
     return areas.withColumn("macro_auc", F.avg("auc").over(Window.partitionBy(*keys)))
 
 
-def sketched_steps(predictions: DataFrame, keys: Sequence[str], large: LargeGroups | None = None) -> DataFrame:
-    """Like `roc_steps`, but no long curve is ranked, and counts are doubles.
+def sketched_steps(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `roc_steps`, but no curve is ranked, and counts are doubles.
 
-    In the `large` groups, positives and negatives are each replaced by evenly spaced quantiles of
-    equal weight, so only mergeable sketches are shuffled. Short curves are cheaper to keep exact.
+    A curve's positives and negatives are each replaced by evenly spaced quantiles of equal weight, so only
+    mergeable sketches are shuffled.
     """
-    curve, large = [*keys, "class_id"], large or LargeGroups.find(predictions, keys, SKETCH_ABOVE_ROWS)
-    if not large.sizes:
-        return _steps(one_vs_rest(predictions, keys), curve, weight="1D")
-    marked = large.mark(predictions)
-    shares = literal([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)])
+    curve, shares = [*keys, "class_id"], literal([(point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS)])
     stand_ins = (
-        one_vs_rest(marked.where("_large"), keys)
+        one_vs_rest(predictions, keys)
         .groupBy(*curve, "is_positive")
         .agg(
             F.expr(f"percentile_approx(score, {shares}, {SKETCH_ACCURACY}) AS score"),
@@ -98,8 +93,7 @@ def sketched_steps(predictions: DataFrame, keys: Sequence[str], large: LargeGrou
         )
         .withColumn("score", F.explode("score"))
     )
-    whole = one_vs_rest(marked.where("NOT _large"), keys).withColumn("weight", F.lit(1.0))
-    return _steps(whole.unionByName(stand_ins), curve, weight="weight")
+    return _steps(stand_ins, curve, weight="weight")
 
 
 def thinned_curve_points(steps: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,17 +5,21 @@ Retried writes repeat rows in the log; every job here counts them once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldmill.functions.jobs import together
 from foldmill.operators import metrics, probabilities, reports, roc
 from foldmill.operators.encoding import decode_label
-from foldmill.operators.ranks import SLICE_ROWS, LargeGroups
+from foldmill.operators.ranks import LargeGroups
 from foldmill.sources.files import checkpointed
 from foldmill.sources.lab import read_table
 from foldmill.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 STUDY = ["study_id"]
 MODEL = [*STUDY, *reports.MODEL]
 FOLD = [*MODEL, "fold"]
@@ -43,9 +47,9 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return probabilities.accepted(_with_class_counts(spark, data_dir))
 
 
-def _large(spark: SparkSession, data_dir: str, keys: list[str], max_rows: int = SLICE_ROWS) -> LargeGroups:
+def _large(spark: SparkSession, data_dir: str, keys: list[str]) -> LargeGroups:
     """The log's key columns alone show which curves are long; repeats and bad rows hardly matter."""
-    return LargeGroups.find(read_table(spark, data_dir, "heldout_predictions"), keys, max_rows)
+    return LargeGroups.find(read_table(spark, data_dir, "heldout_predictions"), keys)
 
 
 def _roc_steps(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
@@ -53,7 +57,7 @@ def _roc_steps(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame
 
 
 def _sketched_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return roc.sketched_steps(_accepted(spark, data_dir), MODEL, _large(spark, data_dir, MODEL, roc.SKETCH_ABOVE_ROWS))
+    return roc.sketched_steps(_accepted(spark, data_dir), MODEL)
 
 
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,7 @@ def macro_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's per-class area within 0.005, with long curves sketched instead of ranked."""
+    """Each model's per-class area within 0.005, from sketches instead of ranks."""
     return roc.class_auc(_sketched_steps(spark, data_dir), MODEL)
 
 
@@ -133,25 +137,53 @@ def approx_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.thinned_curve_points(_sketched_steps(spark, data_dir), MODEL)
 
 
-def best_fold_roc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The area per named class on each model's best fold; its curves and rejected rows are published."""
-    store = Store(spark, out_dir)
-    best, large = together(
-        spark,
-        lambda: checkpointed(reports.best_folds(fold_metrics(spark, data_dir), STUDY).select(*FOLD)),
-        lambda: _large(spark, data_dir, MODEL),
-    )
+def _best_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpointed(reports.best_folds(fold_metrics(spark, data_dir), STUDY).select(*FOLD))
+
+
+def _best_fold_steps(spark: SparkSession, data_dir: str, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Every model's named classes with its `best_fold`, and that fold's ROC steps. Rejected rows are published."""
+    best, large = together(spark, lambda: _best_folds(spark, data_dir), lambda: _large(spark, data_dir, MODEL))
     rows = checkpointed(_with_class_counts(spark, data_dir).join(best, FOLD, "left_semi"))
     steps, _ = together(
         spark,
         lambda: checkpointed(roc.roc_steps(probabilities.accepted(rows), MODEL, large)),
         lambda: store.write_table("rejected_predictions", probabilities.rejected(rows)),
     )
-    store.write_table("roc_curves", roc.curve_points(steps, MODEL))
-    areas = (
+    classes = (
         best.join(_studies(spark, data_dir).where("n_classes > 0"), STUDY)
         .withColumn("class_id", F.expr("explode(sequence(0, n_classes - 1))"))
         .select(*MODEL, "class_id", decode_label("class_id").alias("class_name"), F.expr("fold AS best_fold"))
-        .join(roc.class_auc(steps, MODEL), [*MODEL, "class_id"], "left")
     )
+    return classes, steps
+
+
+def _named_points(classes: DataFrame, steps: DataFrame) -> DataFrame:
+    return classes.join(roc.curve_points(steps, MODEL), [*MODEL, "class_id"])
+
+
+def best_fold_roc_curves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every ROC point per named class on each model's best fold; its rejected rows are published."""
+    return _named_points(*_best_fold_steps(spark, data_dir, Store(spark, out_dir)))
+
+
+def best_fold_roc_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The area per named class on each model's best fold; its curves and rejected rows are published."""
+    store = Store(spark, out_dir)
+    classes, steps = _best_fold_steps(spark, data_dir, store)
+    store.write_table("roc_curves", _named_points(classes, steps))
+    areas = classes.join(roc.class_auc(steps, MODEL), [*MODEL, "class_id"], "left")
     return roc.with_macro_auc(areas.fillna(0, ["positives", "negatives"]), MODEL)
+
+
+def roc_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each logged model's best fold gives ROC curves and, if not, why. Warns about models without any."""
+    rows = _with_class_counts(spark, data_dir).join(_best_folds(spark, data_dir), FOLD, "left_semi")
+    covered = probabilities.roc_coverage(rows, FOLD).withColumnRenamed("fold", "best_fold")
+    models = read_table(spark, data_dir, "heldout_predictions").select(*MODEL).distinct()
+    absent = {"n_rows": 0, "n_accepted": 0, "n_curves": 0, "status": "no_best_fold"}
+    report = checkpointed(models.join(covered, MODEL, "left").fillna(absent))
+    reasons = report.where("n_curves = 0").groupBy("status").agg(F.count("*"), F.min(F.concat_ws(" / ", *MODEL)))
+    for status, n_models, example in sorted(reasons.collect()):
+        log.warning("%d models get no ROC curve (%s), such as %s", n_models, status, example)
+    return report

@@ -146,3 +146,35 @@ SELECT {_MODEL}, class_id,
        avg(auc) OVER (PARTITION BY {_MODEL}) AS macro_auc
 FROM classes LEFT JOIN ({_areas(_FOLD)}) USING ({_FOLD}, class_id)
 """
+
+BEST_FOLD_ROC_CURVES = f"""
+WITH {_VALID_SCORES},
+curves AS (FROM ({BEST_FOLD_ROC_REPORT}) WHERE auc IS NOT NULL),
+points AS (
+    SELECT DISTINCT {_MODEL}, class_id, fold AS best_fold, (sum(is_positive) OVER curve)::BIGINT AS true_positives,
+           (sum(1 - is_positive) OVER curve)::BIGINT AS false_positives, score AS threshold
+    FROM scores WINDOW curve AS (PARTITION BY {_FOLD}, class_id ORDER BY score DESC)
+    UNION ALL SELECT {_MODEL}, class_id, best_fold, 0, 0, NULL FROM curves
+)
+SELECT {_MODEL}, class_id, class_name, best_fold, true_positives, false_positives, threshold,
+       true_positives / positives AS tpr, false_positives / negatives AS fpr
+FROM points JOIN curves USING ({_MODEL}, class_id, best_fold)
+"""
+
+ROC_COVERAGE_REPORT = f"""
+WITH {SCORED_FOLDS}, {_VALID_SCORES},
+marked AS (
+    SELECT checked.*, best.fold AS best_fold, checked.fold = best.fold AS in_best,
+           in_best AND status IN ('ok', 'adjusted') AS is_accepted
+    FROM checked LEFT JOIN best USING ({_MODEL})
+)
+SELECT {_MODEL}, best_fold, count(*) FILTER (in_best) AS n_rows, count(*) FILTER (is_accepted) AS n_accepted,
+       coalesce(nullif(count(DISTINCT label) FILTER (is_accepted), 1), 0)::INT AS n_curves,
+       CASE WHEN best_fold IS NULL THEN 'no_best_fold'
+            WHEN n_classes IS NULL THEN 'unknown_study'
+            WHEN count(*) FILTER (in_best AND len(probability) > 0) = 0 THEN 'no_probabilities'
+            WHEN n_accepted = 0 THEN 'all_rejected'
+            WHEN n_curves < n_classes THEN 'missing_classes'
+            ELSE 'ok' END AS status
+FROM marked GROUP BY {_MODEL}, best_fold, n_classes
+"""

@@ -1,5 +1,6 @@
 """Reading tables without Spark, and comparing results."""
 
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,17 @@ def to_pandas(df, *order) -> pd.DataFrame:
     return frame.sort_values(list(order), ignore_index=True) if order else frame
 
 
+def count_jobs(spark, action) -> int:
+    """How many Spark jobs calling `action` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def run_sql(data_dir, sql) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from foldmill.learners import boosting
 from foldmill.learners.base import Learner
 from foldmill.learners.blocks import uniform
 from foldmill.learners.boosting import GradientBoosting
@@ -13,7 +14,7 @@ from foldmill.operators.folds import Folding
 from foldmill.queries import models
 from tests.blobs import as_block, blobs, confusion_cells, probabilities
 from tests.by_hand import labelled_specimens
-from tests.helpers import to_pandas
+from tests.helpers import count_jobs, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -21,16 +22,20 @@ def data(spark):
     return training_set(blobs(spark), ["id"], Folding(3, 2))
 
 
-def tree_output(sides, gradient, curvature, depth, gamma):
-    """The value that one greedy tree gives each row; `sides` has a row of flags per possible split."""
-    total, weight = gradient.sum(), curvature.sum()
-    left, left_weight = sides @ gradient, sides @ curvature
+def gains(sides, terms):
+    """The gain of each possible split, of which `sides` has a row of flags, for rows with these gradient terms."""
+    (total, weight), (left, left_weight) = terms.sum(axis=1), terms @ sides.T
     gain = left**2 / (left_weight + 1) + (total - left) ** 2 / (weight - left_weight + 1) - total**2 / (weight + 1)
-    gain[np.minimum(left_weight, weight - left_weight) < 1] = 0
-    output = np.full(len(gradient), -total / (weight + 1))
-    if depth and gain.max() > max(gamma, 1e-6):
-        for rows in sides[gain.argmax()], ~sides[gain.argmax()]:
-            output[rows] = tree_output(sides[:, rows], gradient[rows], curvature[rows], depth - 1, gamma)
+    return np.where(np.minimum(left_weight, weight - left_weight) < 1, 0, gain)
+
+
+def tree_output(sides, proposing, deciding, depth, gamma):
+    """Each row's value in the tree that the `proposing` terms grow greedily and the `deciding` ones prune and fill."""
+    output = np.full(sides.shape[1], -deciding[0].sum() / (deciding[1].sum() + 1))
+    best = gains(sides, proposing).argmax()
+    if depth and min(gains(sides, terms)[best] for terms in (proposing, deciding)) > max(gamma, 1e-6):
+        for rows in sides[best], ~sides[best]:
+            output[rows] = tree_output(sides[:, rows], proposing[:, rows], deciding[:, rows], depth - 1, gamma)
     return output
 
 
@@ -41,13 +46,21 @@ def softmax(margins):
 def test_boosting_matches_a_plain_recursive_version(data):
     block, edges = as_block(data), data.bin_edges(Split(), N_BINS)
     sides = (block.features.T[:, None, :] <= edges[:, :, None]).reshape(-1, len(block))
-    margins = np.zeros((data.n_classes, len(block)))
-    for number in range(3):
-        drawn = uniform(block.draws, 42, number) < 0.8
-        for code, chance in enumerate(softmax(margins)):
-            terms = np.rint(np.array([chance - (block.labels == code), 2 * chance * (1 - chance)]) * 2**15) / 2**15
-            margins[code] += 0.3 * tree_output(sides, *terms * drawn, depth=3, gamma=0.1)
-    model = GradientBoosting().fit(data, rounds=3, max_depth=3, gamma=0.1, subsample=0.8)
+
+    def terms(margins, number):
+        chance, truth = softmax(margins), block.labels == np.arange(data.n_classes)[:, None]
+        rounded = np.rint(np.stack([chance - truth, 2 * chance * (1 - chance)], axis=1) * 2**15) / 2**15
+        return rounded * (uniform(block.draws, 42, number) < 0.8)
+
+    # A proposer knows the round before its own only as that was proposed.
+    margins = guessed = np.zeros((data.n_classes, len(block)))
+    for number in range(4):
+        proposing = terms(guessed, number) * (block.draws % 3 == number % 3)
+        guessed, margins = [
+            margins + 0.3 * np.array([tree_output(sides, *own, depth=3, gamma=0.1) for own in zip(proposing, deciding)])
+            for deciding in (proposing, terms(margins, number))
+        ]
+    model = GradientBoosting(shard_rows=150).fit(data, rounds=4, max_depth=3, gamma=0.1, subsample=0.8)
     np.testing.assert_allclose(probabilities(model, data), softmax(margins).T, atol=1e-5)
 
 
@@ -58,15 +71,26 @@ def test_each_boosting_round_draws_afresh():
     assert shares == pytest.approx([0.8, 0.64, 0.64], abs=0.01)
 
 
-def test_boosters_are_the_same_trained_by_fit_or_over_partitions(data):
-    by_fit, by_rows = GradientBoosting(), GradientBoosting(max_replicated_values=0)
-    options = candidates(by_fit, {"max_depth": [1, 2], "rounds": [4, 12], "subsample": [0.7]})
-    fits = [Fit(Split(2, 1), params) for params in options]
-    for one, other in zip(by_fit.fit_all(data, fits), by_rows.fit_all(data, fits), strict=True):
-        assert one.to_dict(None) == other.to_dict(None)
-    from_models = confusion_cells(Learner.confusions(by_fit, data, fits))
-    assert confusion_cells(by_fit.confusions(data, fits)) == from_models
-    assert confusion_cells(by_rows.confusions(data, fits)) == from_models
+def test_a_booster_is_the_same_alone_or_in_a_search_and_on_any_partitioning(spark, data, monkeypatch):
+    learner = GradientBoosting()
+    options = candidates(learner, {"max_depth": [1, 2], "rounds": [4, 12], "subsample": [0.7]})
+    fits = [Fit(split, params) for split in (Split(2, 1), Split(3)) for params in options]
+    together = learner.fit_all(data, fits)
+    reordered = training_set(blobs(spark).repartition(19), ["id"], data.folding)
+    assert learner.fit_all(reordered, fits[-1:])[0].to_dict(None) == together[-1].to_dict(None)
+
+    monkeypatch.setattr(learner, "fit_all", lambda *_: together)
+    monkeypatch.setattr(boosting, "MAX_SHARD_MARGINS", 0)
+    assert confusion_cells(learner.confusions(data, fits)) == confusion_cells(Learner.confusions(learner, data, fits))
+
+
+def test_scans_multiply_neither_with_splits_nor_with_candidates_or_depth(spark, data):
+    learner, splits = GradientBoosting(), [Split(outer, inner) for outer in (1, 2, 3) for inner in (1, 2)]
+    options = candidates(learner, {"max_depth": [1, 6], "gamma": [0.0, 0.1], "rounds": [5]})
+    data.bin_edges(Split(), N_BINS)
+    one = count_jobs(spark, lambda: learner.confusions(data, [Fit(splits[0], options[0])]))
+    many = count_jobs(spark, lambda: learner.confusions(data, [Fit(split, own) for split in splits for own in options]))
+    assert many == one <= 5 + 6
 
 
 def test_the_loss_curve_starts_at_chance_and_falls(spark, sample_dir):

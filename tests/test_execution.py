@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark import TaskContext
 
+from foldmill.functions.arrow import FAN_IN, sum_by_key
 from foldmill.learners.forest import RandomForest
 from foldmill.learners.training import training_set
 from foldmill.operators.folds import Folding
@@ -58,6 +59,20 @@ def test_metrics_push_their_filter_down_and_leave_the_probabilities_unread(plan_
     assert "GreaterThanOrEqual(label,0)" in plan and "probability" not in plan
 
 
+@pytest.mark.parametrize("job", [evaluation.label_decode, evaluation.fold_log_loss, preparation.label_encode])
+def test_joins_on_a_skewed_study_or_class_broadcast_their_small_side(plan_of, job):
+    plan = plan_of(job)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_sums_over_many_partitions_are_merged_in_stages(spark):
+    def measure(batches):
+        return ((number % 2, [number, 1]) for batch in batches for number in batch["id"].to_pylist())
+
+    sums = sum_by_key(spark.range(0, 100, numPartitions=FAN_IN + 1), FAN_IN + 1, measure, int)
+    assert {key: own.tolist() for key, own in sums.items()} == {0: [2450, 50], 1: [2500, 50]}
+
+
 def test_a_forest_is_unchanged_when_tasks_fail_and_are_retried(spark):
     def fail_first_attempt(batches):
         yield from batches
@@ -66,5 +81,5 @@ def test_a_forest_is_unchanged_when_tasks_fail_and_are_retried(spark):
 
     data = training_set(blobs(spark), ["id"], Folding(3, 0))
     steady = RandomForest().fit(data, trees=3, max_depth=4)
-    data.packed.packs = data.packed.packs.mapInArrow(fail_first_attempt, data.packed.packs.schema)
+    data.rows = data.rows.mapInArrow(fail_first_attempt, data.rows.schema)
     assert_same_rows(RandomForest().fit(data, trees=3, max_depth=4).nodes.toArrow(), steady.nodes.toArrow(), 0)

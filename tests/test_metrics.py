@@ -8,8 +8,9 @@ from foldmill.functions.arrow import from_matrix
 from foldmill.functions.frames import small_frame
 from foldmill.operators import metrics, reports, roc
 from foldmill.operators.ranks import LargeGroups
-from foldmill.queries import evaluation, reporting
-from tests.helpers import assert_same_rows, to_pandas
+from foldmill.queries import evaluation, evaluation_sql, reporting
+from tests.awkward_tables import write_table
+from tests.helpers import assert_same_rows, run_sql, to_pandas
 
 
 def test_weighted_metrics_average_the_classes(spark):
@@ -91,3 +92,47 @@ def test_rejected_rows_and_runs_are_published(spark, awkward_dir, store):
 
     shown = set(to_pandas(reporting.metric_pivot(spark, awkward_dir, store.root)).run_id)
     assert set(to_pandas(store.read_table("conflicting_cells")).run_id) == set(range(8)) - shown == {0, 1, 2}
+
+
+def test_the_best_fold_report_publishes_its_points_and_rejected_rows(spark, awkward_dir, store):
+    report = evaluation.best_fold_roc_report(spark, awkward_dir, store.root)
+    assert_same_rows(
+        store.read_table("roc_curves").toArrow(), run_sql(awkward_dir, evaluation_sql.BEST_FOLD_ROC_CURVES)
+    )
+    shown = [*evaluation.FOLD, "row_id", "status"]
+    best = evaluation.best_fold_rows(spark, awkward_dir).select(*evaluation.FOLD)
+    evaluation.validate_probabilities(spark, awkward_dir, store.child("all").root)
+    expected = store.child("all").read_table("rejected_predictions").join(best, evaluation.FOLD, "left_semi")
+    assert_same_rows(store.read_table("rejected_predictions").select(shown).toArrow(), expected.select(shown).toArrow())
+    assert not report.isEmpty() and not expected.isEmpty()
+
+
+def test_every_model_without_a_curve_is_reported_with_its_reason(spark, tmp_path, caplog):
+    even = [0.4, 0.3, 0.3]
+    cases = {
+        "no_best_fold": (1, [(0, None, even)]),
+        "unknown_study": (2, [(0, 0, even), (1, 1, even)]),
+        "no_probabilities": (1, [(0, 0, None), (1, 1, [])]),
+        "all_rejected": (1, [(0, 0, None), (1, 1, [0.5])]),
+        "missing_classes": (1, [(0, 0, even), (1, 1, even), (2, 2, None)]),
+        "ok": (1, [(0, 0, [0.8, 0.1, 0.1]), (1, None, even), (2, 0, even), (-1, 0, even)]),
+    }
+    log = [
+        {"study_id": study, "representation": "Raw", "classifier": status, "fold": 3, "row_id": row_id}
+        | dict(zip(["label", "prediction", "probability"], row, strict=True))
+        for status, (study, rows) in cases.items()
+        for row_id, row in enumerate(rows)
+    ]
+    write_table(tmp_path, "heldout_predictions", log * 2, n_files=1)
+    write_table(tmp_path, "studies", [{"study_id": 1, "n_classes": 3, "class_names": list("abc")}], n_files=1)
+    assert {row.classifier: row[3:] for row in evaluation.roc_coverage_report(spark, tmp_path).collect()} == {
+        "no_best_fold": (None, 0, 0, 0, "no_best_fold"),
+        "unknown_study": (3, 2, 0, 0, "unknown_study"),
+        "no_probabilities": (3, 2, 0, 0, "no_probabilities"),
+        "all_rejected": (3, 2, 0, 0, "all_rejected"),
+        "missing_classes": (3, 3, 2, 2, "missing_classes"),
+        "ok": (3, 4, 3, 3, "ok"),
+    }
+    assert "no ROC curve (no_probabilities)" in caplog.text and "missing_classes" not in caplog.text
+    points = evaluation.best_fold_roc_curves(spark, tmp_path).where("classifier = 'ok' AND class_name = 'a'")
+    assert sorted(points.select("fpr", "tpr", "threshold").collect()) == [(0, 0, None), (0, 1, 0.8), (1, 1, 0.4)]

@@ -74,6 +74,12 @@ def test_large_groups_are_cut_into_even_slices(spark):
     assert sliced.groupBy("hot", "_slice").count().agg(F.max("count")).first()[0] <= 1_500
 
 
+def test_no_large_group_is_left_out_when_there_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "MAX_BROADCAST_GROUPS", 5)
+    table = spark.range(1_000).selectExpr("IF(id < 900, id DIV 3, id) AS key")
+    assert [part.count() for part in ranks.LargeGroups.find(table, ["key"], 2).split(table)] == [100, 900]
+
+
 def test_grouped_outliers_do_not_depend_on_slicing(skewed):
     whole, sliced = (group_outlier_report(skewed, ["group"], ["value"], rows).toArrow() for rows in (10**6, 100))
     assert_same_rows(sliced, whole, tolerance=0)

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from foldmill.functions.frames import small_frame
 from foldmill.learners.base import Classifier, Learner
-from foldmill.learners.catalog import classifier_from_dict
+from foldmill.learners.catalog import STANDARD_LEARNERS, classifier_from_dict
 from foldmill.learners.naive_bayes import NaiveBayes
-from foldmill.learners.selection import FELL_BACK, TUNED, UNTUNED, nested_cv
-from foldmill.learners.training import Split, training_set
+from foldmill.learners.selection import FELL_BACK, TUNED, UNTUNED, candidates, nested_cv
+from foldmill.learners.training import Fit, Split, training_set
 from foldmill.operators.folds import Folding
 from foldmill.plans.deployment import Deployment
 from foldmill.plans.preprocessing import Layout
 from foldmill.plans.validation import cross_validate_without_leaks
 from foldmill.queries import selection
 from tests import by_hand
-from tests.blobs import blobs
+from tests.blobs import as_block, blobs, probabilities
 from tests.helpers import to_pandas
 
 
@@ -153,6 +153,26 @@ def test_leak_free_folds_can_tune(spark, store):
     assert to_pandas(found).predicted.tolist() == ["many"] * 180
 
 
+@pytest.mark.parametrize(
+    ("learner", "grid"),
+    [
+        (STANDARD_LEARNERS[0], {"c": [0.0001, 1.0]}),
+        (STANDARD_LEARNERS[1], {"max_depth": [1, 4]}),
+        (STANDARD_LEARNERS[2], {"max_depth": [1, 4], "trees": [3]}),
+        (STANDARD_LEARNERS[3], {"max_depth": [1, 3], "rounds": [2]}),
+    ],
+)
+def test_the_winner_and_its_inner_score_follow_from_the_candidates_predictions(data, learner, grid):
+    options, splits, block = candidates(learner, grid), [Split(2, 1), Split(2, 2)], as_block(data)
+    fits, scores = [Fit(split, params) for params in options for split in splits], []
+    for fit, model in zip(fits, learner.fit_all(data, fits), strict=True):
+        _, test = fit.split.masks(block.fold, block.inner_folds)
+        scores.append(by_hand.weighted_f1(block.labels[test], probabilities(model, data).argmax(axis=1)[test]))
+    means = np.reshape(scores, (len(options), -1)).mean(axis=1)
+    (chosen,) = nested_cv(learner, data, grid, folds=[2])
+    assert chosen.params == options[means.argmax()] and chosen.inner_f1 == pytest.approx(means.max())
+
+
 @pytest.fixture(scope="module")
 def baseline(spark, sample_dir):
     folds = to_pandas(selection.nested_cv_naive_bayes(spark, sample_dir)).groupby("fold")

@@ -3,8 +3,11 @@
 import numpy as np
 import pytest
 
-from foldmill.learners import tree_growth
+from foldmill.functions.frames import TooLargeError
+from foldmill.learners import tree_growth, tree_votes
+from foldmill.learners.base import Learner
 from foldmill.learners.bins import MAX_BINS
+from foldmill.learners.boosting import GradientBoosting
 from foldmill.learners.forest import DecisionTree, RandomForest
 from foldmill.learners.selection import candidates
 from foldmill.learners.training import Fit, Split, training_set
@@ -13,7 +16,7 @@ from foldmill.queries import models
 from foldmill.sources.lab import SHAPE_MEASURES
 from tests import by_hand
 from tests.blobs import as_block, blobs, confusion_cells, probabilities
-from tests.helpers import assert_same_rows, to_pandas
+from tests.helpers import assert_same_rows, count_jobs, to_pandas
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +40,8 @@ def walk(nodes, features, names):
     for node in nodes.sort_values("path").itertuples():
         rows = reaching.pop(node.path)
         if node.feature is not None:
-            goes_left = features[rows, names.index(node.feature)] <= node.threshold
+            # A threshold is some row's own value, which features cleaned by hand match only up to rounding.
+            goes_left = features[rows, names.index(node.feature)] <= node.threshold + 1e-11
             reaching |= {node.path + "L": rows[goes_left], node.path + "R": rows[~goes_left]}
         yield node, rows
     assert not reaching
@@ -67,6 +71,41 @@ def test_the_described_tree_agrees_with_its_rows(spark, data_dir):
         assert node.feature is None or (node.n_rows >= 10 and node.gini > 0)
 
 
+def test_the_root_is_near_the_best_of_all_real_thresholds_and_the_tree_beats_naive_bayes(spark, sample_dir):
+    features, labels, _ = by_hand.cleaned_specimens(sample_dir)
+    nodes = list(walk(to_pandas(models.decision_tree_fit(spark, sample_dir)), features, list(SHAPE_MEASURES)))
+    purest = 0
+    for column in features.T:
+        left = np.eye(labels.max() + 1)[labels[column.argsort()]].cumsum(axis=0)
+        purity = sum(np.square(side).sum(axis=1) / side.sum(axis=1) for side in (left[:-1], left[-1] - left[:-1]))
+        purest = max(purest, purity[np.diff(np.sort(column)) > 0].max())
+    before = impurity(labels, "gini")
+    after = sum(impurity(labels[rows], "gini") for node, rows in nodes if len(node.path) == 2)
+    assert before - after >= 0.8 * (before - (len(labels) - purest))
+
+    classes, posteriors = by_hand.naive_bayes_posteriors(features, labels, features)
+    n_right = sum((labels[rows] == node.prediction).sum() for node, rows in nodes if node.feature is None)
+    assert n_right >= (classes[posteriors.argmax(axis=1)] == labels).sum()
+
+
+def test_a_feature_far_from_zero_gives_the_same_models(spark):
+    settings = (DecisionTree(), {}), (RandomForest(), {"trees": 3}), (GradientBoosting(), {"rounds": 3})
+    found = []
+    for offset in 0, 1e3, 1e9:
+        table = spark.range(1_000).selectExpr(
+            "id", "int(id >= 500) AS label", f"array({offset} + id / 1000) AS features"
+        )
+        shifted = training_set(table, ["id"])
+        found.append([probabilities(learner.fit(shifted, **params), shifted) for learner, params in settings])
+        np.testing.assert_array_equal(found[-1], found[0])
+    assert (np.argmax(found, axis=3) == (np.arange(1_000) >= 500)).all()
+
+
+def test_bin_edges_are_exact_quantiles(data):
+    expected = np.quantile(as_block(data).features, np.arange(1, MAX_BINS) / MAX_BINS, axis=0, method="inverted_cdf")
+    np.testing.assert_array_equal(data.bin_edges(Split(), MAX_BINS), expected.T)
+
+
 def test_bin_edges_ignore_the_outer_test_fold(spark, data):
     moved = data.rows.selectExpr("id", "label", "IF(fold = 1, transform(features, x -> x + 9), features) AS features")
     other = training_set(moved, ["id"], data.folding)
@@ -74,15 +113,36 @@ def test_bin_edges_ignore_the_outer_test_fold(spark, data):
     assert (other.bin_edges(Split(2), 32) != data.bin_edges(Split(2), 32)).any()
 
 
-def test_a_forest_is_the_same_grown_by_fit_or_over_partitions(data, monkeypatch):
-    fits = [Fit(Split(fold), {**RandomForest.defaults, "criterion": "entropy", "trees": 6}) for fold in (1, 2)]
-    by_fit = RandomForest().fit_all(data, fits)
-    monkeypatch.setattr(tree_growth, "USUAL_CROWN_NODES", 200)
-    by_rows = RandomForest(max_replicated_values=0, max_subtree_rows=60).fit_all(data, fits)
-    for one, other in zip(by_fit, by_rows, strict=True):
+def test_a_forest_is_the_same_however_much_of_it_is_grown_from_counts(data, monkeypatch):
+    params = {**RandomForest.defaults, "criterion": "entropy", "max_depth": 9, "trees": 6}
+    fits = [Fit(Split(fold), params) for fold in (1, 2)]
+    usual = RandomForest().fit_all(data, fits)
+    monkeypatch.setattr(tree_growth, "USUAL_CROWN_NODES", 450)
+    for one, other in zip(usual, RandomForest(max_subtree_rows=60).fit_all(data, fits), strict=True):
         assert_same_rows(one.nodes.toArrow(), other.nodes.toArrow(), tolerance=0)
 
 
+def test_shallow_trees_on_many_rows_shuffle_only_counts(spark, monkeypatch):
+    monkeypatch.delattr(tree_growth, "_grow_waiting")
+    table = spark.range(20_000).selectExpr("id", "int(id DIV 5000) AS label", "array(double(id)) AS features")
+    assert RandomForest().fit(training_set(table, ["id"]), trees=4, max_depth=2).nodes.count() >= 4 * 5
+
+
+def test_scans_do_not_multiply_with_splits_or_candidates(spark, data):
+    learner, splits = RandomForest(), [Split(outer, inner) for outer in (1, 2, 3) for inner in (1, 2)]
+    options = candidates(learner, {"criterion": ["gini", "entropy"], "min_leaf": [1, 3], "trees": [2, 3]})
+    data.bin_edges(Split(), MAX_BINS)
+    every = [Fit(split, params) for split in splits for params in options]
+    two, all_24 = (count_jobs(spark, lambda: learner.confusions(data, fits).collect()) for fits in (every[:4], every))
+    assert all_24 == two
+
+
+def test_a_stream_refuses_a_forest_that_no_task_may_hold(spark, data):
+    model = RandomForest(max_broadcast_values=100).fit(data, trees=5, max_depth=2)
+    with pytest.raises(TooLargeError):
+        model.transform(spark.readStream.format("rate").load().selectExpr("array_repeat(0D, 8) AS features"))
+
+
 def test_a_candidate_cut_from_a_larger_forest_equals_growing_it(data, capsys):
     small = {**RandomForest.defaults, "max_depth": 3, "min_split": 25, "trees": 4}
     fits = [Fit(Split(), small), Fit(Split(), {**RandomForest.defaults, "trees": 7})]
@@ -92,7 +152,7 @@ def test_a_candidate_cut_from_a_larger_forest_equals_growing_it(data, capsys):
     assert (probabilities(large, data) != grown).any()
 
     largest_tree = max(to_pandas(cut.describe("abcdefgh")).tree.value_counts())
-    for max_nodes, is_joined in (largest_tree, False), (10, True):
+    for max_nodes, is_joined in (10**6, False), (largest_tree, True), (10, True):
         cut.max_broadcast_values = max_nodes * (cut.n_classes + 4)
         np.testing.assert_allclose(probabilities(cut, data), grown, atol=1e-15)
         cut.transform(data.rows).explain()
@@ -117,8 +177,10 @@ def test_forest_probabilities_are_mean_leaf_shares_of_differing_trees(data):
 
 
 @pytest.mark.parametrize("max_broadcast_values", [10**6, 0])
-def test_a_search_scores_alike_on_every_path(data, max_broadcast_values):
-    options = candidates(DecisionTree(), {"max_depth": [1, 2]})
+def test_a_search_scores_like_its_models_on_every_path(data, max_broadcast_values, monkeypatch):
+    monkeypatch.setattr(tree_votes, "WORKING_NODES", 14)
+    monkeypatch.setattr(tree_votes, "WORKING_VOTES", 400)
+    options = candidates(RandomForest(), {"max_depth": [1, 2], "trees": [3]})
     fits = [Fit(split, params) for split in (Split(1, 1), Split(2)) for params in options]
-    by_rows = DecisionTree(max_replicated_values=0, max_broadcast_values=max_broadcast_values)
-    assert confusion_cells(by_rows.confusions(data, fits)) == confusion_cells(DecisionTree().confusions(data, fits))
+    searched = RandomForest(max_broadcast_values=max_broadcast_values).confusions(data, fits)
+    assert confusion_cells(searched) == confusion_cells(Learner.confusions(RandomForest(), data, fits))
