@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from foldmill.functions.jobs import cached
 from foldmill.operators.metrics import METRICS, scorable, weighted_metrics
 from foldmill.operators.reports import MODEL, latest_attempts, succeeded, summarize_folds
 from foldmill.sources.store import Store
@@ -53,7 +54,8 @@ class ResultsKeeper:
     """Maintains `results`, each model's summary, from a log of fold scores in which folds get redone.
 
     A fold's highest attempt counts whenever it arrives. If that attempt failed the fold is
-    withdrawn, and a model without any fold left is removed.
+    withdrawn, and a model without any fold left is removed. The stream's state holds each model's distinct
+    attempts, so a batch summarizes the models that it touches without reading any other.
     """
 
     store: Store
@@ -61,16 +63,15 @@ class ResultsKeeper:
 
     def __post_init__(self) -> None:
         self._model = [*self.run, *MODEL]
-        self._folds = UpsertTable(self.store, "latest_attempts", [*self._model, "fold"])
         self.results = UpsertTable(self.store, "results", self._model)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
-        folds = latest_attempts(log.select(*self._folds.keys, "attempt", *METRICS), self.run)
-        writer = folds.writeStream.outputMode("update").foreachBatch(self._summarize)
+        models = log.groupBy(*self._model).agg(F.collect_set(F.struct("fold", "attempt", *METRICS)).alias("attempts"))
+        writer = models.writeStream.outputMode("update").foreachBatch(self._summarize)
         return runner.start(writer, self.store, "results", every)
 
-    def _summarize(self, changed_folds: DataFrame, batch_id: int) -> None:
-        models = self._folds.upsert(changed_folds, batch_id).select(*self._model).distinct()
-        summaries = summarize_folds(succeeded(self._folds.read(matching=models)), self.run)
-        changes = models.join(summaries, self._model, "left")
-        self.results.upsert(changes, batch_id, removed=F.col("num_folds").isNull())
+    def _summarize(self, changed_models: DataFrame, batch_id: int) -> None:
+        with cached(changed_models) as models:
+            folds = latest_attempts(models.select(*self._model, F.inline("attempts")), self.run)
+            changes = models.drop("attempts").join(summarize_folds(succeeded(folds), self.run), self._model, "left")
+            self.results.upsert(changes, batch_id, removed=F.col("num_folds").isNull())

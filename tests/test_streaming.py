@@ -14,6 +14,8 @@ from foldmill.queries import loading, models, streams, streams_sql
 from foldmill.sources.lab import SHAPE_MEASURES
 from foldmill.sources.store import Store
 from foldmill.streaming import tables
+from foldmill.streaming.runner import read_stream
+from foldmill.streaming.scores import ResultsKeeper
 from tests.awkward_tables import write_table
 from tests.helpers import assert_same_rows, read_pandas, run_sql, to_pandas
 
@@ -100,6 +102,22 @@ def test_a_failed_retry_removes_the_model_and_a_late_lower_attempt_changes_nothi
     assert seen == [[0.5], [], []]
 
 
+def test_a_batch_for_one_run_reads_and_writes_nothing_of_the_others(spark, store, tmp_path, monkeypatch):
+    scores = {"representation": "Raw", "classifier": "Naive Bayes", "attempt": 1} | dict.fromkeys(METRICS, 0.5)
+    folds = [(1, 1), (2, 1), (3, 1), (1, 2), (1, 3), (1, 4)]
+    write_table(
+        tmp_path / "all", "fold_scores", [scores | {"run_id": run, "fold": fold} for run, fold in folds], n_files=1
+    )
+    write_table(tmp_path / "all", "specimens", [], n_files=1)
+    read_frame, read = Store._read_frame, []
+    monkeypatch.setattr(Store, "_read_frame", lambda self, folders: read.extend(folders) or read_frame(self, folders))
+    for _ in arrivals(tmp_path / "all", tmp_path / "feed", "fold_scores", n_parts=2):
+        read.clear()
+        log = read_stream(spark, f"{tmp_path}/feed/fold_scores.parquet")
+        ResultsKeeper(store, ["run_id"]).start(log).awaitTermination()
+    assert spark.read.parquet(*read).select("run_id", "num_folds").collect() == [(1, 4)]
+
+
 def test_an_upsert_table_survives_its_snapshots_and_frees_old_batches(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
     table, expected = tables.UpsertTable(store, "t", ["key"]), {}
