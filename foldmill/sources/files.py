@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-import tempfile
-
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run within this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may go without one. It uses Spark's own scratch folder, which goes when the session ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="foldmill-")
+        folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -50,16 +52,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a new file that appears under its name only once it is complete."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file this content."""
     file_system, location = _locate(spark, path)
-    partial = location.suffix(".partial")
-    stream = file_system.create(partial, False)
+    stream = file_system.create(location)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not file_system.rename(partial, location):
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new file that appears under its name only once it is complete."""
+    write_text(spark, f"{path}.partial", text)
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location.suffix(".partial"), location):
         raise OSError(f"could not create {path}")
 
 

@@ -4,6 +4,8 @@ Each write goes to a new numbered folder, `<root>/<name>/<version>-<token>/`, an
 its `_COMMIT.json` exists. Readers take the highest committed version. So a write replaces the
 earlier content in one step, a stopped write leaves it readable, and a job may read the table it is
 replacing. Versions from earlier runs are never deleted; expire them with the storage's own rules.
+
+For readers without this class, the text file `<root>/<name>/_CURRENT` names the current version's folder.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql.types import StructType
 from foldmill.sources import files
 
 COMMIT_FILE = "_COMMIT.json"
+CURRENT_FILE = "_CURRENT"
 
 # Standard quoting with white space kept, so that any text survives the trip.
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -93,14 +96,16 @@ class Store:
         return committed[max(committed)]
 
     def _publish(self, name: str, version: int | None, write: Callable[[str], dict]) -> str:
-        committed = self._committed(name, version)
-        if version is None:
+        committed, replaces = self._committed(name, version), version is None
+        if replaces:
             version = max(committed, default=0) + 1
         elif committed:
             return committed[version]
         folder = self._folders.make(f"{self.root}/{name}/{version:08d}-{uuid.uuid4().hex[:12]}")
         commit = write(folder)
         files.create_text(self.spark, f"{folder}/{COMMIT_FILE}", json.dumps(commit))
+        if replaces:
+            files.write_text(self.spark, f"{self.root}/{name}/{CURRENT_FILE}", folder.rpartition("/")[2])
         self._written[name, version] = folder
         return folder
 

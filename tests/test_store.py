@@ -40,6 +40,8 @@ def test_a_published_report_has_a_header_and_replaces_the_last(spark, sample_dir
     assert_same_rows(store.read_table("results_summary").toArrow(), latest.toArrow())
     headers = {path.read_text().splitlines()[0] for path in Path(store.root).glob("results_summary/*/*.csv")}
     assert headers == {",".join(latest.columns)}
+    folder = Path(store.root, "results_summary")
+    assert spark.read.csv(str(folder / (folder / "_CURRENT").read_text()), header=True).count() == latest.count()
 
 
 def test_only_own_versions_can_be_dropped(spark, store):
