@@ -26,6 +26,7 @@ from foldmill.learners.selection import Grid, heldout_predictions, nested_cv
 from foldmill.learners.training import TrainingSet, training_set
 from foldmill.operators import reports, roc
 from foldmill.operators.folds import Folding, plan_folds
+from foldmill.operators.probabilities import roc_coverage
 from foldmill.operators.reports import MODEL
 from foldmill.plans.validation import score_folds
 from foldmill.sources.store import Store
@@ -111,6 +112,11 @@ class Comparison:
         schema = ", ".join(f"{name} {kind}" for name, kind in _UNIT_TYPES.items())
         return small_frame(self.progress.spark, [[unit[name] for name in _UNIT_TYPES] for unit in units], schema)
 
+    def failures(self) -> list[dict]:
+        """The units that could not be fitted even with default parameters, each with its `reason`."""
+        failed = (unit for unit in self._units() if not unit["scored"])
+        return [{name: unit[name] for name in (*MODEL, "fold", "reason")} for unit in failed]
+
     def predictions(self, representation: str, classifier: str, fold: int) -> DataFrame:
         """The held-out predictions of one scored unit."""
         store = self._store_of(representation, classifier)
@@ -146,7 +152,8 @@ class Comparison:
 
     def _fit(self, representation: str, learner: Learner, folds: Sequence[int], start: int) -> None:
         data, store = self.data[representation], self._store_of(representation, learner.name)
-        fitted = nested_cv(learner, data, self.grid(learner), folds)
+        reasons = dict.fromkeys(folds, "the fold has no test rows")
+        fitted = nested_cv(learner, data, self.grid(learner), folds, on_left_out=reasons.__setitem__)
         predictions = store.write_table("predictions", heldout_predictions(data, fitted))
         scores = {score.fold: asdict(score) for score in score_folds(predictions, fitted)}
         shared = {
@@ -155,7 +162,8 @@ class Comparison:
             "predictions": store.versions("predictions")[-1],
             "finished_in": start,
         }
-        units = [{**shared, "fold": fold, "scored": fold in scores, **scores.get(fold, {})} for fold in folds]
+        outcomes = (scores.get(fold, {"fold": fold, "reason": reasons[fold]}) for fold in folds)
+        units = [{**shared, **outcome, "scored": outcome["fold"] in scores} for outcome in outcomes]
         store.write_json("scores", units)
         log.info("scored %d of %d folds of %s on %s", len(scores), len(folds), learner.name, representation)
 
@@ -170,7 +178,7 @@ def untuned(learners: Sequence[Learner] = STANDARD_LEARNERS) -> dict[str, Grid]:
 
 
 def publish_results(comparison: Comparison, store: Store) -> DataFrame:
-    """Publish `fold_scores`, `results_summary`, `comparison_table` and `best_model`; return the summary.
+    """Publish `fold_scores`, `failed_folds`, `comparison_table`, `best_model` and the returned `results_summary`.
 
     These tables have a few rows per model, so each is written as a single sorted file.
     """
@@ -185,6 +193,7 @@ def publish_results(comparison: Comparison, store: Store) -> DataFrame:
         store.spark,
         lambda: store.write_csv("fold_scores", scores.orderBy(*order, "fold")),
         lambda: store.write_csv("comparison_table", pivot.orderBy("classifier")),
+        lambda: store.write_json("failed_folds", comparison.failures()),
         lambda: reports.best_models(results, []).first().asDict(),
     )
     store.write_json("best_model", best)
@@ -193,12 +202,19 @@ def publish_results(comparison: Comparison, store: Store) -> DataFrame:
 
 
 def publish_best_fold_roc(comparison: Comparison, results: DataFrame, classes: Sequence, store: Store) -> None:
-    """Publish `roc_curves` and `roc_auc` per named class for the best fold of every model in `results`."""
+    """Publish `roc_curves` and `roc_auc` per named class for the best fold of every model in `results`.
+
+    `roc_coverage` says why a model lacks curves, such as a classifier that gives no probabilities.
+    """
     best = [comparison.predictions(*model) for model in results.select(*MODEL, "best_fold").collect()]
     if not best:
         return
     class_name = F.expr(f"{literal([str(name) for name in classes])}[class_id]")
-    with cached(roc.roc_steps(union_all(best), MODEL)) as steps:
+    rows = union_all(best)
+    coverage = store.write_csv("roc_coverage", roc_coverage(rows.withColumn("n_classes", F.lit(len(classes))), MODEL))
+    for model in coverage.where("n_curves = 0").collect():
+        log.warning("%s on %s gets no ROC curve: %s", model.classifier, model.representation, model.status)
+    with cached(roc.roc_steps(rows, MODEL)) as steps:
         store.write_table("roc_curves", roc.curve_points(steps, MODEL).withColumn("class_name", class_name))
         areas = roc.with_macro_auc(roc.class_auc(steps, MODEL), MODEL)
         store.write_csv("roc_auc", areas.withColumn("class_name", class_name))

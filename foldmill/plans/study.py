@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from foldmill.functions.sqltext import quoted
 from foldmill.learners.base import Learner
 from foldmill.learners.catalog import STANDARD_LEARNERS
 from foldmill.learners.selection import Grid
@@ -47,6 +48,19 @@ class Study:
         features = preprocess(table, layout, self.store, self.masks, self.max_percent_missing).table
         build_representations(features, layout.keys, self.store)
 
+    def prepare_once(self, table: DataFrame, layout: Layout) -> None:
+        """Like `prepare`, unless an earlier call has done it. Fails if that call had other rows or settings."""
+        settings = repr((layout, *self.masks, self.max_percent_missing))
+        subject = {"rows": _fingerprint(table, layout), "settings": settings}
+        if not self.store.versions("subject"):
+            self.store.write_json("subject", subject | {"earlier": self.store.versions("representations")})
+        stored = self.store.read_json("subject")
+        n_prepared = len(self.store.versions("representations")) - len(stored.pop("earlier"))
+        if stored != subject or n_prepared > 1:
+            raise ValueError(f"{self.store.root} holds a comparison of other data or settings")
+        if not n_prepared:
+            self.prepare(table, layout)
+
     def comparison(self) -> Comparison:
         """The comparison on the representations last published, with the progress it has made."""
         representations = Representations.load(self.store)
@@ -57,3 +71,9 @@ class Study:
     def resume(self) -> DataFrame:
         """Finish that comparison without refitting finished folds, and publish its reports."""
         return compare(self.comparison(), Preprocessor.load(self.store).classes, self.store)
+
+
+def _fingerprint(table: DataFrame, layout: Layout) -> list:
+    """Numbers that change with any value that the study reads, but not with the order of the rows."""
+    values = ", ".join(f"{quoted(name)}, isnull({quoted(name)})" for name in layout.columns)
+    return list(table.selectExpr("count(*)", f"bit_xor(xxhash64({values}))").first())

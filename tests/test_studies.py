@@ -1,17 +1,22 @@
 """Whole comparisons, restarts, deployments and the command line."""
 
+import errno
+
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml.classification import LinearSVC
 
 from foldmill import cli
 from foldmill.learners.forest import DecisionTree
 from foldmill.learners.naive_bayes import NaiveBayes
+from foldmill.learners.sparkml import SparkMLLearner
 from foldmill.operators.folds import Folding
 from foldmill.operators.reports import CLASSIFIERS, REPRESENTATIONS
 from foldmill.plans.comparison import Comparison, compare, training_sets, untuned
 from foldmill.plans.deployment import Deployment
 from foldmill.queries import models, selection
-from foldmill.queries.inputs import distinct_readings
+from foldmill.queries.inputs import distinct_readings, specimens
 from foldmill.sources.store import Store
 from tests.blobs import blobs
 from tests.by_hand import labelled_specimens
@@ -77,6 +82,47 @@ def test_a_comparison_records_fallbacks_and_leaves_out_what_cannot_be_fitted(dat
     (result,) = compare(comparison, list("abcd"), store).collect()
     assert (result.classifier, result.num_folds, result.n_rows, result.n_features) == ("Decision Tree", 3, 400, 8)
     assert to_pandas(store.read_table("fold_scores")).reason.str.contains("max_depth").all()
+    failed = [(unit["classifier"], unit["fold"], unit["reason"]) for unit in store.read_json("failed_folds")]
+    assert failed == [("Broken", fold, "RuntimeError: made to fail") for fold in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("in_a_task", [False, True])
+def test_a_full_disk_ends_the_start_and_the_next_one_scores_every_fold(data, store, monkeypatch, in_a_task):
+    def fill_the_disk(*_):
+        raise OSError(errno.ENOSPC, "No space left on device")
+
+    def fill_it_in_a_task(*_):
+        data["Raw"].rows.mapInArrow(fill_the_disk, "id long").collect()
+
+    comparison = Comparison(data, store, [NaiveBayes()])
+    with monkeypatch.context() as patched, pytest.raises((OSError, PythonException), match="No space left"):
+        patched.setattr(NaiveBayes, "fit_all", fill_it_in_a_task if in_a_task else fill_the_disk)
+        comparison.run()
+    assert comparison.run() == 3 and comparison.scores().count() == 3 and not comparison.failures()
+
+
+def test_a_classifier_without_probabilities_is_reported(spark, store, caplog):
+    data = training_sets({"Raw": blobs(spark).where("label < 2")}, ["id"], Folding(2, 0))
+    compare(Comparison(data, store, [SparkMLLearner(LinearSVC(maxIter=2)), NaiveBayes()]), ["a", "b"], store)
+    coverage = store.read_table("roc_coverage").select("classifier", "status")
+    assert dict(coverage.collect()) == {"LinearSVC": "no_probabilities", "Naive Bayes": "ok"}
+    assert "LinearSVC on Raw gets no ROC curve" in caplog.text
+
+
+def test_a_later_call_resumes_then_fits_nothing_and_refuses_other_input(spark, tiny_dir, store, tmp_path, monkeypatch):
+    def call(folder=tiny_dir, learners=(NaiveBayes(),), **options):
+        return selection.resume_model_comparison(spark, folder, store.root, learners=learners, **options).collect()
+
+    stopped, finished = call(units_per_start=7, max_starts=1), call()
+    assert finished[:7] == stopped and [row.finished_in for row in finished] == [1] * 7 + [2] * 8
+    monkeypatch.delattr(Comparison, "_fit")
+    assert call() == finished
+
+    table = specimens(spark, tiny_dir)
+    table.withColumn("area", table.area * 2).write.parquet(f"{tmp_path}/specimens.parquet")
+    for other in {"folder": str(tmp_path)}, {"learners": LEARNERS}:
+        with pytest.raises(ValueError, match="other data or settings"):
+            call(**other)
 
 
 def test_the_whole_study_publishes_consistent_reports(spark, sample_dir, store):
