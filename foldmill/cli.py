@@ -16,12 +16,12 @@ from foldmill.operators.folds import Folding
 from foldmill.operators.sampling import Mask
 from foldmill.plans.comparison import untuned
 from foldmill.plans.deployment import Deployment, deploy_best
-from foldmill.plans.ingestion import ingest
+from foldmill.plans.ingestion import ingest_inferred
 from foldmill.plans.preprocessing import WORKING_COLUMNS, Layout
 from foldmill.plans.study import Study
 from foldmill.session import get_session
 from foldmill.sources.store import Store
-from foldmill.sources.workbooks import file_keys, infer_layout, read_workbook_files
+from foldmill.sources.workbooks import read_workbook_files
 
 SHOWN_ROWS = 100
 
@@ -81,8 +81,8 @@ def _rows(args: argparse.Namespace, store: Store) -> tuple[DataFrame, list[str]]
     if args.keys:
         table, keys = store.spark.read.parquet(args.input), args.keys
     else:
-        files = read_workbook_files(store.spark, args.input)
-        table, keys = ingest(files, infer_layout(files), store), [*file_keys(files), "sheet_row"]
+        sheets = ingest_inferred(read_workbook_files(store.spark, args.input), store)
+        table, keys = sheets.with_booleans_as_text(), sheets.keys
     return table.toDF(*map(_column, table.columns)), keys
 
 

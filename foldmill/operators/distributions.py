@@ -10,12 +10,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from foldmill.functions.frames import collect_at_most, small_frame
 from foldmill.functions.sqltext import array_of, finite, literal, quoted
-from foldmill.operators.encoding import MAX_CLASSES
 from foldmill.operators.quartiles import stacked
+from foldmill.operators.ranks import MAX_BROADCAST_GROUPS
+from foldmill.sources.files import checkpointed
 
 # Beyond this many bandwidths a normal kernel is under 1e-31 of its peak: too small to alter a sum.
 KERNEL_REACH = 12
@@ -72,15 +71,11 @@ def class_density(df: DataFrame, column: str, target: str, n_points: int) -> Dat
     A class with fewer than two distinct values has no bandwidth and gives no rows.
     """
     values = df.selectExpr(f"{quoted(target)} AS class", f"{finite(column)} AS value")
-    summary = values.groupBy("class").agg(*(F.expr(f"{name}(value)") for name in ("count", "stddev", "min", "max")))
-    classes = [row for row in collect_at_most(summary, MAX_CLASSES, f"classes in {target}") if row[1]]
-    start = min((low for *_, low, _ in classes), default=0.0)
-    step = (max((high for *_, high in classes), default=0.0) - start) / (n_points - 1)
-    kernels = small_frame(
-        df.sparkSession,
-        [(name, size, deviation * size**-0.2) for name, size, deviation, low, high in classes if low < high],
-        StructType([values.schema["class"]]).add("size", "long").add("bandwidth", "double"),
-    )
+    moments = "count(value) AS size", "stddev(value) AS deviation", "min(value) AS low", "max(value) AS high"
+    summary = checkpointed(values.groupBy("class").agg(*map(F.expr, moments)))
+    n_classes, start, stop = summary.selectExpr("count(*)", "nvl(min(low), 0D)", "nvl(max(high), 0D)").first()
+    step = (stop - start) / (n_points - 1)
+    kernels = summary.where("low < high").selectExpr("class", "size", "deviation * pow(size, -0.2D) AS bandwidth")
     x = f"({literal(start)} + (point - 1) * {literal(step)})"
     first, last = (
         f"CAST(least(greatest({direction}((value {sign} {KERNEL_REACH} * bandwidth - {literal(start)})"
@@ -88,7 +83,7 @@ def class_density(df: DataFrame, column: str, target: str, n_points: int) -> Dat
         for direction, sign in (("floor", "-"), ("ceil", "+"))
     )
     heights = (
-        values.join(F.broadcast(kernels), "class")
+        values.join(F.broadcast(kernels) if n_classes <= MAX_BROADCAST_GROUPS else kernels, "class")
         .selectExpr("*", f"explode(sequence({first}, {last})) AS point")
         .selectExpr("class", "size", "bandwidth", "point", f"({x} - value) / bandwidth AS distance")
         .selectExpr("class", "size", "bandwidth", "point", "exp(-0.5D * distance * distance) AS height")

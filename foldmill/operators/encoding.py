@@ -8,19 +8,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foldmill.functions.frames import collect_at_most, require_columns, small_frame, unique_columns
+from foldmill.functions.frames import require_columns, small_frame, union_all, unique_columns
+from foldmill.functions.jobs import map_concurrently
 from foldmill.functions.sqltext import array_of, is_finite, literal, quoted, unfused
+from foldmill.operators.dictionaries import MAX_LISTED, Dictionary
 from foldmill.operators.profile import columns_of_kind
 from foldmill.operators.ranks import number_rows
 from foldmill.operators.stages import Fitted, Stage
 
-# Fitted encoders become part of every task's code, and models hold parameters per class and level.
-MAX_CLASSES = 2_000
-MAX_LEVELS = 2_000
+# Spark plans and Parquet footers grow with every column, so more indicators than this share one array column.
+MAX_INDICATOR_COLUMNS = MAX_LISTED - 1
 
 
 def has_label(df: DataFrame, target: str) -> Column:
@@ -30,7 +31,7 @@ def has_label(df: DataFrame, target: str) -> Column:
     return F.expr(is_finite(quoted(target)) if numeric else f"{quoted(target)} IS NOT NULL")
 
 
-def class_dictionary(df: DataFrame, target: str, max_local: int = MAX_CLASSES) -> DataFrame:
+def class_dictionary(df: DataFrame, target: str, max_local: int = MAX_LISTED) -> DataFrame:
     """One row per class: the target's value, `position` from 0, `n_rows`, `share` and `n_classes`.
 
     Up to `max_local` classes are numbered locally, any more by a distributed sort.
@@ -82,10 +83,10 @@ def split_features_label(df: DataFrame, keys: Sequence[str], features: Sequence[
     )
 
 
-def require_trainable(df: DataFrame, features: Sequence[str], target: str) -> None:
-    """Fail on absent columns, features that are not numeric, and an empty table."""
-    require_columns(df, [target, *features])
-    if not features:
+def require_trainable(df: DataFrame, features: Sequence[str], target: str, texts: Sequence[str] = ()) -> None:
+    """Fail on absent columns, `features` that are not numeric, and a table without rows, or features and `texts`."""
+    require_columns(df, [target, *features, *texts])
+    if not features and not texts:
         raise ValueError("the table has no features")
     if wrong := [name for name in columns_of_kind(df, "text", "other") if name in features]:
         raise ValueError(f"non-numeric features: {', '.join(wrong)}")
@@ -94,7 +95,7 @@ def require_trainable(df: DataFrame, features: Sequence[str], target: str) -> No
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    return F.expr(unfused(array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in features)))
+    return F.expr(unfused(array_of(f"CAST({quoted(name)} AS DOUBLE)" for name in features))).cast("array<double>")
 
 
 @dataclass(eq=False)
@@ -102,16 +103,16 @@ class LabelEncoderModel(Fitted):
     """Adds `label`, the position of the target among `classes`; null if unseen or absent."""
 
     target: str
-    classes: list
+    dictionary: Dictionary
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        code = self.encode(self.target) if self.target in dataset.columns else F.lit(None).cast("int")
-        return dataset.withColumn("label", code)
+    @property
+    def classes(self) -> list:
+        return self.dictionary.values
 
-    def encode(self, name: str) -> Column:
-        """The code of the class in a column."""
-        codes = literal({value: code for code, value in enumerate(self.classes)})
-        return F.expr(f"try_element_at({codes}, {quoted(name)})" if self.classes else "NULL").cast("int")
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.target not in dataset.columns:
+            return dataset.withColumn("label", F.lit(None).cast("int"))
+        return self.dictionary.with_position(dataset, self.target, "label")
 
     def decode(self, code: str) -> Column:
         """The class that the code in a column stands for."""
@@ -125,64 +126,90 @@ class LabelEncoder(Stage):
     target: str
 
     def _fit(self, dataset: DataFrame) -> LabelEncoderModel:
-        values = dataset.where(has_label(dataset, self.target)).select(quoted(self.target)).distinct()
-        classes = collect_at_most(values, MAX_CLASSES, f"classes in {self.target}")
-        return LabelEncoderModel(self.target, sorted(value for (value,) in classes))
+        values = dataset.where(has_label(dataset, self.target)).select(quoted(self.target))
+        return LabelEncoderModel(self.target, Dictionary.of(values))
 
 
 @dataclass(eq=False)
 class IndicatorModel(Fitted):
-    """Replaces text features by a 0/1 column for each of `levels`; other values give only zeros."""
+    """Replaces text features by a 0/1 indicator for each of their `levels` but the first; others give only zeros.
+
+    `columns` names a column per indicator or, if there are very many, the one array column that holds them all.
+    """
 
-    levels: dict[str, list[str]]
+    levels: dict[str, Dictionary]
     columns: list[str]
 
+    @property
+    def widths(self) -> list[int]:
+        return [max(levels.size - 1, 0) for levels in self.levels.values()]
+
+    @property
+    def as_array(self) -> bool:
+        return sum(self.widths) > MAX_INDICATOR_COLUMNS
+
     @property
     def names(self) -> list[str]:
         """`<feature>_<level>` for every indicator. `columns` has the same, made unique for Spark."""
-        return [f"{feature}_{level}" for feature, levels in self.levels.items() for level in levels]
-
-    def _flags(self) -> list[str]:
-        return [
-            f"CAST({quoted(feature)} <=> {literal(level)} AS INT)"
-            for feature, levels in self.levels.items()
-            for level in levels
-        ]
+        return [f"{feature}_{level}" for feature, levels in self.levels.items() for level in levels.values[1:]]
+
+    def name_table(self, spark: SparkSession) -> DataFrame:
+        """The same for any number of indicators: each one's `position` from 0 and its `name`."""
+        parts = (
+            levels.text_table(spark)
+            .where("position > 0")
+            .selectExpr(f"{sum(self.widths[:at])} + position - 1", f"{literal(feature + '_')} || value")
+            .toDF("position", "name")
+            for at, (feature, levels) in enumerate(self.levels.items())
+        )
+        return union_all([small_frame(spark, [], "position int, name string"), *parts])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        require_columns(dataset, self.levels)
+        if self.as_array:
+            return self.summarize(dataset, flags=self.columns[0]).drop(*self.levels)
         others = [quoted(name) for name in dataset.columns if name not in self.levels]
-        flags = [f"{flag} AS {quoted(name)}" for flag, name in zip(self._flags(), self.columns, strict=True)]
-        return dataset.selectExpr(*others, *flags)
-
-    def indicators(self) -> Column:
-        """All indicators of an unencoded row, as one array."""
-        return F.expr(f"CAST({array_of(self._flags())} AS ARRAY<INT>)")
-
-    def active_names(self) -> Column:
-        """The names of the indicators that are 1 for an unencoded row."""
-        active = array_of(
-            f"IF(array_contains({literal(levels)}, {quoted(feature)}), "
-            f"concat({literal(feature + '_')}, {quoted(feature)}), NULL)"
-            for feature, levels in self.levels.items()
-            if levels
+        flags = (f"int(_level_{at} <=> {level + 1})" for at, width in enumerate(self.widths) for level in range(width))
+        named = (f"{flag} AS {quoted(name)}" for flag, name in zip(flags, self.columns, strict=True))
+        return self._with_levels(dataset).selectExpr(*others, *named)
+
+    def summarize(
+        self, df: DataFrame, flags: str | None = None, active: str | None = None, titles: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Add to unencoded rows all indicators as the array `flags`, and the names of those that are 1 as `active`.
+
+        `titles` stand in for the features' column names in those names.
+        """
+        blocks = (
+            f"IF(_level_{at} > 0, array_insert(array_repeat(0, {width - 1}), _level_{at}, 1), array_repeat(0, {width}))"
+            for at, width in enumerate(self.widths)
+        )
+        names = (
+            f"IF(_level_{at} > 0, {literal(title + '_')} || {quoted(feature)}, NULL)"
+            for at, (feature, title) in enumerate(zip(self.levels, titles or self.levels, strict=True))
         )
-        return F.expr(f"array_compact(CAST({active} AS ARRAY<STRING>))")
+        added = {
+            flags: f"flatten(CAST({array_of(blocks)} AS ARRAY<ARRAY<INT>>))",
+            active: f"array_compact(CAST({array_of(names)} AS ARRAY<STRING>))",
+        }
+        wanted = (f"{value} AS {quoted(name)}" for name, value in added.items() if name)
+        return self._with_levels(df).selectExpr(*map(quoted, df.columns), *wanted)
+
+    def _with_levels(self, df: DataFrame) -> DataFrame:
+        require_columns(df, self.levels)
+        for at, (feature, levels) in enumerate(self.levels.items()):
+            df = levels.with_position(df, feature, f"_level_{at}")
+        return df
 
 
 @dataclass(eq=False)
 class IndicatorEncoder(Stage):
-    """Learns the sorted levels of text features, leaving out each feature's first level."""
+    """Learns the sorted levels of text features."""
 
     features: Sequence[str]
 
     def _fit(self, dataset: DataFrame) -> IndicatorModel:
-        if not self.features:
-            return IndicatorModel({}, [])
-        pairs = dataset.selectExpr(f"posexplode({array_of(map(quoted, self.features))}) AS (feature, level)")
-        found = collect_at_most(pairs.where("level IS NOT NULL").distinct(), MAX_LEVELS, "levels to encode")
-        levels = {
-            name: sorted(level for feature, level in found if feature == position)[1:]
-            for position, name in enumerate(self.features)
-        }
-        return IndicatorModel(levels, unique_columns(IndicatorModel(levels, []).names, dataset.columns))
+        columns = (dataset.select(quoted(name)).where(f"{quoted(name)} IS NOT NULL") for name in self.features)
+        levels = map_concurrently(dataset.sparkSession, Dictionary.of, columns)
+        model = IndicatorModel(dict(zip(self.features, levels, strict=True)), [])
+        model.columns = unique_columns(["indicators"] if model.as_array else model.names, dataset.columns)
+        return model

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldmill.functions.frames import TooLargeError
-from foldmill.functions.sqltext import array_of, literal, quoted, seeded_draw
-from foldmill.operators.encoding import MAX_CLASSES, has_label
+from foldmill.functions.sqltext import array_of, count_true, literal, quoted, seeded_draw
+from foldmill.operators.dictionaries import MAX_LISTED
+from foldmill.operators.encoding import has_label
 from foldmill.operators.ranks import RankedValues, number_rows
+from foldmill.sources.files import checkpointed
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def plan_folds(df: DataFrame, keys: Sequence[str], target: str, folding: Folding
 
 
 def assign_folds(df: DataFrame, keys: Sequence[str], target: str, folding: Folding = Folding()) -> DataFrame:
-    """Plan folds for a table and apply them to it. With too many classes for a plan, it is sorted instead."""
+    """Plan folds for a table and apply them to it. Too many classes for a plan get the same folds by a sort."""
     try:
         return plan_folds(df, keys, target, folding).apply(df)
     except TooLargeError:
@@ -88,28 +90,34 @@ def assign_folds(df: DataFrame, keys: Sequence[str], target: str, folding: Foldi
 
 
 def _deal_by_sorting(df: DataFrame, keys: Sequence[str], target: str, folding: Folding) -> DataFrame:
-    def numbered(rows: DataFrame, goes_last: str, seed: int) -> DataFrame:
-        order = F.expr(f"struct({goes_last}, {quoted(target)}, {seeded_draw(keys, seed)})")
-        return number_rows(rows.withColumn("_order", order), "_order", "_turn").drop("_order")
-
-    folded = numbered(df, "FALSE", folding.seed).selectExpr(
-        "*", f"CAST(_turn % {folding.outer} + 1 AS INT) AS fold", "CAST(array() AS ARRAY<INT>) AS inner_folds"
+    def dealt(rows: DataFrame, sits_out: str, seed: int, n_folds: int) -> DataFrame:
+        """Add `_dealt`: the stretch of `dealt_sizes` that holds the row's rank in its class, or 0 if it sits out."""
+        classed = rows.withColumn("_class", F.expr(f"struct({sits_out} AS sits_out, {quoted(target)} AS name)"))
+        ordered = classed.withColumn("_order", F.expr(f"struct(_class, {seeded_draw(keys, seed)})"))
+        numbered = checkpointed(number_rows(ordered, "_order", "_turn").drop("_order"))
+        classes = checkpointed(numbered.groupBy("_class").agg(F.min("_turn").alias("_first"), F.count("*").alias("_n")))
+        sizes = (f"_n DIV {n_folds} + int(pmod({at} - _first, {n_folds}) < _n % {n_folds})" for at in range(n_folds))
+        passed = count_true(f"_turn - _first >= {cut}" for cut in itertools.accumulate(sizes, "{} + {}".format))
+        stretch = F.expr(f"IF(_class.sits_out, 0, 1 + {passed})")
+        return numbered.join(classes, "_class").withColumn("_dealt", stretch).drop("_class", "_turn", "_first", "_n")
+
+    folded = dealt(df, "FALSE", folding.seed, folding.outer).withColumns(
+        {"fold": F.col("_dealt"), "inner_folds": F.array().cast("array<int>")}
     )
     for outer in range(1, folding.outer + 1):
-        inner = "0"
         if folding.inner:
-            folded = numbered(folded, f"fold = {outer}", folding.inner_seed(outer))
-            inner = f"IF(fold = {outer}, 0, CAST(_turn % {folding.inner} + 1 AS INT))"
-        folded = folded.withColumn("inner_folds", F.expr(f"array_append(inner_folds, {inner})"))
-    return folded.drop("_turn")
+            folded = dealt(folded, f"fold = {outer}", folding.inner_seed(outer), folding.inner)
+        inner = F.col("_dealt") if folding.inner else 0
+        folded = folded.withColumn("inner_folds", F.array_append("inner_folds", inner))
+    return folded.drop("_dealt")
 
 
 def _deal(df: DataFrame, target: str, draws: Sequence[str], n_folds: int) -> list[str]:
     """For each shuffle of the rows, SQL for the fold number. Rows with a null draw take no part."""
     shuffled = df.selectExpr(f"{quoted(target)} AS class", f"posexplode({array_of(draws)}) AS (shuffle, value)")
     ranked = RankedValues(shuffled.selectExpr("struct(shuffle, class) AS series", "value"))
-    if len(ranked.n_values) > MAX_CLASSES * len(draws):
-        raise TooLargeError(f"more than {MAX_CLASSES} classes in {target}")
+    if len(ranked.n_values) > MAX_LISTED * len(draws):
+        raise TooLargeError(f"more than {MAX_LISTED} classes in {target}")
     starts = {}
     for shuffle in range(len(draws)):
         class_sizes = {name: count for (number, name), count in ranked.n_values.items() if number == shuffle}

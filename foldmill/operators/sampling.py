@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,10 +30,10 @@ class Mask:
 
 
 def sample_size(fraction: float, n_rows: int) -> int:
-    """The share of the rows in decimal arithmetic, with halves going to the even count."""
+    """The share of the rows in double arithmetic, with halves going to the even count."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction must lie in 0..1, not {fraction}")
-    return round(Fraction(str(fraction)) * n_rows)
+    return round(fraction * n_rows)
 
 
 def _memberships(df: DataFrame, keys: Sequence[str], samples: Sequence[tuple[float, int]]) -> list[str]:

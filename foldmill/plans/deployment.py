@@ -55,7 +55,7 @@ class Deployment(Fitted):
     def save(self, store: Store, version: int | None = None) -> None:
         """Publish all parts together as `model`."""
         parts = {
-            "preprocessor": self.preprocessor.to_dict(),
+            "preprocessor": self.preprocessor.to_dict(store),
             "projection": self.projection.to_dict() if self.projection else None,
             "classifier": classifier_to_dict(self.classifier, store),
         }
@@ -66,7 +66,7 @@ class Deployment(Fitted):
         saved = store.read_json("model")
         projection = Projection.from_dict(saved["projection"]) if saved["projection"] else None
         classifier = classifier_from_dict(saved["classifier"], store)
-        return cls(Preprocessor.from_dict(saved["preprocessor"]), projection, classifier)
+        return cls(Preprocessor.from_dict(saved["preprocessor"], store), projection, classifier)
 
 
 def deploy_best(

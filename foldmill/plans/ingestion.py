@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from foldmill.functions.jobs import cached
+from foldmill.functions.jobs import cached, together
+from foldmill.functions.sqltext import quoted
+from foldmill.sources.files import checkpointed
+from foldmill.sources.inference import KINDS, SheetColumn, infer_columns, typed_table, typed_values
 from foldmill.sources.store import Store
-from foldmill.sources.workbooks import SheetLayout, typed_rows, unpack, unreadable_files
+from foldmill.sources.workbooks import SheetLayout, file_keys, typed_rows, unpack, unreadable_files
 
 
 def ingest(files: DataFrame, sheet: SheetLayout, store: Store) -> DataFrame:
@@ -18,3 +25,39 @@ def ingest(files: DataFrame, sheet: SheetLayout, store: Store) -> DataFrame:
         rows = store.write_table("workbook_rows", typed_rows(records, sheet))
         store.write_table("unreadable_files", unreadable_files(records))
     return rows
+
+
+@dataclass(frozen=True)
+class InferredSheets:
+    """Spreadsheets as one wide `table`, whose rows `keys` identify, and as one row per value."""
+
+    keys: list[str]
+    columns: list[SheetColumn]
+    table: DataFrame
+    values: DataFrame
+
+    def with_booleans_as_text(self) -> DataFrame:
+        """The table with 'false' and 'true' for booleans, which makes them levels like any other."""
+        booleans = [column.name for column in self.columns if column.kind == "boolean"]
+        return self.table.withColumns({name: F.col(quoted(name)).cast("string") for name in booleans})
+
+
+def ingest_inferred(files: DataFrame, store: Store, reserved: Iterable[str] = ()) -> InferredSheets:
+    """Load files of unknown layout. No column gets one of the `reserved` names.
+
+    Publishes the typed table as `workbook_rows` and its kinds and counts as `columns`, and sets aside
+    `unreadable_files` and `misfit_values`.
+    """
+    records = checkpointed(unpack(files))
+    columns = infer_columns(records, reserved)
+    values = typed_values(records, columns)
+    typed = [f"{kind}_value" for kind in KINDS]
+    misfits = values.where(" AND ".join(f"{name} IS NULL" for name in typed)).drop(*typed)
+    table, *_ = together(
+        store.spark,
+        lambda: store.write_table("workbook_rows", typed_table(records, columns)),
+        lambda: store.write_table("unreadable_files", unreadable_files(records)),
+        lambda: store.write_table("misfit_values", misfits),
+        lambda: store.write_json("columns", [asdict(column) for column in columns]),
+    )
+    return InferredSheets([*file_keys(files), "sheet_row"], columns, table, values.drop("stored_text"))

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldmill.functions.jobs import map_concurrently, together
 from foldmill.functions.sqltext import quoted
 from foldmill.operators.cleaning import Cleaner, CleanerModel
+from foldmill.operators.dictionaries import Dictionary
 from foldmill.operators.encoding import (
     IndicatorEncoder,
     IndicatorModel,
@@ -94,23 +96,37 @@ class Preprocessor(Fitted):
 
     def vectors(self, df: DataFrame) -> DataFrame:
         """Like `transform`, but with the features gathered in one `features` array."""
-        return self.transform(df).withColumn("features", feature_array(self.features)).drop(*self.features)
-
-    def to_dict(self) -> dict:
-        return asdict(self)
+        if self.indicators.as_array:
+            features = F.concat(feature_array(self.cleaner.columns), *map(quoted, self.indicators.columns))
+        else:
+            features = feature_array(self.features)
+        return self.transform(df).withColumn("features", features).drop(*self.features)
+
+    def to_dict(self, store: Store) -> dict:
+        """The fitted steps as a JSON document. Long dictionaries go to `store`, and it names them."""
+        levels = {name: own.to_json(store) for name, own in self.indicators.levels.items()}
+        return {
+            "cleaner": asdict(self.cleaner),
+            "indicators": {"all_levels": levels, "columns": self.indicators.columns},
+            "labels": {"target": self.labels.target, "classes": self.labels.dictionary.to_json(store)},
+        }
 
     @classmethod
-    def from_dict(cls, saved: dict) -> Preprocessor:
-        cleaner = CleanerModel.from_dict(saved["cleaner"])
-        return cls(cleaner, IndicatorModel(**saved["indicators"]), LabelEncoderModel(**saved["labels"]))
+    def from_dict(cls, saved: dict, store: Store) -> Preprocessor:
+        levels = {name: Dictionary.from_json(own, store) for name, own in saved["indicators"]["all_levels"].items()}
+        return cls(
+            CleanerModel.from_dict(saved["cleaner"]),
+            IndicatorModel(levels, saved["indicators"]["columns"]),
+            LabelEncoderModel(saved["labels"]["target"], Dictionary.from_json(saved["labels"]["classes"], store)),
+        )
 
     def save(self, store: Store) -> None:
         """Publish medians, fences, outlier counts, moments, dropped columns, levels and classes."""
-        store.write_json("preprocessor", self.to_dict())
+        store.write_json("preprocessor", self.to_dict(store))
 
     @classmethod
     def load(cls, store: Store) -> Preprocessor:
-        return cls.from_dict(store.read_json("preprocessor"))
+        return cls.from_dict(store.read_json("preprocessor"), store)
 
 
 @dataclass(frozen=True)
@@ -129,18 +145,22 @@ def preprocess(
     masks: Sequence[Mask] = (),
     max_percent_missing: float | None = None,
     exact: bool = True,
+    keep_numeric_target: bool = False,
 ) -> Preprocessed:
     """Blank the `masks`, then repair, clip, scale and encode the labelled rows.
 
     Publishes the table `features`, the `preprocessor`, the `unlabelled_rows` that were set aside,
-    and the report `missing_values` with each measure's gaps before and after the repair.
+    and the report `missing_values` with each measure's gaps before and after the repair. A numeric
+    target is recoded from 0 like any other, as learners need it, unless `keep_numeric_target` is set.
     """
-    require_trainable(df, layout.measures, layout.target)
+    require_trainable(df, layout.measures, layout.target, layout.texts)
+    is_kept = keep_numeric_target and layout.target in columns_of_kind(df, "numeric")
+    label = F.col(quoted(layout.target) if is_kept else "label").alias("label")
 
     def publish_features() -> Preprocessed:
         source = blank_values(layout.labelled(df), layout.keys, masks)
         model = Preprocessor.fit(source, layout, max_percent_missing, exact)
-        numeric = model.transform(source).select(*map(quoted, [*layout.keys, *model.features]), "label")
+        numeric = model.transform(source).select(*map(quoted, [*layout.keys, *model.features]), label)
         table = store.write_table("features", numeric)
         model.save(store)
         after = missing_counts(table, model.cleaner.columns)

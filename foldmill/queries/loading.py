@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldmill.operators.records import latest_per_key, merge_newer
-from foldmill.plans.ingestion import ingest
+from foldmill.plans.ingestion import ingest, ingest_inferred
 from foldmill.queries.inputs import SPECIMEN_KEYS, specimens
 from foldmill.sources.files import matching_paths
 from foldmill.sources.lab import SHEET, TARGET, read_table, table_path
@@ -25,6 +25,11 @@ def ingest_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return ingest(workbook_files(spark, data_dir), SHEET, Store(spark, out_dir))
 
 
+def ingest_inferred_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every value of spreadsheets of unknown layout, typed by its column's majority. The wide table is published."""
+    return ingest_inferred(workbook_files(spark, data_dir), Store(spark, out_dir)).values
+
+
 def workbook_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spreadsheet's headers, inferred types and filled counts, to spot layouts that have drifted."""
     return schema_report(workbook_files(spark, data_dir))

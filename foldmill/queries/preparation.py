@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldmill.functions.frames import small_frame
+from foldmill.functions.sqltext import quoted
 from foldmill.operators import encoding, sampling
 from foldmill.operators.cleaning import MAX_PERCENT_MISSING, Cleaner
 from foldmill.operators.profile import missing_counts
-from foldmill.plans.preprocessing import Preprocessor, preprocess
+from foldmill.plans.ingestion import ingest_inferred
+from foldmill.plans.preprocessing import WORKING_COLUMNS, Layout, Preprocessor, preprocess
 from foldmill.queries.inputs import ALL_FEATURES, SHAPES, SPECIMEN_KEYS, STUDY_MASKS, distinct_readings, specimens
+from foldmill.queries.loading import workbook_files
 from foldmill.sources.lab import MEASURES, SHAPE_MEASURES, TARGET, TEXT_FEATURES
 from foldmill.sources.store import Store
 
@@ -77,12 +80,10 @@ def label_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Station and coat as 0/1 indicators, without each one's first level; their order is published."""
-    table = specimens(spark, data_dir)
+    table = specimens(spark, data_dir).select(*SPECIMEN_KEYS, *TEXT_FEATURES)
     model = encoding.IndicatorEncoder(TEXT_FEATURES).fit(table)
-    Store(spark, out_dir).write_json("indicator_names", model.names)
-    return table.select(
-        *SPECIMEN_KEYS, model.indicators().alias("indicators"), model.active_names().alias("active_indicators")
-    )
+    Store(spark, out_dir).write_table("indicator_names", model.name_table(spark))
+    return model.summarize(table, flags="indicators", active="active_indicators").drop(*TEXT_FEATURES)
 
 
 def split_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,34 @@ def preprocess_specimens(spark: SparkSession, data_dir: str, out_dir: str | None
     store = Store(spark, out_dir)
     done = preprocess(specimens(spark, data_dir), ALL_FEATURES, store, STUDY_MASKS, MAX_PERCENT_MISSING)
     model = done.model
-    cleaned = model.transform(done.source.withColumn("active_indicators", model.indicators.active_names()))
+    cleaned = model.transform(model.indicators.summarize(done.source, active="active_indicators"))
     return cleaned.withColumns({name: F.lit(None).cast("double") for name in model.cleaner.dropped}).select(
         *SPECIMEN_KEYS, *(mask.flag for mask in STUDY_MASKS), *MEASURES, "label", "active_indicators"
     )
+
+
+def preprocess_inferred_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, target: str = "Class"
+) -> DataFrame:
+    """From spreadsheets of unknown layout to a model-ready table, given only the `target` column's header.
+
+    Numeric features are dropped or filled, clipped and scaled; text and boolean ones become indicators. A numeric
+    target stays as it is and any other is coded by sorted value. The all-numeric table and the reports are
+    published. What comes back has the numeric `features` in header order and the names of the active indicators.
+    """
+    store = Store(spark, out_dir)
+    sheets = ingest_inferred(workbook_files(spark, data_dir), store, [*WORKING_COLUMNS, "active_indicators"])
+    column = next((column for column in sheets.columns if column.header == target), None)
+    if column is None:
+        raise ValueError(f"no spreadsheet has the column {target}")
+    table = sheets.with_booleans_as_text()
+    layout = Layout.infer(table, sheets.keys, column.name)
+    done = preprocess(table, layout, store, max_percent_missing=MAX_PERCENT_MISSING, keep_numeric_target=True)
+    headers = [own.header for own in sheets.columns if own.name in layout.texts]
+    named = done.model.indicators.summarize(done.source, active="active_indicators", titles=headers)
+    return done.model.transform(named).select(
+        *map(quoted, sheets.keys),
+        F.col(quoted(column.name) if column.kind == "numeric" else "label").cast("double").alias("label"),
+        encoding.feature_array(done.model.cleaner.columns).alias("features"),
+        "active_indicators",
+    )

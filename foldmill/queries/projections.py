@@ -13,6 +13,7 @@ from foldmill.operators.scatter import measure_scatter
 from foldmill.plans import representations
 from foldmill.plans.preprocessing import Preprocessor
 from foldmill.queries.inputs import SHAPES, SPECIMEN_KEYS, specimen_vectors, specimens
+from foldmill.sources.files import checkpointed
 from foldmill.sources.lab import TARGET, read_table
 from foldmill.sources.store import Store
 
@@ -79,20 +80,25 @@ def build_representations(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def _stored(scores: DataFrame, n_axes: int) -> DataFrame:
+    """The leading scores, computed once for a summary that first needs their range."""
+    return checkpointed(scores.selectExpr(TARGET, f"slice(features, 1, {n_axes}) AS features"))
+
+
 def pca_projection_grid(spark: SparkSession, data_dir: str, n_cells: int = 50) -> DataFrame:
     """A scatter plot of the first two principal components, as counts per variety and cell."""
     axes = {"cell_x": "get(features, 0)", "cell_y": "get(features, 1)"}
-    return distributions.class_grid(_pca_scores(spark, data_dir), axes, TARGET, n_cells)
+    return distributions.class_grid(_stored(_pca_scores(spark, data_dir), 2), axes, TARGET, n_cells)
 
 
 def lda_projection_grid(spark: SparkSession, data_dir: str, n_cells: int = 20) -> DataFrame:
     """A scatter plot of the three discriminants, as counts per variety and cell."""
     axes = {"cell_x": "get(features, 0)", "cell_y": "get(features, 1)", "cell_z": "get(features, 2)"}
-    return distributions.class_grid(_lda_scores(spark, data_dir), axes, TARGET, n_cells)
+    return distributions.class_grid(_stored(_lda_scores(spark, data_dir), 3), axes, TARGET, n_cells)
 
 
 def _first_discriminant(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lda_scores(spark, data_dir).selectExpr(TARGET, "get(features, 0) AS LD1")
+    return _stored(_lda_scores(spark, data_dir), 1).selectExpr(TARGET, "get(features, 0) AS LD1")
 
 
 def class_density(spark: SparkSession, data_dir: str, n_points: int = 200) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from foldmill.functions.frames import collect_at_most, spread, unique_columns
+from foldmill.functions.frames import spread
 from foldmill.functions.sqltext import count_true, literal, quoted
 from foldmill.sources.files import matching_paths
 from foldmill.sources.xlsx import BOOLEAN, ERROR, NUMBER, TEXT, UNREADABLE, sheet_rows
@@ -26,14 +26,13 @@ DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The text with which people mark a cell as having no value.
 NOT_AVAILABLE = "NA"
 
-MAX_HEADERS = 2_000
-
 _ROWS_PER_BATCH = 4_096
 _RECORD_TYPES = {
     "sheet_row": pa.int32(),
     "kinds": pa.list_(pa.string()),
     "texts": pa.list_(pa.string()),
     "positions": pa.list_(pa.int32()),
+    "headers": pa.list_(pa.string()),
     "problem": pa.string(),
 }
 
@@ -69,8 +68,8 @@ def unpack(files: DataFrame, headers: Sequence[str] | None = None) -> DataFrame:
     """Replace `content` by one record per sheet row, with the stored `kinds` and `texts` of its cells.
 
     The arrays follow `headers`, where the leftmost of equal headers counts, or else the sheet's own
-    headers. Every file has exactly one record with `sheet_row` 1. It holds the headers and their
-    `positions`, or the `problem` that makes the file unreadable.
+    headers, which each record then lists with null for a repeated one. Every file has exactly one record
+    with `sheet_row` 1. It holds the headers and their `positions`, or the `problem` that makes it unreadable.
     """
     keys = file_keys(files)
 
@@ -98,7 +97,7 @@ def _file_records(content: bytes, headers: Sequence[str] | None) -> list[list[pa
         records = _records(content, headers)
         return [_columns(batch) for batch in iter(lambda: list(itertools.islice(records, _ROWS_PER_BATCH)), [])]
     except UNREADABLE as error:
-        return [_columns([(1, None, None, None, f"{type(error).__name__}: {error}")])]
+        return [_columns([(1, None, None, None, None, f"{type(error).__name__}: {error}")])]
 
 
 def _records(content: bytes, headers: Sequence[str] | None) -> Iterator[tuple]:
@@ -108,6 +107,7 @@ def _records(content: bytes, headers: Sequence[str] | None) -> Iterator[tuple]:
     titles = {column: text for column, (_, text) in sorted(opening[0][1].items())}
     leftmost = {text: column for column, text in reversed(titles.items())}
     positions = list(titles) if headers is None else [leftmost.get(header) for header in headers]
+    own_headers = [text if leftmost[text] == at else None for at, text in titles.items()] if headers is None else None
     previous = 0
     for number, cells in itertools.chain(opening, rows):
         if number <= previous:
@@ -115,7 +115,7 @@ def _records(content: bytes, headers: Sequence[str] | None) -> Iterator[tuple]:
         previous = number
         picked = [cells.get(position, (None, None)) for position in positions]
         kinds, texts = [kind for kind, _ in picked], [text for _, text in picked]
-        yield number, kinds, texts, positions if number == 1 else None, None
+        yield number, kinds, texts, positions if number == 1 else None, own_headers, None
 
 
 def _columns(records: list[tuple]) -> list[pa.Array]:
@@ -123,21 +123,22 @@ def _columns(records: list[tuple]) -> list[pa.Array]:
     return [pa.array(values, kind) for values, kind in zip(columns, _RECORD_TYPES.values(), strict=True)]
 
 
-def _number(kind: str, text: str) -> str:
+def cell_number(kind: str, text: str) -> str:
     """A cell's number, also when it is stored as decimal text; otherwise null."""
     numeric = f"{kind} = '{NUMBER}' OR {kind} = '{TEXT}' AND {text} RLIKE {literal(DECIMAL_TEXT)}"
     return f"IF({numeric}, try_cast({text} AS DOUBLE), NULL)"
 
 
-def _keys_in(records: DataFrame) -> list[str]:
+def record_keys(records: DataFrame) -> list[str]:
+    """The quoted names of the columns that identify a record's file."""
     return [quoted(name) for name in records.columns if name not in _RECORD_TYPES]
 
 
 def _typed(records: DataFrame, layout: SheetLayout) -> DataFrame:
-    numbers = f"transform(slice(texts, 1, {len(layout.numbers)}), (text, i) -> {_number('kinds[i]', 'text')})"
+    numbers = f"transform(slice(texts, 1, {len(layout.numbers)}), (text, i) -> {cell_number('kinds[i]', 'text')})"
     texts = enumerate(layout.texts.values(), start=len(layout.numbers))
     return records.selectExpr("*", f"{numbers} AS _numbers").selectExpr(
-        *_keys_in(records),
+        *record_keys(records),
         "sheet_row",
         "problem AS _problem",
         *(f"_numbers[{at}] AS {quoted(name)}" for at, name in enumerate(layout.numbers.values())),
@@ -152,7 +153,7 @@ def typed_rows(records: DataFrame, layout: SheetLayout) -> DataFrame:
 
 def unreadable_files(records: DataFrame) -> DataFrame:
     """The files that gave no rows because they could not be read, with the `reason`."""
-    return records.where("problem IS NOT NULL").selectExpr(*_keys_in(records), "problem AS reason")
+    return records.where("problem IS NOT NULL").selectExpr(*record_keys(records), "problem AS reason")
 
 
 def file_ledger(records: DataFrame, layout: SheetLayout, target: str) -> DataFrame:
@@ -160,7 +161,7 @@ def file_ledger(records: DataFrame, layout: SheetLayout, target: str) -> DataFra
     gaps = count_true(f"{quoted(name)} IS NULL" for name in layout.numbers.values())
     return (
         _typed(records, layout)
-        .groupBy(*_keys_in(records))
+        .groupBy(*record_keys(records))
         .agg(
             F.expr("IF(count(_problem) = 0, 'loaded', 'unreadable') AS status"),
             F.expr("count_if(sheet_row > 1) AS n_rows"),
@@ -173,12 +174,12 @@ def file_ledger(records: DataFrame, layout: SheetLayout, target: str) -> DataFra
 def _column_counts(files: DataFrame) -> DataFrame:
     """Per file and header cell, how many rows hold each kind of value."""
     records = unpack(files)
-    keys = _keys_in(records)
+    keys = record_keys(records)
     is_value = f"sheet_row > 1 AND kind != '{ERROR}' AND text != '{NOT_AVAILABLE}'"
     cells = (
         records.selectExpr("*", "posexplode(texts) AS (slot, text)")
         .selectExpr(*keys, "slot", "sheet_row", "text", "kinds[slot] AS kind", "positions[slot] AS position")
-        .selectExpr("*", f"{is_value} AS is_value", f"IF(sheet_row > 1, {_number('kind', 'text')}, NULL) AS number")
+        .selectExpr("*", f"{is_value} AS is_value", f"IF(sheet_row > 1, {cell_number('kind', 'text')}, NULL) AS number")
     )
     return cells.groupBy(*keys, "slot").agg(
         F.max("position").alias("position"),
@@ -202,16 +203,3 @@ def schema_report(files: DataFrame) -> DataFrame:
     return _column_counts(files).selectExpr(
         *map(quoted, file_keys(files)), "position", "header", f"{inferred} AS inferred_type", "n_rows", "n_present"
     )
-
-
-def infer_layout(files: DataFrame) -> SheetLayout:
-    """A layout with every header in the files, as a number if at least half of its values are numbers."""
-    votes = _column_counts(files).groupBy("header").agg(
-        F.min("position").alias("position"), F.expr("2 * sum(n_numbers) >= sum(n_present) AS numeric")
-    )
-    found = sorted(collect_at_most(votes.select("position", "header", "numeric"), MAX_HEADERS, "different headers"))
-    names = unique_columns([row.header for row in found], [*file_keys(files), *_RECORD_TYPES])
-    numbers, texts = {}, {}
-    for row, name in zip(found, names, strict=True):
-        (numbers if row.numeric else texts)[row.header] = name
-    return SheetLayout(numbers, texts)

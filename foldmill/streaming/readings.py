@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from foldmill.functions.sqltext import literal, quoted
 from foldmill.learners.naive_bayes import Moments, NaiveBayesModel, collect_moments, moment_rows
 from foldmill.operators.cleaning import CleanerModel, beside_fences
+from foldmill.operators.dictionaries import Dictionary
 from foldmill.operators.encoding import has_label
 from foldmill.plans.deployment import Deployment
 from foldmill.sources.store import Store
@@ -98,6 +99,6 @@ class NaiveBayesUpdater:
         parts = {name: [moments] for name, moments in known if moments}
         for (name,), moments in collect_moments(streamed).items():
             parts.setdefault(name, []).append(moments)
-        labels = replace(preprocessor.labels, classes=sorted(parts))
+        labels = replace(preprocessor.labels, dictionary=Dictionary.listing(list(parts)))
         classifier = NaiveBayesModel([Moments.merge(parts[name]) for name in labels.classes])
         Deployment(replace(preprocessor, labels=labels), self.base.projection, classifier).save(self.store, batch_id)

@@ -79,6 +79,16 @@ def test_estimated_cleaning_stays_close_to_the_exact_one(spark, sample_dir):
     np.testing.assert_array_equal(found.label, labels)
 
 
+def test_the_repaired_table_is_published(spark, data_dir, store):
+    preparation.drop_or_impute(spark, data_dir, store.root)
+    table = read_pandas(data_dir, "specimens").sort_values("specimen_id", ignore_index=True)
+    values, repaired = by_hand.numbers(table, MEASURES), to_pandas(store.read_table("repaired"), "specimen_id")
+    kept = values.loc[:, values.isna().mean() <= 0.3]
+    assert list(repaired) == [name for name in table if name in kept or name not in values]
+    np.testing.assert_allclose(repaired[kept.columns], kept.fillna(kept.median()))
+    assert repaired.variety.equals(table.variety)
+
+
 def test_the_preprocessing_stage(spark, data_dir, store):
     found = to_pandas(preparation.preprocess_specimens(spark, data_dir, store.root), "specimen_id")
     table = by_hand.labelled_specimens(data_dir)

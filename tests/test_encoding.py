@@ -2,11 +2,17 @@
 
 from math import nan
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from foldmill.functions.frames import small_frame
 from foldmill.operators import encoding
-from tests.helpers import assert_same_rows
+from foldmill.plans.preprocessing import Preprocessor
+from foldmill.queries import preparation, projections
+from foldmill.queries.inputs import specimens
+from tests.helpers import assert_same_rows, read_pandas, to_pandas
 
 
 def column(df, name):
@@ -34,8 +40,8 @@ def test_a_large_dictionary_is_numbered_by_spark(spark):
     local, distributed = (encoding.class_dictionary(table, "y", limit).toArrow() for limit in (10_000, 10))
     assert len(local) == 2_001
     assert_same_rows(distributed, local)
-    with pytest.raises(ValueError, match="more than 2000 classes"):
-        encoding.LabelEncoder("y").fit(table)
+    coded = encoding.LabelEncoder("y").fit(table).transform(table).distinct()
+    assert_same_rows(coded.toDF("y", "position").toArrow(), local.select(["y", "position"]))
 
 
 def test_indicators_skip_the_first_level_and_keep_case_apart(spark):
@@ -48,3 +54,39 @@ def test_indicators_skip_the_first_level_and_keep_case_apart(spark):
         "c_b_2": [1, 0, 0, 0, 0],
         "c_c": [0, 0, 0, 1, 0],
     }
+
+
+def test_the_dictionary_and_the_indicator_names_are_published(spark, awkward_dir, store):
+    table = read_pandas(awkward_dir, "specimens")
+    preparation.label_encode(spark, awkward_dir, store.root)
+    dictionary = to_pandas(store.read_table("label_dictionary"), "position")
+    assert list(zip(dictionary.variety, dictionary.n_rows)) == sorted(table.variety.value_counts().items())
+    preparation.one_hot_encode(spark, awkward_dir, store.root)
+    names = [f"{name}_{level}" for name in ("station", "coat") for level in sorted(set(table[name].dropna()))[1:]]
+    assert sorted(store.read_table("indicator_names").collect()) == list(enumerate(names))
+
+
+@pytest.fixture(scope="module")
+def varied_dir(tiny_dir, tmp_path_factory):
+    """Specimens with ids from 0, of which each has a variety and a coat of its own, in the order of the ids."""
+    table, ids = pq.read_table(f"{tiny_dir}/specimens.parquet"), np.arange(5_000)
+    table, names = table.take(ids % len(table)), pa.array(f"{id:04d}" for id in ids)
+    columns = dict(zip(table.column_names, table.columns)) | {"specimen_id": ids, "variety": names, "coat": names}
+    folder = tmp_path_factory.mktemp("varied")
+    pq.write_table(pa.table(columns | {"station": ["only"] * len(ids)}), folder / "specimens.parquet")
+    return str(folder)
+
+
+def test_thousands_of_levels_get_their_indicators(spark, varied_dir, store):
+    found = to_pandas(preparation.one_hot_encode(spark, varied_dir, store.root), "specimen_id")
+    np.testing.assert_array_equal(np.stack(found.indicators), np.eye(5_000, 4_999, -1, dtype=np.int32))
+    names = to_pandas(store.read_table("indicator_names"), "position").name.tolist()
+    assert list(map(list, found.active_indicators)) == [[], *([name] for name in names)] and names[-1] == "coat_4999"
+
+
+def test_thousands_of_classes_and_levels_are_preprocessed_saved_and_projected(spark, varied_dir, store):
+    for job in preparation.clean_features, preparation.preprocess_specimens:
+        assert to_pandas(job(spark, varied_dir, store.root), "specimen_id").label.tolist() == list(range(5_000))
+    last = Preprocessor.load(store).vectors(specimens(spark, varied_dir).where("specimen_id = 4999")).first()
+    assert last.label == 4_999 and last.features[-4_999:] == [0] * 4_998 + [1]
+    assert to_pandas(projections.pca_spectrum(spark, varied_dir)).ratio.sum() == pytest.approx(1)

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foldmill.operators import folds
 from foldmill.operators.folds import Folding, assign_folds
 from foldmill.operators.sampling import Mask, blank_values, sample_exact
 from foldmill.queries import preparation, selection
@@ -18,7 +19,7 @@ def ids(df):
 
 @pytest.mark.parametrize(
     ("n_rows", "fraction", "size"),
-    [(0, 0.5, 0), (10, 0.05, 0), (30, 0.05, 2), (50, 0.05, 2), (90, 0.35, 32), (7, 1, 7)],
+    [(0, 0.5, 0), (10, 0.05, 0), (30, 0.05, 2), (50, 0.05, 2), (30, 0.35, 10), (90, 0.35, 31), (7, 1, 7)],
 )
 def test_sample_sizes_are_exact_with_halves_to_even(spark, n_rows, fraction, size):
     assert sample_exact(spark.range(n_rows), ["id"], fraction).count() == size
@@ -71,6 +72,13 @@ def test_any_number_of_classes_can_be_dealt(spark):
         assert_dealt_in_turn(rows[rows.fold != fold], "inner", 3)
 
 
+def test_folds_have_the_same_members_however_many_classes_a_plan_may_list(spark, monkeypatch):
+    table = spark.range(300).selectExpr("id", "IF(id % 3 = 0, 'hot', CAST(id * id DIV 900 AS STRING)) AS variety")
+    planned = to_pandas(assign_folds(table, ["id"], "variety", Folding(3, 2)), "id")
+    monkeypatch.setattr(folds, "MAX_LISTED", 1)
+    pd.testing.assert_frame_equal(to_pandas(assign_folds(table, ["id"], "variety", Folding(3, 2)), "id"), planned)
+
+
 def test_folds_are_shuffled_anew_but_ignore_row_order(spark):
     table = spark.range(6_000).selectExpr("CAST(id DIV 100 AS STRING) AS file", "id % 100 AS line", "id % 3 = 0 AS y")
     folded, reordered = (

@@ -9,11 +9,11 @@ import zipfile
 import pytest
 
 from foldmill.functions.frames import small_frame
-from foldmill.plans.ingestion import ingest
-from foldmill.queries import loading
+from foldmill.plans.ingestion import ingest, ingest_inferred
+from foldmill.queries import loading, preparation
 from foldmill.sources import xlsx
 from foldmill.sources.lab import SHAPE_HEADERS
-from foldmill.sources.workbooks import SheetLayout, infer_layout, read_workbook_files, schema_report
+from foldmill.sources.workbooks import SheetLayout, read_workbook_files, schema_report
 from tests.helpers import read_pandas
 from tests.xlsx_files import Raw, workbook
 
@@ -94,9 +94,8 @@ def test_a_folder_of_files_is_read_with_an_inferred_layout(spark, store, tmp_pat
     (tmp_path / "in" / "bench 1" / "two.XLSX").write_bytes(workbook([["Class", "X.1"], ["c", 3]]))
     (tmp_path / "in" / "notes.txt").write_text("not a workbook")
     found = read_workbook_files(spark, str(tmp_path / "in"))
-    layout = infer_layout(found)
-    assert layout == SheetLayout({"x.1": "x.1", "X.1": "X.1_2"}, {"Class": "Class"})
-    assert ingest(found, layout, store).count() == 4
+    table = ingest_inferred(found, store).table
+    assert table.dtypes[2:] == [("Class", "string"), ("X.1", "double"), ("x.1_2", "double")] and table.count() == 4
     assert rows_of(loading.ingest_workbooks(spark, str(tmp_path / "in")).select("variety")) == list(zip("aabc"))
     (tmp_path / "empty").mkdir()
     for name in "absent", "empty":
@@ -155,3 +154,70 @@ def test_the_sample_workbooks_match_a_second_reading(spark, sample_dir):
     assert rows_of(loading.ingest_workbooks(spark, sample_dir)) == sorted(expected)
     report = loading.workbook_schema_report(spark, sample_dir)
     assert rows_of(report.drop("position", "inferred_type")) == sorted(filled)
+
+
+def write_workbooks(spark, folder, *sheets):
+    files(spark, *sheets).toDF("workbook_id", "content").write.parquet(f"{folder}/workbooks.parquet")
+    return str(folder)
+
+
+def test_columns_and_kinds_are_found_by_majority_across_files(spark, store, tmp_path):
+    first = [
+        ["n", "half", "flag", "n", "none"],
+        [1.5, 1, True, "second n"],
+        ["-2e1", "x", False],
+        [" 3", "NA", 1, None, ERROR],
+    ]
+    second = [["flag", None, "n"], ["NA", "under no header"], [], [None, None, 4], [None, None, "1e999"]]
+    folder = write_workbooks(spark, tmp_path, workbook(first), workbook(second, shared=False), b"not a workbook")
+    assert rows_of(loading.ingest_inferred_workbooks(spark, folder, store.root)) == [
+        (0, 2, "flag", "boolean", None, True, None),
+        (0, 2, "half", "text", None, None, "1"),
+        (0, 2, "n", "numeric", 1.5, None, None),
+        (0, 3, "flag", "boolean", None, False, None),
+        (0, 3, "half", "text", None, None, "x"),
+        (0, 3, "n", "numeric", -20.0, None, None),
+        (0, 4, "flag", "boolean", None, None, None),
+        (0, 4, "n", "numeric", None, None, None),
+        (1, 4, "n", "numeric", 4.0, None, None),
+        (1, 5, "n", "numeric", None, None, None),
+    ]
+    assert rows_of(store.read_table("workbook_rows")) == [
+        (0, 2, True, "1", 1.5, None),
+        (0, 3, False, "x", -20.0, None),
+        (0, 4, None, None, None, None),
+        (1, 2, None, None, None, None),
+        (1, 4, None, None, 4.0, None),
+        (1, 5, None, None, None, None),
+    ]
+    report = [(column["header"], column["kind"], column["n_filled"]) for column in store.read_json("columns")]
+    assert report == [("flag", "boolean", 2), ("half", "text", 2), ("n", "numeric", 3), ("none", "text", 0)]
+    assert rows_of(store.read_table("misfit_values").select("stored_text")) == [(" 3",), ("1",), ("1e999",)]
+    assert rows_of(store.read_table("unreadable_files").select("workbook_id")) == [(2,)]
+
+
+def test_unknown_layouts_are_preprocessed_for_a_text_or_a_numeric_target(spark, store, tmp_path):
+    rows = [
+        ["Class", "label", "Size", "sparse", "ok"], ["b", "x", 10, 1, True], ["a", "y", 30, None, False], [None, "z"]
+    ]
+    folder = write_workbooks(spark, tmp_path, workbook(rows))
+    assert rows_of(preparation.preprocess_inferred_workbooks(spark, folder, store.root)) == [
+        (0, 2, 1.0, [-1.0], ["ok_true"]),
+        (0, 3, 0.0, [1.0], ["label_y"]),
+    ]
+    assert list(store.read_json("preprocessor")["cleaner"]["dropped"]) == ["sparse"]
+    assert rows_of(store.read_table("unlabelled_rows").select("sheet_row")) == [(4,)]
+
+    assert rows_of(preparation.preprocess_inferred_workbooks(spark, folder, store.root, target="Size")) == [
+        (0, 2, 10.0, [], ["Class_b", "ok_true"]),
+        (0, 3, 30.0, [], ["label_y"]),
+    ]
+    assert rows_of(store.read_table("features")) == [(0, 2, 1, 0, 1, 10.0), (0, 3, 0, 1, 0, 30.0)]
+    assert store.read_json("preprocessor")["labels"]["classes"] == [10, 30]
+    with pytest.raises(ValueError, match="no spreadsheet has the column size"):
+        preparation.preprocess_inferred_workbooks(spark, folder, target="size")
+
+
+def test_sheets_without_rows_cannot_be_preprocessed(spark, tmp_path):
+    with pytest.raises(ValueError, match="no rows"):
+        preparation.preprocess_inferred_workbooks(spark, write_workbooks(spark, tmp_path, workbook([["Class", "x"]])))
