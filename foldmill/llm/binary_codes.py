@@ -71,7 +71,9 @@ class HammingTables:
         return min(filter(None, options), key=lambda tables: tables._cost(rows), default=exhaustive)
 
     @classmethod
-    def _fewest(cls, substrings: np.ndarray, radius: int, trials: list[np.ndarray], recall: float) -> HammingTables | None:
+    def _fewest(
+        cls, substrings: np.ndarray, radius: int, trials: list[np.ndarray], recall: float
+    ) -> HammingTables | None:
         every, needed = cls(substrings, radius), 0
         for trial in trials:
             tables = np.where(bit_counts(trial) <= radius, every.first_table(trial), len(substrings))

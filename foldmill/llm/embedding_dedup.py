@@ -98,7 +98,9 @@ def _fit_index(
     return quantiser, HammingTables.plan(trial_differences(quantiser, sample, threshold, random), rows, recall, random)
 
 
-def _tiles(distinct: DataFrame, quantiser: Quantiser, tables: HammingTables, block_rows: int, scratch: Scratch) -> DataFrame:
+def _tiles(
+    distinct: DataFrame, quantiser: Quantiser, tables: HammingTables, block_rows: int, scratch: Scratch
+) -> DataFrame:
     """Every table entry, once for each tile of its bucket that involves its `block`."""
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -121,7 +123,8 @@ def _tiles(distinct: DataFrame, quantiser: Quantiser, tables: HammingTables, blo
         "pmod(xxhash64(node), nvl(blocks, 1)) AS block",
         "explode(sequence(0, nvl(blocks, 1) - 1)) AS partner",
     )
-    return dealt.selectExpr(*entries.columns, "block", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
+    pair = "least(block, partner) AS low_block", "greatest(block, partner) AS high_block"
+    return dealt.selectExpr(*entries.columns, "block", *pair)
 
 
 def _codes(rows: pa.RecordBatch) -> np.ndarray:

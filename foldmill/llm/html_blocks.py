@@ -28,7 +28,11 @@ CHROME_WORDS = (
 ).split()
 
 _WORD = "|".join(CHROME_WORDS)
-_CHROME_NAME = re.compile(rf"(?<!\S)(?!(?:has|is|no|with|tag|category)[-_])(?:(?:{_WORD})[-_]\S*|(?:\S+[-_])?(?:{_WORD})|(?:site[-_])?header)(?!\S)")
+# A name that begins or ends with such a word, unless it only describes the page, as "has-sidebar" does.
+_CHROME_NAME = re.compile(
+    r"(?<!\S)(?!(?:has|is|no|with|tag|category)[-_])"
+    rf"(?:(?:{_WORD})[-_]\S*|(?:\S+[-_])?(?:{_WORD})|(?:site[-_])?header)(?!\S)"
+)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 

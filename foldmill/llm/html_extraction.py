@@ -132,7 +132,8 @@ def _main_texts(pages: pa.Table, template: pa.Table, rule: TemplateRule) -> pa.T
     zones, sizes = blocks.field("zone").to_numpy(), pc.binary_length(blocks.field("text")).to_numpy().astype(np.int64)
     is_content = zones == per_page(np.maximum, zones, Zone.BODY)
     repeated = shares > per_page(np.minimum, np.where(is_content, shares, 1), 1)
-    everywhere = repeated & is_content & (shares >= max(rule.least_article_share, rule.least_article_pages / host_pages))
+    article_share = max(rule.least_article_share, rule.least_article_pages / host_pages)
+    everywhere = repeated & is_content & (shares >= article_share)
     is_minor = 2 * per_page(np.add, sizes * everywhere, 0) < per_page(np.add, sizes * is_content, 0)
     repeated = np.where(is_content & (zones > Zone.BODY), everywhere & is_minor, repeated)
 

@@ -89,7 +89,8 @@ class LanguageIdentifier:
 
         [result] = unique_columns(["language"], docs.columns)
         scored = docs.withColumn(result, F.arrow_udf(identify, _RESULT)(F.make_valid_utf8(text_column)))
-        return scored.withColumns({name: F.col(result)[name] for name in ("lang_pred", "score", "ambiguous")}).drop(result)
+        fields = {name: F.col(result)[name] for name in scored.schema[result].dataType.names}
+        return scored.withColumns(fields).drop(result)
 
     def identify(self, texts: pa.Array, least_lead: float = LEAST_LEAD) -> pa.StructArray:
         """The three result columns for one batch."""
@@ -97,7 +98,7 @@ class LanguageIdentifier:
         known = known & bool(self.languages)
         probabilities = np.pad(self.decode(_evidence(texts, self.weights) + self.intercepts), ((0, 0), (0, 2)))
         second, best = np.sort(probabilities, axis=1)[:, -2:].T
-        names = pa.array([*self.languages, UNDETERMINED]).take(np.where(known, probabilities.argmax(axis=1), len(self.languages)))
+        names = pa.array([UNDETERMINED, *self.languages]).take(known * (1 + probabilities.argmax(axis=1)))
         columns = [names, pa.array(best * known), pa.array(known & (best - second < least_lead))]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "ambiguous"])
 
@@ -126,10 +127,12 @@ def make_codewords(languages: int) -> np.ndarray:
 
 def _balanced_sample(docs: DataFrame, text_column: str, language_column: str, rows: int) -> DataFrame:
     """Distinct (text, language) rows. A filter on the hash thins each language out before its quota is applied."""
-    labelled = docs.select(F.make_valid_utf8(text_column), F.col(language_column).cast("string")).toDF("text", "language")
-    sizes = collect_at_most(labelled.dropna(subset="language").groupBy("language").count(), MAX_LANGUAGES, "languages")
+    columns = F.make_valid_utf8(text_column), F.col(language_column).cast("string")
+    labelled = docs.select(*columns).toDF("text", "language").dropna(subset="language")
+    sizes = collect_at_most(labelled.groupBy("language").count(), MAX_LANGUAGES, "languages")
     quota = rows // max(len(sizes), 1)
-    rates = small_frame(docs.sparkSession, [(name, quota / size) for name, size in sizes], "language string, rate double")
+    shares = [(language, quota / size) for language, size in sizes]
+    rates = small_frame(docs.sparkSession, shares, "language string, rate double")
     thinned = labelled.join(F.broadcast(rates), "language").where(
         (F.shiftrightunsigned(F.xxhash64("text"), 11) < F.col("rate") * 2**53) & F.col("text").rlike(r"\p{L}")
     )
@@ -182,7 +185,8 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start, stop in zip(offsets, offsets[1:]):
             counts = np.zeros(_BUCKETS, np.int64)
             for first in range(start, stop, _STRETCH_BYTES):
-                counts += np.bincount(_ngram_buckets(data[first : min(first + _STRETCH_BYTES + 3, stop)]), minlength=_BUCKETS)
+                stretch = data[first : min(first + _STRETCH_BYTES + 3, stop)]
+                counts += np.bincount(_ngram_buckets(stretch), minlength=_BUCKETS)
             buckets = np.flatnonzero(counts > 0)
             yield buckets, 1 + np.log(counts[buckets], dtype=np.float32)
 

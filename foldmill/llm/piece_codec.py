@@ -109,7 +109,8 @@ class Vocabulary:
             ids = lists[rows].flatten().fill_null(-1).to_numpy()
             ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id())
             data, ends = flat_bytes(self._surfaces.take(ids))
-            decoded = (text.decode(errors="replace") for text in cut_bytes(data, ends[offsets_of(counts[rows])]).to_pylist())
+            joined = cut_bytes(data, ends[offsets_of(counts[rows])])
+            decoded = (text.decode(errors="replace") for text in joined.to_pylist())
             texts.append(pa.array((text.removeprefix(" " * self._adds_space) for text in decoded), pa.string()))
         return pc.if_else(lists.is_valid(), pa.chunked_array(texts, pa.string()).combine_chunks(), None)
 

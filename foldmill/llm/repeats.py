@@ -25,7 +25,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldmill.functions.frames import union_all, unique_columns
-from foldmill.llm.batches import Batches, byte_slices, flat_bytes, map_sorted_groups, offsets_of, opens_run, ranges, run_slices
+from foldmill.llm.batches import (
+    Batches,
+    byte_slices,
+    flat_bytes,
+    map_sorted_groups,
+    offsets_of,
+    opens_run,
+    ranges,
+    run_slices,
+)
 from foldmill.llm.suffix_sort import anchor_runs, equal_windows
 from foldmill.llm.tables import ROW_KEY, Scratch, row_key
 
@@ -147,7 +156,8 @@ def _cut_segments(batches: Batches) -> Iterator[pa.RecordBatch]:
             starts = offsets[owners] + runs.field("start").to_numpy()
             content = _substrings(data, starts, starts + runs.field("length").to_numpy())
             located = _in_documents(pieces, offsets, starts)
-            yield pa.record_batch(located | {"anchor": runs.field("anchor"), "parts": runs.field("parts"), "bytes": content})
+            bucket = {"anchor": runs.field("anchor"), "parts": runs.field("parts")}
+            yield pa.record_batch(located | bucket | {"bytes": content})
 
 
 def _sort_buckets(window: int, segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -207,6 +217,7 @@ def _merged(found: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     widest = found.groupBy(*ROW_KEY, "start").agg(F.max("stop").alias("stop"))
-    numbered = widest.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
+    marked = widest.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy(*ROW_KEY, "span").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     return spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))))

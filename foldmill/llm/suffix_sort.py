@@ -50,7 +50,8 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes
         # Periodic text repeats one anchor at site after site; those are merged into runs of bounded length.
         heads = np.flatnonzero(opens_run(anchors, rows, inside, starts // window))
         lengths = np.diff(starts[heads], append=first + len(sites)) + window - 1
-        columns = rows[heads], (starts - offsets[rows])[heads], lengths, anchors[heads], np.diff(heads, append=len(starts))
+        n_sites = np.diff(heads, append=len(starts))
+        columns = rows[heads], (starts - offsets[rows])[heads], lengths, anchors[heads], n_sites
         yield Runs(*(column[inside[heads]] for column in columns))
 
 

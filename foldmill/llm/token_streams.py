@@ -36,7 +36,8 @@ class TokenStream:
 
     def __init__(self, block_lists: pa.ListArray, phrase_tokens: int):
         blocks = block_lists.flatten()
-        token_lists = pc.split_pattern(pc.binary_join_element_wise(blocks.field("tags"), blocks.field("text"), " "), " ")
+        spelled = pc.binary_join_element_wise(blocks.field("tags"), blocks.field("text"), " ")
+        token_lists = pc.split_pattern(spelled, " ")
         coded = token_lists.flatten().dictionary_encode()
         self._length, self._blocks = phrase_tokens, len(blocks)
         self._symbols = coded.indices.to_numpy()

@@ -49,8 +49,8 @@ STANDARD_VOTERS = (
     Voter("german_abuse", 4, _words("abschaum arschloch drecksau dummkopf hurensohn schwachkopf trottel vollidiot")),
     Voter("french_abuse", 4, _words("abruti connard connasse crétin enfoiré imbécile salaud salope")),
     Voter("spanish_abuse", 4, _words("cabrón escoria estúpido gilipollas idiota imbécil malnacido pendejo")),
-    Voter("name_calling", 4, pattern=r"(?i)you(?: are|'re) (?:such |nothing but )?an? (?:disgrace|failure|fool|joke|waste)"),
-    Voter("threats", 4, pattern=r"(?i)(?:will|'ll|gonna|going to) (?:beat|hurt|kill|strangle) you|hope you (?:die|rot)"),
+    Voter("name_calling", 4, pattern=r"(?i)you(?: are|'re) (?:such |just )?an? (?:disgrace|failure|fool|joke|waste)"),
+    Voter("threats", 4, pattern=r"(?i)(?:will|'ll|gonna|going to) (?:beat|hurt|kill|stab) you|hope you (?:die|rot)"),
     Voter("dismissals", 2, pattern=r"(?i)drop dead|go to hell|kill yourself|nobody likes you|shut up"),
     Voter("masked_words", 4, pattern=r"(?i)a\$\$hole|b[*!1]tch|f[*#@]+c?k|id[!1]ot|m0r[o0]n|sh[*!]t|stup[!1]d"),
     Voter("shouting", 0.5, pattern=r"(?:[A-Z]{3,}[ !,.]+){4}"),

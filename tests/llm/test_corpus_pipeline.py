@@ -31,7 +31,9 @@ def corpus_dir(spark, tmp_path_factory):
     rows = [(id, text, ["north", "south"][id % 2], f"source {id % 7}", len(text)) for id, text in CLEAN.items()]
     rows += [rows[1], *((id, text, None, None, None) for id, text in PLANTED.items())]
     small_frame(spark, rows, DOCUMENTS).coalesce(2).write.parquet(f"{folder}/documents.parquet")
-    small_frame(spark, [(id, 0) for id in CLEAN], "doc_id long, toxic int").coalesce(1).write.parquet(f"{folder}/labels.parquet")
+    small_frame(spark, [(id, 0) for id in CLEAN], "doc_id long, toxic int").coalesce(1).write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return str(folder)
 
 

@@ -14,7 +14,9 @@ from tests.llm.prose import documents, prose
 
 
 def plain_fingerprint(text):
-    words = [word.encode() for word in re.split(f"[ \t-\r{re.escape(string.punctuation)}]", (text or "").lower()) if word]
+    words = [
+        word.encode() for word in re.split(f"[ \t-\r{re.escape(string.punctuation)}]", (text or "").lower()) if word
+    ]
     votes = np.zeros(64, int)
     for word, successor in zip(words, [*words[1:], b""]):
         term = xxhash.xxh64_intdigest(word, 42)
@@ -26,11 +28,16 @@ def plain_fingerprint(text):
 
 def test_fingerprints_match_the_plain_vote_and_follow_edits(spark, capsys):
     base = prose("base", 400, "south")
-    texts = [base, base.upper(), base + " more", prose("other", 400, "south"), None, "", "?!", "one", "ab cd", prose(1, 20_000)]
-    docs = documents(spark, [*enumerate(texts), (0, base), (None, "one")]).withColumns({"word": F.lit(1), "total": F.lit(2)})
+    odd = [None, "", "?!", "one", "ab cd", prose(1, 20_000)]
+    texts = [base, base.upper(), base + " more", prose("other", 400, "south"), *odd]
+    docs = documents(spark, [*enumerate(texts), (0, base), (None, "one")]).withColumns(
+        {"word": F.lit(1), "total": F.lit(2)}
+    )
     result = with_fingerprints(docs, ["doc_id", "total"]).select("doc_id", "total", as_hex("fingerprint"))
     expected = [plain_fingerprint(text) for text in texts]
-    assert result.orderBy("doc_id").collect() == [(id, 2, f"{own:016x}") for id, own in [(None, expected[7]), *enumerate(expected)]]
+    assert result.orderBy("doc_id").collect() == [
+        (id, 2, f"{own:016x}") for id, own in [(None, expected[7]), *enumerate(expected)]
+    ]
     distances = [(expected[0] ^ other).bit_count() for other in expected[1:4]]
     assert distances[0] == 0 and distances[1] <= 3 and distances[2] > 16 and expected[4:7] == [0, 0, 0]
     result.explain()

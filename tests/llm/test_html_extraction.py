@@ -55,7 +55,9 @@ def test_a_template_without_any_telling_markup_is_found_by_repetition(spark, sha
     for number in range(60):
         article = [prose(number, 30), f"{prose(-number - 1, 20)} {advert}", *[quote] * (number < 2)]
         footer = f"{prose('footer', 25)} page {number}"
-        pages.append((f"https://One.example/{number}", unmarked(banner, *article, *[advert] * (number % 20 == 0), footer)))
+        pages.append(
+            (f"https://One.example/{number}", unmarked(banner, *article, *[advert] * (number % 20 == 0), footer))
+        )
         expected.append("\n\n".join(article))
     pages.append(("https://two.example/", unmarked(banner, quote)))
     assert texts_of(spark, pages, shard_pages=shard_pages) == [*expected, f"{banner}\n\n{quote}"]
@@ -64,7 +66,9 @@ def test_a_template_without_any_telling_markup_is_found_by_repetition(spark, sha
 def test_marked_articles_keep_what_they_share_unless_nearly_every_page_has_it(spark):
     plug, agency = prose("plug", 10), prose("agency", 40)
     articles = [[prose(number, 30), *[agency] * (number % 2)] for number in range(10)]
-    pages = [(f"http://news.example/{at}", f"<article>{unmarked(*own, plug)}</article>") for at, own in enumerate(articles)]
+    pages = [
+        (f"http://news.example/{at}", f"<article>{unmarked(*own, plug)}</article>") for at, own in enumerate(articles)
+    ]
     reprints = [[agency, f"edition {number}"] for number in range(10)]
     pages += [("http://mirror.example/", f"<article>{unmarked(*own)}</article>") for own in reprints]
     assert texts_of(spark, pages) == ["\n\n".join(own) for own in [*articles, *reprints]]
@@ -76,7 +80,8 @@ def test_marked_articles_keep_what_they_share_unless_nearly_every_page_has_it(sp
         ("<p>a &amp;\n\t b&nbsp;&#233;<br>c<p>un<b>broken", ["a & b é c", "unbroken"]),
         ('<title>t</title><script>s = "</p><p>x"</script><style>p {}</style><!-- <p>no -->1 < 2', ["1 < 2"]),
         ("<header>h</header><nav>n</nav><aside>s</aside><form>f</form><p>text</p><footer>f</footer>", ["text"]),
-        ('<div class="cookie-notice">c</div><p class="ad">a<p>text<div id="comments"><article>r</article></div>', ["text"]),
+        ('<div class="cookie-notice">c</div><p class="ad">a<p>text', ["text"]),
+        ('<article>text</article><div id="comments"><article>reply</article></div>', ["text"]),
         ('<div class="has-sidebar download">text</div><div role="banner">b</div><p hidden>h</p>', ["text"]),
         ('<ul><li><a href="/">Home</a> | <li>see <a href="/x">this</a></ul>', ["see this"]),
         ("<![broken]></div></b><table><tr><td>one<td>two</table>", ["one", "two"]),
@@ -88,17 +93,21 @@ def test_blocks_and_zones(page, content):
 
 def test_odd_pages(spark):
     long, copy = [prose(number, 300) for number in range(400)], unmarked(prose(1), prose(2))
-    rows = [(1, "a.example", None), (2, None, ""), (3, None, "bare text"), (4, "::", unmarked(*long)), (None, "b.example", "<p>")]
-    table = small_frame(spark, [*rows, *[(5, "http://c.example/", copy)] * 2], PAGES)
+    rows = [(None, "b.example", "<p>"), (1, "a.example", None), (2, None, ""), (3, None, "bare text")]
+    table = small_frame(spark, [*rows, (4, "::", unmarked(*long)), *[(5, "http://c.example/", copy)] * 2], PAGES)
     found = extract_main_text(table.withColumns({"host": F.lit(1), "text": F.lit(2)})).orderBy("page_id").collect()
-    assert [row.text for row in found] == ["", "", "", "bare text", "\n\n".join(long), *[f"{prose(1)}\n\n{prose(2)}"] * 2]
+    assert [row.text for row in found] == [
+        "", "", "", "bare text", "\n\n".join(long), *[f"{prose(1)}\n\n{prose(2)}"] * 2
+    ]
     assert extract_main_text(table.limit(0)).collect() == []
 
 
 def test_the_sample_pages_give_their_articles_from_one_shuffle_of_text(spark, sample_dir, capsys):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     result = queries.page_texts(spark, sample_dir)
     found = {row.page_id: (row.text, row.n_chars) for row in result.collect()}

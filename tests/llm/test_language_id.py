@@ -18,7 +18,9 @@ LABELLED = "text string, lang string"
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [(prose(number, 40, language), language) for language in SYLLABLES for number in range(25)]
-    return LanguageIdentifier.fit(small_frame(spark, [*rows, (None, "north"), ("123", "west"), (prose(0), None)], LABELLED))
+    return LanguageIdentifier.fit(
+        small_frame(spark, [*rows, (None, "north"), ("123", "west"), (prose(0), None)], LABELLED)
+    )
 
 
 def test_held_out_documents_are_identified(spark, sample_dir):
@@ -62,12 +64,16 @@ def test_odd_texts_and_clashing_columns(spark, identifier):
 
 def test_languages_that_cannot_be_told_apart_are_ambiguous(spark):
     rows = [(prose(number), language) for number in range(9) for language in ("twin", "other twin")]
-    (row,) = LanguageIdentifier.fit(small_frame(spark, rows, LABELLED)).transform(documents(spark, [prose(50)])).collect()
+    (row,) = LanguageIdentifier.fit(small_frame(spark, rows, LABELLED)).transform(
+        documents(spark, [prose(50)])
+    ).collect()
     assert row.ambiguous and row.score == pytest.approx(0.5)
 
 
 @pytest.mark.parametrize(
-    ("rows", "answer"), [([], UNDETERMINED), ([("word", "only")], "only"), ([(None, "one"), ("1", "two")], UNDETERMINED)]
+    ("rows", "answer"), [
+        ([], UNDETERMINED), ([("word", "only")], "only"), ([(None, "one"), ("1", "two")], UNDETERMINED)
+    ]
 )
 def test_too_little_to_learn_from(spark, rows, answer):
     model = LanguageIdentifier.fit(small_frame(spark, rows, LABELLED))

@@ -15,7 +15,10 @@ ITEMS = "doc_id long, n long, origin string, family long"
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 20), st.sampled_from([0, 1, 2]), st.sampled_from([0, 1, 2, 4, 8]))), st.integers(1, 3))
+@given(
+    st.lists(st.tuples(st.integers(0, 20), st.sampled_from([0, 1, 2]), st.sampled_from([0, 1, 2, 4, 8]))),
+    st.integers(1, 3),
+)
 def test_each_item_goes_to_the_tightest_bin_without_a_conflict(items, per_source):
     packer, bins = BestFit(20, per_source), {}
     for size, source, cluster in items:
@@ -49,15 +52,21 @@ def test_hot_sources_and_clusters_keep_the_rules_on_any_partitioning(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, None), (2, 0, None, None), (3, -4, None, None), (None, 3, None, None), *[(4, 2, "a", 7)] * 2]
+    rows = [
+        (1, None, None, None), (2, 0, None, None), (3, -4, None, None), (None, 3, None, None), *[(4, 2, "a", 7)] * 2
+    ]
     docs = small_frame(spark, rows, ITEMS).withColumns({"size": F.lit("x"), "shard": F.lit("y"), "bin_id": F.lit("z")})
     found = pack_sequences(docs, "n", "origin", "family", 10, 1).orderBy("doc_id", "bin_id")
-    assert found.select("doc_id", "n_tokens", "bin_id").collect() == [(None, 3, 0), (1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 2, 0), (4, 2, 1)]
+    assert found.select("doc_id", "n_tokens", "bin_id").collect() == [
+        (None, 3, 0), (1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 2, 0), (4, 2, 1)
+    ]
     assert pack_sequences(docs.limit(0), "n", "origin", "family").collect() == []
 
 
 def test_the_sample_documents_fill_their_sequences(spark, sample_dir):
     found, docs = to_pandas(queries.packed_documents(spark, sample_dir)), read_pandas(sample_dir, "documents")
-    assert found.groupby("doc_id").n_tokens.sum().to_dict() == dict(zip(docs.doc_id, docs.text.str.encode("utf-8").map(bytes.split).map(len)))
+    assert found.groupby("doc_id").n_tokens.sum().to_dict() == dict(
+        zip(docs.doc_id, docs.text.str.encode("utf-8").map(bytes.split).map(len))
+    )
     assert found.n_tokens.sum() > 0.95 * CAPACITY * found.bin_id.nunique()
     assert not found.merge(docs, on="doc_id").duplicated(["bin_id", "text"]).any()

@@ -34,7 +34,10 @@ def vocabulary(processor):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.text("abc", min_size=1, max_size=4), st.floats(-9, -0.1), min_size=1), st.text("abcd", max_size=40))
+@given(
+    st.dictionaries(st.text("abc", min_size=1, max_size=4), st.floats(-9, -0.1), min_size=1),
+    st.text("abcd", max_size=40),
+)
 def test_the_streamed_path_scores_as_well_as_the_best_of_the_whole_lattice(scores, text):
     priced = dict.fromkeys("abcd", min(scores.values()) - UNKNOWN_PENALTY) | scores
     best = [0.0]

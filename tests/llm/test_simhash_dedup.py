@@ -41,7 +41,9 @@ def test_no_link_is_missed_among_skewed_and_correlated_fingerprints(spark, radiu
     rng = np.random.default_rng(radius)
     bits = rng.random((150, 64)) < np.linspace(0.02, 0.5, 64)
     bits[:, 50:] = bits[:, [49]]
-    bits = np.concatenate([bits, bits ^ (rng.random(bits.shape) < radius / 64), bits[:1] ^ (rng.random((80, 64)) < 0.04)])
+    bits = np.concatenate(
+        [bits, bits ^ (rng.random(bits.shape) < radius / 64), bits[:1] ^ (rng.random((80, 64)) < 0.04)]
+    )
     prints = np.unique(np.packbits(bits, axis=1).view(np.int64))
     links = pigeonhole.hamming_links(spark.createDataFrame(pa.table({"node": prints})), radius, Scratch(spark), 8)
     roots = dict(zip(*spanning_links(*(column.to_numpy() for column in links.toArrow())).to_pydict().values()))
@@ -73,7 +75,7 @@ def test_a_huge_corpus_gets_wider_partitions():
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(5, prose(1)), (5, prose(1)), (None, prose(1)), (7, prose(1)), (5, prose(2)), (None, prose(3)), (9, None), (8, "")]
+    rows = [*((id, prose(1)) for id in (5, 5, None, 7)), (5, prose(2)), (None, prose(3)), (9, None), (8, "")]
     kept = drop_near_duplicates(documents(spark, rows).withColumn("row_high", F.lit("mine"))).collect()
     expected = [(8, ""), (5, prose(1)), (5, prose(2)), (None, prose(3))]
     assert len(kept) == 4 and set(kept) == {(*row, "mine") for row in expected}

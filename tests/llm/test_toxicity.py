@@ -19,7 +19,9 @@ LABELS = "doc_id long, toxic int"
 def test_the_label_model_recovers_accuracies_and_sees_through_an_echo():
     rng = np.random.default_rng(0)
     truth = rng.random(40_000) < 0.25
-    votes = rng.random((len(truth), 5)) < np.where(truth[:, None], [0.8, 0.7, 0.6, 0.5, 0.3], [0.02, 0.05, 0.1, 0.05, 0.25])
+    votes = rng.random((len(truth), 5)) < np.where(
+        truth[:, None], [0.8, 0.7, 0.6, 0.5, 0.3], [0.02, 0.05, 0.1, 0.05, 0.25]
+    )
     votes = np.column_stack([votes, *(votes[:, 4] ^ (rng.random(len(truth)) < 0.02) for _ in range(2))]).astype(int)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), sigmoid(patterns.sum(axis=1) - 3.0))
@@ -62,7 +64,9 @@ def test_odd_rows_and_labels(spark):
     toxic = [(number, f"{prose(number, 30)} snarl{'abc'[number % 3]} snarl{'de'[number % 2]}") for number in range(30)]
     clean = [(number, prose(number, 30)) for number in range(30, 200)]
     docs = documents(spark, [*toxic, *clean, (None, "no id"), (200, None), (201, ""), clean[0]])
-    labels = [(number, int(number < 30)) for number in range(0, 202)] + [(40, 1), (41, None), (None, 1), (999, 1), (1, 1)]
+    labels = [(number, int(number < 30)) for number in range(0, 202)] + [
+        (40, 1), (41, None), (None, 1), (999, 1), (1, 1)
+    ]
     model = ToxicityClassifier.fit(docs.withColumn("target", F.lit(1)), small_frame(spark, labels, LABELS))
     ending = " ".join(f"snarl{letter}" for letter in "abcde")
     probes = documents(spark, [None, "", prose(1, 50_000), f"{prose(1, 50_000)} {ending}", *["SNARLX snarly"] * 2])

@@ -47,7 +47,9 @@ def test_records_are_read_by_their_declared_length_and_get_equivalent_fields(ver
 
 
 def test_short_and_impossible_dates():
-    assert [iso_date(date) for date in ("20010203", "20011399", "-")] == ["2001-02-03T00:00:00Z", UNKNOWN_DATE, UNKNOWN_DATE]
+    assert [iso_date(date) for date in ("20010203", "20011399", "-")] == [
+        "2001-02-03T00:00:00Z", UNKNOWN_DATE, UNKNOWN_DATE
+    ]
 
 
 @pytest.mark.parametrize(
@@ -66,7 +68,9 @@ def test_damaged_arc_files_say_what_is_wrong(archive, message):
 
 
 def test_warc_fields_may_be_folded_in_any_case_and_digests_are_checked():
-    (found,) = read_warc(io.BytesIO(b"WARC/1.0\r\nwarc-type: metadata\r\nNote: one\r\n two\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"))
+    (found,) = read_warc(
+        io.BytesIO(b"WARC/1.0\r\nwarc-type: metadata\r\nNote: one\r\n two\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n")
+    )
     assert found == WarcRecord({"WARC-Type": "metadata", "Note": "one two"}, b"hi")
     with pytest.raises(ArchiveError, match="digest"):
         list(read_warc(io.BytesIO(converted(version_block(1))[0].to_bytes().replace(b"Made", b"Fade"))))
@@ -88,7 +92,9 @@ def test_a_collection_is_converted_with_revisits_across_files(spark, tmp_path):
         (tmp_path / "in" / name).write_bytes(content)
 
     manifest = convert_arc_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").orderBy("archive").collect()
-    assert [(row.n_records, row.n_revisits, bool(row.error)) for row in manifest] == [(4, 0, False), (5, 2, False), (1, 0, True)]
+    assert [(row.n_records, row.n_revisits, bool(row.error)) for row in manifest] == [
+        (4, 0, False), (5, 2, False), (1, 0, True)
+    ]
     rows = read_warc_files(spark, f"{tmp_path}/out").where("record_type != 'warcinfo'").collect()
     stored = {row.record_id: row for row in rows if row.record_type == "response"}
     payloads = [stored[row.refers_to or row.record_id].payload for row in rows]
