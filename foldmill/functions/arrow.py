@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -72,6 +73,7 @@ def sum_by_key(
         return totals
 
     def written(arrays: KeyedArrays) -> Iterator[pa.RecordBatch]:
+        _prepare_for_short_tasks()
         if totals := added(arrays):
             yield pa.record_batch({"key": list(totals), "part": [total.tobytes() for total in totals.values()]})
 
@@ -88,6 +90,15 @@ def sum_by_key(
     return added(read(parts.collect()))
 
 
+def _prepare_for_short_tasks() -> None:
+    """Cut two fixed costs of a Python worker that is about to run hundreds of short tasks."""
+    # A worker collects its garbage after every task; it need not go through the imported libraries each time.
+    if gc.get_freeze_count() < 1_000:
+        gc.freeze()
+    # After freeing one large array, the C allocator reuses memory instead of returning it each time.
+    np.empty(30_000_000, np.uint8)
+
+
 def map_vectors(function: MatrixFunction, vectors: str) -> Column:
     """Apply a matrix-to-matrix function to an array<double> column, one Arrow batch at a time.
 
