@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foldmill.functions.jobs import map_concurrently, together
-from foldmill.functions.sqltext import quoted
+from foldmill.functions.sqltext import array_of, is_finite, quoted
 from foldmill.operators.cleaning import Cleaner, CleanerModel
 from foldmill.operators.dictionaries import Dictionary
 from foldmill.operators.encoding import (
@@ -21,7 +21,7 @@ from foldmill.operators.encoding import (
     has_label,
     require_trainable,
 )
-from foldmill.operators.profile import columns_of_kind, missing_counts
+from foldmill.operators.profile import columns_of_kind
 from foldmill.operators.sampling import Mask, blank_values
 from foldmill.operators.stages import Fitted
 from foldmill.sources.store import Store
@@ -161,9 +161,11 @@ def preprocess(
         source = blank_values(layout.labelled(df), layout.keys, masks)
         model = Preprocessor.fit(source, layout, max_percent_missing, exact)
         numeric = model.transform(source).select(*map(quoted, [*layout.keys, *model.features]), label)
-        table = store.write_table("features", numeric)
+        gaps = array_of(f"count_if(NOT {is_finite(quoted(name))})" for name in model.cleaner.columns)
+        written = Observation()
+        table = store.write_table("features", numeric.observe(written, F.expr(gaps).alias("gaps")))
         model.save(store)
-        after = missing_counts(table, model.cleaner.columns)
+        after = dict(zip(model.cleaner.columns, written.get["gaps"], strict=True))
         store.write_json("missing_values", {"before_repair": model.cleaner.missing_counts, "after_repair": after})
         return Preprocessed(model, source, table)
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -41,7 +42,8 @@ def test_a_published_report_has_a_header_and_replaces_the_last(spark, sample_dir
     headers = {path.read_text().splitlines()[0] for path in Path(store.root).glob("results_summary/*/*.csv")}
     assert headers == {",".join(latest.columns)}
     folder = Path(store.root, "results_summary")
-    assert spark.read.csv(str(folder / (folder / "_CURRENT").read_text()), header=True).count() == latest.count()
+    current = folder / (folder / "_CURRENT").read_text()
+    assert sum(len(pd.read_csv(path)) for path in current.glob("*.csv")) == latest.count()
 
 
 def test_only_own_versions_can_be_dropped(spark, store):
