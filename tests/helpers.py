@@ -1,6 +1,7 @@
 """Reading tables without Spark, and comparing results."""
 
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,12 @@ def to_pandas(df, *order) -> pd.DataFrame:
     return frame.sort_values(list(order), ignore_index=True) if order else frame
 
 
+def run_side_by_side(jobs: dict) -> dict[object, Future]:
+    """Run long jobs, which mostly wait for Spark, at the same time. Each finished future holds a pandas result."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return {name: pool.submit(lambda job: to_pandas(job()), job) for name, job in jobs.items()}
+
+
 def count_jobs(spark, action) -> int:
     """How many Spark jobs calling `action` starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

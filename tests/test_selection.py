@@ -2,6 +2,7 @@
 
 import threading
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from foldmill.plans.validation import cross_validate_without_leaks
 from foldmill.queries import selection
 from tests import by_hand
 from tests.blobs import as_block, blobs, probabilities
-from tests.helpers import to_pandas
+from tests.helpers import run_side_by_side, to_pandas
 
 
 @dataclass(eq=False)
@@ -179,12 +180,17 @@ def baseline(spark, sample_dir):
     return np.mean([by_hand.weighted_f1(rows.label, rows.prediction) for _, rows in folds])
 
 
-@pytest.mark.parametrize(
-    "job",
-    [selection.nested_cv_logistic, selection.nested_cv_tree, selection.nested_cv_forest, selection.nested_cv_boosting],
-)
-def test_tuned_families_beat_naive_bayes_on_held_out_rows(spark, sample_dir, baseline, job):
-    folds = to_pandas(job(spark, sample_dir), "fold")
+SEARCHES = [getattr(selection, f"nested_cv_{family}") for family in ("logistic", "tree", "forest", "boosting")]
+
+
+@pytest.fixture(scope="module")
+def searched(spark, sample_dir):
+    return run_side_by_side({job: partial(job, spark, sample_dir) for job in SEARCHES})
+
+
+@pytest.mark.parametrize("job", SEARCHES)
+def test_tuned_families_beat_naive_bayes_on_held_out_rows(searched, sample_dir, baseline, job):
+    folds = searched[job].result().sort_values("fold")
     assert folds.fold.tolist() == [1, 2, 3, 4, 5] and folds.n_test.sum() == len(by_hand.labelled_specimens(sample_dir))
     assert folds.weighted_f1.mean() > baseline and folds.inner_f1.between(0.8, 1).all()
 

@@ -1,6 +1,7 @@
 """Whole comparisons, restarts, deployments and the command line."""
 
 import errno
+from functools import partial
 
 import numpy as np
 import pytest
@@ -20,7 +21,7 @@ from foldmill.queries.inputs import distinct_readings, specimens
 from foldmill.sources.store import Store
 from tests.blobs import blobs
 from tests.by_hand import labelled_specimens
-from tests.helpers import read_pandas, to_pandas
+from tests.helpers import read_pandas, run_side_by_side, to_pandas
 from tests.xlsx_files import workbook
 
 LEARNERS = DecisionTree(), NaiveBayes()
@@ -113,10 +114,10 @@ def test_a_later_call_resumes_then_fits_nothing_and_refuses_other_input(spark, t
     def call(folder=tiny_dir, learners=(NaiveBayes(),), **options):
         return selection.resume_model_comparison(spark, folder, store.root, learners=learners, **options).collect()
 
-    stopped, finished = call(units_per_start=7, max_starts=1), call()
-    assert finished[:7] == stopped and [row.finished_in for row in finished] == [1] * 7 + [2] * 8
+    stopped, resumed = call(units_per_start=7, max_starts=1), call()
+    assert resumed[:7] == stopped and [row.finished_in for row in resumed] == [1] * 7 + [2] * 8
     monkeypatch.delattr(Comparison, "_fit")
-    assert call() == finished
+    assert call() == resumed
 
     table = specimens(spark, tiny_dir)
     table.withColumn("area", table.area * 2).write.parquet(f"{tmp_path}/specimens.parquet")
@@ -125,8 +126,26 @@ def test_a_later_call_resumes_then_fits_nothing_and_refuses_other_input(spark, t
             call(**other)
 
 
-def test_the_whole_study_publishes_consistent_reports(spark, sample_dir, store):
-    results = to_pandas(selection.classification_study(spark, sample_dir, store.root))
+CLASSIFYING = models.random_forest_classify, models.boosted_trees_classify, models.deploy_best_classifier
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, tmp_path_factory):
+    """Holds a folder for each of the `finished` jobs on the sample tables, named like the job."""
+    return Store(spark, tmp_path_factory.mktemp("outputs"))
+
+
+@pytest.fixture(scope="module")
+def finished(spark, sample_dir, awkward_dir, outputs):
+    on_samples = selection.classification_study, *CLASSIFYING
+    jobs = {job: partial(job, spark, sample_dir, outputs.child(job.__name__).root) for job in on_samples}
+    jobs["in several starts"] = partial(selection.resume_model_comparison, spark, awkward_dir)
+    jobs["in one start"] = partial(selection.compare_models, spark, awkward_dir, grids=untuned())
+    return run_side_by_side(jobs)
+
+
+def test_the_whole_study_publishes_consistent_reports(finished, outputs):
+    results, store = finished[selection.classification_study].result(), outputs.child("classification_study")
     assert list(zip(results.representation, results.classifier, strict=True)) == [
         (representation, classifier) for representation in REPRESENTATIONS for classifier in CLASSIFIERS
     ]
@@ -146,9 +165,9 @@ def test_the_whole_study_publishes_consistent_reports(spark, sample_dir, store):
     assert not store.read_table("roc_curves").isEmpty() and not store.read_table("unreadable_files").isEmpty()
 
 
-def test_comparing_in_several_starts_gives_the_scores_of_one(spark, awkward_dir):
-    units = to_pandas(selection.resume_model_comparison(spark, awkward_dir))
-    results = to_pandas(selection.compare_models(spark, awkward_dir, grids=untuned()), "representation", "classifier")
+def test_comparing_in_several_starts_gives_the_scores_of_one(finished):
+    units = finished["in several starts"].result()
+    results = finished["in one start"].result().sort_values(["representation", "classifier"])
     assert units.finished_in.value_counts().to_dict() == {1: 40, 2: 35}
     means = units.groupby(["representation", "classifier"]).weighted_f1.mean()
     np.testing.assert_allclose(means, results.f1_mean, atol=5.1e-5)
@@ -160,11 +179,9 @@ def accuracy(predictions, data_dir):
     return (both.variety == both.predicted_variety).mean()
 
 
-@pytest.mark.parametrize(
-    "job", [models.random_forest_classify, models.boosted_trees_classify, models.deploy_best_classifier]
-)
-def test_saved_models_classify_readings_at_least_as_well_as_naive_bayes(spark, sample_dir, store, job):
-    found = to_pandas(job(spark, sample_dir, store.root), "reading_id")
+@pytest.mark.parametrize("job", CLASSIFYING)
+def test_saved_models_classify_readings_at_least_as_well_as_naive_bayes(spark, sample_dir, finished, outputs, job):
+    found, store = finished[job].result().sort_values("reading_id"), outputs.child(job.__name__)
     assert found.reading_id.tolist() == sorted(set(read_pandas(sample_dir, "intake_readings").reading_id))
     chances, names = np.stack(found.probabilities), sorted(set(labelled_specimens(sample_dir).variety))
     np.testing.assert_allclose(chances.sum(axis=1), 1)

@@ -1,11 +1,14 @@
 """Loading spreadsheets. The damaged files here are made up for the tests."""
 
+import contextlib
 import html
 import io
 import random
 import re
 import zipfile
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from foldmill.functions.frames import small_frame
@@ -14,7 +17,8 @@ from foldmill.queries import loading, preparation
 from foldmill.sources import xlsx
 from foldmill.sources.lab import SHAPE_HEADERS
 from foldmill.sources.workbooks import SheetLayout, read_workbook_files, schema_report
-from tests.helpers import read_pandas
+from tests import by_hand
+from tests.helpers import read_pandas, to_pandas
 from tests.xlsx_files import Raw, workbook
 
 SHEET = SheetLayout(numbers={"A": "a", "B": "b"}, texts={"Class": "variety"})
@@ -221,3 +225,24 @@ def test_unknown_layouts_are_preprocessed_for_a_text_or_a_numeric_target(spark,
 def test_sheets_without_rows_cannot_be_preprocessed(spark, tmp_path):
     with pytest.raises(ValueError, match="no rows"):
         preparation.preprocess_inferred_workbooks(spark, write_workbooks(spark, tmp_path, workbook([["Class", "x"]])))
+
+
+def test_the_sample_sheets_are_preprocessed_as_by_hand(spark, sample_dir):
+    rows, spelling = {}, {(xlsx.BOOLEAN, "0"): "false", (xlsx.BOOLEAN, "1"): "true", (xlsx.TEXT, "NA"): None}
+    for book in read_pandas(sample_dir, "workbooks").itertuples():
+        with contextlib.suppress(*xlsx.UNREADABLE):
+            (_, headers), *body = xlsx.sheet_rows(book.content)
+            for number, cells in body:
+                values = {at: spelling.get(cell, cell[1]) for at, cell in cells.items() if cell[0] != xlsx.ERROR}
+                rows[book.workbook_id, number] = {header: values.get(at) for at, (_, header) in headers.items()}
+    table = pd.DataFrame.from_dict(rows, orient="index").dropna(subset="Class").sort_index()
+    numbers = table[sorted(SHAPE_HEADERS)].apply(pd.to_numeric, errors="coerce")
+    levels = {name: sorted(set(table[name].dropna()))[1:] for name in ("Checked", "Remark")}
+
+    found = to_pandas(preparation.preprocess_inferred_workbooks(spark, sample_dir), "workbook_id", "sheet_row")
+    assert list(zip(found.workbook_id, found.sheet_row)) == list(table.index)
+    assert found.label.tolist() == (table.Class.rank(method="dense") - 1).tolist()
+    assert list(map(list, found.active_indicators)) == [
+        [f"{name}_{row[name]}" for name in levels if row[name] in levels[name]] for _, row in table.iterrows()
+    ]
+    np.testing.assert_allclose(np.stack(found.features), by_hand.cleaning(numbers)(numbers), atol=1e-10)
