@@ -36,7 +36,7 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     even a long chain takes few steps. A hub meets only partial aggregates and joins that Spark can split.
     """
     downward = links.selectExpr("greatest(node, parent) AS node", "least(node, parent) AS parent").distinct()
-    edges, settled = scratch.table(downward.mapInArrow(_contract, LINKS)), False
+    edges, settled = scratch.table(downward.mapInArrow(_shrink, LINKS)), False
     while not settled:
         lowest = scratch.table(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
         earlier, edges = edges, scratch.table(_hook_and_halve(edges, lowest))
@@ -46,7 +46,7 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     return edges.selectExpr("node", "parent AS root").unionByName(centres)
 
 
-def _contract(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _shrink(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield spanning_links(batch["node"].to_numpy(), batch["parent"].to_numpy())
 

@@ -62,7 +62,7 @@ def test_the_allocation_is_the_cheapest_that_keeps_the_pigeonhole_sum():
 
 def test_correlated_bits_share_a_partition_which_the_thresholds_then_skip(spark):
     rng = np.random.default_rng(0)
-    bits, tied = rng.random((4000, 64)) < 0.5, np.arange(0, 64, 3)
+    bits, tied = rng.random((40_000, 64)) < 0.5, np.arange(0, 64, 3)
     bits[:, tied] = bits[:, [0]]
     prints = np.packbits(bits, axis=1, bitorder="little").view(np.int64).ravel()
     plan = pigeonhole.ProbePlan.fit(spark.createDataFrame(pa.table({"node": prints})), radius=4)
