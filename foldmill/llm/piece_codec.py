@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from foldmill.functions.jobs import broadcast
 from foldmill.llm.batches import byte_slices, cut_bytes, flat_bytes, offsets_of, run_slices
-from foldmill.llm.viterbi import Lattice
+from foldmill.llm.viterbi import ROOT, Lattice
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
-_STRETCH_BYTES = 4 << 20
-_MAX_REMEMBERED = 400_000
-_MAX_REMEMBERED_BYTES = 64
+_WORKING_BYTES = 8 << 20
+_WORKING_IDS = 1 << 20
+_LONGEST_LANE = 128
 
 
 class PieceCodec:
@@ -69,25 +69,25 @@ class PieceCodec:
 
 
 class Vocabulary:
-    """A model as tasks use it. Each worker remembers the ids of a bounded number of short stretches."""
+    """A model as tasks use it, on one Arrow batch at a time."""
 
     def __init__(self, model: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
         special = self._model.is_control, self._model.is_unknown, self._model.is_byte, self._model.is_unused
         every = range(self._model.get_piece_size())
-        self._ids = {self._model.id_to_piece(id): id for id in every if not any(test(id) for test in special)}
-        self._byte_ids = [id for id in every if self._model.is_byte(id)]
+        ids = {self._model.id_to_piece(id): id for id in every if not any(test(id) for test in special)}
+        self._byte_ids = np.array([id for id in every if self._model.is_byte(id)], np.int32)
         self._surfaces = pa.array(map(self._surface, every), pa.large_binary())
         self._adds_space = self._model.normalize("a").startswith(SPACE_MARK)
-        scores = {piece: self._model.get_score(id) for piece, id in self._ids.items()}
+        scores = {piece: self._model.get_score(id) for piece, id in ids.items()}
         # A BPE model stores merge ranks where a unigram model stores log probabilities.
         self._lattice = Lattice(scores, merges=all(score.is_integer() for score in scores.values()))
         self._joinable = _joinable_bytes(scores)
-        self._remembered: dict[bytes, bytes] = {}
+        self._node_ids = np.array([ids.get(text, self._model.unk_id()) for text in self._lattice.texts], np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for rows in byte_slices(texts):
+        for rows in byte_slices(texts, _WORKING_BYTES // 2):
             normal = [self._model.normalize(text) if text else "" for text in texts[rows].to_pylist()]
             data, offsets = flat_bytes(pa.array(normal, pa.large_string()))
             # No piece spans these places, so all paths converge there and equal stretches are searched once.
@@ -96,16 +96,20 @@ class Vocabulary:
             is_cut[offsets] = True
             cuts = np.flatnonzero(is_cut)
             stretches = cut_bytes(data, cuts)
-            parts = [self._packed_ids(stretches[part]) for part in run_slices(cuts[:-1] // _STRETCH_BYTES)]
+            parts = [self._packed_ids(stretches[part]) for part in run_slices(cuts[:-1] // _WORKING_BYTES)]
             packed, ends = flat_bytes(pa.chunked_array(parts, pa.large_binary()).combine_chunks())
             ids.append(packed.view(np.int32))
             counts.append(np.diff(ends[np.searchsorted(cuts, offsets)]) // 4)
-        starts = offsets_of(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, np.concatenate(ids), mask=texts.is_null())
+        ids, starts = np.concatenate(ids), offsets_of(np.concatenate(counts))
+        # Without byte pieces, a run of unknown characters within a text gives a single id.
+        unknown = np.flatnonzero(ids == self._model.unk_id())
+        repeated = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], starts)
+        starts = (starts - np.searchsorted(repeated, starts)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, np.delete(ids, repeated), mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
         counts, texts = pc.list_value_length(lists).fill_null(0).to_numpy(), []
-        for rows in run_slices(offsets_of(counts)[:-1] // (_STRETCH_BYTES // 4)):
+        for rows in run_slices(offsets_of(counts)[:-1] // _WORKING_IDS):
             ids = lists[rows].flatten().fill_null(-1).to_numpy()
             ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id())
             data, ends = flat_bytes(self._surfaces.take(ids))
@@ -116,25 +120,29 @@ class Vocabulary:
 
     def _packed_ids(self, stretches: pa.Array) -> pa.Array:
         """The ids of each stretch, as the bytes of 32-bit integers."""
-        coded, remembered = stretches.dictionary_encode(), self._remembered
-        packed = [remembered.get(stretch) or self._search(stretch) for stretch in coded.dictionary.to_pylist()]
-        return pa.array(packed, pa.large_binary()).take(coded.indices)
-
-    def _search(self, stretch: bytes) -> bytes:
-        ids = []
-        for piece in self._lattice.segment(stretch.decode()):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids += [self._byte_ids[byte] for byte in piece.encode()] if self._byte_ids else [self._model.unk_id()]
-        packed = np.array(ids, np.int32).tobytes()
-        if len(stretch) <= _MAX_REMEMBERED_BYTES:
-            if len(self._remembered) == _MAX_REMEMBERED:
-                # Frequent stretches are met early, so the later half is the one to forget.
-                for _ in range(_MAX_REMEMBERED // 2):
-                    self._remembered.popitem()
-            self._remembered[stretch] = packed
-        return packed
+        coded = stretches.dictionary_encode()
+        data, offsets = flat_bytes(coded.dictionary)
+        opens_character = data & 0xC0 != 0x80
+        characters_before = offsets_of(opens_character)
+        symbols = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")
+        nodes = self._best_paths(symbols, characters_before[offsets])[characters_before[1:] - 1]
+        ids = self._node_ids[nodes]
+        spelled_out = (nodes != ROOT) & (ids == self._model.unk_id()) & (len(self._byte_ids) > 0)
+        ids[spelled_out] = self._byte_ids[data[spelled_out]]
+        kept = spelled_out | (opens_character & (nodes != ROOT))
+        return cut_bytes(ids[kept].view(np.uint8), 4 * offsets_of(kept)[offsets]).take(coded.indices)
+
+    def _best_paths(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each code point of the stretches, the piece that ends with it, or `ROOT` if none does."""
+        nodes, lengths = np.full(len(symbols), ROOT), np.diff(offsets)
+        for long in np.flatnonzero(lengths > _LONGEST_LANE):
+            for place, piece in self._lattice.segment_alone(symbols[offsets[long] : offsets[long + 1]]):
+                nodes[offsets[long] + place - 1] = piece
+            lengths[long] = 0
+        starts, n_longer = offsets[np.argsort(-lengths)], len(lengths) - np.bincount(lengths).cumsum()[:-1]
+        for commit in self._lattice.segment(symbols[starts[:lanes] + place] for place, lanes in enumerate(n_longer)):
+            nodes[starts[commit.lanes] + commit.place - 1] = commit.pieces
+        return nodes
 
     def _surface(self, id: int) -> bytes:
         piece = self._model.id_to_piece(id)

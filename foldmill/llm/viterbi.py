@@ -1,27 +1,54 @@
-"""Cut a stream of characters into vocabulary pieces by a Viterbi search that commits as early as it can."""
+"""Cut streams of characters into vocabulary pieces by a Viterbi search that commits while it reads.
+
+Many streams, called lanes, are searched side by side, so that a step is a few array operations for all of them.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+
 UNKNOWN_PENALTY = 10.0
+# A lane's live boundaries are bits of one word.
+MAX_PIECE_LENGTH = 62
+# The first nodes of the trie: its root, and the piece for any character outside the vocabulary.
+ROOT, UNKNOWN = 0, 1
+
+_SYMBOL_BITS = 21
+_MAX_REMEMBERED_PAIRS = 500_000
+
+
+class Window(NamedTuple):
+    """The unfinished pieces: each one's lane and trie node, and the score and last piece of the path to its start."""
 
-_MAX_REMEMBERED_PAIRS = 200_000
+    lane: np.ndarray
+    node: np.ndarray
+    score: np.ndarray
+    previous: np.ndarray
 
+    @classmethod
+    def opening(cls, scores: np.ndarray, pieces: np.ndarray) -> Window:
+        return cls(np.arange(len(scores)), np.full(len(scores), ROOT), scores, pieces)
 
-class Boundary(NamedTuple):
-    """The best path to a place in the text: its score, its last piece, and the boundary before that piece."""
+    def where(self, chosen: np.ndarray) -> Window:
+        places = np.flatnonzero(chosen)
+        return Window(*(column.take(places) for column in self))
 
-    score: float
-    piece: str
-    back: int
+
+class Commit(NamedTuple):
+    """In each of `lanes`, the piece that ends after `place` characters is final."""
+
+    place: int
+    lanes: np.ndarray
+    pieces: np.ndarray
 
 
 class Lattice:
-    """The pieces of a vocabulary, with their scores.
+    """A trie of a vocabulary's scored pieces. A piece is named by its node, whose text is `texts[node]`.
 
     For a unigram model a path scores the sum of its pieces. With `merges`, the scores rank the merges of a BPE
     model. A sequence is its encoding exactly if each two neighbours, merged from their characters, give those
@@ -29,83 +56,116 @@ class Lattice:
     """
 
     def __init__(self, scores: Mapping[str, float], merges: bool):
-        self.scores, self.merges = scores, merges
-        self._unknown_score = min(scores.values(), default=0) - UNKNOWN_PENALTY
-        self._prefixes = {piece[:length] for piece in scores for length in range(1, len(piece))}
-        self._neighbours: dict[tuple[str, str], float] = {}
-
-    def segment(self, characters: Iterable[str]) -> Iterator[str]:
-        """Yield the pieces of the best path. A character outside the vocabulary is a piece by itself.
-
-        The window holds the unfinished pieces, so it never reaches back further than the longest piece. Once
-        the paths to all their starts run through one boundary, the pieces before it are final and are forgotten.
+        prefixes = {piece[:length] for piece in scores for length in range(1, len(piece) + 1)}
+        self.texts = ["", "", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
+        self._lengths = np.array([0, 1, *map(len, self.texts[2:])])
+        if self._lengths[-1] > MAX_PIECE_LENGTH:
+            raise ValueError(f"pieces may have {MAX_PIECE_LENGTH} characters at most")
+        nodes = {text: node for node, text in enumerate(self.texts)} | {"": ROOT}
+        edges = np.array([nodes[text[:-1]] << _SYMBOL_BITS | ord(text[-1]) for text in self.texts[2:]], np.int64)
+        self._children = pd.Index([-2, -1, *edges])
+        self._child = dict(zip(edges.tolist(), count(2)))
+        self._goes_on = np.isin(np.arange(len(self.texts)), edges >> _SYMBOL_BITS)
+        self._own_scores = np.array([scores.get(text, -np.inf) for text in self.texts])
+        is_unknown = (self._lengths == 1) & (self._own_scores == -np.inf)
+        self._own_scores[is_unknown] = min(scores.values(), default=0) - UNKNOWN_PENALTY
+        self._is_piece = self._own_scores > -np.inf
+        self._ranks = scores if merges else None
+        self._pair_scores: dict[int, float] = {}
+
+    def segment(self, columns: Iterable[np.ndarray]) -> Iterator[Commit]:
+        """Yield the pieces of every lane's best path. A column holds the next code point of each lane.
+
+        Longer lanes come first, so columns only get shorter. The window never reaches back further than the longest
+        piece. Each time it has moved on by that much, the back pointers are followed from the start of every
+        unfinished piece. Where a lane's paths converge, the pieces before are final, and are forgotten.
         """
-        boundaries, window, committed, end = {0: Boundary(0.0, "", 0)}, [], 0, 0
-        for end, character in enumerate(characters, 1):
-            window = [unfinished + character for unfinished in window] + [character]
-            boundaries[end] = self._best_step(boundaries, window, end)
-            window = [unfinished for unfinished in window if unfinished in self._prefixes]
-            if window and len(window[0]) == end - committed:
-                continue
-            meeting = _convergence(boundaries, end, window)
-            if meeting > committed:
-                yield from _trace(boundaries, committed, meeting)
-                for place in range(committed, meeting):
-                    del boundaries[place]
-                committed = meeting
-        yield from _trace(boundaries, committed, end)
-
-    def _best_step(self, boundaries: dict[int, Boundary], window: list[str], end: int) -> Boundary:
-        """The best last piece for a path to `end`. The longest wins a tie."""
-        best_score, best_piece = -math.inf, window[-1]
-        for piece in window:
-            if piece in self.scores or len(piece) == 1:
-                before = boundaries[end - len(piece)]
-                score = before.score + self._step_score(before.piece, piece)
-                if score > best_score:
-                    best_score, best_piece = score, piece
-                    if self.merges:
-                        break
-        return Boundary(best_score, best_piece, end - len(best_piece))
-
-    def _step_score(self, previous: str, piece: str) -> float:
-        if not self.merges:
-            return self.scores.get(piece, self._unknown_score)
-        score = self._neighbours.get((previous, piece))
-        if score is None:
-            if len(self._neighbours) == _MAX_REMEMBERED_PAIRS:
-                self._neighbours.clear()
-            stable = self._merged(previous + piece) == ([previous, piece] if previous else [piece])
-            score = self._neighbours[previous, piece] = 0.0 if stable else -math.inf
-        return score
-
-    def _merged(self, text: str) -> list[str]:
-        """Apply the best-ranked merge, the leftmost of equals, until none is left. `text` is two pieces at most."""
-        parts = list(text)
-        while ranks := [self.scores.get(left + right, -math.inf) for left, right in pairwise(parts)]:
+        window, tail = None, {}
+        for place, symbols in enumerate(columns, 1):
+            window = window or Window.opening(np.zeros(len(symbols)), np.full(len(symbols), ROOT))
+            window, tail[place] = self._extend(window.where(window.lane < len(symbols)), symbols)
+            if place % self._lengths[-1] == 0:
+                live = np.zeros(len(symbols), np.int64)
+                np.add.at(live, window.lane, 1 << self._lengths[window.node])
+                yield from self._commit(tail, live)
+        yield from self._commit(tail, np.zeros(0, np.int64))
+
+    def segment_alone(self, symbols: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The same search for one very long lane, on which array operations gain nothing. Yields (place, piece)."""
+        lengths, is_piece, goes_on = map(memoryview, (self._lengths, self._is_piece, self._goes_on))
+        window, tail = [(ROOT, 0.0, ROOT)], {}
+        for place, symbol in enumerate(map(int, symbols), 1):
+            grown = [
+                (self._child.get(node << _SYMBOL_BITS | symbol, ROOT if node else UNKNOWN), score, previous)
+                for node, score, previous in window
+            ]
+            endings = ((score + self._step(previous, node), node) for node, score, previous in grown if is_piece[node])
+            best, tail[place] = max(endings)
+            window = [*(entry for entry in grown if entry[0] and goes_on[entry[0]]), (ROOT, best, tail[place])]
+            if place % lengths[-1] == 0 or place == len(symbols):
+                live = {place - lengths[node] for node, _, _ in window} if place < len(symbols) else {place}
+                while len(live) > 1:
+                    live.remove(end := max(live))
+                    live.add(end - lengths[tail[end]])
+                end = meeting = live.pop()
+                while end in tail:
+                    yield end, tail[end]
+                    end -= lengths[tail[end]]
+                for final in range(end + 1, meeting + 1):
+                    del tail[final]
+
+    def _extend(self, window: Window, symbols: np.ndarray) -> tuple[Window, np.ndarray]:
+        """The window after one more character, and each lane's best last piece. The longest wins a tie."""
+        nodes = self._children.get_indexer(window.node << _SYMBOL_BITS | symbols[window.lane])
+        nodes[(nodes < 0) & (window.node == ROOT)] = UNKNOWN
+        window = window._replace(node=nodes).where(nodes > ROOT)
+        ending = window.where(self._is_piece[window.node])
+        totals = ending.score + self._step_scores(ending.previous, ending.node)
+        scores, pieces = np.full(len(symbols), -np.inf), np.full(len(symbols), ROOT)
+        np.maximum.at(scores, ending.lane, totals)
+        np.maximum.at(pieces, ending.lane, ending.node * (totals == scores[ending.lane]))
+        both = zip(window.where(self._goes_on[window.node]), Window.opening(scores, pieces))
+        return Window(*map(np.concatenate, both)), pieces
+
+    def _commit(self, tail: dict[int, np.ndarray], live: np.ndarray) -> Iterator[Commit]:
+        """Walk back through `tail`, the last pieces by place. Bit k of `live` marks a path k places further back."""
+        commits, oldest_open = [], np.inf
+        for place, pieces in reversed(tail.items()):
+            # A lane that ends at this place has just the one path.
+            live = np.append(live, np.ones(len(pieces) - len(live), np.int64))
+            on_path = (live & 1 == 1) & (pieces != ROOT)
+            final = np.flatnonzero(on_path & (live == 1))
+            oldest_open = place if (live > 1).any() else oldest_open
+            live = (live | on_path << self._lengths[pieces]) >> 1
+            commits.append(Commit(place, final, pieces[final]))
+            pieces[final] = ROOT
+        for commit in reversed(commits):
+            if commit.place < oldest_open:
+                del tail[commit.place]
+            yield commit
+
+    def _step_scores(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        if self._ranks is None:
+            return self._own_scores[pieces]
+        places, pairs = pd.factorize(previous * len(self.texts) + pieces)
+        scores = np.array(list(map(self._pair_scores.get, pairs.tolist())), float)
+        new = np.flatnonzero(np.isnan(scores))
+        scores[new] = list(map(self._score_pair, pairs[new].tolist()))
+        return scores[places]
+
+    def _step(self, previous: int, piece: int) -> float:
+        if self._ranks is None:
+            return self._own_scores[piece]
+        pair = previous * len(self.texts) + piece
+        return self._pair_scores[pair] if pair in self._pair_scores else self._score_pair(pair)
+
+    def _score_pair(self, pair: int) -> float:
+        """Merge two neighbours' characters by best rank, the leftmost of equals first, and see if they result."""
+        neighbours = [self.texts[node] for node in divmod(pair, len(self.texts)) if node > UNKNOWN]
+        parts = list("".join(neighbours))
+        while max(ranks := [self._ranks.get(a + b, -np.inf) for a, b in pairwise(parts)], default=-np.inf) > -np.inf:
             place = ranks.index(max(ranks))
-            if ranks[place] == -math.inf:
-                break
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts
-
-
-def _convergence(boundaries: dict[int, Boundary], end: int, window: list[str]) -> int:
-    """The last boundary on the paths to `end` and to the start of every unfinished piece."""
-    meeting = end
-    for unfinished in window:
-        other = end - len(unfinished)
-        while other != meeting:
-            if other > meeting:
-                other = boundaries[other].back
-            else:
-                meeting = boundaries[meeting].back
-    return meeting
-
-
-def _trace(boundaries: dict[int, Boundary], start: int, end: int) -> list[str]:
-    pieces = []
-    while end > start:
-        _, piece, end = boundaries[end]
-        pieces.append(piece)
-    return pieces[::-1]
+        if len(self._pair_scores) == _MAX_REMEMBERED_PAIRS:
+            self._pair_scores = {}
+        return self._pair_scores.setdefault(pair, 0.0 if parts == neighbours else -np.inf)

@@ -2,7 +2,10 @@
 
 import itertools
 import os
+import re
+import struct
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -17,6 +20,8 @@ from foldmill.llm.viterbi import UNKNOWN_PENALTY, Lattice
 from tests.helpers import read_pandas, to_pandas
 from tests.llm.prose import documents, prose
 
+MIXED = st.text("the ring\n.-=0é▁", max_size=60)
+
 
 @pytest.fixture(scope="module")
 def model_path():
@@ -33,33 +38,60 @@ def vocabulary(processor):
     return Vocabulary(processor.serialized_model_proto())
 
 
-@settings(deadline=None, database=None)
+def pieces_of(lattice, characters):
+    """The pieces of one lane as they are committed. An unknown character is an empty piece."""
+    for commit in lattice.segment(np.array([ord(character)]) for character in characters):
+        yield from (lattice.texts[node] for node in commit.pieces)
+
+
+@settings(deadline=None, database=None, max_examples=300)
 @given(
     st.dictionaries(st.text("abc", min_size=1, max_size=4), st.floats(-9, -0.1), min_size=1),
     st.text("abcd", max_size=40),
 )
 def test_the_streamed_path_scores_as_well_as_the_best_of_the_whole_lattice(scores, text):
-    priced = dict.fromkeys("abcd", min(scores.values()) - UNKNOWN_PENALTY) | scores
+    priced = dict.fromkeys(["", *"abcd"], min(scores.values()) - UNKNOWN_PENALTY) | scores
     best = [0.0]
     for end in range(1, len(text) + 1):
         best.append(max(best[start] + priced[text[start:end]] for start in range(end) if text[start:end] in priced))
-    pieces = list(Lattice(scores, merges=False).segment(text))
-    assert "".join(pieces) == text and sum(priced[piece] for piece in pieces) == pytest.approx(best[-1])
+    lattice = Lattice(scores, merges=False)
+    pieces = list(pieces_of(lattice, text))
+    assert re.fullmatch("".join(piece or "." for piece in pieces), text)
+    assert sum(priced[piece] for piece in pieces) == pytest.approx(best[-1])
+    assert [lattice.texts[node] for _, node in sorted(lattice.segment_alone(np.array(list(text.encode()))))] == pieces
 
 
 def test_pieces_are_committed_while_an_endless_stream_is_read():
     lattice = Lattice({"a": -2.5, "b": -2.5, "c": -2.5, "ab": -1.5, "bc": -4.0, "ca": -4.5}, merges=False)
-    assert list(itertools.islice(lattice.segment(itertools.cycle("abc")), 4)) == ["ab", "c", "ab", "c"]
+    assert list(itertools.islice(pieces_of(lattice, itertools.cycle("abc")), 4)) == ["ab", "c", "ab", "c"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(texts=st.lists(st.text(max_size=30) | st.text("the ring\n.-=0é▁", max_size=60), max_size=4))
+@given(texts=st.lists(st.text(max_size=30) | MIXED | st.text("aenrst", min_size=150), max_size=4))
 def test_any_text_gets_the_ids_of_the_models_own_encoder(vocabulary, processor, texts):
     ids = vocabulary.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [processor.encode(text) for text in texts]
     assert vocabulary.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """The protocol buffer of a made-up unigram model with these pieces, after one for unknown characters."""
+
+    def piece(text, score, kind):
+        body = b"\x0a%c%b\x15%b\x18%c" % (len(text.encode()), text.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(body), body)
+
+    return piece("<unk>", 0, kind=2) + b"".join(piece(*entry, kind=1) for entry in scores.items())
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abc ?", max_size=30) | st.just("abc" * 60), max_size=4))
+def test_a_unigram_model_gets_the_ids_of_its_own_encoder(texts):
+    model = unigram_model({"▁": -1.3, "a": -2.1, "b": -2.6, "c": -3.3, "▁a": -2.9, "ab": -3.7, "bca": -4.15})
+    expected = [sentencepiece.SentencePieceProcessor(model_proto=model).encode(text) for text in texts]
+    assert Vocabulary(model).encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
 def test_odd_texts_make_the_round_trip(spark, model_path, processor):
     texts = [None, "", " ", "  two  blanks ", "<s>\0\t🜁", " " * 500, "ab" * 20_000, prose(1, 50_000), "same", "same"]
     codec = PieceCodec(spark, model_path)
