@@ -3,22 +3,27 @@
 Only codes are shuffled into the Hamming tables. A bucket is cut into blocks of bounded size, and each pair of
 its blocks is a tile that one task compares. Vectors are then sent only to the tiles in which they have a
 candidate. A tile reports link counts and a spanning forest, so pairs never leave the task that found them.
+
+A hot group of tight near copies is a clique, whose inner links are counted without comparing them. Its members
+get blocks of their own, which meet only the blocks of other vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldmill.functions.frames import TooLargeError
 from foldmill.llm.batches import Batches, map_sorted_groups, run_slices
 from foldmill.llm.binary_codes import CODE_BITS, HammingTables, Quantiser, hamming_distances, trial_differences
+from foldmill.llm.cliques import Cliques
 from foldmill.llm.components import component_roots, spanning_links
 from foldmill.llm.tables import Scratch, broadcast_if_small
 
@@ -30,7 +35,8 @@ MAX_DIMENSIONS = 4096
 
 _WORDS = [f"word_{word}" for word in range(CODE_BITS // 64)]
 _CODE = ", ".join(f"{word} long" for word in _WORDS)
-_TILE = ["table", "key", "low_block", "high_block"]
+_BUCKET = ["table", "key"]
+_TILE = [*_BUCKET, "low_block", "high_block"]
 
 
 def embedding_groups(
@@ -61,12 +67,15 @@ def embedding_groups(
     merged = usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     distinct = scratch.table(merged.withColumn("node", F.monotonically_increasing_id()))
 
-    quantiser, tables = _fit_index(distinct, threshold, recall, sample_rows, np.random.default_rng(seed))
-    tiles = _tiles(distinct, quantiser, tables, block_rows, scratch)
+    quantiser, tables, cliques = _fit_index(distinct, threshold, recall, sample_rows, block_rows, seed)
+    codes = scratch.table(_encoded(distinct, quantiser, cliques))
+    tiles = _tiles(codes.drop("copies"), tables, block_rows, scratch)
     retrieved = map_sorted_groups(tiles, _TILE, partial(_rows_with_candidates, tables), tiles.schema.toDDL())
     with_vectors = retrieved.join(distinct.drop("first_id"), "node")
     rerank = partial(_rerank, tables, threshold)
-    links = scratch.table(map_sorted_groups(with_vectors, _TILE, rerank, "node long, parent long, n_links long"))
+    compared = map_sorted_groups(with_vectors, _TILE, rerank, "node long, parent long, n_links long")
+    links = scratch.table(compared.unionByName(_clique_links(codes)))
+    scratch.drop(codes)
 
     component = F.coalesce("component_id", "id")
     return rows.join(_summary(distinct, links, scratch), "vector", "left").select(
@@ -79,93 +88,138 @@ def embedding_groups(
 
 def unit_vectors(vectors: pa.Array, dimensions: int = 1) -> np.ndarray:
     """Usable vectors as the rows of a double matrix, scaled to length one and padded with zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
+    lengths = _lengths(vectors)
     matrix = np.zeros((len(vectors), lengths.max(initial=dimensions)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _lengths(vectors: pa.Array) -> np.ndarray:
+    return pc.list_value_length(vectors).to_numpy()
+
+
 def _fit_index(
-    distinct: DataFrame, threshold: float, recall: float, sample_rows: int, random: np.random.Generator
-) -> tuple[Quantiser, HammingTables]:
+    distinct: DataFrame, threshold: float, recall: float, sample_rows: int, block_rows: int, seed: int
+) -> tuple[Quantiser, HammingTables, Cliques]:
+    """The codes, the tables that reach the `recall`, and a clique for each group that would overfill a block."""
     rows, dimensions = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     if rows and dimensions > MAX_DIMENSIONS:
         raise TooLargeError(f"vectors of more than {MAX_DIMENSIONS} dimensions")
     drawn = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(sample_rows).toArrow()
-    sample = unit_vectors(drawn["vector"].combine_chunks(), dimensions) if rows else np.ones((1, 1))
+    vectors = drawn["vector"].combine_chunks() if rows else pa.array([[1.0]])
+    sample, random = unit_vectors(vectors, dimensions or 1), np.random.default_rng(seed)
     quantiser = Quantiser.fit(sample, random)
-    return quantiser, HammingTables.plan(trial_differences(quantiser, sample, threshold, random), rows, recall, random)
+    tables = HammingTables.plan(trial_differences(quantiser, sample, threshold, random), rows, recall, random)
+    return quantiser, tables, Cliques.fit(sample, _lengths(vectors), threshold, block_rows / max(rows, 1))
 
 
-def _tiles(
-    distinct: DataFrame, quantiser: Quantiser, tables: HammingTables, block_rows: int, scratch: Scratch
-) -> DataFrame:
-    """Every table entry, once for each tile of its bucket that involves its `block`."""
+def _encoded(distinct: DataFrame, quantiser: Quantiser, cliques: Cliques) -> DataFrame:
+    """Every node with its `copies`, its `clique` (0 for none) and the words of its code."""
 
     def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = quantiser.encode(unit_vectors(batch["vector"], len(quantiser.centre))).view(np.int64)
-            yield pa.record_batch([batch["node"], *codes.T], ["node", *_WORDS])
+            units = unit_vectors(batch["vector"], len(quantiser.centre))
+            columns = cliques.assign(units, _lengths(batch["vector"])), *quantiser.encode(units).view(np.int64).T
+            yield pa.record_batch([batch["node"], batch["copies"], *columns], ["node", "copies", "clique", *_WORDS])
+
+    return distinct.drop("first_id").mapInArrow(encode, f"node long, copies long, clique long, {_CODE}")
+
+
+def _clique_links(codes: DataFrame) -> DataFrame:
+    """A link from each member of a clique to its first, carrying the number of links that it has within."""
+    members = codes.where("clique > 0")
+    # There are at most MAX_CLIQUES of these rows.
+    totals = members.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("total"))
+    return members.join(F.broadcast(totals), "clique").selectExpr("node", "parent", "total - copies AS n_links")
+
+
+def _tiles(codes: DataFrame, tables: HammingTables, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Every table entry, once for each tile of its bucket that involves its `block`."""
 
     def list_entries(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for table, rows, keys, at_home in tables.entries(_codes(batch)):
                 columns = [*batch.take(rows).columns, np.full(len(rows), table), keys, at_home]
-                yield pa.record_batch(columns, [*batch.column_names, "table", "key", "at_home"])
-
-    codes = scratch.table(distinct.select("node", "vector").mapInArrow(encode, f"node long, {_CODE}"))
-    entries = codes.mapInArrow(list_entries, f"node long, {_CODE}, table long, key long, at_home boolean")
-    sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = broadcast_if_small(scratch.table(sizes.where("blocks > 1")))
-    dealt = entries.join(crowded, ["table", "key"], "left").selectExpr(
-        *entries.columns,
-        "pmod(xxhash64(node), nvl(blocks, 1)) AS block",
-        "explode(sequence(0, nvl(blocks, 1) - 1)) AS partner",
+                yield pa.record_batch(columns, [*batch.column_names, *_BUCKET, "at_home"])
+
+    entries = codes.mapInArrow(list_entries, f"{codes.schema.toDDL()}, table long, key long, at_home boolean")
+    placed = entries.join(_crowded_blocks(entries, block_rows, scratch), [*_BUCKET, "clique"], "left")
+    dealt = (
+        placed.fillna({"first_block": 0, "own_blocks": 1, "blocks": 1, "skipped": 0})
+        .where("blocks > skipped")
+        .withColumn("block", F.expr("first_block + pmod(xxhash64(node), own_blocks)"))
+        .withColumn("turn", F.expr("explode(sequence(0, blocks - skipped - 1))"))
+        .withColumn("partner", F.expr("if(turn < first_block, turn, turn + skipped)"))
     )
     pair = "least(block, partner) AS low_block", "greatest(block, partner) AS high_block"
     return dealt.selectExpr(*entries.columns, "block", *pair)
 
 
+def _crowded_blocks(entries: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
+    """Number the `blocks` of each overfull bucket, clique by clique. A member has `skipped` blocks not to meet."""
+    sizes = entries.groupBy(*_BUCKET).count()
+    crowded = scratch.table(sizes.where(F.col("count") > block_rows).drop("count"))
+    parts = entries.join(broadcast_if_small(crowded), _BUCKET).groupBy(*_BUCKET, "clique")
+    bucket, own = Window.partitionBy(*_BUCKET), F.col("own_blocks")
+    numbers = {
+        "first_block": F.sum(own).over(bucket.orderBy("clique")) - own,
+        "blocks": F.sum(own).over(bucket),
+        "skipped": F.when(F.col("clique") > 0, own).otherwise(0),
+    }
+    blocks = scratch.table(parts.agg(F.ceil(F.count("*") / block_rows).alias("own_blocks")).withColumns(numbers))
+    scratch.drop(crowded)
+    return broadcast_if_small(blocks)
+
+
 def _codes(rows: pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[word].to_numpy() for word in _WORDS]).view(np.uint64)
 
 
-def _candidates(tables: HammingTables, rows: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Each tile with its candidate pairs, as places within it. A pair is listed by the first table it meets in."""
+class _Candidates(NamedTuple):
+    """Pair i is of the rows `hosts[left[i]]` and `guests[right[i]]`."""
+
+    hosts: np.ndarray
+    guests: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+
+def _candidates(tables: HammingTables, rows: pa.RecordBatch) -> Iterator[_Candidates]:
+    """The pairs of close codes in each tile, but for those of one clique, listed by the first table they meet in."""
     codes, at_home = _codes(rows), rows["at_home"].to_numpy(zero_copy_only=False)
-    table, block, low, high = (rows[name].to_numpy() for name in ("table", "block", "low_block", "high_block"))
-    for tile in run_slices(table, rows["key"].to_numpy(), low, high):
-        hosts = np.flatnonzero(at_home[tile])
-        left, right = np.nonzero(hamming_distances(codes[tile][hosts], codes[tile]) <= tables.radius)
-        left = hosts[left]
-        once = (left < right) | ~at_home[tile][right]
-        if low[tile.start] != high[tile.start]:
-            once &= block[tile][left] != block[tile][right]
-        if once.any():
-            left, right = left[once], right[once]
-            first = tables.first_table(codes[tile][left] ^ codes[tile][right]) == table[tile.start]
-            yield tile, left[first], right[first]
+    table, key, low, high, block, clique = (rows[name].to_numpy() for name in [*_TILE, "block", "clique"])
+    for tile in run_slices(table, key, low, high):
+        ends = low[tile.start], high[tile.start]
+        for host_block, guest_block in {ends, ends[::-1]}:
+            hosts = np.flatnonzero(at_home[tile] & (block[tile] == host_block)) + tile.start
+            guests = np.flatnonzero(block[tile] == guest_block) + tile.start
+            left, right = np.nonzero(hamming_distances(codes[hosts], codes[guests]) <= tables.radius)
+            one, other = hosts[left], guests[right]
+            wanted = ((one < other) | ~at_home[other]) & ((clique[one] == 0) | (clique[one] != clique[other]))
+            if wanted.any():
+                first = tables.first_table(codes[one[wanted]] ^ codes[other[wanted]]) == table[tile.start]
+                yield _Candidates(hosts, guests, left[wanted][first], right[wanted][first])
 
 
 def _rows_with_candidates(tables: HammingTables, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     wanted = np.zeros(len(rows), bool)
-    for tile, left, right in _candidates(tables, rows):
-        wanted[tile][left] = wanted[tile][right] = True
+    for hosts, guests, left, right in _candidates(tables, rows):
+        wanted[hosts[left]] = wanted[guests[right]] = True
     yield rows.filter(wanted)
 
 
 def _rerank(tables: HammingTables, threshold: float, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Yield a spanning forest of the true links, and for each node a self-link that carries its link count."""
-    units, lengths = unit_vectors(rows["vector"]), pc.list_value_length(rows["vector"]).to_numpy()
+    units, lengths = unit_vectors(rows["vector"]), _lengths(rows["vector"])
     nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
     counts, forests = np.zeros(len(rows), np.int64), []
-    for tile, left, right in _candidates(tables, rows):
-        cosines = (units[tile] @ units[tile].T)[left, right]
-        linked = (cosines >= threshold) & (lengths[tile][left] == lengths[tile][right])
-        left, right = left[linked] + tile.start, right[linked] + tile.start
-        np.add.at(counts, np.concatenate([left, right]), copies[np.concatenate([right, left])])
-        forests.append(spanning_links(nodes[left], nodes[right]))
+    for hosts, guests, left, right in _candidates(tables, rows):
+        cosines = (units[hosts] @ units[guests].T)[left, right]
+        linked = (cosines >= threshold) & (lengths[hosts][left] == lengths[guests][right])
+        one, other = hosts[left[linked]], guests[right[linked]]
+        np.add.at(counts, np.concatenate([one, other]), copies[np.concatenate([other, one])])
+        forests.append(spanning_links(nodes[one], nodes[other]))
     links = pa.concat_batches([pa.record_batch({"node": nodes, "parent": nodes}), *forests])
     yield links.append_column("n_links", pa.array(np.pad(counts, (0, len(links) - len(counts)))))
 

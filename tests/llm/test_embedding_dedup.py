@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from foldmill.functions.arrow import from_matrix
 from foldmill.functions.frames import small_frame
+from foldmill.llm import cliques, embedding_dedup
+from foldmill.llm.batches import map_sorted_groups
 from foldmill.llm.binary_codes import Quantiser, learn_rotation
 from foldmill.llm.embedding_dedup import embedding_groups
 from tests.helpers import to_pandas
@@ -57,7 +59,9 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark, offset):
     assert found.n_links.sum() >= 0.97 * true_links.sum()
 
 
-def test_hot_groups_are_tiled_and_every_link_counts_once(spark):
+@pytest.mark.parametrize("least_sampled", [cliques.LEAST_SAMPLED, np.inf], ids=["clique", "no clique"])
+def test_hot_groups_are_tiled_and_every_link_counts_once(spark, monkeypatch, least_sampled):
+    monkeypatch.setattr(cliques, "LEAST_SAMPLED", least_sampled)
     rng = np.random.default_rng(3)
     others = unit(rng.standard_normal((150, 48)))
     angles = np.arange(8)[:, None] * 0.28
@@ -69,6 +73,36 @@ def test_hot_groups_are_tiled_and_every_link_counts_once(spark):
     assert found.kept.equals(found.vec_id == found.component_id)
 
 
+def test_all_members_of_a_clique_link_and_have_one_length():
+    rng = np.random.default_rng(4)
+    centre = unit(rng.standard_normal((1, 3)))
+    vectors = turned(centre[[0] * 2000], rng.uniform(0.9, 1, (2000, 1)), rng)
+    lengths = rng.choice([3, 4], len(vectors))
+    numbers = cliques.Cliques.fit(vectors, lengths, 0.9, 0.01).assign(vectors, lengths)
+    assert len(set(numbers)) > 2
+    for number in set(numbers) - {0}:
+        members = vectors[numbers == number]
+        assert (members @ members.T).min() >= 0.9 and len(set(lengths[numbers == number])) == 1
+
+
+def test_a_hot_group_is_compared_only_with_the_vectors_around_it(spark, monkeypatch):
+    def measured(tiles, keys, *rest):
+        monkeypatch.undo()
+        blocks = tiles.where("clique > 0").groupBy(*keys).agg(F.count_distinct("block").alias("n"))
+        clique_blocks_by_tile.extend(row.n for row in blocks.collect())
+        return map_sorted_groups(tiles, keys, *rest)
+
+    clique_blocks_by_tile, rng = [], np.random.default_rng(5)
+    monkeypatch.setattr(embedding_dedup, "map_sorted_groups", measured)
+    others = unit(rng.standard_normal((2000, 48)))
+    hot, fringe = turned(others[[0] * 1000], 0.995, rng), turned(others[[0] * 3], 0.95, rng)
+    vectors = np.concatenate([others, hot, hot[:5], fringe])
+    found, linked = groups_of(spark, vectors, block_rows=20), vectors @ vectors.T >= 0.9
+    assert found.n_links.tolist() == (linked.sum(axis=1) - 1).tolist()
+    assert found.component_id.tolist() == [*range(len(others)), *[0] * (len(vectors) - len(others))]
+    assert set(clique_blocks_by_tile) == {1}
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     usable = [(20, [1e300, 1e299]), (21, [1e-300, 0.0]), (21, [1e-300, 0.0]), (None, [3.0, 0.1]), (22, [1.0, 0.0, 0.0])]
