@@ -1,8 +1,8 @@
 """Pack documents into training sequences by best fit, keeping duplicates apart and sources mixed.
 
 A document is cut only if it is longer than a sequence. Its full-length chunks are sequences of their own, and
-only the rest is packed. Those rests are dealt by hash into shards of bounded size, which spreads a hot source
-or a large cluster of duplicates over all shards, and each shard is packed largest first.
+only the rest is packed. Those rests are dealt by hash into shards of bounded size, which spreads a hot source,
+a large cluster of duplicates or a much repeated row over all shards, and each shard is packed largest first.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,10 +49,9 @@ def pack_sequences(
     if min(capacity, per_source, shard_rows) < 1:
         raise ValueError("capacity, per_source and shard_rows must be positive")
     items = docs.select(id_column, source, cluster, size).toDF("id", "source", "cluster", "size")
-    items = Scratch(docs.sparkSession).table(items.withColumn("size", F.greatest(F.col("size").cast("long"), F.lit(0))))
-    shards = max(1, math.ceil(items.count() / shard_rows))
-    sharded = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(shards)))
-    schema = f"{sharded.schema.toDDL()}, full_chunks long, first_full_bin long, bin long, bin_offset long"
+    items = items.withColumn("size", F.greatest(F.col("size").cast("long"), F.lit(0)))
+    sharded = _dealt(items, shard_rows)
+    schema = f"{items.schema.toDDL()}, shard long, full_chunks long, first_full_bin long, bin long, bin_offset long"
     placed = sharded.groupBy("shard").applyInArrow(lambda shard: _pack_shard(shard, capacity, per_source), schema)
 
     chunks = placed.selectExpr("*", "explode(sequence(0, full_chunks - if(bin IS NULL, 1, 0))) AS chunk")
@@ -119,7 +119,17 @@ class BestFit:
         return None
 
 
+def _dealt(items: DataFrame, shard_rows: int) -> DataFrame:
+    """Distinct items with a `shard` and their `copies` in it. Equal rows hash alike, so they go round the shards."""
+    counted = Scratch(items.sparkSession).table(items.groupBy(*items.columns).agg(F.count("*").alias("copies")))
+    shards = math.ceil((counted.agg(F.sum("copies")).first()[0] or 1) / shard_rows)
+    turns = counted.selectExpr("*", f"explode(sequence(0, least(copies, {shards}) - 1)) AS turn")
+    shard = (F.pmod(F.xxhash64(*items.columns), F.lit(shards)) + F.col("turn")) % shards
+    return turns.select(*items.columns, shard.alias("shard"), F.expr(f"(copies - turn - 1) DIV {shards} + 1 AS copies"))
+
+
 def _pack_shard(items: pa.Table, capacity: int, per_source: int) -> pa.Table:
+    items = items.drop_columns("copies").take(np.repeat(np.arange(len(items)), items["copies"].to_numpy()))
     items = items.sort_by([(name, "ascending") for name in ("id", "size", "source", "cluster")])
     sizes, sources, clusters = items["size"].to_numpy(), _bits(items["source"]), _bits(items["cluster"])
     full_chunks, rests = divmod(sizes, capacity)

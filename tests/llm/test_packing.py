@@ -51,6 +51,14 @@ def test_hot_sources_and_clusters_keep_the_rules_on_any_partitioning(spark):
     assert found.value_counts(["bin_id", "source"]).max() == 2 and found.value_counts(["bin_id", "cluster"]).max() == 1
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark):
+    docs = small_frame(spark, [(id, 7, "a", id) for id in range(395)] + [(None, 9, "b", None)] * 605, ITEMS)
+    found = to_pandas(pack_sequences(docs, "n", "origin", "family", 100, 2, shard_rows=100))
+    assert found.n_tokens.value_counts().to_dict() == {7: 395, 9: 605}
+    repeats_by_shard = found.doc_id.isna().groupby(found.bin_id // 2**32).sum()
+    assert sorted(repeats_by_shard) == [60] * 5 + [61] * 5
+
+
 def test_odd_rows(spark):
     rows = [
         (1, None, None, None), (2, 0, None, None), (3, -4, None, None), (None, 3, None, None), *[(4, 2, "a", 7)] * 2
