@@ -141,10 +141,25 @@ def _shared_segments(
     runs = scratch.table(keyed.select(*_PIECE_KEY, "bytes").mapInArrow(list_runs, _RUNS))
     sizes = runs.groupBy("anchor").agg(F.sum("sites").alias("sites"), F.ceil(F.count("*") / bucket_runs).alias("parts"))
     shared = scratch.table(sizes.where("sites > 1").drop("sites"))
-    run_list = F.collect_set(F.struct("start", "length", "anchor", "parts")).alias("runs")
-    wanted = scratch.table(runs.join(shared, "anchor").groupBy(*_PIECE_KEY).agg(run_list))
+    run_list = F.collect_set(F.struct("start", "length", "anchor", "parts"))
+    by_piece = runs.join(shared, "anchor").groupBy(*_PIECE_KEY)
+    wanted = scratch.table(by_piece.agg(run_list.alias("runs"), (F.count("*") > 2 * F.size(run_list)).alias("many")))
     scratch.drop(runs, shared)
-    return keyed.join(wanted, _PIECE_KEY).mapInArrow(_cut_segments, _SEGMENTS)
+    return _with_runs(keyed, wanted).mapInArrow(_cut_segments, _SEGMENTS)
+
+
+def _with_runs(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pieces beside their wanted `runs`.
+
+    Rows that are equal in id and text hash alike, so no bucket could be split between them. Where there are
+    `many`, two stand for all: they repeat each other, and all share the key under which spans are reported.
+    """
+    few, many = (wanted.where(condition).drop("many") for condition in ("NOT many", "many"))
+    joined = pieces.join(few, _PIECE_KEY)
+    if many.isEmpty():
+        return joined
+    merged = pieces.join(many, _PIECE_KEY, "left_semi").distinct().join(many, _PIECE_KEY)
+    return joined.unionByName(merged.withColumn("copy", F.explode(F.lit([1, 2]))).drop("copy"))
 
 
 def _cut_segments(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from foldmill.llm.batches import flat_bytes
+from foldmill.llm import repeats
+from foldmill.llm.batches import flat_bytes, map_sorted_groups
 from foldmill.llm.repeats import bytes_outside, text_outside, with_repeated_spans
 from foldmill.llm.suffix_sort import anchor_runs, equal_windows
 from tests.llm.prose import documents, prose
@@ -87,6 +88,18 @@ def test_hot_buckets_are_sorted_in_parts_without_losing_a_repeat(spark, small_ba
     assert_matches_counting(documents(spark, texts), 24, bucket_runs=12)
 
 
+def test_a_much_repeated_row_fills_no_bucket_and_still_marks_other_documents(spark, monkeypatch):
+    def measured(segments, keys, *rest):
+        largest.append(segments.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0)
+        return map_sorted_groups(segments, keys, *rest)
+
+    largest, text = [], prose("repeated", 12)
+    monkeypatch.setattr(repeats, "map_sorted_groups", measured)
+    rows = [*[(1, text)] * 200, *[(None, prose("thrice", 9))] * 3, (2, f"<{text[5:40]}>"), (3, prose(3, 12))]
+    assert_matches_counting(documents(spark, rows), 24, bucket_runs=20)
+    assert 0 < max(largest) <= 20
+
+
 def test_cut_text_stays_valid_and_clashing_columns_pass_through(spark):
     docs = documents(spark, ["aé shared é", "bũ shared è", None]).withColumns(
         dict.fromkeys(["start", "bytes", "row_high", "repeated_spans"], F.lit("mine"))
