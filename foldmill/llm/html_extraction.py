@@ -99,7 +99,7 @@ def _with_shards(pages: DataFrame, shard_pages: int) -> DataFrame:
     sizes = hosted.groupBy("host").agg(F.count("*").alias("host_pages")).where(F.col("host_pages") > shard_pages)
     large = broadcast_if_small(Scratch(pages.sparkSession).table(sizes))
     shards = F.coalesce(F.ceil(F.col("host_pages") / shard_pages), F.lit(1))
-    added = {"shards": shards, "shard": F.pmod(F.xxhash64("id", "url"), shards), "html": F.make_valid_utf8("html")}
+    added = {"shards": shards, "shard": F.pmod(F.xxhash64(*pages.columns), shards), "html": F.make_valid_utf8("html")}
     return hosted.join(large, "host", "left").withColumns(added)
 
 
