@@ -14,7 +14,7 @@ from foldmill.llm.language_id import UNDETERMINED, LanguageIdentifier
 from foldmill.llm.queries import pack_words, training_labels
 from foldmill.llm.repeats import text_outside, with_repeated_spans
 from foldmill.llm.simhash_dedup import drop_near_duplicates
-from foldmill.llm.tables import Scratch
+from foldmill.llm.tables import Scratch, scratch_scope
 from foldmill.llm.toxicity import ToxicityClassifier
 from foldmill.sources.lab import read_table
 
@@ -28,9 +28,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or are ambiguous between languages. `lang` is only learned from.
 
-    Repeated rows share one fate. If no document has a `lang`, no language is known and all are dropped.
+    Repeated rows share one fate. If no document has a `lang` to learn from, every text with a letter stays.
     """
-    identified = LanguageIdentifier.fit(docs).transform(_boxed(docs))
+    identifier = LanguageIdentifier.fit(docs)
+    if not identifier.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identifier.transform(_boxed(docs))
     return identified.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("document.*")
 
 
@@ -66,10 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read again by the next."""
+    """Apply the stages to `documents`. Each result is written to the shared folder and read again by the next.
+
+    A stage's input and intermediate tables are freed once its result is written, so only the last result stays.
+    """
     scratch, docs = Scratch(spark), read_table(spark, sf_dir, "documents")
     for place, (_, stage) in enumerate(STAGES):
-        earlier, docs = docs, scratch.table(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            earlier, docs = docs, scratch.table(stage(spark, docs, sf_dir))
         if place:
             scratch.drop(earlier)
     return docs

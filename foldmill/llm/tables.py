@@ -15,6 +15,7 @@ BROADCAST_ROWS = 200_000
 ROW_KEY = ["row_high", "row_low"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SCOPE_FOLDER = "foldmill.scratch.scope"
 
 
 class Scratch:
@@ -27,10 +28,11 @@ class Scratch:
         self._spark = spark
         self._folders = files.OwnFolders(spark)
         self._paths: dict[DataFrame, str] = {}
+        self._root = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER) or files.shared_folder(spark)
 
     def folder(self) -> str:
         """The path of a new folder that every executor can reach."""
-        return self._folders.make(f"{files.shared_folder(self._spark)}/foldmill-{uuid.uuid4().hex}")
+        return self._folders.make(f"{self._root}/foldmill-{uuid.uuid4().hex}")
 
     def table(self, df: DataFrame) -> DataFrame:
         """Compute `df` once and return it as read back."""
@@ -47,6 +49,20 @@ class Scratch:
             self._folders.remove(self._paths.pop(table))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of all operators that this thread calls within. Write their results in time."""
+    context, folders = spark.sparkContext, files.OwnFolders(spark)
+    outer = context.getLocalProperty(_SCOPE_FOLDER)
+    own = folders.make(f"{files.shared_folder(spark)}/foldmill-{uuid.uuid4().hex}")
+    context.setLocalProperty(_SCOPE_FOLDER, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_FOLDER, outer)
+        folders.remove(own)
+
+
 @contextmanager
 def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a write's shuffle files when it ends, instead of at some later garbage collection."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from foldmill.functions.frames import small_frame
 from foldmill.llm.tables import Scratch
+from foldmill.sources.files import matching_paths, shared_folder
 from tests.llm.prose import prose
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -56,8 +57,20 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, corpus_dir):
     assert sum(row.n_tokens for row in results[4]) == sum(len(text.split()) for text in texts.values())
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_a_corpus_without_language_labels_keeps_its_readable_texts(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.drop_unclear_language(spark, docs, corpus_dir)
+    assert kept.dtypes == docs.dtypes
+    assert {row.doc_id for row in kept.collect()} == {*CLEAN, *PLANTED} - {101, 102, 103}
+
+
+def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path):
+    def tables():
+        return set(matching_paths(spark, f"{shared_folder(spark)}/foldmill-*"))
+
+    before = tables()
     small_frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     small_frame(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "bin_id" in result.columns and result.collect() == []
+    assert before < tables() and len(tables() - before) == 1
