@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from foldmill.operators.records import latest_per_key, merge_newer
 from foldmill.plans.ingestion import ingest, ingest_inferred
 from foldmill.queries.inputs import SPECIMEN_KEYS, specimens
-from foldmill.sources.files import matching_paths
+from foldmill.sources.files import checkpointed, matching_paths
 from foldmill.sources.lab import SHEET, TARGET, read_table, table_path
 from foldmill.sources.store import Store
 from foldmill.sources.workbooks import read_workbook_files, schema_report
+from foldmill.streaming.tables import UpsertTable
 
 
 def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +36,24 @@ def workbook_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_report(workbook_files(spark, data_dir))
 
 
+def training_table(store: Store) -> UpsertTable:
+    """The stored copy of the specimens that `merge_confirmed_readings` maintains. `read()` gives its rows."""
+    return UpsertTable(store, "specimens", SPECIMEN_KEYS)
+
+
 def merge_confirmed_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert each grain's latest confirmed reading into the stored copy of the training table.
 
-    The copy in `out_dir` starts out as the lab's specimens. Each merge publishes a new version of
-    it, so one that stops leaves the earlier version readable. `action` says what became of a row.
+    The `training_table` in `out_dir` starts out as the lab's specimens. A merge publishes the rows that it changes
+    in one step, so one that stops leaves the earlier table readable. `action` says what became of a row.
     """
-    store = Store(spark, out_dir)
-    if not store.versions("specimens"):
-        store.write_table("specimens", specimens(spark, data_dir))
+    table = training_table(Store(spark, out_dir))
+    if not table.next_batch_id():
+        table.upsert(specimens(spark, data_dir), 0)
     confirmed = read_table(spark, data_dir, "intake_readings").where(f"{TARGET} IS NOT NULL")
     latest = latest_per_key(confirmed, SPECIMEN_KEYS, ["measured_at", "reading_id"])
-    stored = store.read_table("specimens").drop("action")
-    return store.write_table("specimens", merge_newer(stored, latest, SPECIMEN_KEYS, "measured_at"))
+    touched = table.read(matching=confirmed.select(*SPECIMEN_KEYS))
+    changes = checkpointed(merge_newer(touched, latest, SPECIMEN_KEYS, "measured_at").where("action != 'kept'"))
+    table.upsert(changes.drop("action"), table.next_batch_id())
+    actions = changes.select(*SPECIMEN_KEYS, "action")
+    return table.read().join(actions, list(SPECIMEN_KEYS), "left").fillna("kept", "action")

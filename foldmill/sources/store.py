@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,10 +78,11 @@ class Store:
     def read_json(self, name: str, version: int | None = None):
         return json.loads(files.read_text(self.spark, f"{self._folder(name, version)}/content.json"))
 
-    def drop_own_versions(self, name: str, below: int) -> None:
+    def drop_own_versions(self, name: str, below: int, sparing: Container[int] = ()) -> None:
         """Free the space of superseded versions, as far as this very object wrote them."""
-        for key in [key for key in list(self._written) if key[0] == name and key[1] < below]:
-            self._folders.remove(self._written.pop(key))
+        for own_name, version in list(self._written):
+            if own_name == name and version < below and version not in sparing:
+                self._folders.remove(self._written.pop((name, version)))
 
     def _committed(self, name: str, version: int | None = None) -> dict[int, str]:
         number = "[0-9]*" if version is None else f"{version:08d}"

@@ -1,4 +1,4 @@
-"""Tables that a stream writes once per batch. Replaying a batch leaves them as they are."""
+"""Tables that a stream or a recurring job writes once per batch. Replaying a batch leaves them as they are."""
 
 from __future__ import annotations
 
@@ -8,24 +8,54 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldmill.functions.sqltext import quoted
 from foldmill.operators.records import latest_per_key
 from foldmill.sources.store import Store
 
 BATCHES_PER_SNAPSHOT = 16
+FOLDERS_PER_MERGE = 32
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """All rows of all batches."""
+    """All rows of all batches.
+
+    Every FOLDERS_PER_MERGE folders of one size are merged into one of the next. So the folders that a reader
+    opens, and the times that a row is rewritten, grow only with the logarithm of the number of batches.
+    """
 
     store: Store
     name: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        earlier = [version for version in self.store.versions(self.name) if version < batch_id]
+        if merged := [version for version in _unmerged(earlier) if version >= _first_batch_in(batch_id)]:
+            rows = self.store.read_table(self.name, merged).unionByName(rows)
         self.store.write_table(self.name, rows, version=batch_id)
+        # Merged folders stay for a while, for readers that are still at work.
+        horizon = batch_id - FOLDERS_PER_MERGE
+        still_read = _unmerged([version for version in earlier if version <= horizon])
+        self.store.drop_own_versions(self.name, below=horizon, sparing=still_read)
 
     def read(self) -> DataFrame:
-        return self.store.read_table(self.name, self.store.versions(self.name))
+        return self.store.read_table(self.name, _unmerged(self.store.versions(self.name)))
+
+
+def _first_batch_in(version: int) -> int:
+    """An appended version holds the rows of all batches from this one to its own."""
+    batches = 1
+    while (version + 1) % (batches * FOLDERS_PER_MERGE) == 0:
+        batches *= FOLDERS_PER_MERGE
+    return version + 1 - batches
+
+
+def _unmerged(versions: Sequence[int]) -> list[int]:
+    """Those of the ascending versions whose rows no later one holds."""
+    current = []
+    for version in reversed(versions):
+        if not current or version < _first_batch_in(current[-1]):
+            current.append(version)
+    return current[::-1]
 
 
 @dataclass(frozen=True)
@@ -49,8 +79,8 @@ class UpsertTable:
             # The stream commits its own state only if a replayed batch is computed once more.
             changes.write.format("noop").mode("append").save()
         elif stored and batch_id % BATCHES_PER_SNAPSHOT == 0:
-            current = self._log().unionByName(rows)
-            rows = latest_per_key(current, self.keys, ["_batch"]).where(f"NOT _removed OR _batch = {batch_id}")
+            log = self.store.read_table(self.name, self._current_versions()).unionByName(rows)
+            rows = latest_per_key(log, self.keys, ["_batch"]).where(f"NOT _removed OR _batch = {batch_id}")
         written = self.store.write_table(self.name, rows, version=batch_id)
         # The snapshot before the latest stays, for readers that are still at work.
         self.store.drop_own_versions(self.name, below=_snapshot_of(batch_id) - BATCHES_PER_SNAPSHOT)
@@ -58,21 +88,30 @@ class UpsertTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that agree with `matching` in its columns, which are keys."""
-        log = self._log()
-        columns = log.drop("_batch", "_removed").columns
-        if matching is not None:
-            log = log.join(matching.distinct(), matching.columns, "left_semi")
-        if len(self._current_versions()) > 1:
-            log = latest_per_key(log, self.keys, ["_batch"])
-        return log.where("NOT _removed").select(*columns)
+        return self._current_rows(matching).where("NOT _removed").drop("_batch", "_removed")
+
+    def next_batch_id(self) -> int:
+        """The number for the next batch of a writer that is no stream: 0 while nothing is stored."""
+        return max(self.store.versions(self.name), default=-1) + 1
+
+    def _current_rows(self, matching: DataFrame | None = None) -> DataFrame:
+        """The latest snapshot under the batches since. Only those are grouped; the snapshot is just filtered."""
+
+        def rows_of(versions: Sequence[int]) -> DataFrame:
+            rows = self.store.read_table(self.name, versions)
+            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "left_semi")
+
+        versions = self._current_versions()
+        if len(versions) < 2:
+            return rows_of(versions)
+        older, newer = rows_of(versions[:1]), latest_per_key(rows_of(versions[1:]), self.keys, ["_batch"])
+        same_key = [F.col(f"older.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in map(quoted, self.keys)]
+        return older.alias("older").join(newer.alias("newer"), same_key, "left_anti").unionByName(newer)
 
     def _current_versions(self) -> list[int]:
         versions = self.store.versions(self.name)
         return [version for version in versions if version >= _snapshot_of(versions[-1])]
 
-    def _log(self) -> DataFrame:
-        return self.store.read_table(self.name, self._current_versions())
-
 
 def _snapshot_of(batch_id: int) -> int:
     return batch_id - batch_id % BATCHES_PER_SNAPSHOT

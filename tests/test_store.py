@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 
 from foldmill.functions.frames import small_frame
 from foldmill.queries import loading, reporting
+from foldmill.queries.inputs import specimens
+from foldmill.sources import files
 from foldmill.sources.files import shared_folder
 from foldmill.sources.store import Store
 from tests.helpers import assert_same_rows
@@ -64,3 +66,20 @@ def test_merging_the_same_readings_again_changes_nothing(spark, awkward_dir, sto
     assert set(first["action"].to_pylist()) == {"kept", "updated", "inserted"}
     assert set(second["action"].to_pylist()) == {"kept"}
     assert_same_rows(second.drop_columns("action"), first.drop_columns("action"), tolerance=0)
+
+
+def test_a_merge_writes_only_what_it_changes_and_a_stopped_one_nothing(spark, awkward_dir, store, monkeypatch):
+    def stop_before_the_commit(spark, path, text):
+        if "/00000001-" in path:
+            raise OSError("stopped for the test")
+        create_text(spark, path, text)
+
+    create_text, table = files.create_text, loading.training_table(store)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped for the test"):
+        patched.setattr(files, "create_text", stop_before_the_commit)
+        loading.merge_confirmed_readings(spark, awkward_dir, store.root)
+    assert_same_rows(table.read().toArrow(), specimens(spark, awkward_dir).toArrow(), tolerance=0)
+
+    merged = loading.merge_confirmed_readings(spark, awkward_dir, store.root)
+    assert store.read_table("specimens", [1]).count() == merged.where("action != 'kept'").count()
+    assert_same_rows(table.read().toArrow(), merged.drop("action").toArrow(), tolerance=0)

@@ -127,3 +127,21 @@ def test_an_upsert_table_survives_its_snapshots_and_frees_old_batches(spark, sto
         expected = {key: n for key, n in (expected | changes).items() if n}
         assert dict(table.read().collect()) == expected
     assert store.versions("t") == [2, 3, 4, 5]
+
+
+def test_an_upsert_table_replaces_a_null_key_and_reads_matching_rows(spark, store):
+    table = tables.UpsertTable(store, "t", ["key"])
+    for changes in [{None: 1, "a": 1, "b": 1, "c": 1}, {None: 2, "a": 2}, {"a": 3}]:
+        table.upsert(small_frame(spark, changes.items(), "key string, n int"), table.next_batch_id())
+    assert table.read().orderBy("key").collect() == [(None, 2), ("a", 3), ("b", 1), ("c", 1)]
+    assert sorted(table.read(matching=small_frame(spark, "aab", "key string")).collect()) == [("a", 3), ("b", 1)]
+
+
+def test_an_append_table_merges_its_folders_without_losing_or_doubling_a_row(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDERS_PER_MERGE", 2)
+    table = tables.AppendTable(store, "t")
+    for batch_id in [0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9]:
+        table.append(small_frame(spark, [(batch_id,)], "n int"), batch_id)
+        assert sorted(row.n for row in table.read().collect()) == list(range(batch_id + 1))
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+    assert store.versions("t") == [7, 8, 9]
