@@ -45,7 +45,8 @@ def hamming_links(fingerprints: DataFrame, radius: int, scratch: Scratch, block_
     index = member_blocks(entries, ["partition", "key"], scratch, block_rows)
     probes = fingerprints.select("node").mapInArrow(plan.probes, "partition int, key long, node long")
     is_near = f"member -> member < node AND bit_count(member ^ node) <= {radius}"
-    hits = probes.join(index, ["partition", "key"]).where(f"exists(members, {is_near})")
+    # Spark takes the probes to be as small as the fingerprints, and would gather them on one machine to broadcast.
+    hits = probes.hint("merge").join(index, ["partition", "key"]).where(f"exists(members, {is_near})")
     return hits.selectExpr("node", f"filter(members, {is_near}) AS near").mapInArrow(_spanning_forest, LINKS)
 
 

@@ -91,6 +91,8 @@ def member_blocks(entries: DataFrame, keys: list[str], scratch: Scratch, block_r
     """
     sizes = entries.groupBy(*keys).count().where(F.col("count") >= least)
     blocks = scratch.table(sizes.select(*keys, F.ceil(F.col("count") / block_rows).alias("blocks")))
-    dealt = entries.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
+    # Spark underrates exploded entries and well compressed counts, so the number of buckets decides on a broadcast.
+    sized = entries.join(blocks.hint("broadcast" if blocks.count() <= BROADCAST_ROWS else "merge"), keys)
+    dealt = sized.withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
     grouped = dealt.repartition(*keys, "block").groupBy(*keys, "block")
     return grouped.agg(F.collect_list("member").alias("members")).drop("block")

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from foldmill.llm import pigeonhole
+from foldmill.llm import pigeonhole, tables
 from foldmill.llm.components import spanning_links
 from foldmill.llm.simhash_dedup import drop_near_duplicates, simhash_groups
 from foldmill.llm.tables import Scratch
@@ -52,6 +52,14 @@ def test_no_link_is_missed_among_skewed_and_correlated_fingerprints(spark, radiu
     assert [roots.get(own, own) for own in prints.tolist()] == prints[expected].tolist()
 
 
+def test_neither_probes_nor_a_large_index_are_broadcast(spark, capsys, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 100)
+    scratch = Scratch(spark)
+    prints = scratch.table(spark.range(500).select(F.xxhash64("id").alias("node")))
+    pigeonhole.hamming_links(prints, 4, scratch).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_the_allocation_is_the_cheapest_that_keeps_the_pigeonhole_sum():
     costs = np.random.default_rng(0).exponential(size=(3, 50, 5)).cumsum(axis=2) ** 2
     allowed = [own for own in itertools.product(range(-1, 5), repeat=3) if sum(own) == 4 - 3 + 1]
