@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from foldmill.functions.frames import small_frame
+from foldmill.llm import simhash_dedup
+from foldmill.llm.components import component_roots
 from foldmill.llm.tables import Scratch
 from foldmill.sources.files import matching_paths, shared_folder
 from tests.llm.prose import prose
@@ -74,3 +76,16 @@ def test_an_empty_corpus_runs_through_and_leaves_only_its_result(spark, tmp_path
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert "bin_id" in result.columns and result.collect() == []
     assert before < tables() and len(tables() - before) == 1
+
+
+def test_the_near_duplicate_stage_shuffles_its_probes(spark, corpus_dir, capsys, monkeypatch):
+    def explained(links, scratch):
+        links.explain()
+        return component_roots(links, scratch)
+
+    monkeypatch.setattr(simhash_dedup, "component_roots", explained)
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 60 OR doc_id = 104")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, corpus_dir).collect()
+    assert sorted(row.doc_id for row in kept) == list(CLEAN)
+    probe_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "SortMergeJoin" in probe_join
