@@ -9,7 +9,7 @@ import pytest
 
 from foldmill.functions.frames import small_frame
 from foldmill.operators import encoding
-from foldmill.plans.preprocessing import Preprocessor
+from foldmill.plans.preprocessing import Layout, Preprocessor, preprocess
 from foldmill.queries import preparation, projections
 from foldmill.queries.inputs import specimens
 from tests.helpers import assert_same_rows, read_pandas, to_pandas
@@ -90,3 +90,15 @@ def test_thousands_of_classes_and_levels_are_preprocessed_saved_and_projected(sp
     last = Preprocessor.load(store).vectors(specimens(spark, varied_dir).where("specimen_id = 4999")).first()
     assert last.label == 4_999 and last.features[-4_999:] == [0] * 4_998 + [1]
     assert to_pandas(projections.pca_spectrum(spark, varied_dir)).ratio.sum() == pytest.approx(1)
+
+
+def test_the_published_table_holds_only_the_ones_of_thousands_of_indicators(spark, store):
+    remark = "IF(id < 2500, format_string('%04d', id), NULL) AS remark"
+    table = spark.range(3_000).selectExpr("id", "double(id) AS x", "string(id % 3) AS shift", remark, "id % 2 AS y")
+    published = preprocess(table, Layout(("id",), "y", ("x",), ("shift", "remark")), store).table.collect()
+    names = dict(store.read_table("indicator_names").collect())
+    assert len(published) == 3_000 and len(names) == 2_501
+    for row in published:
+        expected = [f"shift_{row.id % 3}"] * (row.id % 3 > 0) + [f"remark_{row.id:04d}"] * (0 < row.id < 2_500)
+        size, indices, values = row.indicators
+        assert (size, [names[at] for at in indices], values) == (2_501, expected, [1] * len(expected))
