@@ -10,70 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldmill.sources import files
+from foldmill.sources.scratch import SCOPE_FOLDER, Scratch
 
 BROADCAST_ROWS = 200_000
 ROW_KEY = ["row_high", "row_low"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SCOPE_FOLDER = "foldmill.scratch.scope"
-
-
-class Scratch:
-    """Writes intermediate results as Parquet under `spark.checkpoint.dir`, where they outlive any executor.
-
-    A written table also tells Spark its true size, and lets a join against an aggregate split hot keys.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._folders = files.OwnFolders(spark)
-        self._paths: dict[DataFrame, str] = {}
-        self._root = spark.sparkContext.getLocalProperty(_SCOPE_FOLDER) or files.shared_folder(spark)
-
-    def folder(self) -> str:
-        """The path of a new folder that every executor can reach."""
-        return self._folders.make(f"{self._root}/foldmill-{uuid.uuid4().hex}")
-
-    def table(self, df: DataFrame) -> DataFrame:
-        """Compute `df` once and return it as read back."""
-        path = self.folder()
-        with _shuffles_released(self._spark):
-            df.write.parquet(path)
-        table = self._spark.read.schema(df.schema).parquet(path)
-        self._paths[table] = path
-        return table
-
-    def drop(self, *tables: DataFrame) -> None:
-        """Free tables that this object wrote and that nothing will read again."""
-        for table in tables:
-            self._folders.remove(self._paths.pop(table))
-
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the intermediate tables of all operators that this thread calls within. Write their results in time."""
     context, folders = spark.sparkContext, files.OwnFolders(spark)
-    outer = context.getLocalProperty(_SCOPE_FOLDER)
+    outer = context.getLocalProperty(SCOPE_FOLDER)
     own = folders.make(f"{files.shared_folder(spark)}/foldmill-{uuid.uuid4().hex}")
-    context.setLocalProperty(_SCOPE_FOLDER, own)
+    context.setLocalProperty(SCOPE_FOLDER, own)
     try:
         yield
     finally:
-        context.setLocalProperty(_SCOPE_FOLDER, outer)
+        context.setLocalProperty(SCOPE_FOLDER, outer)
         folders.remove(own)
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def row_key(*columns: Column | str, names: Sequence[str] = tuple(ROW_KEY)) -> list[Column]:
     """Two never-null columns, 96 hash bits in all, that identify a row even where its id is null or repeated."""
     return [F.xxhash64(*columns).alias(names[0]), F.hash(*columns).alias(names[1])]

@@ -13,6 +13,7 @@ from foldmill.learners.selection import candidates
 from foldmill.learners.training import Fit, Split, training_set
 from foldmill.operators.folds import Folding
 from foldmill.queries import models
+from foldmill.sources import files
 from foldmill.sources.lab import SHAPE_MEASURES
 from tests import by_hand
 from tests.blobs import as_block, blobs, confusion_cells, probabilities
@@ -184,3 +185,20 @@ def test_a_search_scores_like_its_models_on_every_path(data, max_broadcast_value
     fits = [Fit(split, params) for split in (Split(1, 1), Split(2)) for params in options]
     searched = RandomForest(max_broadcast_values=max_broadcast_values).confusions(data, fits)
     assert confusion_cells(searched) == confusion_cells(Learner.confusions(RandomForest(), data, fits))
+
+
+def test_a_forest_search_shuffles_in_bounded_waves_and_leaves_no_nodes_behind(data, monkeypatch, tmp_path):
+    options = candidates(RandomForest(), {"max_depth": [3, None], "trees": [4, 8]})
+    fits = [Fit(split, params) for split in (Split(1, 1), Split(2, 1)) for params in options]
+    at_once, waves, grow = confusion_cells(RandomForest().confusions(data, fits)), [], tree_growth._grow_waiting
+
+    def watched(data, routes, *rest):
+        waves.append(sum(route.sizes.sum() for route in routes))
+        return grow(data, routes, *rest)
+
+    for name, value in {"WAVE_PAIRS": 400, "WAVE_COPIES": 0, "_grow_waiting": watched}.items():
+        monkeypatch.setattr(tree_growth, name, value)
+    monkeypatch.setattr(files, "shared_folder", lambda spark: str(tmp_path))
+    assert confusion_cells(RandomForest().confusions(data, fits)) == at_once
+    assert len(waves) >= 4 and max(waves) <= 400 + data.sizes(fits[0].split)[0]
+    assert not list(tmp_path.iterdir())
