@@ -202,3 +202,13 @@ def test_a_forest_search_shuffles_in_bounded_waves_and_leaves_no_nodes_behind(da
     assert confusion_cells(RandomForest().confusions(data, fits)) == at_once
     assert len(waves) >= 4 and max(waves) <= 400 + data.sizes(fits[0].split)[0]
     assert not list(tmp_path.iterdir())
+
+
+def test_a_tree_search_scores_like_its_models_without_storing_or_joining_nodes(data, monkeypatch):
+    options = candidates(DecisionTree(), {"max_depth": [2, None], "min_split": [2, 20]})
+    fits = [Fit(split, params) for split in (Split(1, 1), Split(2)) for params in options]
+    expected = confusion_cells(Learner.confusions(DecisionTree(), data, fits))
+    monkeypatch.delattr(tree_growth, "_node_table")
+    monkeypatch.delattr(tree_votes, "_votes_by_joins")
+    searched = DecisionTree(max_subtree_rows=60, max_broadcast_values=0).confusions(data, fits)
+    assert confusion_cells(searched) == expected
