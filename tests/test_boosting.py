@@ -3,9 +3,9 @@
 import numpy as np
 import pytest
 
-from foldmill.learners import boosting
+from foldmill.learners import boosting, boosting_rounds
 from foldmill.learners.base import Learner
-from foldmill.learners.blocks import uniform
+from foldmill.learners.blocks import Block, uniform
 from foldmill.learners.boosting import GradientBoosting
 from foldmill.learners.gradients import N_BINS
 from foldmill.learners.selection import candidates
@@ -100,3 +100,11 @@ def test_the_loss_curve_starts_at_chance_and_falls(spark, sample_dir):
     assert curve.boosting_round.tolist() == list(range(101)) and set(curve.n_train) == {len(table)}
     np.testing.assert_allclose(losses.iloc[0], chance)
     assert curve.train_loss.is_monotonic_decreasing and (losses.iloc[-1] < chance / 4).all()
+
+
+def test_rounds_read_runs_of_rows_that_together_hold_every_training_row(data):
+    ((work, _),) = GradientBoosting()._plan(data, [Fit(Split(1), GradientBoosting.defaults)])
+    records = boosting_rounds.binned_rows(data, work, Block.train).collect()
+    assert len(records) <= 2 * work[0].n_shards * data.n_partitions
+    stored = [(draw, record.shard) for record in records for draw in np.frombuffer(record.draws, np.int64)]
+    assert sorted(stored) == sorted((draw, draw % work[0].n_shards) for draw in as_block(data).train(Split(1)).draws)
