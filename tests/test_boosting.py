@@ -1,5 +1,7 @@
 """Gradient boosting against a plain recursive version, and across ways of dividing the work."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -108,3 +110,10 @@ def test_rounds_read_runs_of_rows_that_together_hold_every_training_row(data):
     assert len(records) <= 2 * work[0].n_shards * data.n_partitions
     stored = [(draw, record.shard) for record in records for draw in np.frombuffer(record.draws, np.int64)]
     assert sorted(stored) == sorted((draw, draw % work[0].n_shards) for draw in as_block(data).train(Split(1)).draws)
+
+
+def test_many_shards_give_every_core_equally_many_tasks(spark, data):
+    cores = spark.sparkContext.defaultParallelism
+    (([own], _),) = GradientBoosting()._plan(data, [Fit(Split(1), GradientBoosting.defaults)])
+    work = [replace(own, n_shards=cores * boosting_rounds.SHARDS_PER_TASK + 1)]
+    assert boosting_rounds._task_count(data, work) == 2 * cores
