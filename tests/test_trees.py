@@ -212,3 +212,15 @@ def test_a_tree_search_scores_like_its_models_without_storing_or_joining_nodes(d
     monkeypatch.delattr(tree_votes, "_votes_by_joins")
     searched = DecisionTree(max_subtree_rows=60, max_broadcast_values=0).confusions(data, fits)
     assert confusion_cells(searched) == expected
+
+
+def test_a_task_hands_on_one_record_of_counts_per_node(spark, monkeypatch):
+    def watched(data, function, schema):
+        n_records.append((found := scan(data, function, schema)).count())
+        return found
+
+    table = spark.range(20_000).selectExpr("id", "int(id % 3) AS label", "array(double(id)) AS features")
+    data, n_records, scan = training_set(table, ["id"]), [], tree_growth.scan
+    monkeypatch.setattr(tree_growth, "scan", watched)
+    RandomForest().fit(data, trees=4, max_depth=1)
+    assert n_records == [4 * data.n_partitions]
