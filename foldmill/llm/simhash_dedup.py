@@ -59,7 +59,8 @@ def drop_near_duplicates(
     key = unique_columns(ROW_KEY, docs.columns)
     kept = leaders.select(*(F.col("leader")[part].alias(name) for part, name in zip(ROW_KEY, key)))
     keyed = docs.select("*", *row_key(id_column, text_column, names=key))
-    return keyed.join(kept, key, "left_semi").dropDuplicates(key).drop(*key)
+    # Nearly every document leads a group, so no machine should gather the leaders. The rows move by key anyway.
+    return keyed.join(kept.hint("merge"), key, "left_semi").dropDuplicates(key).drop(*key)
 
 
 def shingle_simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -105,7 +106,8 @@ def _rows_and_leaders(
     rows = scratch.table(docs.select(F.col(id_column).alias("id"), *row_key(id_column, text_column), fingerprint))
     distinct = scratch.table(rows.select("node").distinct())
     roots = component_roots(hamming_links(distinct, max_distance, scratch), scratch)
-    grouped = scratch.table(rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    rooted = rows.join(roots.hint("merge"), "node", "left")
+    grouped = scratch.table(rooted.withColumn("root", F.coalesce("root", "node")))
     scratch.drop(rows, distinct)
     leader = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", *ROW_KEY)).alias("leader")
     return grouped, scratch.table(grouped.groupBy("root").agg(leader))

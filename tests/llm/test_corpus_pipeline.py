@@ -89,3 +89,11 @@ def test_the_near_duplicate_stage_shuffles_its_probes(spark, corpus_dir, capsys,
     assert sorted(row.doc_id for row in kept) == list(CLEAN)
     probe_join = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
     assert "SortMergeJoin" in probe_join
+
+
+def test_the_near_duplicate_stage_does_not_gather_the_kept_documents_keys(spark, corpus_dir, capsys):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 60 OR doc_id = 104")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, corpus_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == list(CLEAN)
+    kept.explain()
+    assert "Broadcast" not in capsys.readouterr().out
