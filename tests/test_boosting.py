@@ -1,6 +1,8 @@
 """Gradient boosting against a plain recursive version, and across ways of dividing the work."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -117,3 +119,24 @@ def test_many_shards_give_every_core_equally_many_tasks(spark, data):
     (([own], _),) = GradientBoosting()._plan(data, [Fit(Split(1), GradientBoosting.defaults)])
     work = [replace(own, n_shards=cores * boosting_rounds.SHARDS_PER_TASK + 1)]
     assert boosting_rounds._task_count(data, work) == 2 * cores
+
+
+def test_a_search_stores_few_boosters_margins_at_a_time_and_leaves_none_behind(spark, data, monkeypatch):
+    def stored():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).iterdir())
+
+    def watched(data, work, stops):
+        for finished in boosting_rounds.boost(data, work, stops):
+            n_trees.append(work[0].teams[-1].columns.stop)
+            n_tables.append(len(stored() - before))
+            yield finished
+
+    learner, n_trees, n_tables = GradientBoosting(), [], []
+    fits = [Fit(Split(1), params) for params in candidates(learner, {"max_depth": [1, 2], "rounds": [3]})]
+    at_once, before = confusion_cells(learner.confusions(data, fits)), stored()
+    monkeypatch.setattr(boosting_rounds, "ROUNDS_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "STORED_MARGINS", data.n_rows * data.n_classes)
+    monkeypatch.setattr(boosting, "boost", watched)
+    assert confusion_cells(learner.confusions(data, fits)) == at_once
+    # Each turn leaves its confusion cells; the margins of the training and of the test rows come and go.
+    assert set(n_trees) == {data.n_classes} and max(n_tables) == 3 and len(stored() - before) <= len(fits)
