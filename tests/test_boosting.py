@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from foldmill.learners import boosting, boosting_rounds
+from foldmill.learners import boosting, boosting_rounds, gradients
 from foldmill.learners.base import Learner
 from foldmill.learners.blocks import Block, uniform
 from foldmill.learners.boosting import GradientBoosting
@@ -140,3 +140,22 @@ def test_a_search_stores_few_boosters_margins_at_a_time_and_leaves_none_behind(s
     assert confusion_cells(learner.confusions(data, fits)) == at_once
     # Each turn leaves its confusion cells; the margins of the training and of the test rows come and go.
     assert set(n_trees) == {data.n_classes} and max(n_tables) == 3 and len(stored() - before) <= len(fits)
+
+
+def test_many_margins_are_stored_more_often_which_leaves_the_model_as_it_is(data, monkeypatch):
+    def watched(rows, work, scratch):
+        n_unstored.append(len(work[0].teams[0].recent))
+        return store(rows, work, scratch)
+
+    usual = GradientBoosting().fit(data, rounds=7, max_depth=2)
+    n_unstored, store = [], boosting_rounds.with_recent_rounds
+    monkeypatch.setattr(boosting_rounds, "with_recent_rounds", watched)
+    monkeypatch.setattr(boosting_rounds, "JOB_ADDITIONS", data.n_rows)
+    assert GradientBoosting().fit(data, rounds=7, max_depth=2).to_dict(None) == usual.to_dict(None)
+    assert n_unstored == [3, 3]
+
+
+def test_sets_built_from_binary_digits_hold_the_rows_up_to_each_bin():
+    columns = np.random.default_rng(0).integers(0, N_BINS, (3, 131), np.uint8)
+    expected = gradients._packed(columns[:, None] <= np.arange(N_BINS)[:, None])
+    np.testing.assert_array_equal(gradients._sets_up_to(columns), expected)
