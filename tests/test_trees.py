@@ -15,6 +15,7 @@ from foldmill.operators.folds import Folding
 from foldmill.queries import models
 from foldmill.sources import files
 from foldmill.sources.lab import SHAPE_MEASURES
+from foldmill.sources.scratch import Scratch
 from tests import by_hand
 from tests.blobs import as_block, blobs, confusion_cells, probabilities
 from tests.helpers import assert_same_rows, count_jobs, to_pandas
@@ -224,3 +225,15 @@ def test_a_task_hands_on_one_record_of_counts_per_node(spark, monkeypatch):
     monkeypatch.setattr(tree_growth, "scan", watched)
     RandomForest().fit(data, trees=4, max_depth=1)
     assert n_records == [4 * data.n_partitions]
+
+
+def test_a_forest_stores_its_nodes_in_runs_and_saves_them_one_by_one(data, store):
+    forests, _ = RandomForest()._plan(data, [Fit(Split(), {**RandomForest.defaults, "trees": 4})])
+    tables = tree_growth.grow_forests(data, forests, data.n_rows, Scratch(data.spark))
+    model = RandomForest().fit(data, trees=4)
+    nodes = model.nodes.toArrow()
+    assert 5 * sum(table.count() for table in tables) < len(nodes)
+
+    reloaded = type(model).from_dict(model.to_dict(store), store)
+    for table in store.read_table("tree_nodes"), reloaded.nodes:
+        assert_same_rows(table.toArrow(), nodes, tolerance=0)
