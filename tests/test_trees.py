@@ -6,7 +6,8 @@ import pytest
 from foldmill.functions.frames import TooLargeError
 from foldmill.learners import tree_growth, tree_votes
 from foldmill.learners.base import Learner
-from foldmill.learners.bins import MAX_BINS
+from foldmill.learners.binned import binned_block
+from foldmill.learners.bins import MAX_BINS, to_bins
 from foldmill.learners.boosting import GradientBoosting
 from foldmill.learners.forest import DecisionTree, RandomForest
 from foldmill.learners.selection import candidates
@@ -237,3 +238,16 @@ def test_a_forest_stores_its_nodes_in_runs_and_saves_them_one_by_one(data, store
     reloaded = type(model).from_dict(model.to_dict(store), store)
     for table in store.read_table("tree_nodes"), reloaded.nodes:
         assert_same_rows(table.toArrow(), nodes, tolerance=0)
+
+
+def test_all_levels_of_a_tree_search_read_rows_that_were_binned_once(data, monkeypatch):
+    fits = [Fit(Split(fold), {**DecisionTree.defaults, "max_depth": 3}) for fold in (1, 2)]
+    expected, block = confusion_cells(DecisionTree().confusions(data, fits)), as_block(data)
+    monkeypatch.setattr(data, "rows", data.rows.limit(0))
+    assert confusion_cells(DecisionTree(max_subtree_rows=60).confusions(data, fits)) == expected
+
+    (runs,) = data.binned.toArrow().combine_chunks().to_batches()
+    assert 20 * len(runs) < data.n_rows
+    for split in Split(), Split(2):
+        stored, bins = binned_block(runs, split), to_bins(block.features, data.bin_edges(split, MAX_BINS))
+        np.testing.assert_array_equal(stored.features[np.argsort(stored.draws)], bins[np.argsort(block.draws)])
