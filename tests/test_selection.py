@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from foldmill.functions.frames import small_frame
@@ -14,6 +14,7 @@ from foldmill.learners.base import Classifier, Learner
 from foldmill.learners.catalog import STANDARD_LEARNERS, classifier_from_dict
 from foldmill.learners.naive_bayes import NaiveBayes
 from foldmill.learners.selection import FELL_BACK, TUNED, UNTUNED, candidates, nested_cv
+from foldmill.learners.sparkml import SparkMLLearner
 from foldmill.learners.training import Fit, Split, training_set
 from foldmill.operators.folds import Folding
 from foldmill.plans.deployment import Deployment
@@ -21,7 +22,7 @@ from foldmill.plans.preprocessing import Layout
 from foldmill.plans.validation import cross_validate_without_leaks
 from foldmill.queries import selection
 from tests import by_hand
-from tests.blobs import as_block, blobs, probabilities
+from tests.blobs import as_block, blobs, confusion_cells, probabilities
 from tests.helpers import run_side_by_side, to_pandas
 
 
@@ -219,3 +220,19 @@ def test_any_spark_ml_classifier_can_be_cross_validated_and_reloaded(spark, tiny
     kept = store.read_table("best_fold_rows")
     model = classifier_from_dict(store.read_json("best_fold_model"), store)
     assert sorted(model.transform(kept.drop("probability", "prediction")).collect()) == sorted(kept.collect())
+
+
+@pytest.mark.parametrize("settings, fitted_depths", [({}, [7, 9]), ({"thresholds": [9.0, 1, 1, 1]}, [0, 2, 4, 7, 9])])
+def test_spark_ml_trees_that_differ_in_depth_share_a_fit_and_score_like_their_own(spark, settings, fitted_depths):
+    class Watched(SparkMLLearner):
+        def fit_all(self, data, fits):
+            depths.extend(fit.params["maxDepth"] for fit in fits)
+            return super().fit_all(data, fits)
+
+    data, depths = training_set(blobs(spark), ["id"], Folding(3, 0)), []
+    learner = Watched(DecisionTreeClassifier())
+    options = candidates(learner, {"maxDepth": [0, 2, 4, 7, 9]})
+    fits = [Fit(Split(fold), params | settings) for fold in (1, 2) for params in options]
+    searched = confusion_cells(learner.confusions(data, fits))
+    assert sorted(depths) == sorted(2 * fitted_depths)
+    assert searched == confusion_cells(Learner.confusions(learner, data, fits))
