@@ -8,10 +8,12 @@ from foldmill.learners import tree_growth, tree_votes
 from foldmill.learners.base import Learner
 from foldmill.learners.binned import binned_block
 from foldmill.learners.bins import MAX_BINS, to_bins
+from foldmill.learners.blocks import Block
 from foldmill.learners.boosting import GradientBoosting
 from foldmill.learners.forest import DecisionTree, RandomForest
 from foldmill.learners.selection import candidates
 from foldmill.learners.training import Fit, Split, training_set
+from foldmill.learners.tree_splits import Growth, grow_subtrees, root_keys
 from foldmill.operators.folds import Folding
 from foldmill.queries import models
 from foldmill.sources import files
@@ -251,3 +253,22 @@ def test_all_levels_of_a_tree_search_read_rows_that_were_binned_once(data, monke
     for split in Split(), Split(2):
         stored, bins = binned_block(runs, split), to_bins(block.features, data.bin_edges(split, MAX_BINS))
         np.testing.assert_array_equal(stored.features[np.argsort(stored.draws)], bins[np.argsort(block.draws)])
+
+
+@pytest.mark.parametrize("max_depth", [1, 3, 11])
+def test_many_rows_go_down_small_trees_as_sets_and_reach_the_same_leaves(max_depth, monkeypatch):
+    rng, n_rows, numbers = np.random.default_rng(0), 140_001, np.arange(2)
+    bins, draws = rng.integers(0, MAX_BINS, (n_rows, 4), np.uint8), rng.integers(0, 2**62, n_rows)
+    block = Block(bins, bins.sum(axis=1, dtype=int) // 60 % 3, draws, np.ones(n_rows), np.zeros((n_rows, 1)))
+    growth = Growth(4, 3, True, 42, "gini", 1, max_depth, 2, len(numbers))
+    nodes = grow_subtrees(growth, root_keys(numbers), bins, block.labels, growth.samples(draws, numbers))
+    nodes, forest = nodes.where(np.argsort(nodes.keys)), tree_growth.Forest(Split(), growth, np.zeros((4, MAX_BINS)))
+    route = tree_growth._Route(0, forest, nodes, nodes.features < 0)
+    walked = [route.trees().descend(bins, np.arange(n_rows), np.full(n_rows, root)) for root in route.trees().roots]
+
+    monkeypatch.delattr(tree_votes.Trees, "descend")
+    sizes = np.zeros(len(nodes.keys), int)
+    for expected, (reached, rows, weights) in zip(walked, route.reaching(block), strict=True):
+        np.testing.assert_array_equal(reached, expected[rows])
+        np.add.at(sizes, reached, weights)
+    np.testing.assert_array_equal(sizes, route.sizes)
